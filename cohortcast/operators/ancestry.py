@@ -1,10 +1,11 @@
 """Roots of a forest that is given as a parent per node."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.joins import lookup
-from cohortcast.operators.lineage import materialize
+from cohortcast.operators.lineage import materialize_pass
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -14,14 +15,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     a tree of depth d takes about log2(d) passes. The open node nearest to a root always reaches it in the next
     pass; a pass that settles no node therefore proves that only cycles are left.
     """
-    climbs = materialize(
-        parents.select(
-            "node",
-            *named(ancestor="coalesce(parent, node)", n_hops="bigint(parent IS NOT NULL)", at_root="parent IS NULL"),
-        )
-    )
-    n_open_before, n_open = None, climbs.where("NOT at_root").count()
-    while n_open not in (0, n_open_before):
+    start = named(ancestor="coalesce(parent, node)", n_hops="bigint(parent IS NOT NULL)", at_root="parent IS NULL")
+    climbs = parents.select("node", *start)
+    while True:
         above = climbs.select(*named(ancestor="node", above="struct(ancestor, n_hops, at_root)"))
         skipped = lookup(climbs.where("NOT at_root"), above, ["ancestor"]).select(
             "node",
@@ -29,8 +25,13 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 ancestor="coalesce(above.ancestor, ancestor)",
                 n_hops="n_hops + coalesce(above.n_hops, 0)",
                 at_root="coalesce(above.at_root, true)",
+                moved="true",
             ),
         )
-        climbs = materialize(climbs.where("at_root").unionByName(skipped))
-        n_open_before, n_open = n_open, climbs.where("NOT at_root").count()
+        settled = climbs.where("at_root").withColumn("moved", F.lit(False))
+        climbs, measured = materialize_pass(
+            settled.unionByName(skipped), n_open="count_if(NOT at_root)", n_arrived="count_if(moved AND at_root)"
+        )
+        if not measured["n_open"] or not measured["n_arrived"]:
+            break
     return climbs.select("node", *named(root="if(at_root, ancestor, NULL)", n_hops="int(if(at_root, n_hops, NULL))"))

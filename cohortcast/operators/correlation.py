@@ -22,7 +22,10 @@ cloudpickle.register_pickle_by_value(moments)
 # Every chunk gives a summary per pair, so chunks are several blocks long to keep the shuffle small.
 _BLOCKS_PER_CHUNK = 8
 
-_MOMENTS = "a int, b int, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+_MOMENTS = """
+    a int, b int, n bigint, products double,
+    origin_a double, origin_b double, offset_a double, offset_b double, squares_a double, squares_b double
+"""
 
 
 def correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -39,22 +42,25 @@ def correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     )
 
     pair = [*keys, "a", "b"]
-    all_parts = Window.partitionBy(*pair)
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}")
-        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(all_parts), F.sum("n").over(all_parts))
-        for side in "ab"
+    # The means of all chunks are measured from one value of the column before they are combined.
+    common_origin = {side: F.expr(f"min(if(n > 0, origin_{side}, NULL))") for side in "ab"}
+    means = {
+        f"mean_{side}": F.col(f"origin_{side}") - origin.over(Window.partitionBy(*pair)) + F.col(f"offset_{side}")
+        for side, origin in common_origin.items()
     }
-    varies = " AND ".join(
-        f"(max(squares_{side}) > 0 OR min(if(n > 0, mean_{side}, NULL)) < max(if(n > 0, mean_{side}, NULL)))"
-        for side in "ab"
-    )
-    norms = " * ".join(f"sqrt(sum(squares_{side} + n * gap_{side} * gap_{side}))" for side in "ab")
-    pearson = f"greatest(-1D, least(1D, try_divide(sum(products + n * gap_a * gap_b), {norms})))"
-    merged = (
-        parts.withColumns(gaps)
-        .groupBy(*pair)
-        .agg(*named(n_pairs="sum(n)", correlation=f"if({varies} AND {norms} > 0, {pearson}, NULL)"))
+
+    def centred(moment: str, x: str, y: str) -> str:
+        return f"sum({moment} + n * mean_{x} * mean_{y}) - try_divide(sum(n * mean_{x}) * sum(n * mean_{y}), sum(n))"
+
+    totals = named(
+        n_pairs="sum(n)",
+        products=centred("products", "a", "b"),
+        squares_a=centred("squares_a", "a", "a"),
+        squares_b=centred("squares_b", "b", "b"),
     )
+    pearson = """CASE WHEN squares_a > 0 AND squares_b > 0
+        THEN greatest(-1D, least(1D, products / sqrt(squares_a) / sqrt(squares_b)))
+    END"""
+    merged = parts.withColumns(means).groupBy(*pair).agg(*totals).withColumn("correlation", F.expr(pearson))
     labels = named(feature_a=f"{text_array(names)}[a]", feature_b=f"{text_array(names)}[b]")
     return merged.select(*keys, *labels, "n_pairs", "correlation")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -23,26 +23,39 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*right_keys.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to a ``table`` that has few rows per key.
+class LookupTable:
+    """A table with few rows per key, ready to be joined to rows of which one key may hold any share.
 
-    The table is computed at once and measured. If it is small enough it is broadcast and the rows stay where
+    The table is computed at once and measured. If it is small enough it is broadcast, and the rows stay where
     they are. Otherwise both sides are shuffled, with the rows of the largest keys spread over several tasks.
+    Further ``measures`` of the table, as in ``materialize_measuring``, end up in ``measured``.
     """
-    table, n_bytes = materialize_measuring(table, _total_bytes(table))
-    if n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-        return join_on(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: str):
+        self.keys = keys
+        self.rows, self.measured = materialize_measuring(table, n_bytes=_total_bytes(table), **measures)
+
+    def attach(self, rows: DataFrame, how: str = "left", columns: Sequence[str] | None = None) -> DataFrame:
+        """Join the table, or only some of its ``columns``, to the rows."""
+        table = self.rows if columns is None else self.rows.select(*self.keys, *columns)
+        if self.measured["n_bytes"] <= BROADCAST_BYTES.of(rows.sparkSession):
+            return join_on(rows, F.broadcast(table), self.keys, how)
+        return _salted_join(rows, table, self.keys, how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a ``LookupTable`` that is needed only once."""
+    return LookupTable(table, keys).attach(rows, how)
 
 
-def _total_bytes(table: DataFrame) -> Column:
+def _total_bytes(table: DataFrame) -> str:
     parts = [f"{16 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             parts.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             parts.append(f"coalesce(octet_length(to_json({quoted(field.name)})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
+    return f"coalesce(sum({' + '.join(parts)}), 0)"
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

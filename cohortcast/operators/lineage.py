@@ -1,9 +1,12 @@
 """Intermediate results that outlive the executors that computed them."""
 
 import tempfile
+import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from cohortcast.functions.sql import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +31,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """``materialize``, and the value of the aggregate ``measure`` taken in the same pass."""
+def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the value of each ``name="SQL aggregate"``, taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    stored = materialize(rows.observe(observation, *named(**measures)))
+    return stored, observation.get
+
+
+def materialize_pass(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_measuring`` for the result of one pass of a loop, which is written as a table.
+
+    A checkpoint keeps the optimizer's estimate of its size. Joins multiply such estimates, so in a loop their
+    digits double with every pass until they exhaust the memory. A table has its true size.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    path = f"{shared_folder(spark)}/pass-{uuid.uuid4().hex}"
+    rows.observe(observation, *named(**measures)).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get

@@ -1,10 +1,10 @@
 """Penalised logistic regression for very many groups at once, each with one or more settings.
 
 Spark ML fits one model per job, which does not serve when every cohort needs its own. Here each group is cut
-into blocks of bounded size. Most groups are a single block and are solved by the task that holds it. A larger
-group starts from the solution of its first block and then takes Newton steps across the cluster: every block
-gives its share of the gradient and Hessian, and Spark adds them up. Both ways reach the same optimum, and
-neither rows nor coefficients are ever collected.
+into blocks of bounded size. A group of a single block is solved by the task that holds it. A larger group
+starts from the solution of its first block and then takes Newton steps across the cluster: every block gives
+its share of the gradient and Hessian, and Spark adds them up. Both ways reach the same optimum, and neither
+rows nor coefficients are ever collected.
 """
 
 import math
@@ -16,12 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.sql import named, quoted, text_array
+from cohortcast.functions.missing import known_values
+from cohortcast.functions.sql import named, text_array
 from cohortcast.operators import newton
 from cohortcast.operators.evaluation import class_counts
-from cohortcast.operators.joins import join_on, lookup
-from cohortcast.operators.lineage import materialize, materialize_measuring
-from cohortcast.operators.scaling import fit_scaler, scale, scaler_arrays
+from cohortcast.operators.joins import LookupTable, join_on, lookup
+from cohortcast.operators.lineage import materialize, materialize_pass
+from cohortcast.operators.scaling import fit_scaler, scaler_arrays
 from cohortcast.schemas import IS_LABELLED, LABEL
 from cohortcast.settings import BLOCK_CELLS, SHUFFLE_PARTITIONS
 
@@ -34,6 +35,7 @@ MAX_STEPS = 50
 _FAN_IN = 32
 
 _SEARCH = "struct<accepted: array<double>, objective: double, candidate: array<double>, converged: boolean>"
+_TERMS = "array<struct<feature: string, centre: double, spread: double, weight: double>>"
 
 
 class Trial(NamedTuple):
@@ -49,142 +51,130 @@ class Trial(NamedTuple):
 
 def trial_array(trials: Sequence[Trial]) -> Column:
     """Trials as an array of ``struct(c, beta)``."""
-    structs = (f"struct({float(c)}D AS c, double({'NULL' if beta is None else beta}) AS beta)" for c, beta in trials)
+    structs = (f"struct(double({c}) AS c, double({beta or 'NULL'}) AS beta)" for c, beta in trials)
     return F.expr(f"array({', '.join(structs)})")
 
 
-def train_models(
+def fit_models(
     rows: DataFrame,
     keys: Sequence[str],
     flags: Sequence[str],
     measures: Sequence[str],
-    trials: Sequence[Trial] = (Trial(),),
-    max_steps: int = MAX_STEPS,
-) -> DataFrame:
-    """Scale the measures of each group's labelled ``rows`` and fit its models. The rows are read several times.
-
-    The result is that of ``fit_logistic`` with ``terms`` in place of ``weights``, ready for scoring raw rows.
-    """
-    inputs = [*flags, *measures]
-    scaler = fit_scaler(rows, keys, measures)
-    fits = fit_logistic(scale(rows, scaler, keys, measures), keys, inputs, trials, max_steps)
-    return with_terms(fits, scaler, keys, flags, measures)
-
-
-def with_terms(
-    fits: DataFrame, scaler: DataFrame, keys: Sequence[str], flags: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Pair the ``weights`` of flags and scaled measures with the scaler they were fitted on, as ``terms``."""
-    terms = f"""CAST(arrays_zip(
-        {text_array([*flags, *measures])},
-        concat(array_repeat(0D, {len(flags)}), centres),
-        concat(array_repeat(1D, {len(flags)}), spreads),
-        weights
-    ) AS array<struct<feature: string, centre: double, spread: double, weight: double>>)"""
-    paired = join_on(fits, scaler_arrays(scaler, keys, measures), keys)
-    return paired.withColumn("terms", F.expr(terms)).drop("centres", "spreads", "weights")
-
-
-def fit_logistic(
-    rows: DataFrame,
-    keys: Sequence[str],
-    inputs: Sequence[str],
     trials: Sequence[Trial] | DataFrame = (Trial(),),
+    scaled_by: DataFrame | None = None,
     max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit a model of failing for each trial of each group that holds both labels.
 
-    It minimises the weighted log loss plus the sum of squared weights over 2c; a missing input counts as 0.
-    Rows are dealt to blocks by a hash of all their columns, so they should include a row key. ``trials`` are
-    the same for all groups, or a DataFrame that lists the groups to fit and their own array ``trials``.
+    The inputs are the flags as they are and the robustly scaled measures, a missing one counting as 0. A scaler
+    is fitted on ``rows``, unless they have already been ``scaled_by`` one. The model minimises the weighted log
+    loss plus the sum of squared weights over 2c. ``trials`` are the same for all groups, or a DataFrame that
+    lists the groups to fit, each with its own array ``trials``.
 
-    Returns ``keys``, ``n_passed``, ``n_failed``, ``trial_no`` from 0, ``c``, ``beta``, ``pass_weight``,
-    ``failure_weight``, ``intercept``, ``weights``, ``objective`` and ``converged``.
+    The rows are read several times. They are dealt to blocks by a hash of all their columns, so they should be
+    distinct. The result has ``keys``, ``n_passed``, ``n_failed``, ``trial_no`` from 0, ``c``, ``beta``,
+    ``pass_weight``, ``failure_weight``, ``objective``, ``converged``, and the ``intercept`` and ``terms`` that
+    ``score`` applies to unscaled rows.
     """
+    inputs = [*flags, *measures]
     width = len(inputs) + 1
     labelled = rows.where(IS_LABELLED)
-    rows_per_block = max(1, BLOCK_CELLS.of(rows.sparkSession) // width)
-    groups, most_blocks = materialize_measuring(
-        _groups_to_fit(labelled, keys, trials, rows_per_block), F.expr("coalesce(max(n_blocks), 0)")
+    scaler = fit_scaler(rows, keys, measures) if scaled_by is None else scaled_by
+    scaling = scaler_arrays(scaler, keys, measures).selectExpr(
+        *keys,
+        f"concat(array_repeat(0D, {len(flags)}), centres) AS centres",
+        f"concat(array_repeat(1D, {len(flags)}), spreads) AS spreads",
     )
-    blocks = _pack_blocks(labelled, groups, keys, inputs)
-    if most_blocks <= 1:
-        fits = _solve_first_blocks(blocks, groups, keys, width, max_steps)
+    to_fit = join_on(scaling, _groups_to_fit(labelled, keys, trials, width), keys)
+    groups = LookupTable(to_fit, keys, most_blocks="coalesce(max(n_blocks), 0)")
+
+    blocks = _pack_blocks(labelled, groups, inputs, is_scaled=scaled_by is not None)
+    if groups.measured["most_blocks"] <= 1:
+        fits = _solve_first_blocks(blocks, groups, width, max_steps)
     else:
         blocks = materialize(blocks)
-        solved = _solve_first_blocks(blocks, groups, keys, width, max_steps)
-        starts = _starting_points(groups.where("n_blocks > 1"), solved, keys, width)
-        refined = _step_across_blocks(blocks, starts, keys, width, most_blocks, max_steps)
+        solved = materialize(_solve_first_blocks(blocks, groups, width, max_steps))
+        refined = _step_across_blocks(blocks, groups, _starting_points(groups, solved, width), width, max_steps)
         fits = solved.where("n_blocks = 1").unionByName(refined)
 
-    coefficients = named(intercept="search.accepted[0]", weights=f"slice(search.accepted, 2, {len(inputs)})")
-    return fits.select(
-        *keys, "n_passed", "n_failed", "trial_no", "trial.*", *coefficients, "search.objective", "search.converged"
+    weights = f"slice(search.accepted, 2, {len(inputs)})"
+    return groups.attach(fits, "inner", ["n_passed", "n_failed", "centres", "spreads"]).selectExpr(
+        *keys,
+        *("n_passed", "n_failed", "trial_no", "trial.*", "search.objective", "search.converged"),
+        "search.accepted[0] AS intercept",
+        f"CAST(arrays_zip({text_array(inputs)}, centres, spreads, {weights}) AS {_TERMS}) AS terms",
     )
 
 
 def _groups_to_fit(
-    labelled: DataFrame, keys: Sequence[str], trials: Sequence[Trial] | DataFrame, rows_per_block: int
+    labelled: DataFrame, keys: Sequence[str], trials: Sequence[Trial] | DataFrame, width: int
 ) -> DataFrame:
     groups = labelled.groupBy(*keys).agg(*class_counts()).where("n_passed > 0 AND n_failed > 0")
     if isinstance(trials, DataFrame):
         groups = join_on(groups, trials.select(*keys, "trials"), keys)
     else:
         groups = groups.withColumn("trials", trial_array(trials))
-    weighted = """transform(trials, t -> named_struct(
-        'c', t.c,
-        'beta', t.beta,
-        'pass_weight', if(t.beta IS NULL, (n_passed + n_failed) / (2 * n_passed), 1D),
-        'failure_weight', if(t.beta IS NULL, (n_passed + n_failed) / (2 * n_failed), n_passed / n_failed * t.beta)
+    weighted = """transform(trials, t -> struct(
+        t.c,
+        t.beta,
+        if(t.beta IS NULL, (n_passed + n_failed) / (2 * n_passed), 1D) AS pass_weight,
+        if(t.beta IS NULL, (n_passed + n_failed) / (2 * n_failed), n_passed / n_failed * t.beta) AS failure_weight
     ))"""
+    rows_per_block = max(1, BLOCK_CELLS.of(labelled.sparkSession) // width)
     n_blocks = f"ceil((n_passed + n_failed) / {rows_per_block})"
     return groups.select(*keys, "n_passed", "n_failed", *named(n_blocks=n_blocks, trials=weighted))
 
 
-def _pack_blocks(labelled: DataFrame, groups: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> DataFrame:
+def _pack_blocks(labelled: DataFrame, groups: LookupTable, inputs: Sequence[str], is_scaled: bool) -> DataFrame:
     """One row per group and ``block_no``. Its rows are sorted, so that their order cannot change a sum."""
-    cells = ", ".join(f"coalesce(nanvl(double({quoted(name)}), NULL), 0D)" for name in (LABEL, *inputs))
-    vectors = labelled.select(*keys, *named(row_hash="xxhash64(*)", cells=f"array({cells})"))
-    dealt = lookup(vectors, groups.select(*keys, "n_blocks"), keys, "inner")
+    vectors = labelled.select(*groups.keys, *named(row_hash="xxhash64(*)"), LABEL, known_values(inputs).alias("x"))
+    value = "value" if is_scaled else "(value - centres[at]) / spreads[at]"
+    cells = f"array_prepend(transform(x, (value, at) -> coalesce({value}, 0D)), double({LABEL}))"
+    block = [*groups.keys, "block_no"]
     return (
-        dealt.select(*keys, *named(block_no="pmod(row_hash, n_blocks)"), "cells")
+        groups.attach(vectors, "inner", ["n_blocks", "centres", "spreads"])
+        .select(*groups.keys, *named(block_no="pmod(row_hash, n_blocks)", cells=cells))
         # Fitting is heavy for the bytes it reads, so the partitions must not be merged by their size.
-        .repartition(SHUFFLE_PARTITIONS.of(labelled.sparkSession), *keys, "block_no")
-        .groupBy(*keys, "block_no")
+        .repartition(SHUFFLE_PARTITIONS.of(labelled.sparkSession), *block)
+        .groupBy(*block)
         .agg(*named(block="flatten(sort_array(collect_list(cells)))"))
     )
 
 
-def _solve_first_blocks(
-    blocks: DataFrame, groups: DataFrame, keys: Sequence[str], width: int, max_steps: int
-) -> DataFrame:
+def _solve_first_blocks(blocks: DataFrame, groups: LookupTable, width: int, max_steps: int) -> DataFrame:
     @F.pandas_udf(f"array<{_SEARCH}>")
     def solve(block: pd.Series, trials: pd.Series) -> pd.Series:
         return newton.solve_blocks(block, trials, width, max_steps)
 
-    first = lookup(blocks.where("block_no = 0"), groups, keys, "inner")
-    solved = first.select(*groups.columns, solve("block", "trials").alias("searches"))
-    by_trial = solved.select(*groups.columns, F.posexplode("searches").alias("trial_no", "search"))
-    return materialize(by_trial.withColumn("trial", F.expr("trials[trial_no]")).drop("trials"))
+    # For a plain explode Spark would add a filter for empty arrays, and solve everything again to apply it.
+    searches = F.posexplode_outer(solve("block", "trials")).alias("trial_no", "search")
+    return (
+        groups.attach(blocks.where("block_no = 0"), "inner", ["n_blocks", "trials"])
+        .select(*groups.keys, "n_blocks", "trials", searches)
+        .selectExpr(*groups.keys, "n_blocks", "trial_no", "trials[trial_no] AS trial", "search")
+    )
 
 
-def _starting_points(groups: DataFrame, solved: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """A new search per group and trial. It starts at zero only if no row was dealt to the first block."""
-    fit = [*keys, "trial_no"]
-    by_trial = groups.select("*", F.posexplode("trials").alias("trial_no", "trial")).drop("trials")
-    start = f"coalesce(search.accepted, array_repeat(0D, {width}))"
+def _starting_points(groups: LookupTable, solved: DataFrame, width: int) -> DataFrame:
+    """A new search per large group and trial. It starts at zero if the first block lacks one of the labels."""
+    fit = [*groups.keys, "trial_no"]
+    fits = groups.rows.where("n_blocks > 1").selectExpr(
+        *groups.keys, "n_blocks", "posexplode(trials) AS (trial_no, trial)"
+    )
+    start = f"if(search.converged, search.accepted, array_repeat(0D, {width}))"
     search = F.expr(f"CAST(struct({start}, double('Infinity'), {start}, false) AS {_SEARCH})")
-    return join_on(by_trial, solved.select(*fit, "search"), fit, "left").withColumn("search", search)
+    return materialize(join_on(fits, solved.select(*fit, "search"), fit, "left").withColumn("search", search))
 
 
 def _step_across_blocks(
-    blocks: DataFrame, fits: DataFrame, keys: Sequence[str], width: int, most_blocks: int, max_steps: int
+    blocks: DataFrame, groups: LookupTable, fits: DataFrame, width: int, max_steps: int
 ) -> DataFrame:
     @F.pandas_udf("array<array<double>>")
     def block_sums(block: pd.Series, open_fits: pd.Series) -> pd.Series:
         return newton.sum_blocks(block, open_fits, width)
 
     advance = F.pandas_udf(newton.advance_searches, _SEARCH)
+    keys = groups.keys
     fit = [*keys, "trial_no"]
     for _ in range(max_steps):
         unfinished = fits.where("NOT search.converged")
@@ -196,12 +186,12 @@ def _step_across_blocks(
             .select(*keys, "block_no", "open_fits.trial_no", block_sums("block", "open_fits").alias("sums"))
             .select(*keys, "block_no", F.inline(F.arrays_zip("trial_no", "sums")))
         )
-        summed = join_on(unfinished, _add_up(shares, fit, most_blocks), fit)
+        summed = join_on(_add_up(shares, fit, groups.measured["most_blocks"]), unfinished, fit)
         stepped = summed.withColumn("search", advance("search", "trial.c", "sums")).drop("sums")
-        fits, n_unfinished = materialize_measuring(
-            fits.where("search.converged").unionByName(stepped), F.expr("count_if(NOT search.converged)")
+        fits, measured = materialize_pass(
+            fits.where("search.converged").unionByName(stepped), n_open="count_if(NOT search.converged)"
         )
-        if not n_unfinished:
+        if not measured["n_open"]:
             break
     return fits
 

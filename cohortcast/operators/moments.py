@@ -33,30 +33,27 @@ def _chunks(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataF
 
 
 def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Count, means and centred sums of each pair of columns a < b, over the rows that have both."""
-    n, mean, squares, products, imprecise = _moment_matrices(values)
+    """The moments of each pair of columns a < b, over the rows that have both."""
+    matrices, imprecise = _moment_matrices(values)
     for pair in np.argwhere(np.triu(imprecise | imprecise.T, 1)):
         both = values[:, pair]
-        _, own_mean, own_squares, own_products, _ = _moment_matrices(both[~np.isnan(both).any(axis=1)])
-        cells = np.ix_(pair, pair)
-        mean[cells], squares[cells], products[cells] = own_mean, own_squares, own_products
+        exact, _ = _moment_matrices(both[~np.isnan(both).any(axis=1)])
+        for name, matrix in matrices.items():
+            matrix[np.ix_(pair, pair)] = exact[name]
     a, b = np.triu_indices(values.shape[1], 1)
-    return {
-        "a": a,
-        "b": b,
-        "n": n[a, b].astype(np.int64),
-        "mean_a": mean[a, b],
-        "mean_b": mean[b, a],
-        "squares_a": squares[a, b],
-        "squares_b": squares[b, a],
-        "products": products[a, b],
-    }
+    pairs = {"a": a, "b": b, "n": matrices["n"][a, b].astype(np.int64), "products": matrices["products"][a, b]}
+    for name in ("origin", "offset", "squares"):
+        pairs |= {f"{name}_a": matrices[name][a, b], f"{name}_b": matrices[name][b, a]}
+    return pairs
+
 
+def _moment_matrices(values: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Matrices whose cell [a, b] describes column a on the rows that have a and b, and the cells not to trust.
 
-def _moment_matrices(values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cell [a, b] describes column a over the rows that have both a and b."""
+    A mean is ``origin`` plus ``offset``. The origin is one of the column's own values, so that large values lose
+    no digits and a constant column gives exact zeros. ``squares`` and ``products`` are centred on the means.
+    """
     present = ~np.isnan(values)
-    # Measuring each column from one of its own values makes a constant column exactly zero.
     origin = np.nan_to_num(values[present.argmax(axis=0), np.arange(values.shape[1])])
     shifted = np.where(present, values - origin, 0.0)
     mask = present.astype(float)
@@ -64,6 +61,11 @@ def _moment_matrices(values: np.ndarray) -> tuple[np.ndarray, ...]:
     sums = shifted.T @ mask
     offset = sums / np.maximum(n, 1.0)
     raw_squares = (shifted**2).T @ mask
-    squares = raw_squares - sums * offset
-    products = shifted.T @ shifted - sums * offset.T
-    return n, origin[:, None] + offset, squares, products, squares < _CANCELLATION * raw_squares
+    matrices = {
+        "n": n,
+        "origin": np.tile(origin[:, None], len(origin)),
+        "offset": offset,
+        "squares": raw_squares - sums * offset,
+        "products": shifted.T @ shifted - sums * offset.T,
+    }
+    return matrices, matrices["squares"] < _CANCELLATION * raw_squares

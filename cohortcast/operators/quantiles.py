@@ -1,80 +1,124 @@
-"""Exact quantiles of many columns in many groups, without sorting or gathering any group's values.
+"""Exact quantiles of many columns in many groups, however large a group is.
 
-Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. Here the values
-are counted into a bounded number of buckets instead, which tasks do on their own before the shuffle. The
-counts tell which bucket holds a wanted rank. If that bucket has several different values, another pass divides
-just that bucket, until the value is known. Marks and counts are settled by the first pass.
+Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. Here the groups are
+counted first, and only those that fit in a block are sorted. The values of a larger group are counted into a
+bounded number of buckets, which tasks do on their own before the shuffle. The counts tell which bucket holds a
+wanted rank. If that bucket has several different values, another pass divides just that bucket, until the value
+is known. Marks and counts are settled by the first pass.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known_values
-from cohortcast.functions.sql import named, text_array
+from cohortcast.functions.sql import named, quoted, text_array
 from cohortcast.operators.grouping import cluster
-from cohortcast.operators.joins import lookup
-from cohortcast.operators.lineage import materialize_measuring
+from cohortcast.operators.joins import LookupTable, join_on, lookup
+from cohortcast.operators.lineage import materialize_pass
+from cohortcast.settings import BLOCK_CELLS, SHUFFLE_PARTITIONS
 
 # Sixteenths from -1024 to 1024, the two outer buckets also taking what lies beyond.
 _FIRST_BUCKET = "floor(16 * CASE WHEN value < -1024 THEN -1024 WHEN value > 1024 THEN 1024 ELSE value END)"
 _FINER_BUCKET = "floor((value - low) / (high - low) * 4096)"
 
 
-def feature_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per row and feature: ``keys``, ``feature_no`` from 0, and ``value``, null if missing.
-
-    The rows of a group are brought together first, while they are still wide, so that an aggregate over the
-    result shrinks it before the next shuffle.
-    """
-    together = cluster(rows.select(*keys, known_values(features).alias("values")), keys)
-    return together.select(*keys, F.posexplode("values").alias("feature_no", "value"))
-
-
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group and feature: ``feature_no``, ``feature``, ``n_values`` and a column per quantile.
+    """One row per group and feature: ``feature_no`` from 0, ``n_values``, a column per quantile and ``feature``.
 
     The quantile q of n sorted values interpolates linearly at position q * (n - 1). Missing values are left
     out; a feature that has no others gets ``n_values`` 0 and null quantiles.
     """
     if not all(0 <= q <= 1 for q in quantiles.values()):
         raise ValueError(f"Quantiles must lie within 0 and 1, not {dict(quantiles)}")
-    group = [*keys, "feature_no"]
     positions = {name: f"({float(q)}D * greatest(n_values - 1, 0))" for name, q in quantiles.items()}
-    ranks = [f"{side}{position}" for position in positions.values() for side in ("floor", "ceil")]
-    ranked = _values_at_ranks(feature_values(rows, keys, features), group, ranks)
+    vectors = rows.select(*keys, known_values(features).alias("values"))
+    rows_per_block = BLOCK_CELLS.of(rows.sparkSession) // len(features)
+    large = LookupTable(rows.groupBy(*keys).count().where(f"count > {rows_per_block}"), keys, n="count(*)")
+    if large.measured["n"]:
+        found = _by_sorting(large.attach(vectors, "left_anti"), keys, positions).unionByName(
+            _by_counting(large.attach(vectors, "left_semi"), keys, positions)
+        )
+    else:
+        found = _by_sorting(vectors, keys, positions)
+    return found.withColumn("feature", F.expr(f"{text_array(features)}[feature_no]"))
+
+
+def compare_with_limits(
+    rows: DataFrame, limits: DataFrame, keys: Sequence[str], features: Sequence[str]
+) -> DataFrame:
+    """Add to each group's and ``feature_no``'s limits ``low`` and ``high`` how the values in ``rows`` fall.
+
+    ``n_below`` and ``n_above`` count those outside; ``least_inside`` and ``greatest_inside`` are the extremes of
+    the others. ``limits`` must have a row for every feature. Groups without rows are left out.
+    """
+    described = ", ".join(quoted(name) for name in limits.columns if name not in (*keys, "feature_no"))
+    packed = limits.groupBy(*keys).agg(*named(limits=f"sort_array(collect_list(struct(feature_no, {described})))"))
+    per_group = LookupTable(packed.selectExpr("*", "limits.low AS lows", "limits.high AS highs"), keys)
+
+    def findings(at: int, feature: str) -> str:
+        value = f"nanvl(double({quoted(feature)}), NULL)"
+        inside = f"if({value} BETWEEN lows[{at}] AND highs[{at}], {value}, NULL)"
+        return f"""struct(
+            count_if({value} < lows[{at}]) AS n_below,
+            count_if({value} > highs[{at}]) AS n_above,
+            min({inside}) AS least_inside,
+            max({inside}) AS greatest_inside
+        )"""
+
+    found = f"array({', '.join(findings(at, feature) for at, feature in enumerate(features))})"
+    compared = per_group.attach(rows, "inner", ["lows", "highs"]).groupBy(*keys).agg(*named(found=found))
+    return (
+        join_on(compared, per_group.rows, keys)
+        .selectExpr(*keys, "inline(arrays_zip(limits, found))")
+        .select(*keys, "limits.*", "found.*")
+    )
 
-    def interpolated(position: str) -> str:
-        below, above = (f"max(low) FILTER (WHERE rank = {side}{position})" for side in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * ({position} - floor{position})"
 
+def _interpolated(positions: Mapping[str, str], value_at: str) -> list[Column]:
+    """A column per quantile, given the SQL for the value at rank ``{}``."""
+    quantiles = {}
+    for name, position in positions.items():
+        below, above = value_at.format(f"floor{position}"), value_at.format(f"ceil{position}")
+        quantiles[name] = f"{below} + ({above} - {below}) * ({position} - floor{position})"
+    return named(**quantiles)
+
+
+def _by_sorting(vectors: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    columns = "transform(block[0], (first, at) -> sort_array(array_compact(transform(block, row -> row[at]))))"
     return (
-        ranked.groupBy(*group, "n_values")
-        .agg(*named(**{name: interpolated(position) for name, position in positions.items()}))
-        .withColumn("feature", F.expr(f"{text_array(features)}[feature_no]"))
+        vectors.repartition(SHUFFLE_PARTITIONS.of(vectors.sparkSession), *keys)
+        .groupBy(*keys)
+        .agg(F.collect_list("values").alias("block"))
+        .selectExpr(*keys, f"posexplode({columns}) AS (feature_no, sorted)")
+        .withColumn("n_values", F.expr("bigint(size(sorted))"))
+        .select(*keys, "feature_no", "n_values", *_interpolated(positions, "get(sorted, int({}))"))
     )
 
 
-def _values_at_ranks(values: DataFrame, group: list[str], ranks: list[str]) -> DataFrame:
-    """One row per group and ``rank`` (from 0, given as expressions of ``n_values``), its value being ``low``."""
+def _by_counting(vectors: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    """Search the value of each wanted ``rank``. It is the one at ``offset`` among those from ``low`` to ``high``."""
+    values = cluster(vectors, keys).select(*keys, F.posexplode("values").alias("feature_no", "value"))
+    group = [*keys, "feature_no"]
+    ranks = ", ".join(f"floor{position}, ceil{position}" for position in positions.values())
     whole_group = Window.partitionBy(*group).orderBy("bucket")
     whole_group = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     candidates = (
         _histogram(values, group, _FIRST_BUCKET)
         .withColumn("n_values", F.sum("n").over(whole_group))
-        .withColumn("rank", F.expr(f"explode(array({', '.join(ranks)}))"))
+        .withColumn("rank", F.expr(f"explode(array({ranks}))"))
         .withColumn("offset", F.col("rank"))
     )
-    count_open = F.expr("count_if(low < high)")
-    searches, n_open = materialize_measuring(_narrow(candidates, group).distinct(), count_open)
-    while n_open:
+    searches, measured = materialize_pass(_narrow(candidates, group).distinct(), n_open="count_if(low < high)")
+    while measured["n_open"]:
         inside = lookup(values, searches.where("low < high"), group, "inner").where("value BETWEEN low AND high")
         finer = _narrow(_histogram(inside, [*group, "n_values", "rank", "offset"], _FINER_BUCKET), group)
-        searches, n_open = materialize_measuring(searches.where("low <=> high").unionByName(finer), count_open)
-    return searches
+        settled = searches.where("low <=> high")
+        searches, measured = materialize_pass(settled.unionByName(finer), n_open="count_if(low < high)")
+    return searches.groupBy(*group, "n_values").agg(*_interpolated(positions, "max(low) FILTER (WHERE rank = {})"))
 
 
 def _histogram(values: DataFrame, group: list[str], bucket: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.metrics import CONFUSION, DEFAULT_THRESHOLD, metrics, prediction
 from cohortcast.functions.missing import known_values
 from cohortcast.functions.sql import named, text_array
+from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.evaluation import sweep_thresholds
 from cohortcast.operators.grouping import latest
 from cohortcast.operators.joins import lookup
@@ -25,12 +26,15 @@ from cohortcast.schemas import (
     SUBJECTS,
     Subject,
 )
+from cohortcast.sources.batches import BatchTable
 from cohortcast.sources.datasets import PREDICTIONS
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
-# The table of a workspace to which training adds its models, in the layout of the input table stored_models.
-MODELS_TABLE = "models"
+
+def models_table(workspace: Workspace, subject: Subject) -> BatchTable:
+    """The table to which training adds its models, in the layout of the input table ``stored_models``."""
+    return workspace.table(f"models/{subject.code}")
 
 
 def current_models(
@@ -38,8 +42,9 @@ def current_models(
 ) -> DataFrame:
     """The latest model of each cohort, among the input table and the models trained in the workspace."""
     models = read_table(spark, tables_dir, "stored_models")
-    if work_dir and (trained := Workspace(spark, work_dir).table(MODELS_TABLE)).exists():
-        models = models.unionByName(trained.read())
+    if work_dir:
+        trained = (models_table(Workspace(spark, work_dir), each) for each in SUBJECTS)
+        models = reduce(DataFrame.unionByName, (table.read() for table in trained if table.exists()), models)
     if subject:
         models = models.where(F.col("sujet") == subject.code)
     return latest(models, SUBJECT_COHORT, ["trained_at", "model_id"])
@@ -64,21 +69,22 @@ def predict_with_stored_models(spark: SparkSession, tables_dir: str, work_dir: s
     """
     workspace = Workspace.open(spark, work_dir)
     models = materialize(current_models(spark, tables_dir, work_dir))
-    predictions, unknown_terms = [], []
-    for subject in SUBJECTS:
+
+    def predict_and_store(subject: Subject) -> DataFrame:
         own_models = models.where(F.col("sujet") == subject.code)
+        terms = own_models.select(*COHORT, "model_id", F.explode("terms.feature").alias("feature"))
+        unknown = terms.where(f"array_contains({text_array(subject.features)}, feature) IS NOT TRUE")
+        workspace.set_aside(f"unknown_terms/{subject.code}", unknown)
+
         targets = read_table(spark, tables_dir, subject.table).where(IS_TARGET)
         # Copies of a row get the same score, so they are removed after scoring, when the rows are narrow.
         predicted = materialize(predict(targets, own_models, subject).distinct())
         results = predicted.where("model_id IS NOT NULL").select(*PREDICTION_FILE.names)
         workspace.datasets.write(results, subject, PREDICTIONS)
-        predictions.append(predicted.select(F.lit(subject.code).alias("sujet"), "*"))
-        terms = own_models.select(*SUBJECT_COHORT, "model_id", F.explode("terms.feature").alias("feature"))
-        unknown_terms.append(terms.where(f"array_contains({text_array(subject.features)}, feature) IS NOT TRUE"))
+        return predicted
 
-    pupils = reduce(DataFrame.unionByName, predictions)
+    pupils = for_each_subject(spark, predict_and_store)
     workspace.set_aside("cohorts_without_model", pupils.where("model_id IS NULL").groupBy(*SUBJECT_COHORT).count())
-    workspace.set_aside("unknown_terms", reduce(DataFrame.unionByName, unknown_terms))
     return pupils.where("model_id IS NOT NULL")
 
 

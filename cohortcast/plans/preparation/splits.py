@@ -1,15 +1,15 @@
 """Splitting cohorts by school year, so that a model is always judged on a later year than it has seen."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known
 from cohortcast.functions.names import dataset_name
 from cohortcast.functions.sql import named
+from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.joins import lookup
-from cohortcast.schemas import COHORT, GRADE_4, IS_HISTORY, IS_LABELLED, IS_TARGET, LABEL, ROW_KEY, SUBJECTS, Subject
+from cohortcast.operators.lineage import materialize
+from cohortcast.schemas import COHORT, GRADE_4, IS_HISTORY, IS_LABELLED, IS_TARGET, LABEL, ROW_KEY, Subject
 from cohortcast.sources.datasets import RAW, RAW_SPLITS
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
@@ -44,12 +44,13 @@ def assign_splits(rows: DataFrame, target_year: str | None = None) -> DataFrame:
 def split_cohort_datasets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the four raw splits of every cohort, each at its own address, and list which rows are in which."""
     store = Workspace.open(spark, work_dir).datasets
-    listings = []
-    for subject in SUBJECTS:
-        splits = assign_splits(read_table(spark, tables_dir, subject.table))
-        store.write(splits.distinct(), subject, RAW_SPLITS)
-        listings.append(splits.select(F.lit(subject.code).alias("sujet"), *ROW_KEY, "split_name"))
-    listing = reduce(DataFrame.unionByName, listings).distinct()
+
+    def split_and_store(subject: Subject) -> DataFrame:
+        splits = assign_splits(materialize(read_table(spark, tables_dir, subject.table).distinct()))
+        store.write(splits, subject, RAW_SPLITS)
+        return splits.select(*ROW_KEY, "split_name")
+
+    listing = for_each_subject(spark, split_and_store)
     return listing.withColumn("dataset_name", dataset_name(["sujet", *COHORT, "split_name"], RAW))
 
 
@@ -73,4 +74,4 @@ def sample_reduced_datasets(
         .withColumn("split_name", F.expr(f"if({IS_HISTORY}, '{TRAIN}', '{TEST}')"))
     )
     reduced = Workspace.open(spark, work_dir).table(f"reduced/{subject.code}")
-    return reduced.append(sample, partition_by=["split_name"]).select(*ROW_KEY, "split_name", known(LABEL))
+    return reduced.append(sample, subfolder_by="split_name").select(*ROW_KEY, "split_name", known(LABEL))

@@ -9,7 +9,7 @@ from cohortcast.operators.correlation import correlations
 from cohortcast.operators.evaluation import class_counts
 from cohortcast.operators.grouping import cluster
 from cohortcast.operators.joins import lookup
-from cohortcast.operators.quantiles import exact_quantiles, feature_values
+from cohortcast.operators.quantiles import compare_with_limits, exact_quantiles
 from cohortcast.schemas import (
     COHORT,
     GRADE_4,
@@ -46,17 +46,12 @@ def feature_boxplots(spark: SparkSession, tables_dir: str, *, subject: Subject =
     """Exact quartiles, whiskers and the number of outliers of every measure, by cohort and school year."""
     pupils = read_table(spark, tables_dir, subject.table)
     quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    boxes = exact_quantiles(pupils, _COHORT_YEAR, subject.measures, quartiles).where("n_values > 0")
     reach = f"{_FENCE_DISTANCE}D * (q75 - q25)"
-    is_inside = f"value BETWEEN q25 - {reach} AND q75 + {reach}"
-    whiskers = named(
-        whisker_low=f"min(value) FILTER (WHERE {is_inside})",
-        whisker_high=f"max(value) FILTER (WHERE {is_inside})",
-        n_outliers=f"count_if(NOT {is_inside})",
-    )
-    values = feature_values(pupils, _COHORT_YEAR, subject.measures).where("value IS NOT NULL")
-    boxed = lookup(values, boxes, [*_COHORT_YEAR, "feature_no"], "inner")
-    return boxed.groupBy(*_COHORT_YEAR, "feature", "n_values", *quartiles).agg(*whiskers)
+    boxes = exact_quantiles(pupils, _COHORT_YEAR, subject.measures, quartiles)
+    fenced = boxes.select("*", *named(low=f"q25 - {reach}", high=f"q75 + {reach}"))
+    whiskers = named(whisker_low="least_inside", whisker_high="greatest_inside", n_outliers="n_below + n_above")
+    compared = compare_with_limits(pupils, fenced, _COHORT_YEAR, subject.measures).where("n_values > 0")
+    return compared.select(*_COHORT_YEAR, "feature", "n_values", *quartiles, *whiskers)
 
 
 def target_year_drift(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_4) -> DataFrame:
@@ -66,27 +61,22 @@ def target_year_drift(spark: SparkSession, tables_dir: str, *, subject: Subject
     """
     pupils = read_table(spark, tables_dir, subject.table)
     periods = pupils.where(f"{IS_HISTORY} OR {IS_TARGET}").withColumn("is_target", F.expr(IS_TARGET))
-    figures = exact_quantiles(periods, [*COHORT, "is_target"], subject.measures, {"low": 0, "median": 0.5, "high": 1})
+    quantiles = {"low": 0, "median": 0.5, "high": 1}
     of_period = "max(struct(n_values, low, median, high)) FILTER (WHERE {})"
-    compared = (
-        figures.groupBy(*COHORT, "feature_no", "feature")
+    figures = named(
+        n_history="history.n_values",
+        n_target="target.n_values",
+        median_shift="(target.median - history.median) / coalesce(nullif(history.high - history.low, 0), 1)",
+    )
+    ranges = (
+        exact_quantiles(periods, [*COHORT, "is_target"], subject.measures, quantiles)
+        .groupBy(*COHORT, "feature_no", "feature")
         .agg(*named(history=of_period.format("NOT is_target"), target=of_period.format("is_target")))
-        .where("history.n_values > 0 AND target.n_values > 0")
-        .selectExpr(
-            *COHORT,
-            "feature_no",
-            "feature",
-            "history.low",
-            "history.high",
-            "history.n_values AS n_history",
-            "(target.median - history.median) / coalesce(nullif(history.high - history.low, 0), 1) AS median_shift",
-        )
+        .select(*COHORT, "feature_no", "feature", "history.low", "history.high", *figures)
     )
-    targets = feature_values(pupils.where(IS_TARGET), COHORT, subject.measures).where("value IS NOT NULL")
     return (
-        lookup(targets, compared, [*COHORT, "feature_no"], "inner")
-        .groupBy(*COHORT, "feature", "n_history", "median_shift")
-        .agg(*named(n_target="count(*)", n_below="count_if(value < low)", n_above="count_if(value > high)"))
+        compare_with_limits(pupils.where(IS_TARGET), ranges, COHORT, subject.measures)
+        .where("n_history > 0 AND n_target > 0")
         .select(*COHORT, "feature", "n_history", "n_target", "median_shift", "n_below", "n_above")
     )
 

@@ -9,7 +9,7 @@ from cohortcast.operators.evaluation import confusion_counts
 from cohortcast.operators.grouping import number_rows
 from cohortcast.operators.joins import join_on
 from cohortcast.operators.lineage import materialize
-from cohortcast.operators.logistic import Trial, train_models
+from cohortcast.operators.logistic import Trial, fit_models
 from cohortcast.operators.scoring import score
 from cohortcast.plans.preparation.splits import SUBSET_TEST, SUBSET_TRAIN, assign_splits
 from cohortcast.plans.training.selection import SETTINGS_TO_TRY, TRIAL, best_trials, validate_trials
@@ -35,7 +35,7 @@ def fit_cohort_logistic(
     Cohorts whose fit did not converge are also set aside.
     """
     workspace = Workspace.open(spark, work_dir)
-    fitted = train_models(labelled_history(spark, tables_dir, subject), COHORT, subject.flags, subject.measures)
+    fitted = fit_models(labelled_history(spark, tables_dir, subject), COHORT, subject.flags, subject.measures)
     models = workspace.table(f"balanced_models/{subject.code}").append(fitted)
     workspace.set_aside("unconverged_fits", models.where("NOT converged").drop("terms"))
     coefficients = """inline(array_append(
@@ -57,7 +57,7 @@ def tune_and_train_cohort_models(
     workspace = Workspace.open(spark, work_dir)
     splits = assign_splits(labelled_history(spark, tables_dir, subject))
     fit_rows, validation_rows = (splits.where(F.col("split_name") == name) for name in (SUBSET_TRAIN, SUBSET_TEST))
-    candidates = materialize(train_models(fit_rows, COHORT, subject.flags, subject.measures, SETTINGS_TO_TRY))
+    candidates = materialize(fit_models(fit_rows, COHORT, subject.flags, subject.measures, SETTINGS_TO_TRY))
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return workspace.table(f"tuning/{subject.code}/{name}").append(rows)
@@ -97,7 +97,7 @@ def tune_failure_weight(
     workspace = Workspace.open(spark, work_dir)
     rows = labelled_history(spark, tables_dir, subject)
     trials = [Trial(beta=beta) for beta in RISING_BETAS]
-    models = materialize(train_models(rows, COHORT, subject.flags, subject.measures, trials))
+    models = materialize(fit_models(rows, COHORT, subject.flags, subject.measures, trials))
 
     attempt = [*TRIAL, "n_passed", "n_failed", "beta", "failure_weight"]
     first_success = F.expr("min(if(reached, trial_no, NULL))").over(Window.partitionBy(*COHORT))
@@ -130,7 +130,7 @@ def cross_validate_cohort_models(
 
     fold = [*COHORT, "fold_no"]
     fit_rows = rows.withColumn("fold_no", F.expr(f"explode(array_remove(sequence(1, {n_folds}), fold_no))"))
-    models = train_models(fit_rows, fold, subject.flags, subject.measures).select(*fold, "intercept", "terms")
+    models = fit_models(fit_rows, fold, subject.flags, subject.measures).select(*fold, "intercept", "terms")
     cohort = Window.partitionBy(*COHORT)
     return (
         score(rows, models, fold, subject.features)

@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import minute_text
 from cohortcast.functions.sql import named
+from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.grouping import latest
 from cohortcast.operators.joins import join_on, lookup
 from cohortcast.operators.lineage import materialize, materialize_measuring
@@ -16,7 +16,7 @@ from cohortcast.plans.ledger.launching import mark_launched
 from cohortcast.plans.ledger.run_metrics import with_logged_figures
 from cohortcast.plans.ledger.stages import COMPLETE, DONE, FAILED, INGESTION, TRAINING, Stage, open_ledger
 from cohortcast.plans.training.run import TrainingRun
-from cohortcast.schemas import COHORT, LABEL, LEDGER_COHORT, ROW_KEY, SUBJECT_COHORT, SUBJECTS, Subject
+from cohortcast.schemas import COHORT, LABEL, LEDGER_COHORT, ROW_KEY, SUBJECT_COHORT, Subject
 from cohortcast.sources.datasets import RAW
 from cohortcast.sources.ledger_file import LedgerFile
 from cohortcast.sources.tables import read_table
@@ -46,7 +46,6 @@ def run_plan_to_completion(spark: SparkSession, tables_dir: str, work_dir: str |
     def train(subject: Subject, extracts: DataFrame) -> DataFrame:
         run = TrainingRun(workspace, subject, f"plan-{ledger.snapshots.newest().number}")
         trained = run.train(materialize(extracts.distinct()))
-        run.log_metrics(trained)
         run.publish(trained)
         return trained.predictions.groupBy(*COHORT).count()
 
@@ -59,11 +58,11 @@ def run_plan_to_completion(spark: SparkSession, tables_dir: str, work_dir: str |
 
 def _run_stage(ledger: LedgerFile, tables_dir: str, stage: Stage, is_due: Column, work: CohortWork) -> DataFrame:
     """Run one stage for the rows that are due, and save and return the ledger with the ``count`` of rows made."""
-    plan, n_due = materialize_measuring(ledger.read().withColumn("is_due", is_due), F.count_if("is_due"))
-    if not n_due:
+    plan, measured = materialize_measuring(ledger.read().withColumn("is_due", is_due), n_due="count_if(is_due)")
+    if not measured["n_due"]:
         return plan.withColumn("count", F.lit(None).cast("bigint"))
     due = F.col("is_due")
-    succeeded = _for_each_subject(plan.where(due), tables_dir, work).toDF(*LEDGER_COHORT, "count")
+    succeeded = _work_on_cohorts(plan.where(due), tables_dir, work).toDF(*LEDGER_COHORT, "count")
     finished = stage.update(
         lookup(mark_launched(plan, stage, due), succeeded, LEDGER_COHORT),
         due,
@@ -75,15 +74,15 @@ def _run_stage(ledger: LedgerFile, tables_dir: str, stage: Stage, is_due: Column
     return finished.withColumn("count", F.when(due, F.col("count")))
 
 
-def _for_each_subject(planned: DataFrame, tables_dir: str, work: CohortWork) -> DataFrame:
+def _work_on_cohorts(planned: DataFrame, tables_dir: str, work: CohortWork) -> DataFrame:
     """Hand the extracts of the cohorts in the ledger rows to ``work``, and unite its results under ``sujet``."""
     cohorts = planned.select(*LEDGER_COHORT).toDF(*SUBJECT_COHORT).distinct()
-    results = []
-    for subject in SUBJECTS:
+
+    def work_on_subject(subject: Subject) -> DataFrame:
         extracts = read_table(planned.sparkSession, tables_dir, subject.table)
-        wanted = lookup(extracts, cohorts.where(F.col("sujet") == subject.code), COHORT, "left_semi")
-        results.append(work(subject, wanted).select(F.lit(subject.code).alias("sujet"), "*"))
-    return reduce(DataFrame.unionByName, results)
+        return work(subject, lookup(extracts, cohorts.where(F.col("sujet") == subject.code), COHORT, "left_semi"))
+
+    return for_each_subject(planned.sparkSession, work_on_subject)
 
 
 def non_regression_retraining(
@@ -118,7 +117,7 @@ def non_regression_retraining(
         ELSE 'held'
     END"""
     return (
-        join_on(baselines, _for_each_subject(completed, tables_dir, retrain), SUBJECT_COHORT)
+        join_on(baselines, _work_on_cohorts(completed, tables_dir, retrain), SUBJECT_COHORT)
         .select("*", *named(score1_change="score1 - logged_score1", mcc_change="mcc - logged_mcc"))
         .withColumn("verdict", F.expr(verdict))
     )

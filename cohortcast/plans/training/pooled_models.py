@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.encoding import encode_attributes, fit_attribute_codes
-from cohortcast.operators.logistic import train_models
+from cohortcast.operators.logistic import fit_models
 from cohortcast.operators.scoring import score
 from cohortcast.plans.training.cohort_models import labelled_history
 from cohortcast.schemas import GRADE_4, GRADE_6, GRADE_6_ATTRIBUTES, IS_TARGET, PROBABILITY, ROW_KEY
@@ -22,7 +22,7 @@ def predict_pooled(targets: DataFrame, models: DataFrame, inputs: list[str]) ->
 
 def fit_pooled_logistic(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and store one grade-4 model per year and moment over all clients, and score all target pupils."""
-    fitted = train_models(labelled_history(spark, tables_dir, GRADE_4), POOL, GRADE_4.flags, GRADE_4.measures)
+    fitted = fit_models(labelled_history(spark, tables_dir, GRADE_4), POOL, GRADE_4.flags, GRADE_4.measures)
     models = Workspace.open(spark, work_dir).table(f"pooled/{GRADE_4.code}/models").append(fitted)
     return predict_pooled(read_table(spark, tables_dir, GRADE_4.table).where(IS_TARGET), models, GRADE_4.features)
 
@@ -38,7 +38,7 @@ def train_pooled_grade6_model(spark: SparkSession, tables_dir: str, work_dir: st
     codes = workspace.table(f"pooled/{GRADE_6.code}/codes").append(fit_attribute_codes(history, POOL, attributes))
 
     to_scale = [*GRADE_6.measures, *(f"{name}_code" for name in attributes)]
-    fitted = train_models(encode_attributes(history, codes, POOL, attributes), POOL, GRADE_6.flags, to_scale)
+    fitted = fit_models(encode_attributes(history, codes, POOL, attributes), POOL, GRADE_6.flags, to_scale)
     models = workspace.table(f"pooled/{GRADE_6.code}/models").append(fitted)
 
     targets = read_table(spark, tables_dir, GRADE_6.table).where(IS_TARGET)

@@ -56,12 +56,15 @@ class BatchTable:
     def exists(self) -> bool:
         return self.batches.newest() is not None
 
-    def append(self, rows: DataFrame, name: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a new batch and return its rows as they are stored."""
+    def append(self, rows: DataFrame, name: str = "rows", subfolder_by: str | None = None) -> DataFrame:
+        """Write a new batch, optionally with a subfolder per value of a column, and return the stored rows."""
         batch = self.batches.next_batch(name)
-        rows.withColumn("_batch_no", F.lit(batch.number)).write.parquet(batch.path, partitionBy=list(partition_by))
-        stored = self.spark.read.schema(rows.schema).parquet(batch.path)
-        return stored.select(*rows.columns) if partition_by else stored
+        numbered = rows.withColumn("_batch_no", F.lit(batch.number))
+        if subfolder_by:
+            numbered.withColumn("part", F.col(subfolder_by)).write.partitionBy("part").parquet(batch.path)
+        else:
+            numbered.write.parquet(batch.path)
+        return self.spark.read.schema(rows.schema).parquet(batch.path, recursiveFileLookup=True)
 
     def append_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The rows of the batch ``name``, which is built and written only if no earlier attempt finished it."""
@@ -89,7 +92,7 @@ class BatchTable:
     def _numbered_rows(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"Nothing has been stored in {self.batches.path}")
-        return self.spark.read.parquet(*(batch.path for batch in batches))
+        return self.spark.read.parquet(*(batch.path for batch in batches), recursiveFileLookup=True)
 
 
 class MergedTable:
