@@ -32,7 +32,7 @@ _FORMULAS = {
     "fpr": "try_divide(fp, tn + fp)",
     "score_pondere": f"pow(3 * {_MISSED}, 2) + pow({_FLAGGED}, 2)",
     "f1_weighted": f"try_divide((fn + tp) * {_FAILURE_F1} + (tn + fp) * {_PASS_F1}, {_N})",
-    "mcc": f"coalesce(try_divide(double(tp) * tn - double(fp) * fn, sqrt({_MARGINS})), 0D)",
+    "mcc": f"if({_MARGINS} = 0, 0D, (double(tp) * tn - double(fp) * fn) / sqrt({_MARGINS}))",
     "accuracy": f"try_divide(tp + tn, {_N})",
     "balanced_accuracy": f"coalesce(({_FAILURE_RECALL} + {_PASS_RECALL}) / 2, {_FAILURE_RECALL}, {_PASS_RECALL})",
     "ratio_pred_real": "try_divide(fp + tp, fn + tp)",

@@ -35,6 +35,7 @@ def running_totals(
     sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), **amounts}))
     stretch = [*keys, "_slice"]
 
+    # This window sees one row per group and slice, not the rows themselves.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*stretch)

@@ -10,10 +10,10 @@ from cohortcast.functions.sql import named
 from cohortcast.operators.joins import join_on
 from cohortcast.plans.clients.configuration import read_config, with_settings
 from cohortcast.plans.ledger.planning import configured_cohorts
-from cohortcast.plans.ledger.stages import TRAINING
-from cohortcast.schemas import LEDGER_COHORT, PLANNED_DATES, SUBJECT_COHORT, TARGET_SCORES
+from cohortcast.plans.ledger.stages import TRAINING, current_ledger, planned_cohorts
+from cohortcast.schemas import PLANNED_DATES, SUBJECT_COHORT, TARGET_SCORES
 from cohortcast.sources.database import DatabaseTable
-from cohortcast.sources.tables import read_scores, read_table
+from cohortcast.sources.tables import read_scores
 
 
 def _planned_at() -> Column:
@@ -21,7 +21,12 @@ def _planned_at() -> Column:
 
 
 def predictions_due(
-    spark: SparkSession, tables_dir: str, *, as_of: str = "2024-01-15", store: DatabaseTable | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: str = "2024-01-15",
+    store: DatabaseTable | None = None,
 ) -> DataFrame:
     """Which predictions of the school year at ``as_of`` are done, due or upcoming, for every configured client.
 
@@ -34,8 +39,8 @@ def predictions_due(
     config = config.where(F.col("annee") == school_year(now).cast("string"))
     planned = with_settings(configured_cohorts(config), config, PLANNED_DATES)
 
-    trained = read_table(spark, tables_dir, "run_ledger").where(TRAINING.is_complete)
-    done = trained.select(*LEDGER_COHORT).toDF(*SUBJECT_COHORT).distinct().withColumn("is_done", F.lit(True))
+    trained = current_ledger(spark, tables_dir, work_dir).where(TRAINING.is_complete)
+    done = planned_cohorts(trained).withColumn("is_done", F.lit(True))
     state = F.when(F.col("is_done"), "done").when(_planned_at() <= now, "due").otherwise("upcoming")
     return join_on(planned, done, SUBJECT_COHORT, "left").select(
         *SUBJECT_COHORT, _planned_at().alias("planned_at"), state.alias("due_state")

@@ -9,6 +9,7 @@ from cohortcast.operators.evaluation import best_step, confusion_sums, sweep_thr
 from cohortcast.plans.clients.configuration import read_config, with_settings
 from cohortcast.plans.evaluation.quality import acceptance_checks
 from cohortcast.schemas import PROBABILITY, SCORE_SET, SUBJECT_COHORT, TARGET_SCORES, VALIDATION_SCORES
+from cohortcast.sources.batches import BatchTable
 from cohortcast.sources.tables import read_scores
 from cohortcast.sources.workspace import Workspace
 
@@ -25,16 +26,20 @@ GREEN_BANDS = {
 FLAG_PERCENTAGES = range(5, 51, 5)
 
 
+def thresholds_table(workspace: Workspace) -> BatchTable:
+    return workspace.table("thresholds")
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All quality figures of every score set at each of the 51 thresholds from 0 to 1."""
     return sweep_thresholds(read_scores(spark, tables_dir), SCORE_SET).select("*", *metrics())
 
 
 def best_threshold(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each cohort's threshold with the least weighted score on the validation year, stored in ``thresholds``."""
+    """Each cohort's threshold with the least weighted score on the validation year, stored for prediction."""
     sweep = sweep_thresholds(read_scores(spark, tables_dir, VALIDATION_SCORES), SUBJECT_COHORT)
     scored = sweep.select(*SUBJECT_COHORT, "step_no", "threshold", *metrics("score1", "score2", "score_pondere"))
-    return Workspace.open(spark, work_dir).table("thresholds").append(best_step(scored, SUBJECT_COHORT))
+    return thresholds_table(Workspace.open(spark, work_dir)).append(best_step(scored, SUBJECT_COHORT))
 
 
 def sweep_green_bands(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ def launch_ingest_runs(
     *,
     cap: int = DEFAULT_CAP,
     first_wave_only: bool = False,
+    ledger_csv: str | None = None,
 ) -> DataFrame:
     """Launch every ingestion that is not done, and save the ledger."""
-    ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir)
+    ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir, ledger_csv)
     launched = materialize(launch(ledger.read(), INGESTION, INGESTION.is_pending, cap, first_wave_only))
     ledger.save(launched, "ingestions-launched")
     return launched
@@ -70,9 +71,10 @@ def launch_training_runs(
     *,
     cap: int = DEFAULT_CAP,
     first_wave_only: bool = False,
+    ledger_csv: str | None = None,
 ) -> DataFrame:
     """Launch every pending training whose ingestion allows it, name its input dataset, and save the ledger."""
-    ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir)
+    ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir, ledger_csv)
     launched = materialize(launch(ledger.read(), TRAINING, may_train(), cap, first_wave_only))
     ledger.save(launched, "trainings-launched")
     return launched.withColumn("dataset_name", F.when(F.expr("wave_no IS NOT NULL"), dataset_name(LEDGER_COHORT, RAW)))

@@ -16,6 +16,7 @@ from cohortcast.plans.ledger.stages import (
     STAGES,
     TRAINING,
     Stage,
+    current_ledger,
     open_ledger,
 )
 from cohortcast.sources.tables import read_table
@@ -56,25 +57,31 @@ def apply_statuses(ledger: DataFrame, statuses: DataFrame, stage: Stage) -> Data
     ).drop("end_code", "end_time")
 
 
-def _monitor(workspace: Workspace, tables_dir: str, stage: Stage) -> DataFrame:
-    ledger = open_ledger(workspace, tables_dir)
+def _monitor(workspace: Workspace, tables_dir: str, stage: Stage, ledger_csv: str | None) -> DataFrame:
+    ledger = open_ledger(workspace, tables_dir, ledger_csv)
     statuses = latest_statuses(read_table(workspace.spark, tables_dir, "run_events"))
     updated = apply_statuses(ledger.read(), statuses, stage)
     ledger.save(updated, "monitored")
     return updated
 
 
-def monitor_ingest_runs(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def monitor_ingest_runs(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, ledger_csv: str | None = None
+) -> DataFrame:
     """Save in the ledger how the launched ingestions ended. A cancelled one stays pending, to be retried."""
-    return _monitor(Workspace.open(spark, work_dir), tables_dir, INGESTION)
+    return _monitor(Workspace.open(spark, work_dir), tables_dir, INGESTION, ledger_csv)
 
 
-def monitor_training_runs(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def monitor_training_runs(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, ledger_csv: str | None = None
+) -> DataFrame:
     """Save in the ledger how the launched trainings ended. A cancelled one counts as done."""
-    return _monitor(Workspace.open(spark, work_dir), tables_dir, TRAINING)
+    return _monitor(Workspace.open(spark, work_dir), tables_dir, TRAINING, ledger_csv)
 
 
-def overdue_runs(spark: SparkSession, tables_dir: str, *, limit_seconds: int = TIME_LIMIT_SECONDS) -> DataFrame:
+def overdue_runs(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, limit_seconds: int = TIME_LIMIT_SECONDS
+) -> DataFrame:
     """The watched runs that have not ended within the time limit, as of the newest event in the feed."""
     events = read_table(spark, tables_dir, "run_events")
     now = events.select(F.max("event_at")).scalar()
@@ -91,5 +98,5 @@ def overdue_runs(spark: SparkSession, tables_dir: str, *, limit_seconds: int = T
         )
         for stage in STAGES
     ]
-    watched = read_table(spark, tables_dir, "run_ledger").select("plan_order", F.inline(F.array(*stages)))
+    watched = current_ledger(spark, tables_dir, work_dir).select("plan_order", F.inline(F.array(*stages)))
     return lookup(watched.where("run_id IS NOT NULL"), overdue, ["run_id"], "inner")

@@ -9,8 +9,8 @@ from cohortcast.operators.grouping import number_rows
 from cohortcast.operators.joins import join_on
 from cohortcast.operators.lineage import materialize
 from cohortcast.plans.ledger.launching import DEFAULT_CAP
-from cohortcast.plans.ledger.stages import NOT_DONE, TRAINING, open_ledger
-from cohortcast.schemas import LEDGER_COHORT, MOMENTS, SUBJECT_COHORT, SUBJECTS, YEAR_WITHOUT_EXAM
+from cohortcast.plans.ledger.stages import NOT_DONE, TRAINING, current_ledger, open_ledger, planned_cohorts
+from cohortcast.schemas import LEDGER_COHORT, MOMENTS, SUBJECT_COHORT, SUBJECTS, TO_LEDGER_NAMES, YEAR_WITHOUT_EXAM
 from cohortcast.sources.datasets import RAW
 from cohortcast.sources.ledger_file import LEDGER_COLUMNS
 from cohortcast.sources.tables import read_table
@@ -32,8 +32,7 @@ def configured_cohorts(config: DataFrame) -> DataFrame:
 
 def extend_ledger(ledger: DataFrame, cohorts: DataFrame) -> DataFrame:
     """The ledger and, after its last row, a fresh row marked ``is_new`` for each cohort that it lacks."""
-    planned = ledger.select(*LEDGER_COHORT).distinct()
-    lacking = join_on(cohorts.select(*SUBJECT_COHORT).toDF(*LEDGER_COHORT), planned, LEDGER_COHORT, "left_anti")
+    lacking = join_on(cohorts, planned_cohorts(ledger), SUBJECT_COHORT, "left_anti").withColumnsRenamed(TO_LEDGER_NAMES)
     last_place = ledger.selectExpr("coalesce(max(plan_order), 0)").scalar()
     fresh = {name: F.lit(NOT_DONE if name in _FLAGS else "") for name in LEDGER_COLUMNS if name not in LEDGER_COHORT}
     fresh |= {"plan_order": last_place + F.col("new_no"), "is_new": F.lit(True)}
@@ -50,13 +49,15 @@ def extend_ledger_from_config(spark: SparkSession, tables_dir: str, work_dir: st
     return extended
 
 
-def plan_imputation_runs(spark: SparkSession, tables_dir: str, *, cap: int = DEFAULT_CAP) -> DataFrame:
+def plan_imputation_runs(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, cap: int = DEFAULT_CAP
+) -> DataFrame:
     """Queue the nested runs that predict the year without an exam for the pending trainings of later years.
 
     Such a run works on its caller's dataset, so it needs no ingestion of its own. Only the first ``cap`` of each
     subject are to be launched now.
     """
-    callers = read_table(spark, tables_dir, "run_ledger").where(TRAINING.is_pending)
+    callers = current_ledger(spark, tables_dir, work_dir).where(TRAINING.is_pending)
     callers = callers.where(F.col("prediction_pour_annee") > YEAR_WITHOUT_EXAM)
     nested_cohort = ["sujet", "no_organisme", F.lit(YEAR_WITHOUT_EXAM), "prediction_numero"]
     runs = callers.select(

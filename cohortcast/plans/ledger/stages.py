@@ -5,9 +5,10 @@ People edit the ledger by hand, so a done flag may be null, empty or '1.0'. Only
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.schemas import LEDGER_COHORT, SUBJECT_COHORT
 from cohortcast.sources.ledger_file import LedgerFile
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
@@ -49,8 +50,8 @@ class Stage:
 
     def update(self, ledger: DataFrame, where: Column, **fields: Column | str) -> DataFrame:
         """Set fields of this stage to a text or an expression, in the rows where the condition holds."""
-        columns = {self.column(field): value for field, value in fields.items()}
-        return ledger.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in columns.items()})
+        new = {self.column(field): value for field, value in fields.items()}
+        return ledger.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in new.items()})
 
 
 INGESTION = Stage("IN", retries_cancelled=True)
@@ -58,9 +59,23 @@ TRAINING = Stage("TP", retries_cancelled=False)
 STAGES = (INGESTION, TRAINING)
 
 
-def open_ledger(workspace: Workspace, tables_dir: str) -> LedgerFile:
-    """The workspace's ledger file, which starts out as a copy of the input table."""
+def open_ledger(workspace: Workspace, tables_dir: str, ledger_csv: str | None = None) -> LedgerFile:
+    """The workspace's ledger, to be changed. It starts out as the input table, or as the file ``ledger_csv``."""
     ledger = workspace.ledger
-    if not ledger.exists():
+    if ledger_csv:
+        ledger.adopt(ledger_csv)
+    elif not ledger.exists():
         ledger.save(read_table(workspace.spark, tables_dir, "run_ledger"), "imported")
     return ledger
+
+
+def current_ledger(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The ledger as last saved in the workspace, or else the input table."""
+    if work_dir and (ledger := Workspace(spark, work_dir).ledger).exists():
+        return ledger.read()
+    return read_table(spark, tables_dir, "run_ledger")
+
+
+def planned_cohorts(ledger: DataFrame) -> DataFrame:
+    """The distinct subjects and cohorts of the ledger rows, under the names that the other tables use."""
+    return ledger.select(*LEDGER_COHORT).toDF(*SUBJECT_COHORT).distinct()

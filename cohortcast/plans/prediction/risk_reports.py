@@ -25,7 +25,9 @@ def school_risk_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pct_at_risk": "count_if(at_risk) * 100 / count(*)",
         "mean_probability": f"avg({PROBABILITY})",
     }
-    level = "CASE WHEN grouping(ecole) = 1 THEN 'client' WHEN grouping(groupe_repere) = 1 THEN 'school' ELSE 'class' END"
+    level = """CASE
+        WHEN grouping(ecole) = 1 THEN 'client' WHEN grouping(groupe_repere) = 1 THEN 'school' ELSE 'class'
+    END"""
     return (
         latest(scores, SUBJECT_ROW_KEY, ["scored_at", "score_id"])
         .withColumn("at_risk", is_flagged())

@@ -14,6 +14,7 @@ from cohortcast.operators.grouping import latest
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize
 from cohortcast.operators.scoring import score
+from cohortcast.plans.evaluation.thresholds import thresholds_table
 from cohortcast.schemas import (
     COHORT,
     GRADE_4,
@@ -40,16 +41,29 @@ def models_table(workspace: Workspace, subject: Subject) -> BatchTable:
 def current_models(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, subject: Subject | None = None
 ) -> DataFrame:
-    """The latest model of each cohort, among the input table and the models trained in the workspace."""
+    """The latest model of each cohort, among the input table and the models trained in the workspace.
+
+    A model that came without a threshold takes the one that ``best_threshold`` stored in the workspace.
+    """
     models = read_table(spark, tables_dir, "stored_models")
     if work_dir:
-        trained = (models_table(Workspace(spark, work_dir), each) for each in SUBJECTS)
-        models = reduce(DataFrame.unionByName, (table.read() for table in trained if table.exists()), models)
+        models = _with_workspace_additions(models, Workspace(spark, work_dir))
     if subject:
         models = models.where(F.col("sujet") == subject.code)
     return latest(models, SUBJECT_COHORT, ["trained_at", "model_id"])
 
 
+def _with_workspace_additions(models: DataFrame, workspace: Workspace) -> DataFrame:
+    trained = (models_table(workspace, subject) for subject in SUBJECTS)
+    models = reduce(DataFrame.unionByName, (table.read() for table in trained if table.exists()), models)
+    thresholds = thresholds_table(workspace)
+    if not thresholds.exists():
+        return models
+    chosen = thresholds.read_current(SUBJECT_COHORT).select(*SUBJECT_COHORT, "threshold")
+    filled = F.expr("coalesce(nanvl(decision_threshold, NULL), threshold)")
+    return lookup(models, chosen, SUBJECT_COHORT).withColumn("decision_threshold", filled).drop("threshold")
+
+
 def decision() -> Column:
     """The ``prediction`` by the model's own ``decision_threshold``, or by the default if it has none."""
     return prediction(F.expr(f"coalesce(nanvl(decision_threshold, NULL), {DEFAULT_THRESHOLD}D)"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.names import file_name
 from cohortcast.functions.sql import named
+from cohortcast.operators.concurrency import side_by_side
 from cohortcast.operators.joins import join_on, lookup
 from cohortcast.operators.lineage import materialize
 from cohortcast.plans.ingestion.downloads import read_result_lines, split_result_lines
@@ -68,20 +69,27 @@ def impute_labels(rows: DataFrame, predictions: DataFrame, keys: Sequence[str])
     )
 
 
-def clean_extracts(rows: DataFrame, result_lines: DataFrame, subject: Subject, workspace: Workspace) -> DataFrame:
-    """Remove repeaters and impute from the downloaded results, setting aside clients that need some but have none."""
-    predictions = downloaded_labels(result_lines, subject)
-    cleaned = materialize(impute_labels(remove_repeaters(rows), predictions, _PUPIL_YEAR))
+def clean_extracts(rows: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The rows without repeaters, their labels imputed from the result of ``downloaded_labels``."""
+    return impute_labels(remove_repeaters(rows), predictions, _PUPIL_YEAR)
+
+
+def clients_without_results(cleaned: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The clients that have labels to impute but no prediction at all, with the number of those labels."""
     in_need = cleaned.where(_NEEDS_LABEL).groupBy("id_client").agg(*named(n_unlabelled="count(*)"))
-    unserved = join_on(in_need, predictions.select("id_client").distinct(), ["id_client"], "left_anti")
-    workspace.set_aside("clients_without_results", unserved.withColumn("sujet", F.lit(subject.code)))
-    return cleaned
+    return join_on(in_need, predictions.select("id_client").distinct(), ["id_client"], "left_anti")
 
 
 def _clean_and_store(workspace: Workspace, tables_dir: str, subject: Subject, download_dir: str | None) -> DataFrame:
-    rows = read_table(workspace.spark, tables_dir, subject.table)
-    cleaned = clean_extracts(rows, read_result_lines(workspace.spark, tables_dir, download_dir), subject, workspace)
-    workspace.datasets.write(cleaned, subject, CLEANED)
+    spark = workspace.spark
+    predictions = downloaded_labels(read_result_lines(spark, tables_dir, download_dir), subject)
+    cleaned = materialize(clean_extracts(read_table(spark, tables_dir, subject.table), predictions))
+    unserved = clients_without_results(cleaned, predictions)
+    side_by_side(
+        spark,
+        lambda: workspace.datasets.write(cleaned, subject, CLEANED),
+        lambda: workspace.set_aside(f"clients_without_results/{subject.code}", unserved),
+    )
     return cleaned.select(*ROW_KEY, ORIGINAL_LABEL, LABEL, "imputed")
 
 

@@ -11,72 +11,106 @@ from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.grouping import latest
 from cohortcast.operators.joins import join_on, lookup
-from cohortcast.operators.lineage import materialize, materialize_measuring
+from cohortcast.operators.lineage import materialize_measuring
 from cohortcast.plans.ledger.launching import mark_launched
-from cohortcast.plans.ledger.run_metrics import with_logged_figures
-from cohortcast.plans.ledger.stages import COMPLETE, DONE, FAILED, INGESTION, TRAINING, Stage, open_ledger
+from cohortcast.plans.ledger.run_metrics import append_to_metrics_log, read_metrics_log, with_logged_figures
+from cohortcast.plans.ledger.stages import (
+    COMPLETE,
+    DONE,
+    FAILED,
+    INGESTION,
+    TRAINING,
+    Stage,
+    current_ledger,
+    open_ledger,
+    planned_cohorts,
+)
 from cohortcast.plans.training.run import TrainingRun
-from cohortcast.schemas import COHORT, LABEL, LEDGER_COHORT, ROW_KEY, SUBJECT_COHORT, Subject
+from cohortcast.schemas import COHORT, LABEL, LEDGER_COHORT, ROW_KEY, SUBJECT_COHORT, TO_LEDGER_NAMES, Subject
 from cohortcast.sources.datasets import RAW
 from cohortcast.sources.ledger_file import LedgerFile
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
-# Given a subject and the extracts of some of its cohorts, does a job and returns a row for each that succeeded.
+# Does something with the extracts of some cohorts of a subject, and returns a row per cohort.
 CohortWork = Callable[[Subject, DataFrame], DataFrame]
 
 # How far a miss rate may rise, or a correlation fall, before it counts as a regression.
 DEFAULT_TOLERANCE = 0.05
 
 
-def run_plan_to_completion(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Work through the workspace's ledger: ingest what is pending, then train and predict what is eligible.
+def run_plan_to_completion(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, ledger_csv: str | None = None
+) -> DataFrame:
+    """Work through the ledger: ingest what is pending, then train and predict what is eligible.
 
     Each stage does all its cohorts at once and then saves the ledger. A cohort without an extract, or without
     what training needs, ends in error and holds up no other. After a stop, the job resumes from the saved
     ledger and from the steps that its training had finished; on a finished ledger it runs nothing.
     """
     workspace = Workspace.open(spark, work_dir)
-    ledger = open_ledger(workspace, tables_dir)
+    open_ledger(workspace, tables_dir, ledger_csv)
+    _ingest_pending(workspace, tables_dir)
+    outcomes = ["in_est_fait", "in_code_sortie", "tp_est_fait", "tp_code_sortie", "n_predicted"]
+    return _train_eligible(workspace, tables_dir).select("plan_order", *LEDGER_COHORT, *outcomes)
+
 
+def _ingest_pending(workspace: Workspace, tables_dir: str) -> None:
     def ingest(subject: Subject, extracts: DataFrame) -> DataFrame:
         workspace.datasets.write(extracts, subject, RAW)
-        return extracts.groupBy(*COHORT).count()
+        return extracts.groupBy(*COHORT).agg(*named(n_ingested="count(*)"))
+
+    plan, n_due = _launch(workspace.ledger, INGESTION, INGESTION.is_pending)
+    if n_due:
+        _finish(workspace.ledger, INGESTION, _with_outcomes(plan, tables_dir, ingest), F.expr("n_ingested > 0"))
+
+
+def _train_eligible(workspace: Workspace, tables_dir: str) -> DataFrame:
+    # The ledger changes only when the stage is finished, so a restart finds the same run.
+    run_name = f"plan-{workspace.ledger.snapshots.newest().number}"
 
     def train(subject: Subject, extracts: DataFrame) -> DataFrame:
-        run = TrainingRun(workspace, subject, f"plan-{ledger.snapshots.newest().number}")
-        trained = run.train(materialize(extracts.distinct()))
-        run.publish(trained)
-        return trained.predictions.groupBy(*COHORT).count()
+        run = TrainingRun(workspace, subject, run_name)
+        return run.publish(run.train(extracts.distinct()))
 
-    _run_stage(ledger, tables_dir, INGESTION, INGESTION.is_pending, ingest)
     is_ingested = F.col("in_code_sortie").eqNullSafe(COMPLETE)
-    finished = _run_stage(ledger, tables_dir, TRAINING, TRAINING.is_pending & is_ingested, train)
-    outcomes = ["in_est_fait", "in_code_sortie", "tp_est_fait", "tp_code_sortie"]
-    return finished.select("plan_order", *LEDGER_COHORT, *outcomes, F.col("count").alias("n_predicted"))
-
-
-def _run_stage(ledger: LedgerFile, tables_dir: str, stage: Stage, is_due: Column, work: CohortWork) -> DataFrame:
-    """Run one stage for the rows that are due, and save and return the ledger with the ``count`` of rows made."""
-    plan, measured = materialize_measuring(ledger.read().withColumn("is_due", is_due), n_due="count_if(is_due)")
-    if not measured["n_due"]:
-        return plan.withColumn("count", F.lit(None).cast("bigint"))
-    due = F.col("is_due")
-    succeeded = _work_on_cohorts(plan.where(due), tables_dir, work).toDF(*LEDGER_COHORT, "count")
+    plan, n_due = _launch(workspace.ledger, TRAINING, TRAINING.is_pending & is_ingested)
+    if not n_due:
+        return plan.withColumn("n_predicted", F.lit(None).cast("bigint"))
+    trained = _with_outcomes(plan, tables_dir, train)
+    as_logged = named(run_id="tp_id_serie", best_threshold="threshold", message_err="problem", penalty="'l2'")
+    append_to_metrics_log(workspace, trained.where("is_due").select("*", *as_logged))
+    finished = _finish(workspace.ledger, TRAINING, trained, F.expr("n_predicted > 0"))
+    return finished.withColumn("n_predicted", F.expr("if(is_due, n_predicted, NULL)"))
+
+
+def _launch(ledger: LedgerFile, stage: Stage, is_due: Column) -> tuple[DataFrame, int]:
+    """The ledger with the stage launched in the rows that it marks ``is_due``, and the number of those."""
+    launched = mark_launched(ledger.read().withColumn("is_due", is_due), stage, F.col("is_due"))
+    plan, measured = materialize_measuring(launched, n_due="count_if(is_due)")
+    return plan, measured["n_due"]
+
+
+def _with_outcomes(plan: DataFrame, tables_dir: str, work: CohortWork) -> DataFrame:
+    outcomes = _work_on_cohorts(plan.where("is_due"), tables_dir, work)
+    return lookup(plan, outcomes.withColumnsRenamed(TO_LEDGER_NAMES), LEDGER_COHORT)
+
+
+def _finish(ledger: LedgerFile, stage: Stage, plan: DataFrame, succeeded: Column) -> DataFrame:
     finished = stage.update(
-        lookup(mark_launched(plan, stage, due), succeeded, LEDGER_COHORT),
-        due,
+        plan,
+        F.col("is_due"),
         est_fait=DONE,
-        code_sortie=F.when(F.col("count").isNotNull(), COMPLETE).otherwise(FAILED),
+        code_sortie=F.when(succeeded, COMPLETE).otherwise(FAILED),
         date_execution=minute_text(F.current_timestamp()),
     )
     ledger.save(finished, f"{stage.code}-finished")
-    return finished.withColumn("count", F.when(due, F.col("count")))
+    return finished
 
 
 def _work_on_cohorts(planned: DataFrame, tables_dir: str, work: CohortWork) -> DataFrame:
     """Hand the extracts of the cohorts in the ledger rows to ``work``, and unite its results under ``sujet``."""
-    cohorts = planned.select(*LEDGER_COHORT).toDF(*SUBJECT_COHORT).distinct()
+    cohorts = planned_cohorts(planned)
 
     def work_on_subject(subject: Subject) -> DataFrame:
         extracts = read_table(planned.sparkSession, tables_dir, subject.table)
@@ -95,10 +129,10 @@ def non_regression_retraining(
     otherwise 'held', 'no baseline' or 'not validated'. Nothing is published.
     """
     workspace = Workspace.open(spark, work_dir)
-    completed = read_table(spark, tables_dir, "run_ledger").where(TRAINING.is_complete)
+    completed = current_ledger(spark, tables_dir, work_dir).where(TRAINING.is_complete)
     completed = completed.select(*LEDGER_COHORT, "tp_id_serie", "tp_date_execution", "plan_order")
     last_runs = latest(completed, LEDGER_COHORT, ["tp_date_execution", "plan_order"])
-    logged = with_logged_figures(last_runs, read_table(spark, tables_dir, "run_metrics"), "score1", "mcc")
+    logged = with_logged_figures(last_runs, read_metrics_log(spark, tables_dir, work_dir), "score1", "mcc")
     baselines = logged.select(*LEDGER_COHORT, "tp_id_serie", "score1", "mcc").toDF(
         *SUBJECT_COHORT, "baseline_run_id", "logged_score1", "logged_mcc"
     )
@@ -107,7 +141,7 @@ def non_regression_retraining(
 
     def retrain(subject: Subject, extracts: DataFrame) -> DataFrame:
         run = TrainingRun(workspace, subject, run_name)
-        rows = materialize(extracts.select(*ROW_KEY, *subject.features, LABEL).distinct())
+        rows = extracts.select(*ROW_KEY, *subject.features, LABEL).distinct()
         return run.log_metrics(run.train(rows)).select(*COHORT, "score1", "mcc", "score1_predict", "mcc_predict")
 
     verdict = f"""CASE

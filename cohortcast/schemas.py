@@ -201,6 +201,7 @@ PLANNED_DATES = ("date_prevu_1ere_prediction", "date_prevu_2e_prediction", "date
 
 # What the ledger calls subject, client, year and moment, and what it records about each of its two stages.
 LEDGER_COHORT = ("sujet", "no_organisme", "prediction_pour_annee", "prediction_numero")
+TO_LEDGER_NAMES = dict(zip(SUBJECT_COHORT, LEDGER_COHORT))
 _STAGE_FIELDS = ("nom_experience", "est_fait", "code_sortie", "est_verifie", "id_serie", "date_execution")
 
 _MODEL_TERM = StructType([*_texts("feature"), *_decimals("centre", "spread", "weight")])

@@ -62,14 +62,17 @@ class BatchTable:
         numbered = rows.withColumn("_batch_no", F.lit(batch.number))
         if subfolder_by:
             numbered.withColumn("part", F.col(subfolder_by)).write.partitionBy("part").parquet(batch.path)
+            if not any(child.startswith("part=") for child in files.child_names(self.spark, batch.path)):
+                # Without rows there are no subfolders, and no file would tell a later reader the columns.
+                numbered.limit(0).write.parquet(batch.path, mode="append")
         else:
             numbered.write.parquet(batch.path)
         return self.spark.read.schema(rows.schema).parquet(batch.path, recursiveFileLookup=True)
 
-    def append_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def append_once(self, name: str, build: Callable[[], DataFrame], subfolder_by: str | None = None) -> DataFrame:
         """The rows of the batch ``name``, which is built and written only if no earlier attempt finished it."""
         batch = self.batches.newest(name)
-        return self.read_batches([batch]) if batch else self.append(build(), name)
+        return self.read_batches([batch]) if batch else self.append(build(), name, subfolder_by)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -18,7 +18,7 @@ CSV_OPTIONS = {
 }
 
 # The reader tells empty text from null only if it is told that null is spelled in some other way.
-_UNUSED_NULL_SPELLING = "￿"
+_UNUSED_NULL_SPELLING = "\uffff"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

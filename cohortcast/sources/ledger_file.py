@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.schemas import TABLES
+from cohortcast.operators.checks import require_complete, require_unique
+from cohortcast.schemas import LEDGER_COHORT, TABLES
+from cohortcast.sources import files
 from cohortcast.sources.batches import BatchFolder
 from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
 
@@ -29,4 +31,14 @@ class LedgerFile:
 
     def save(self, ledger: DataFrame, name: str) -> None:
         """Write the ledger's own columns as a new snapshot. ``name`` tells what changed."""
-        ledger.select(*LEDGER_COLUMNS).write.options(**CSV_OPTIONS).csv(self.snapshots.next_batch(name).path)
+        in_order = ledger.select(*LEDGER_COLUMNS).sortWithinPartitions("plan_order")
+        in_order.write.options(**CSV_OPTIONS).csv(self.snapshots.next_batch(name).path)
+
+    def adopt(self, csv_path: str) -> None:
+        """Make a CSV file that someone edited the newest snapshot, unless it was adopted before as it is now."""
+        name = f"edited-{files.signature(self.spark, csv_path)}"
+        if not self.exists(name):
+            edited = read_csv(self.spark, csv_path, LEDGER_SCHEMA)
+            require_complete(edited.select("plan_order", *LEDGER_COHORT))
+            require_unique(edited, ["plan_order"])
+            self.save(edited, name)

@@ -91,7 +91,9 @@ def _merge_runs(parts: DataFrame) -> DataFrame:
 
 
 def _judge(runs: DataFrame, limit_seconds: int) -> DataFrame:
-    elapsed = seconds_between("started_at", F.coalesce("ended_at", "now"))
-    return runs.withColumn("now", runs.select(F.max("last_event.event_at")).scalar()).withColumns(
-        {"last_status": F.col("last_event.run_status"), "elapsed_seconds": elapsed, "timed_out": elapsed > limit_seconds}
+    return (
+        runs.withColumn("now", runs.select(F.max("last_event.event_at")).scalar())
+        .withColumn("last_status", F.col("last_event.run_status"))
+        .withColumn("elapsed_seconds", seconds_between("started_at", F.coalesce("ended_at", "now")))
+        .withColumn("timed_out", F.col("elapsed_seconds") > limit_seconds)
     )

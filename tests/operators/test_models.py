@@ -23,7 +23,7 @@ def pupils() -> pd.DataFrame:
     chance = np.random.default_rng(5)
     group = np.repeat(["large", "small", "separable", "one class"], [9000, 60, 10, 10])
     mark = chance.integers(30, 100, len(group)).astype(float)
-    failed = np.select([group == "separable", group == "one class"], [mark < 60, False], mark < chance.normal(50, 12, len(group)))
+    failed = mark < np.select([group == "separable", group == "one class"], [60, 0], chance.normal(50, 12, len(group)))
     return pd.DataFrame(
         {
             "id": range(len(group)),

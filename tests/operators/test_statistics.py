@@ -53,7 +53,8 @@ def test_a_scaler_skips_missing_values_and_never_divides_by_zero(spark):
     train = [(1.0, 5.0, None, 0), (2.0, 5.0, None, 1), (4.0, 5.0, float("nan"), 1), (None, 5.0, None, 1)]
     features = ["mark", "constant", "empty"]
     scaler = fit_scaler(spark.createDataFrame(train, schema), [], features)
-    scaled = scale(spark.createDataFrame([(8.0, 7.0, 1.0, 1), (float("nan"), 5.0, None, 0)], schema), scaler, [], features)
+    later = spark.createDataFrame([(8.0, 7.0, 1.0, 1), (float("nan"), 5.0, None, 0)], schema)
+    scaled = scale(later, scaler, [], features)
     assert scaled.columns == ["flag", *features]
     assert rows_of(scaled) == [(0, None, 0.0, None), (1, 2.0, 2.0, None)]
 

@@ -47,8 +47,9 @@ def test_ingestion_sets_bad_input_aside_and_can_be_run_again(spark, tmp_path, ta
 
     stray = record("stray", id_client="008")
     deliver(incoming / "ERE4P_007_2022_0_raw.csv", HEADER, record("04"), stray, at=1_700_000_060)
+    redelivered = Cohort("007", "2022", "0")
     for _ in range(2):
-        ingestion.ingest_grade4_extracts(spark, tables, work, incoming_dir=str(incoming), cohort=Cohort("007", "2022", "0"))
+        ingestion.ingest_grade4_extracts(spark, tables, work, incoming_dir=str(incoming), cohort=redelivered)
     assert (stored("007"), stored("008")) == ([("04",), ("stray",)], [("08",)])
     registry = workspace.registry(GRADE_4.code)
     assert rows_of(registry.catalogue().select("dataset_name", "version_no")) == [

@@ -34,7 +34,7 @@ def test_cleaning_stores_both_labels_and_reports_clients_without_results(spark,
     stored = workspace.datasets.read(GRADE_4, CLEANED, Cohort("007", "2022", "0"))
     assert stored.columns == [*GRADE_4.columns, ORIGINAL_LABEL, "imputed"]
     assert rows_of(stored.select("annee", ORIGINAL_LABEL, LABEL)) == [("2020", None, 1.0)]
-    assert rows_of(workspace.table("set_aside/clients_without_results").read()) == [("008", 1, "ERE4P")]
+    assert rows_of(workspace.table("set_aside/clients_without_results/ERE4P").read()) == [("008", 1)]
 
 
 def test_features_and_labels_are_stored_apart_with_their_scalers(spark, awkward_tables, work):

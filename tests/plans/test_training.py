@@ -100,7 +100,8 @@ def test_pooled_probabilities_are_those_of_the_optimum(result_of, grade_4):
     for pool, scored in matched(result_of(training.fit_pooled_logistic), targets).groupby(list(POOL)):
         rows, labels = pools[pool], pools[pool][LABEL].to_numpy()
         optimum = by_hand.logistic_optimum(inputs_of(rows, rows), labels, by_hand.balanced_weights(labels))
-        np.testing.assert_allclose(scored[PROBABILITY], by_hand.probabilities(inputs_of(scored, rows), optimum), atol=1e-9)
+        expected = by_hand.probabilities(inputs_of(scored, rows), optimum)
+        np.testing.assert_allclose(scored[PROBABILITY], expected, atol=1e-9)
         assert set(scored.n_fit) == {len(rows)}
 
 
@@ -116,7 +117,8 @@ def test_the_failure_weight_stops_rising_at_the_first_success(result_of, workspa
             missed = (by_hand.probabilities(inputs[labels == 1], optimum) <= 0.5).mean()
             if missed <= 0.25:
                 break
-        assert list(tuned.loc[cohort].astype(float)) == pytest.approx([base_weight, beta, missed, float(missed <= 0.25)])
+        expected = [base_weight, beta, missed, float(missed <= 0.25)]
+        assert list(tuned.loc[cohort].astype(float)) == pytest.approx(expected)
     attempts = workspaces.table("tune_failure_weight/failure_weight/ERE4P/attempts").read()
     assert attempts.count() == 4 * tuned.beta_final.sum()
 
@@ -204,7 +206,8 @@ def test_the_pooled_grade_6_model_ranks_well_and_can_be_reloaded(spark, result_o
 def test_the_nested_run_fills_only_the_missing_labels_of_2020(result_of, grade_4):
     later = grade_4.query("annee_prediction > '2020'")
     trainable = with_both_labels(later.query("annee < '2020'"), BY_COHORT)
-    year = matched(result_of(training.impute_2020_by_nested_run), in_groups(later.query("annee == '2020'"), BY_COHORT, trainable))
+    to_label = in_groups(later.query("annee == '2020'"), BY_COHORT, trainable)
+    year = matched(result_of(training.impute_2020_by_nested_run), to_label)
 
     pd.testing.assert_series_equal(year[ORIGINAL_LABEL], year[f"{LABEL}_given"], check_names=False)
     assert (year[LABEL] == year[ORIGINAL_LABEL].fillna((year[PROBABILITY] > year.threshold).astype(float))).all()

@@ -31,7 +31,7 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
 
 
 def test_a_database_table_is_read_with_its_declared_columns(spark):
-    stored = spark.createDataFrame([("other", "50", 2022), ("other", "", 2023)], "extra string, cut_off string, annee int")
+    stored = spark.createDataFrame([("x", "50", 2022), ("y", "", 2023)], "extra string, cut_off string, annee int")
     with patch.object(DataFrameReader, "jdbc", return_value=stored) as read:
         config = CONFIG_TABLE.read(spark, StructType.fromDDL("annee string, cut_off long"))
     read.assert_called_once_with(CONFIG_TABLE.url, "config", properties={"password": "not-a-secret"})

@@ -33,6 +33,8 @@ def test_a_table_is_read_as_log_snapshot_or_by_group(spark, work):
 
 def test_partitioned_batches_are_read_together(spark, work):
     table = BatchTable(spark, work)
+    table.append(counts(spark), subfolder_by="key")
+    assert table.read().columns == ["key", "n"]
     table.append(counts(spark, ("a", 1), ("b", 2)), subfolder_by="key")
     table.append(counts(spark, ("a", 3)), subfolder_by="key")
     assert rows_of(table.read_current(["key"])) == [("a", 3), ("b", 2)]
