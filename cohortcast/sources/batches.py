@@ -46,6 +46,12 @@ class BatchFolder:
         return [Batch(int(no), name, f"{self.path}/{child}") for child, no, _, name in parts if no.isdigit()]
 
 
+def from_last_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each group that have its greatest ``_batch_no``."""
+    last = rows.groupBy(*keys).agg(F.max("_batch_no").alias("_batch_no"))
+    return lookup(rows, last, [*keys, "_batch_no"], "left_semi").drop("_batch_no")
+
+
 class BatchTable:
     """A Parquet table that grows by whole batches. It can be read as a log, as snapshots or group by group."""
 
@@ -69,10 +75,10 @@ class BatchTable:
             numbered.write.parquet(batch.path)
         return self.spark.read.schema(rows.schema).parquet(batch.path, recursiveFileLookup=True)
 
-    def append_once(self, name: str, build: Callable[[], DataFrame], subfolder_by: str | None = None) -> DataFrame:
+    def append_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The rows of the batch ``name``, which is built and written only if no earlier attempt finished it."""
         batch = self.batches.newest(name)
-        return self.read_batches([batch]) if batch else self.append(build(), name, subfolder_by)
+        return self.read_batches([batch]) if batch else self.append(build(), name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -85,9 +91,7 @@ class BatchTable:
 
     def read_current(self, keys: Sequence[str]) -> DataFrame:
         """For each group, the rows of the last batch that has any: a batch replaces just the groups it holds."""
-        rows = self._numbered_rows(list(self.batches.complete()))
-        last = rows.groupBy(*keys).agg(F.max("_batch_no").alias("_batch_no"))
-        return lookup(rows, last, [*keys, "_batch_no"], "left_semi").drop("_batch_no")
+        return from_last_batch(self._numbered_rows(list(self.batches.complete())), keys)
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         return self._numbered_rows(batches).drop("_batch_no")

@@ -30,29 +30,36 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The lines of the files at any depth below ``folder`` whose names match; none if there is no such folder.
 
-    Returns ``file_path`` relative to the folder, ``modified_at``, ``line_no`` from 1 and ``line_text``. Large
-    files are read in several splits, and a line's number follows from the line counts of the splits before it.
+    Returns ``file_path`` relative to the folder, ``modified_at``, ``line_no`` from 1 and ``line_text``.
     """
     if not files.exists(spark, folder):
         return spark.createDataFrame([], "file_path string, modified_at timestamp, line_no bigint, line_text string")
-    n_skipped = len(files.absolute_path(spark, folder).rstrip("/")) + 1
-    location = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    # The positions hold for one reading of the files only, so that reading is kept.
-    lines = materialize(
-        text.select(
-            *named(
-                file_path=f"substring({location}, {n_skipped + 1})",
-                modified_at="_metadata.file_modification_time",
-                split_start="_metadata.file_block_start",
-                position="monotonically_increasing_id()",
-                line_text="value",
-            )
-        )
+    return number_lines(with_file_origin(text, folder))
+
+
+def with_file_origin(text: DataFrame, folder: str) -> DataFrame:
+    """The lines of a text source over ``folder``, each with its file and the split of that file that it is in."""
+    relative_from = len(files.absolute_path(text.sparkSession, folder).rstrip("/")) + 2
+    location = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
+    origin = named(
+        file_path=f"substring({location}, {relative_from})",
+        modified_at="_metadata.file_modification_time",
+        split_start="_metadata.file_block_start",
     )
+    return text.select(*origin, F.col("value").alias("line_text"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of ``with_file_origin``, which must still be in the order in which they were read.
+
+    A large file is read in several splits, and a line's number follows from the counts of the splits before it.
+    """
+    # The positions hold for one reading of the files only, so that reading is kept.
+    positioned = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
     split = ["file_path", "split_start"]
-    splits = lines.groupBy(*split).agg(*named(n_lines="count(*)", last_position="max(position)"))
+    splits = positioned.groupBy(*split).agg(*named(n_lines="count(*)", last_position="max(position)"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*split, (last_line_no - F.col("last_position")).alias("shift"))
-    numbered = lookup(lines, shifts, split)
+    numbered = lookup(positioned, shifts, split)
     return numbered.select("file_path", "modified_at", *named(line_no="position + shift"), "line_text")

@@ -1,7 +1,8 @@
 """Datasets that are fetched and replaced one cohort at a time, each in a folder of its own.
 
-The address of a dataset is ``<subject>/<stage>/client=../year=../number=..``, and ``/split=..`` for a split.
-The files keep the cohort's own columns, so no code loses a leading zero on its way through a folder name.
+A dataset lies in ``<subject>/<stage>/<batch>/client=../year=../number=..``, a split in ``split=..`` below that.
+The newest complete batch that has a cohort's folder holds its current dataset. The files keep the cohort's own
+columns, so no code loses a leading zero on its way through a folder name.
 """
 
 import hashlib
@@ -12,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import cluster
 from cohortcast.schemas import COHORT, PREDICTION_FILE, Cohort, Subject
 from cohortcast.sources import files
+from cohortcast.sources.batches import BatchFolder, from_last_batch
 from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
 
 # The stages of a cohort's data. Predictions are handed to people and are CSV; the others are Parquet.
@@ -45,9 +48,9 @@ class DatasetStore:
         self.root = root
 
     def write(self, rows: DataFrame, subject: Subject, stage: str, address: Sequence[str] = COHORT) -> None:
-        """Store ``rows`` as one dataset per cohort, replacing those datasets and leaving all others alone.
+        """Store ``rows`` as one dataset per cohort, which all at once take the place of those cohorts' earlier ones.
 
-        ``address`` names the columns that hold client, year and moment; other columns than the cohort's own
+        ``address`` names the columns that hold client, year and moment; unless they are the cohort's own, they
         are not stored. The rows of ``RAW_SPLITS`` need a ``split_name``, and each split is a dataset.
         """
         client, year, moment = address
@@ -60,28 +63,37 @@ class DatasetStore:
             folders["split"] = F.col("split_name")
         addressed = rows.withColumns(folders).drop(*(name for name in address if name not in COHORT))
         writer = cluster(addressed, list(folders)).write.partitionBy(*folders)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        path = self._batches(subject, stage).next_batch("datasets").path
         if stage == PREDICTIONS:
-            writer.options(**CSV_OPTIONS).csv(self.path(subject, stage))
+            writer.options(**CSV_OPTIONS).csv(path)
         else:
-            writer.parquet(self.path(subject, stage))
+            writer.parquet(path)
 
     def read(self, subject: Subject, stage: str, cohort: Cohort, split: str | None = None) -> DataFrame:
-        """One cohort's dataset. No other folder is listed or opened."""
-        path = self.path(subject, stage, cohort, split)
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(f"There is no dataset at {path}")
+        """One cohort's current dataset, or one split of it. No other dataset is listed or opened."""
+        path = self.locate(subject, stage, cohort) + (f"/split={split}" if split else "")
         if stage == PREDICTIONS:
             return read_csv(self.spark, path, PREDICTION_FILE)
         return self.spark.read.parquet(path, recursiveFileLookup=True)
 
     def read_all(self, subject: Subject, stage: str, schema: StructType) -> DataFrame:
-        """The Parquet datasets of all cohorts at one stage."""
-        return self.spark.read.schema(schema).parquet(self.path(subject, stage), recursiveFileLookup=True)
-
-    def path(self, subject: Subject, stage: str, cohort: Cohort | None = None, split: str | None = None) -> str:
-        path = f"{self.root}/{subject.code}/{stage}"
-        if cohort:
-            client, year, moment = cohort
-            path += f"/client={client_folder(client)}/year={year}/number={moment}"
-        return f"{path}/split={split}" if split else path
+        """The current Parquet datasets of all cohorts at one stage."""
+        paths = [batch.path for batch in self._batches(subject, stage).complete()]
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if len(paths) <= 1:
+            return rows
+        place = "regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/(client=[^/]+/year=[^/]+/number=[^/]+)/', {})"
+        placed = rows.select("*", *named(_batch_no=place.format(1), _address=place.format(2)))
+        return from_last_batch(placed, ["_address"]).drop("_address")
+
+    def locate(self, subject: Subject, stage: str, cohort: Cohort) -> str:
+        """The folder of a cohort's current dataset."""
+        client, year, moment = cohort
+        for batch in self._batches(subject, stage).complete():
+            path = f"{batch.path}/client={client_folder(client)}/year={year}/number={moment}"
+            if files.exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"There is no {subject.code} {stage} dataset for {cohort} in {self.root}")
+
+    def _batches(self, subject: Subject, stage: str) -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.root}/{subject.code}/{stage}")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cohortcast.functions.csv_text import field_count
 from cohortcast.functions.sql import named
 from cohortcast.operators.joins import lookup
-from cohortcast.plans.ingestion.deliveries import EXTRACT_SUFFIX, IS_RECORD, delivery_headers
+from cohortcast.plans.ingestion.deliveries import EXTRACT_SUFFIX, IS_RECORD, as_deliveries, delivery_headers
 from cohortcast.sources.batches import MergedTable
+from cohortcast.sources.csv_files import number_lines
 from cohortcast.sources.registry import DELIVERY
 from cohortcast.sources.workspace import Workspace
-from cohortcast.streaming.arrivals import Pace, follow, read_arrivals
+from cohortcast.streaming.arrivals import Pace, follow, read_arrivals, read_arriving_text
 
 _VERDICTS = ("accepted", "rejected", "skipped")
 
@@ -77,14 +78,27 @@ def _merge_deliveries(parts: DataFrame) -> DataFrame:
 
 
 def stream_ingest_deliveries(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    *,
+    incoming_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Take in the extracts of both subjects as they land, and describe the newest delivery of each path.
 
-    ``DeliveryInbox`` gives the current records and the rejected lines. An older delivery that arrives late is
-    kept, but never replaces a newer one.
+    It watches ``incoming_dir`` for new CSV files, or else the table ``incoming_lines`` for new lines. A stream does
+    not see a file change, so a redelivery needs its own folder ``delivery=<id>``. An older delivery that arrives
+    late never replaces a newer one. ``DeliveryInbox`` gives the current records and the rejected lines.
     """
     inbox = DeliveryInbox(Workspace.open(spark, work_dir))
-    lines = read_arrivals(spark, tables_dir, "incoming_lines", pace).drop("delivered_at")
-    follow(lines.where(F.col("file_path").endswith(EXTRACT_SUFFIX)), inbox.take_in, inbox.folder, pace)
+    if incoming_dir:
+        arrivals = read_arriving_text(spark, incoming_dir, f"*{EXTRACT_SUFFIX}", pace)
+    else:
+        arrivals = read_arrivals(spark, tables_dir, "incoming_lines", pace)
+
+    def take_in(arrived: DataFrame, batch: str) -> None:
+        inbox.take_in(as_deliveries(number_lines(arrived)) if incoming_dir else arrived, batch)
+
+    follow(arrivals.where(F.col("file_path").endswith(EXTRACT_SUFFIX)), take_in, inbox.folder, pace)
     return inbox.paths()

@@ -68,3 +68,19 @@ def test_lines_wait_for_their_header_and_an_older_delivery_replaces_nothing(spar
     assert rows_of(paths) == [("a_raw.csv", 2, 2, 2, 1, 1, 1)]
     assert rows_of(inbox.current_records().select("line_text")) == [('1,"x,y"',)]
     assert rows_of(inbox.rejected_lines().select("line_text")) == [("1,x,y",)]
+
+
+def test_csv_files_are_taken_in_as_they_land_in_a_folder(spark, tmp_path, tables, work):
+    def land(path, text):
+        file = tmp_path / "incoming" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+
+    def take_in():
+        return rows_of(streaming.stream_ingest_deliveries(spark, tables, work, incoming_dir=str(tmp_path / "incoming")))
+
+    land("delivery=1/a_raw.csv", "id,name\n1,old\n")
+    land("delivery=1/b_raw.csv.tmp", "id\n")
+    assert take_in() == [("a_raw.csv", 1, 1, 2, 1, 0, 0)]
+    land("delivery=2/a_raw.csv", "id\n1\n\n2\n")
+    assert take_in() == [("a_raw.csv", 2, 2, 1, 2, 0, 1)]
