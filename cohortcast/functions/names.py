@@ -11,6 +11,11 @@ def experiment_name(prefix: str, cohort: Sequence[Column | str]) -> Column:
     return F.concat_ws("_", F.lit(prefix), *cohort)
 
 
+def non_regression_name(subject: Column | str, method: str, environment: str) -> Column:
+    """The name under which a subject's retraining check is filed, such as ``ERE4P_NR_logit_dev``."""
+    return F.concat_ws("_", subject, F.lit(f"NR_{method}_{environment}"))
+
+
 def dataset_name(address: Sequence[Column | str], stage: str) -> Column:
     """The name of a dataset, such as ``ERE4P_048213_2021_0_train_raw``, from subject, cohort and any split."""
     return F.concat_ws("_", *address, F.lit(stage))

@@ -5,10 +5,12 @@ rows with a few matrix products, and Spark merges the summaries of each group an
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortcast.functions.missing import known_values
@@ -37,9 +39,8 @@ def correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     names = sorted(columns)
     max_rows = max(1, _BLOCKS_PER_CHUNK * BLOCK_CELLS.of(rows.sparkSession) // len(names))
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_MOMENTS)])
-    parts = rows.select(*keys, known_values(names).alias("values")).mapInPandas(
-        lambda batches: moments.partial_moments(batches, keys, max_rows), schema
-    )
+    summarise = partial(moments.partial_moments, max_rows=max_rows, schema=to_arrow_schema(schema))
+    parts = rows.select(*keys, known_values(names).alias("values")).mapInArrow(summarise, schema)
 
     pair = [*keys, "a", "b"]
     # The means of all chunks are measured from one value of the column before they are combined.

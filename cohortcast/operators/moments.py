@@ -1,35 +1,44 @@
 """The arithmetic that tasks do for correlations: moments of every pair of columns over a bounded set of rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # When less than this share of a sum of squares is left after centring it, too few of its digits are right.
 _CANCELLATION = 1e-4
 
 
-def partial_moments(batches: Iterator[pd.DataFrame], keys: Sequence[str], max_rows: int) -> Iterator[pd.DataFrame]:
-    """Summarise a partition of ``keys`` and ``values``, about ``max_rows`` at a time, by group and pair."""
+def partial_moments(batches: Iterator[pa.RecordBatch], max_rows: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Summarise a partition of key columns and ``values``, about ``max_rows`` at a time, by group and pair."""
     for chunk in _chunks(batches, max_rows):
-        values = np.stack(chunk["values"].to_numpy())
-        group_no = chunk.groupby(list(keys), dropna=False).ngroup().to_numpy() if keys else np.zeros(len(chunk))
-        in_order = np.argsort(group_no, kind="stable")
-        for members in np.split(in_order, np.flatnonzero(np.diff(group_no[in_order])) + 1):
-            group = {key: chunk[key].iat[members[0]] for key in keys}
-            yield pd.DataFrame({**group, **_pair_moments(values[members])})
+        values = pc.list_flatten(chunk["values"]).to_numpy().reshape(len(chunk), -1)
+        keys = chunk.drop_columns("values")
+        for rows in _rows_by_group(keys):
+            pairs = _pair_moments(values[rows])
+            group = {key: pa.repeat(keys[key][rows[0]], len(pairs["n"])) for key in keys.column_names}
+            yield pa.RecordBatch.from_pydict(group | pairs, schema)
 
 
-def _chunks(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
+def _rows_by_group(keys: pa.Table) -> list[np.ndarray]:
+    every_row = np.arange(len(keys))
+    if not keys.column_names:
+        return [every_row]
+    groups = keys.append_column("_row", pa.array(every_row)).group_by(keys.column_names, use_threads=False)
+    return [rows.values.to_numpy() for rows in groups.aggregate([("_row", "list")])["_row_list"]]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
         n_held += len(batch)
         if n_held >= max_rows:
-            yield pd.concat(held)
+            yield pa.Table.from_batches(held)
             held, n_held = [], 0
     if n_held:
-        yield pd.concat(held)
+        yield pa.Table.from_batches(held)
 
 
 def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:

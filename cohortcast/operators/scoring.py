@@ -1,7 +1,10 @@
-"""Probabilities of failing, from a table of models or from a Spark ML model."""
+"""Probabilities of failing, from a table of models or from one model that was fitted elsewhere."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,6 +16,10 @@ from cohortcast.operators.joins import lookup
 from cohortcast.schemas import PROBABILITY
 
 
+class Classifier(Protocol):
+    def predict_proba(self, features: pd.DataFrame) -> np.ndarray: ...
+
+
 def score(
     rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,3 +51,13 @@ def score(
 def score_with_spark_model(rows: DataFrame, model: Transformer, probability: str = "probability") -> DataFrame:
     """Give each row the probability of class 1 from a fitted Spark ML classifier, so that it can be evaluated."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col(probability))[1].alias(PROBABILITY))
+
+
+def score_with_python_model(rows: DataFrame, model: Classifier, features: Sequence[str]) -> DataFrame:
+    """The same for a classifier in the style of scikit-learn, which tasks apply to their rows batch by batch."""
+
+    @F.pandas_udf("double")
+    def probability(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series(model.predict_proba(batch)[:, 1])
+
+    return rows.withColumn(PROBABILITY, probability(F.struct(*features)))

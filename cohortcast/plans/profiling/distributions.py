@@ -32,13 +32,19 @@ _FENCE_DISTANCE = 1.5
 def feature_means_by_year(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_6) -> DataFrame:
     """The number of values and the mean of every feature, by cohort and school year."""
     values = (f"nanvl(double({feature}), NULL)" for feature in subject.features)
-    figures = ", ".join(f"struct(count({value}) AS n_values, avg({value}) AS mean_value)" for value in values)
+    totals = ", ".join(f"struct(count({value}) AS n, sum({value}) AS total)" for value in values)
+    figures = named(
+        feature=f"{text_array(subject.features)}[feature_no]",
+        n_rows="n_rows",
+        n_values="own.n",
+        mean_value="try_divide(own.total, own.n)",
+    )
     return (
         read_table(spark, tables_dir, subject.table)
         .groupBy(*_COHORT_YEAR)
-        .agg(*named(n_rows="count(*)", figures=f"array({figures})"))
-        .select(*_COHORT_YEAR, "n_rows", F.posexplode("figures").alias("feature_no", "own"))
-        .select(*_COHORT_YEAR, *named(feature=f"{text_array(subject.features)}[feature_no]"), "n_rows", "own.*")
+        .agg(*named(n_rows="count(*)", totals=f"array({totals})"))
+        .select(*_COHORT_YEAR, "n_rows", F.posexplode("totals").alias("feature_no", "own"))
+        .select(*_COHORT_YEAR, *figures)
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import minute_text
+from cohortcast.functions.names import non_regression_name
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.grouping import latest
@@ -25,6 +26,7 @@ from cohortcast.plans.ledger.stages import (
     open_ledger,
     planned_cohorts,
 )
+from cohortcast.plans.prediction.publishing import METHOD
 from cohortcast.plans.training.run import TrainingRun
 from cohortcast.schemas import COHORT, LABEL, LEDGER_COHORT, ROW_KEY, SUBJECT_COHORT, TO_LEDGER_NAMES, Subject
 from cohortcast.sources.datasets import RAW
@@ -120,7 +122,12 @@ def _work_on_cohorts(planned: DataFrame, tables_dir: str, work: CohortWork) -> D
 
 
 def non_regression_retraining(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, tolerance: float = DEFAULT_TOLERANCE
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    *,
+    tolerance: float = DEFAULT_TOLERANCE,
+    environment: str = "dev",
 ) -> DataFrame:
     """Retrain past cohorts with the current code, and compare their validation figures with those logged then.
 
@@ -154,4 +161,5 @@ def non_regression_retraining(
         join_on(baselines, _work_on_cohorts(completed, tables_dir, retrain), SUBJECT_COHORT)
         .select("*", *named(score1_change="score1 - logged_score1", mcc_change="mcc - logged_mcc"))
         .withColumn("verdict", F.expr(verdict))
+        .withColumn("experiment_name", non_regression_name("sujet", METHOD, environment))
     )

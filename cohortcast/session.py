@@ -15,6 +15,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A training run or a micro-batch has more stages than the default cache holds compiled code for.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression takes longer than many of the jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from cohortcast.operators.encoding import encode_attributes, fit_attribute_codes
 from cohortcast.operators.evaluation import sweep_thresholds
 from cohortcast.operators.lineage import materialize
 from cohortcast.operators.logistic import Trial, fit_models
-from cohortcast.operators.scoring import score, score_with_spark_model
+from cohortcast.operators.scoring import score, score_with_python_model, score_with_spark_model
 from cohortcast.schemas import LABEL, PROBABILITY
 from tests.support import by_hand
 
@@ -71,6 +71,15 @@ def test_a_spark_ml_model_can_be_swept(spark, pupils):
         assert [row.tn, row.fp, row.fn, row.tp] == list(np.bincount(cells, minlength=4))
 
 
+def test_a_python_model_gets_its_features_by_name(spark):
+    class ByMark:
+        def predict_proba(self, features):
+            return np.column_stack([features.mark / 100, 1 - features.mark / 100])
+
+    rows = spark.createDataFrame([("a", 75.0), ("b", None)], "fiche string, mark double")
+    assert sorted(score_with_python_model(rows, ByMark(), ["mark"]).collect()) == [("a", 75, 0.25), ("b", None, None)]
+
+
 def test_only_common_attribute_values_get_a_code(spark):
     history = [("often fails", 1.0)] * 50 + [(None, 0.0)] * 49 + [("rare", 0.0)]
     codes = fit_attribute_codes(spark.createDataFrame(history, f"place string, {LABEL} double"), [], ["place"])

@@ -48,6 +48,11 @@ def test_correlations_of_chunks_merge_to_those_of_the_whole(strained, samples):
         assert (row.n_pairs, row.correlation) == pytest.approx((len(both), expected), abs=1e-9)
 
 
+def test_correlations_need_no_grouping_keys(spark):
+    rows = spark.range(100).selectExpr("id", "-2 * id AS falling")
+    assert rows_of(correlations(rows, [], rows.columns)) == [("falling", "id", 100, pytest.approx(-1))]
+
+
 def test_a_scaler_skips_missing_values_and_never_divides_by_zero(spark):
     schema = "mark double, constant double, empty double, flag int"
     train = [(1.0, 5.0, None, 0), (2.0, 5.0, None, 1), (4.0, 5.0, float("nan"), 1), (None, 5.0, None, 1)]

@@ -5,50 +5,46 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortcast.schemas import TABLES
 
 
-def run_sql(tables_dir: str, sql: str, **results: DataFrame | pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the input tables that the folder has, and over the named results."""
+def run_sql(tables_dir: str, sql: str) -> pa.Table:
+    """Run DuckDB SQL over the input tables that the folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(tables_dir, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        for name, result in results.items():
-            connection.register(name, _as_table(result))
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_value(tables_dir: str, sql: str, **results: DataFrame | pa.Table):
-    return run_sql(tables_dir, sql, **results)[0][0].as_py()
-
-
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, in an order that the last digits of a double cannot change."""
-
-    def order(row: tuple) -> tuple:
-        exact = [repr(None if isinstance(value, float) else value) for value in row]
-        return exact, [f"{value + 0.0:.6f}" if isinstance(value, float) else "" for value in row]
-
-    return sorted(zip(*(column.to_pylist() for column in _as_table(result).columns)), key=order)
+    """The rows as tuples, sorted by their exact columns and then by their doubles."""
+    return list(zip(*(column.to_pylist() for column in _sorted(result).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, doubles being equal to nine digits. NaN equals nothing."""
-    actual, expected = _as_table(actual), _as_table(expected)
+    actual, expected = _sorted(actual), _sorted(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        differences = {name: pair for name, *pair in zip(actual.column_names, got, wanted) if not _same(*pair)}
-        assert not differences, f"{differences} in row {got}"
-
-
-def _as_table(result: DataFrame | pa.Table) -> pa.Table:
-    return result.toArrow() if isinstance(result, DataFrame) else result
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if not got.equals(wanted):
+            for row, pair in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
+                assert _same(*pair), f"{name} in {actual.slice(row, 1).to_pylist()}"
+
+
+def _sorted(result: DataFrame | pa.Table) -> pa.Table:
+    """The rows in an order that the last digits of a double cannot change."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    exact = [column for column in table.columns if column.type != pa.float64()]
+    coarse = [pc.round(column, 6) for column in table.columns if column.type == pa.float64()]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + coarse)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def _same(a, b) -> bool:
