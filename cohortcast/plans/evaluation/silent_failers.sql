@@ -29,7 +29,7 @@ WITH pupils AS (
 )
 SELECT p.* EXCLUDE (label, exam_mark, mark_no), if(writing_mark <= 73, 2, 3) AS zone_no, exam_mark,
     prediction_probabilite
-FROM marked p JOIN latest s
+FROM (SELECT DISTINCT * FROM marked) p JOIN latest s
     ON (s.sujet, s.id_client, s.annee_prediction, s.moment, s.organisme, s.fiche, s.annee)
         = (p.sujet, p.id_client, p.annee_prediction, p.moment, p.organisme, p.fiche, p.annee)
     AND (s.ecole, s.groupe_repere, s.sexe) IS NOT DISTINCT FROM (p.ecole, p.groupe_repere, p.sexe)

@@ -23,7 +23,7 @@ def write_awkward_tables(sample_dir: str, tables_dir: Path) -> None:
     chance = random.Random(11)
     for subject in (GRADE_4, GRADE_6):
         added = _pupils(subject, chance)
-        tables[subject.table] += added + [added[-1]] * (len(tables[subject.table]) // 2)
+        tables[subject.table] += added + added[::2] + [added[-1]] * (len(tables[subject.table]) // 2)
         tables["risk_scores"] += _scores(subject, added, chance)
         tables["exam_results"] += _exam_results(subject, added, chance)
         tables["stored_models"] += _models(subject)

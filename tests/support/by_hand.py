@@ -30,15 +30,16 @@ def balanced_weights(labels: np.ndarray) -> np.ndarray:
 
 
 def logistic_optimum(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, c: float = 1.0) -> np.ndarray:
-    """The optimum by many short steps under a fixed bound of the curvature, which cannot overshoot."""
+    """The point at which the gradient vanishes, by reweighted least squares. The objective has only one."""
     penalty = np.r_[0.0, np.full(inputs.shape[1] - 1, 1 / c)]
-    inverse_bound = np.linalg.inv(inputs.T @ (inputs * weights[:, None]) / 4 + np.diag(penalty))
     coefficients = np.zeros(inputs.shape[1])
-    while True:
-        gradient = inputs.T @ (weights * (probabilities(inputs, coefficients) - labels)) + penalty * coefficients
+    for _ in range(100):
+        p = probabilities(inputs, coefficients)
+        gradient = inputs.T @ (weights * (p - labels)) + penalty * coefficients
         if np.abs(gradient).max() < 1e-10:
             return coefficients
-        coefficients -= inverse_bound @ gradient
+        coefficients -= np.linalg.solve((inputs.T * weights * p * (1 - p)) @ inputs + np.diag(penalty), gradient)
+    raise ArithmeticError("The optimum was not reached")
 
 
 def logistic_objective(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> float:
