@@ -34,11 +34,12 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: str):
         self.keys = keys
         self.rows, self.measured = materialize_measuring(table, n_bytes=_total_bytes(table), **measures)
+        self.is_small = self.measured["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left", columns: Sequence[str] | None = None) -> DataFrame:
         """Join the table, or only some of its ``columns``, to the rows."""
         table = self.rows if columns is None else self.rows.select(*self.keys, *columns)
-        if self.measured["n_bytes"] <= BROADCAST_BYTES.of(rows.sparkSession):
+        if self.is_small:
             return join_on(rows, F.broadcast(table), self.keys, how)
         return _salted_join(rows, table, self.keys, how)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.csv_text import MISSING_TEXTS, csv_fields, is_number
 from cohortcast.functions.names import file_name
 from cohortcast.functions.sql import named, text_array
-from cohortcast.operators.joins import join_on
+from cohortcast.operators.joins import join_on, lookup
 from cohortcast.plans.ingestion.deliveries import (
     EXTRACT_SUFFIX,
     delivery_headers,
@@ -60,27 +60,21 @@ def cast_loss_report(spark: SparkSession, tables_dir: str, *, incoming_dir: str
     """
     lines = read_deliveries(spark, tables_dir, incoming_dir).where(F.col("file_path").endswith(EXTRACT_SUFFIX))
     delivered = profile_columns(lines).withColumn("sujet", F.substring_index(file_name("file_path"), "_", 1))
-    column = ["sujet", "column_name"]
-    # The declared type is known only after the aggregate, so it counts for both types.
-    outcomes = {
-        type_name: f"""struct(
-            sum(n_missing) AS n_missing,
-            sum({n_cast}) AS n_cast,
-            sum(n_values - {n_cast}) AS n_lost,
-            count_if(n_values > {n_cast}) AS n_deliveries_hit
-        )"""
-        for type_name, n_cast in {"bigint": "n_integers", "double": "n_decimals"}.items()
-    }
-    counted = ("n_missing", "n_values", "n_integers", "n_decimals")
+    declared = _declared_numeric_columns(spark)
+    n_cast = "if(declared_type = 'bigint', n_integers, n_decimals)"
+    # A header may name a column twice, and its delivery must still count once.
+    per_delivery = named(n_missing="sum(n_missing)", n_cast=f"sum({n_cast})", n_lost=f"sum(n_values - {n_cast})")
+    overall = named(
+        n_missing="sum(n_missing)", n_cast="sum(n_cast)", n_lost="sum(n_lost)", n_deliveries_hit="count_if(n_lost > 0)"
+    )
     totals = (
-        delivered.groupBy(*column, *DELIVERY)
-        .agg(*named(**{name: f"sum({name})" for name in counted}))
-        .groupBy(*column)
-        .agg(*named(**outcomes))
+        lookup(delivered, declared, ["sujet", "column_name"], "inner")
+        .groupBy(*declared.columns, *DELIVERY)
+        .agg(*per_delivery)
+        .groupBy(*declared.columns)
+        .agg(*overall)
     )
-    report = join_on(_declared_numeric_columns(spark), totals, column, "left")
-    report = report.withColumn("outcome", F.expr("if(declared_type = 'bigint', `bigint`, `double`)"))
-    return report.select(*column, "declared_type", "outcome.*").fillna(0)
+    return join_on(declared, totals, declared.columns, "left").fillna(0)
 
 
 def _declared_numeric_columns(spark: SparkSession) -> DataFrame:
