@@ -46,7 +46,14 @@ def materialize_pass(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[
     A checkpoint keeps the optimizer's estimate of its size. Joins multiply such estimates, so in a loop their
     digits double with every pass until they exhaust the memory. A table has its true size.
     """
-    spark, observation = rows.sparkSession, Observation()
-    path = f"{shared_folder(spark)}/pass-{uuid.uuid4().hex}"
-    rows.observe(observation, *named(**measures)).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    observation = Observation()
+    stored = materialize_table(rows.observe(observation, *named(**measures)))
+    return stored, observation.get
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, which is compressed and lets each reader fetch only the columns that it needs."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -23,6 +23,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written into the folder the ending that their format calls for."""
+    for name in child_names(spark, folder):
+        if name.endswith(old):
+            file_system, location = _locate(spark, f"{folder}/{name}")
+            if not file_system.rename(location, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"Could not rename {folder}/{name}")
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)
