@@ -20,7 +20,7 @@ _BUCKET_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_STEP = 2**15
 
-_STEPS, _RATE, _PENALTY, _GAIN = 300, 0.1, 1e-4, 0.3
+_STEPS, _RATE, _PENALTY, _GAIN = 300, 0.1, 5e-5, 0.3
 _DEVIATIONS, _LEAST_LOG_RATIO = 2.5, 1.0
 
 # The length of a word vector against the mean: one word in a hundred is enough to matter.
