@@ -88,7 +88,8 @@ def fit_quality(
         columns, values, bounds = extract_features(texts, metadata_values)
         return to_lists(columns.astype(np.int32), bounds), to_lists(values.astype(np.float32), bounds)
 
-    described = add_text_columns(examples, "text", "columns array<int>, values array<float>", as_lists, F.col("metadata"))
+    schema = "columns array<int>, values array<float>"
+    described = add_text_columns(examples, "text", schema, as_lists, F.col("metadata"))
     table = described.select("draw", "label", "columns", "values").toArrow().sort_by("draw")
     features = Features(from_lists(table["columns"])[0], *from_lists(table["values"]))
     n_features = _WORD_BUCKETS + _KNOTS * (len(_statistics(Texts.of([""]))[-1]) + len(metadata))

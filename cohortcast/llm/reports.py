@@ -37,7 +37,9 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     )
 
 
-def token_budget(spark: SparkSession, tables_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+def token_budget(
+    spark: SparkSession, tables_dir: str, limit: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count every document's tokens, and tell whether it is over the limit and how many characters would fit."""
     docs = read_corpus_table(spark, tables_dir, "documents")
     return count_tokens(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), limit).select(

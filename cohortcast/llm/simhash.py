@@ -62,8 +62,9 @@ def drop_near_duplicates(
     labelled = _label(docs, shingle, max_distance, text, doc_id).where("n_members > 1")
     stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_text_hash"))
     keys = ["doc_id", "text_hash"]
-    verdicts = LookupTable(labelled.groupBy(*keys).agg(F.count_if(stays).alias("n_staying")).where("n_staying != 1"), keys)
-    records = docs.select(F.struct("*").alias("record"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    counted = labelled.groupBy(*keys).agg(F.count_if(stays).alias("n_staying"))
+    verdicts = LookupTable(counted.where("n_staying != 1"), keys)
+    records = docs.select(F.struct("*"), doc_id, F.xxhash64(text)).toDF("record", *keys)
     kept = verdicts.attach(records, "left_anti")
     repeated = verdicts.rows.where("n_staying > 1")
     if not repeated.isEmpty():
