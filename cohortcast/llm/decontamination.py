@@ -54,18 +54,15 @@ def remove_contamination(
 ) -> DataFrame:
     """Cut the spans of ``find_contamination`` out of the texts, and drop the documents that lose all their words.
 
-    The columns stay as they are, and a text without a hit, be it null or empty, is not touched.
+    A cut brings words together that may form a window themselves, so a text that was cut is searched again. The
+    columns stay as they are, and a text without a hit, be it null or empty, is not touched.
     """
-    record = unused_name()
-    wrapped = docs.select(F.struct("*").alias(record)).select(record, F.col(record)[text].alias("text"))
-    found = find_contamination(wrapped, benchmark, window, part_bytes=part_bytes)
-    data = F.make_valid_utf8("text").cast("binary")
-    starts = F.array_prepend(F.col("spans.end"), 0).cast("array<int>")
-    ends = F.array_append(F.col("spans.begin"), F.octet_length(data)).cast("array<int>")
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    cleaned = F.when(F.col("n_hit") == 0, F.col("text")).otherwise(F.array_join(pieces, ""))
-    kept = found.where("n_hit = 0 OR n_hit < n_words")
-    return kept.select(F.col(record).withField(text, cleaned).alias(record)).select(f"{record}.*")
+    rest, is_spent = unused_name(), unused_name()
+    for number, part in enumerate(_parts(benchmark, window, part_bytes)):
+        earlier = materialize_table(docs) if number else docs
+        cut = add_text_columns(earlier, text, f"{rest} string, {is_spent} boolean", partial(_cut, part))
+        docs = cut.where(~F.col(is_spent)).withColumn(text, F.coalesce(rest, text)).drop(rest, is_spent)
+    return docs
 
 
 @dataclass(frozen=True)
@@ -129,6 +126,24 @@ def _report(windows: Windows, texts: Texts, earlier_spans: pa.Array, earlier_ids
     return np.diff(words.bounds), sums(ends - firsts, bounds, np.int64), to_lists(spans, bounds), listed
 
 
+def _cut(windows: Windows, texts: Texts) -> tuple[list[bytes | None], np.ndarray]:
+    """What is left of each text of a shard that has a hit, and whether that is without words."""
+    rests, is_spent, numbers = [None] * len(texts), np.zeros(len(texts), bool), np.arange(len(texts))
+    words = texts.words()
+    while len(numbers):
+        firsts, ends = _merge(*_occurrences(windows, words)[:2], words.bounds)
+        stays = np.ones(len(texts.data), bool)
+        stays[spread(words.starts[firsts], words.ends[ends - 1] - words.starts[firsts])] = False
+        shortened = Texts(texts.octets[stays].tobytes(), bounds_of(sums(stays, texts.bounds, np.int64)))
+        was_hit = np.flatnonzero(shortened.lengths < texts.lengths)
+        numbers, texts = numbers[was_hit], Texts.of([shortened[each] for each in was_hit])
+        words = texts.words()
+        is_spent[numbers] = np.diff(words.bounds) == 0
+        for place, number in enumerate(numbers):
+            rests[number] = texts[place]
+    return rests, is_spent
+
+
 def _occurrences(windows: Windows, words: Words) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]:
     """The first and end word of every occurrence in the shard, and pairs of a text and items that occur in it."""
     numbers, vocabulary = words.lowered.distinct()
