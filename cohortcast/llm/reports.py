@@ -73,7 +73,6 @@ def archive_round_trip(spark: SparkSession, tables_dir: str, archive_dir: str |
         "coalesce(original.payload_sha1, response.payload_sha1) AS payload_digest",
         "response.record_type",
         "bigint(get(metadata, 0).fields['original-page-id']) AS refers_to",
-        "request.target_uri",
     )
 
 
@@ -110,7 +109,6 @@ def contamination_report(spark: SparkSession, tables_dir: str, window: int = 10)
         F.size("item_ids").cast("bigint").alias("n_items"),
         _digest_of_list(F.array_sort(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.size("spans").alias("n_spans"),
     )
 
 
