@@ -14,6 +14,9 @@ from cohortcast.settings import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIO
 # less than a ten-thousandth of the rows and is joined as it is.
 _MAX_SALTED_KEYS = 10_000
 
+# The largest keys are found from a sample of this many rows for each task's share. The result does not depend on it.
+_SAMPLED_PER_TASK = 100
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join for sides that have few rows per key. Otherwise use ``lookup``."""
@@ -61,8 +64,10 @@ def _total_bytes(table: DataFrame) -> str:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     spark = rows.sparkSession
-    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_TASK.of(spark)), F.lit(SHUFFLE_PARTITIONS.of(spark)))
-    largest = rows.groupBy(*keys).count().where(n_salts > 1).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
+    sampled_per_task = min(_SAMPLED_PER_TASK, ROWS_PER_TASK.of(spark))
+    sample = rows.select(*keys).sample(sampled_per_task / ROWS_PER_TASK.of(spark), seed=0)
+    n_salts = F.least(F.ceil(F.col("count") / sampled_per_task), F.lit(SHUFFLE_PARTITIONS.of(spark)))
+    largest = sample.groupBy(*keys).count().where(n_salts > 1).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
     hot_keys = F.broadcast(materialize(largest.select(*keys, n_salts.alias("_n_salts"))))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

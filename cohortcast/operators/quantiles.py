@@ -23,6 +23,10 @@ from cohortcast.settings import BLOCK_CELLS, SHUFFLE_PARTITIONS
 _FIRST_BUCKET = "floor(16 * CASE WHEN value < -1024 THEN -1024 WHEN value > 1024 THEN 1024 ELSE value END)"
 _FINER_BUCKET = "floor((value - low) / (high - low) * 4096)"
 
+# Up to this many pairs of a large group and a feature, tasks count the rows where they lie. With more, each task
+# would emit about as many counts as it read values, so the rows of a group are brought together first.
+_HISTOGRAMS_PER_TASK = 8192
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], quantiles: Mapping[str, float]
@@ -39,8 +43,9 @@ def exact_quantiles(
     rows_per_block = BLOCK_CELLS.of(rows.sparkSession) // len(features)
     large = LookupTable(rows.groupBy(*keys).count().where(f"count > {rows_per_block}"), keys, n="count(*)")
     if large.measured["n"]:
+        is_crowded = large.measured["n"] * len(features) > _HISTOGRAMS_PER_TASK
         found = _by_sorting(large.attach(vectors, "left_anti"), keys, positions).unionByName(
-            _by_counting(large.attach(vectors, "left_semi"), keys, positions)
+            _by_counting(large.attach(vectors, "left_semi"), keys, positions, is_crowded)
         )
     else:
         found = _by_sorting(vectors, keys, positions)
@@ -99,9 +104,10 @@ def _by_sorting(vectors: DataFrame, keys: Sequence[str], positions: Mapping[str,
     )
 
 
-def _by_counting(vectors: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def _by_counting(vectors: DataFrame, keys: Sequence[str], positions: Mapping[str, str], is_crowded: bool) -> DataFrame:
     """Search the value of each wanted ``rank``. It is the one at ``offset`` among those from ``low`` to ``high``."""
-    values = cluster(vectors, keys).select(*keys, F.posexplode("values").alias("feature_no", "value"))
+    gathered = cluster(vectors, keys) if is_crowded else vectors
+    values = gathered.select(*keys, F.posexplode("values").alias("feature_no", "value"))
     group = [*keys, "feature_no"]
     ranks = ", ".join(f"floor{position}, ceil{position}" for position in positions.values())
     whole_group = Window.partitionBy(*group).orderBy("bucket")
@@ -114,7 +120,9 @@ def _by_counting(vectors: DataFrame, keys: Sequence[str], positions: Mapping[str
     )
     searches, measured = materialize_pass(_narrow(candidates, group).distinct(), n_open="count_if(low < high)")
     while measured["n_open"]:
-        inside = lookup(values, searches.where("low < high"), group, "inner").where("value BETWEEN low AND high")
+        # Each open search picks its one value from the rows where they lie; settled features are not touched.
+        picked = lookup(vectors, searches.where("low < high"), keys, "inner")
+        inside = picked.withColumn("value", F.expr("values[feature_no]")).where("value BETWEEN low AND high")
         finer = _narrow(_histogram(inside, [*group, "n_values", "rank", "offset"], _FINER_BUCKET), group)
         settled = searches.where("low <=> high")
         searches, measured = materialize_pass(settled.unionByName(finer), n_open="count_if(low < high)")

@@ -1,12 +1,15 @@
 """Properties of the physical plans on which the cost of the jobs at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from cohortcast.operators import quantiles
 from cohortcast.operators.logistic import fit_models
 from cohortcast.plans import evaluation
 from cohortcast.schemas import COHORT, GRADE_4
+from cohortcast.settings import BLOCK_CELLS
 from cohortcast.sources.tables import read_table
 from tests.support.session import sample_tables
 
@@ -48,3 +51,14 @@ def test_each_block_is_solved_once(spark, plan_of):
     rows = read_table(spark, sample_tables("sf0.001"), GRADE_4.table)
     steps = operators(plan_of(fit_models(rows, COHORT, GRADE_4.flags, GRADE_4.measures)))
     assert (steps.count("ArrowEvalPython"), steps.count("Exchange")) == (1, 1)
+
+
+def test_refining_a_quantile_neither_moves_the_rows_nor_explodes_them(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(BLOCK_CELLS.key, 100)
+    rows = session.range(1000).selectExpr("id % 2 AS group", "id % 100 AS mark", "id / 1e6 AS narrow")
+    with patch.object(quantiles, "materialize_pass", wraps=quantiles.materialize_pass) as passes:
+        quantiles.exact_quantiles(rows, ["group"], ["mark", "narrow"], {"median": 0.5})
+    first, refining = (plan_of(call.args[0]) for call in passes.call_args_list)
+    assert "rangepartitioning" not in first + refining
+    assert "Generate" in operators(first) and "Generate" not in operators(refining)
