@@ -54,6 +54,11 @@ def is_flagged(probability: str = PROBABILITY, threshold: Column | float = DEFAU
     return F.coalesce(F.expr(f"nanvl({probability}, NULL)") > threshold, F.lit(False))
 
 
+def own_threshold() -> Column:
+    """The ``threshold`` that training chose for a score, or the default for one that was only logged."""
+    return F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+
+
 def prediction(threshold: Column | float = DEFAULT_THRESHOLD) -> Column:
     """The decision as results hold it: 1.0 for a pupil at risk, else 0.0."""
     return is_flagged(PROBABILITY, threshold).cast("double").alias("prediction")

@@ -11,9 +11,14 @@ def experiment_name(prefix: str, cohort: Sequence[Column | str]) -> Column:
     return F.concat_ws("_", F.lit(prefix), *cohort)
 
 
+def trial_name(subject: Column | str, method: str, environment: str) -> Column:
+    """The name under which a subject's trial run is filed, such as ``ERE4P_logit_dev``."""
+    return F.concat_ws("_", subject, F.lit(method), F.lit(environment))
+
+
 def non_regression_name(subject: Column | str, method: str, environment: str) -> Column:
     """The name under which a subject's retraining check is filed, such as ``ERE4P_NR_logit_dev``."""
-    return F.concat_ws("_", subject, F.lit(f"NR_{method}_{environment}"))
+    return trial_name(subject, f"NR_{method}", environment)
 
 
 def dataset_name(address: Sequence[Column | str], stage: str) -> Column:

@@ -1,4 +1,8 @@
-"""Text attributes as numbers: how much more often than their group the pupils with a value have failed."""
+"""Text attributes as numbers: how much more often than their group the pupils with a value have failed.
+
+Every value gets a code, however rare. A row's own label would show through the code of a rare value, so the rows
+that a model is fitted on are dealt to folds, and each gets the code that the other folds give.
+"""
 
 from collections.abc import Sequence
 
@@ -7,39 +11,42 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.joins import lookup
-from cohortcast.schemas import LABEL
-
-# A value is coded only if it has this share of its group's rows, so an attribute has at most a hundred codes.
-# The failure rate of a rarer value would mostly repeat the labels of the rows that it is applied to.
-_MIN_SHARE = 0.01
-_MIN_ROWS = 10
+from cohortcast.schemas import LABEL, PUPIL
 
 # Rates are drawn towards that of the group, as if each value had this many more rows of average pupils.
 _SMOOTHING_ROWS = 50
 
+_N_FOLDS = 5
+_FOLD = f"int(pmod(xxhash64({', '.join(PUPIL)}), {_N_FOLDS}))"
+
 
 def fit_attribute_codes(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """From labelled rows, the ``code`` of each group, ``attribute`` and common ``value``, null being a value."""
-    groups = rows.groupBy(*keys).agg(*named(n_group="count(*)", group_rate=f"avg({LABEL})"))
-    values = (
-        rows.unpivot([*keys, LABEL], list(attributes), "attribute", "value")
+    """From labelled rows, ``code`` and ``fold_codes`` of each group, ``attribute`` and ``value``, null being one."""
+
+    def code(among: str) -> str:
+        excess = f"coalesce(sum({LABEL} - group_rate) FILTER (WHERE {among}), 0D)"
+        return f"{excess} / (count_if({among}) + {_SMOOTHING_ROWS})"
+
+    rated = lookup(rows, rows.groupBy(*keys).agg(*named(group_rate=f"avg({LABEL})")), keys)
+    without_each_fold = ", ".join(code(f"fold != {fold}") for fold in range(_N_FOLDS))
+    return (
+        rated.withColumn("fold", F.expr(_FOLD))
+        .unpivot([*keys, "fold", LABEL, "group_rate"], list(attributes), "attribute", "value")
         .groupBy(*keys, "attribute", "value")
-        .agg(*named(n="count(*)", rate=f"avg({LABEL})"))
+        .agg(*named(code=code("true"), fold_codes=f"array({without_each_fold})"))
     )
-    common = lookup(values, groups, keys).where(f"n >= {_MIN_ROWS} AND n >= {_MIN_SHARE} * n_group")
-    return common.select(*keys, "attribute", "value", *named(code=f"(rate - group_rate) * n / (n + {_SMOOTHING_ROWS})"))
-
-
-def encode_attributes(rows: DataFrame, codes: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Add ``<attribute>_code`` for each attribute. A rare or unseen value gets 0, the code of an average pupil."""
-    # A map key cannot be null, so values are wrapped in an array.
-    maps = {
-        f"{attribute}_codes": f"""map_from_entries(
-            collect_list(struct(array(value), code)) FILTER (WHERE attribute = '{attribute}')
-        )"""
-        for attribute in attributes
-    }
-    coded = {
-        f"{name}_code": F.expr(f"coalesce(try_element_at({name}_codes, array({name})), 0D)") for name in attributes
-    }
-    return lookup(rows, codes.groupBy(*keys).agg(*named(**maps)), keys).withColumns(coded).drop(*maps)
+
+
+def encode_attributes(
+    rows: DataFrame, codes: DataFrame, keys: Sequence[str], attributes: Sequence[str], *, out_of_fold: bool = False
+) -> DataFrame:
+    """Add ``<attribute>_code`` for each attribute. An unseen value gets 0, the code of an average pupil.
+
+    The rows that the codes were fitted on must be encoded ``out_of_fold``.
+    """
+    stored, chosen = ("fold_codes", f"_code[{_FOLD}]") if out_of_fold else ("code", "_code")
+    for name in attributes:
+        own = codes.where(F.col("attribute") == name).select(*keys, *named(**{name: "value"}, _code=stored))
+        coded = lookup(rows, own, [*keys, name])
+        rows = coded.withColumn(f"{name}_code", F.expr(f"coalesce({chosen}, 0D)")).drop("_code")
+    return rows

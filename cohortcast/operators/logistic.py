@@ -24,13 +24,11 @@ from cohortcast.operators.joins import LookupTable, join_on, lookup
 from cohortcast.operators.lineage import materialize, materialize_pass
 from cohortcast.operators.scaling import fit_scaler, scaler_arrays
 from cohortcast.schemas import IS_LABELLED, LABEL
-from cohortcast.settings import BLOCK_CELLS, SHUFFLE_PARTITIONS
+from cohortcast.settings import BLOCK_CELLS, NEWTON_STEPS, SHUFFLE_PARTITIONS
 
 # The arithmetic travels with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(newton)
 
-MAX_STEPS = 50
-
 # How many blocks' sums one task adds up. Groups with more blocks are added up in several levels.
 _FAN_IN = 32
 
@@ -62,7 +60,7 @@ def fit_models(
     measures: Sequence[str],
     trials: Sequence[Trial] | DataFrame = (Trial(),),
     scaled_by: DataFrame | None = None,
-    max_steps: int = MAX_STEPS,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Fit a model of failing for each trial of each group that holds both labels.
 
@@ -76,6 +74,7 @@ def fit_models(
     ``pass_weight``, ``failure_weight``, ``objective``, ``converged``, and the ``intercept`` and ``terms`` that
     ``score`` applies to unscaled rows.
     """
+    max_steps = max_steps or NEWTON_STEPS.of(rows.sparkSession)
     inputs = [*flags, *measures]
     width = len(inputs) + 1
     labelled = rows.where(IS_LABELLED)

@@ -12,8 +12,8 @@ from cohortcast.plans.clients.configuration import read_config, with_settings
 from cohortcast.plans.ledger.planning import configured_cohorts
 from cohortcast.plans.ledger.stages import TRAINING, current_ledger, planned_cohorts
 from cohortcast.schemas import PLANNED_DATES, SUBJECT_COHORT, TARGET_SCORES
+from cohortcast.sources.current import read_scores
 from cohortcast.sources.database import DatabaseTable
-from cohortcast.sources.tables import read_scores
 
 
 def _planned_at() -> Column:
@@ -25,15 +25,15 @@ def predictions_due(
     tables_dir: str,
     work_dir: str | None = None,
     *,
-    as_of: str = "2024-01-15",
+    as_of: str | None = None,
     store: DatabaseTable | None = None,
 ) -> DataFrame:
     """Which predictions of the school year at ``as_of`` are done, due or upcoming, for every configured client.
 
-    ``as_of`` is an ISO date or time, in UTC unless it names a zone. Without a configuration the job fails, since
-    an empty list would read as if nothing were due.
+    ``as_of`` is an ISO date or time, in UTC unless it names a zone, and by default now. Without a configuration
+    the job fails, since an empty list would read as if nothing were due.
     """
-    moment_in_time = datetime.fromisoformat(as_of)
+    moment_in_time = datetime.fromisoformat(as_of) if as_of else datetime.now(UTC)
     now = F.lit(moment_in_time.replace(tzinfo=moment_in_time.tzinfo or UTC))
     config = read_config(spark, tables_dir, store, required=True)
     config = config.where(F.col("annee") == school_year(now).cast("string"))
@@ -47,9 +47,9 @@ def predictions_due(
     )
 
 
-def prediction_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_punctuality(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tell live predictions, made in the year they predict, from back-tests, and how late the live ones came."""
-    scores = read_scores(spark, tables_dir, TARGET_SCORES)
+    scores = read_scores(spark, tables_dir, work_dir, TARGET_SCORES)
     first = scores.groupBy(*SUBJECT_COHORT).agg(*named(first_at="min(scored_at)"))
     dated = with_settings(first, read_config(spark, tables_dir), PLANNED_DATES).withColumns(
         {

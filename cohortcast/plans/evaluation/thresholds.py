@@ -10,7 +10,7 @@ from cohortcast.plans.clients.configuration import read_config, with_settings
 from cohortcast.plans.evaluation.quality import acceptance_checks
 from cohortcast.schemas import PROBABILITY, SCORE_SET, SUBJECT_COHORT, TARGET_SCORES, VALIDATION_SCORES
 from cohortcast.sources.batches import BatchTable
-from cohortcast.sources.tables import read_scores
+from cohortcast.sources.current import read_scores
 from cohortcast.sources.workspace import Workspace
 
 # The figure that each band is about, and the least and greatest value at which it counts as good.
@@ -30,19 +30,19 @@ def thresholds_table(workspace: Workspace) -> BatchTable:
     return workspace.table("thresholds")
 
 
-def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """All quality figures of every score set at each of the 51 thresholds from 0 to 1."""
-    return sweep_thresholds(read_scores(spark, tables_dir), SCORE_SET).select("*", *metrics())
+    return sweep_thresholds(read_scores(spark, tables_dir, work_dir), SCORE_SET).select("*", *metrics())
 
 
 def best_threshold(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each cohort's threshold with the least weighted score on the validation year, stored for prediction."""
-    sweep = sweep_thresholds(read_scores(spark, tables_dir, VALIDATION_SCORES), SUBJECT_COHORT)
+    sweep = sweep_thresholds(read_scores(spark, tables_dir, work_dir, VALIDATION_SCORES), SUBJECT_COHORT)
     scored = sweep.select(*SUBJECT_COHORT, "step_no", "threshold", *metrics("score1", "score2", "score_pondere"))
     return thresholds_table(Workspace.open(spark, work_dir)).append(best_step(scored, SUBJECT_COHORT))
 
 
-def sweep_green_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sweep_green_bands(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """At how many thresholds each figure of a score set is in its green band, and where all of them are."""
     in_band = {f"in_{band}": is_within(*limits) for band, limits in GREEN_BANDS.items()}
     is_green = " AND ".join(in_band)
@@ -55,13 +55,14 @@ def sweep_green_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
         max_balanced="max(balanced_accuracy)",
         max_mcc="max(mcc)",
     )
-    with_both_labels = threshold_sweep(spark, tables_dir).where("tn + fp > 0 AND fn + tp > 0")
+    with_both_labels = threshold_sweep(spark, tables_dir, work_dir).where("tn + fp > 0 AND fn + tp > 0")
     return with_both_labels.withColumns(in_band).groupBy(*SCORE_SET).agg(*summary)
 
 
-def threshold_for_client_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_for_client_targets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The highest threshold that meets each client's target for misses, and whether it flags few enough pupils."""
-    sweep = sweep_thresholds(read_scores(spark, tables_dir, VALIDATION_SCORES), SUBJECT_COHORT).where("fn + tp > 0")
+    scores = read_scores(spark, tables_dir, work_dir, VALIDATION_SCORES)
+    sweep = sweep_thresholds(scores, SUBJECT_COHORT).where("fn + tp > 0")
     targets = ["score_fnr", "score_tpe"]
     # Percentages are compared in whole numbers, so that a rate exactly on its target meets it.
     step = "struct(step_no, threshold, fn AS n_missed, fp + tp AS n_flagged)"
@@ -75,11 +76,12 @@ def threshold_for_client_targets(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def validation_vs_target_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validation_vs_target_year(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Back-test: choose each threshold on the validation year, and see how it holds up in the year predicted."""
     figures = ("score1", "score2", "score_pondere", "mcc")
     suffixes = {VALIDATION_SCORES: "", TARGET_SCORES: "_predict"}
-    sweep = sweep_thresholds(read_scores(spark, tables_dir, *suffixes), SCORE_SET).select("*", *metrics(*figures))
+    scores = read_scores(spark, tables_dir, work_dir, *suffixes)
+    sweep = sweep_thresholds(scores, SCORE_SET).select("*", *metrics(*figures))
     side_by_side = {
         figure + suffix: f"max({figure}) FILTER (WHERE type_dataset = '{year}')"
         for year, suffix in suffixes.items()
@@ -89,9 +91,9 @@ def validation_vs_target_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return best_step(both_years.where("score1_predict IS NOT NULL"), SUBJECT_COHORT)
 
 
-def pooled_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pooled_threshold_sweep(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Weigh one cut-off for all clients: the pooled errors at each threshold, and how many cohorts would pass."""
-    sweep = sweep_thresholds(read_scores(spark, tables_dir, VALIDATION_SCORES), SUBJECT_COHORT)
+    sweep = sweep_thresholds(read_scores(spark, tables_dir, work_dir, VALIDATION_SCORES), SUBJECT_COHORT)
     pool = ["sujet", "moment", "step_no", "threshold"]
     return (
         sweep.select("*", *metrics("score1", "mcc"))
@@ -102,12 +104,12 @@ def pooled_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def flag_rate_cutoffs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flag_rate_cutoffs_approx(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate, over all clients, the cut-offs that would flag 5%, 10% and so on up to half of the pupils."""
     pool = ["sujet", "annee_prediction", "moment"]
     quantiles = F.percentile_approx(PROBABILITY, [1 - percent / 100 for percent in FLAG_PERCENTAGES])
     return (
-        read_scores(spark, tables_dir, TARGET_SCORES)
+        read_scores(spark, tables_dir, work_dir, TARGET_SCORES)
         .groupBy(*pool)
         .agg(F.count(PROBABILITY).alias("n_scores"), quantiles.alias("cutoff"))
         .withColumn("flag_pct", F.lit(list(FLAG_PERCENTAGES)))

@@ -7,6 +7,7 @@ from cohortcast.plans.ingestion.extracts import (
     ingest_grade6_extracts,
     read_datasets_by_name,
 )
+from cohortcast.plans.ingestion.validation import validate_extracts
 from cohortcast.plans.ingestion.versions import dataset_version_diff, register_dataset_versions
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "ingest_grade6_extracts",
     "read_datasets_by_name",
     "register_dataset_versions",
+    "validate_extracts",
 ]

@@ -22,11 +22,14 @@ def may_train() -> Column:
     return TRAINING.is_pending & (INGESTION.is_complete | ingestion_unknown)
 
 
-def mark_launched(ledger: DataFrame, stage: Stage, where: Column) -> DataFrame:
-    """Give the stage of the chosen rows its name and a new run id, and clear its earlier outcome and checks."""
+def mark_launched(ledger: DataFrame, stage: Stage, where: Column, token: str | None = None) -> DataFrame:
+    """Give the stage of the chosen rows its name and a new run id, and clear its earlier outcome and checks.
+
+    Launches with the same ``token`` give the same run ids.
+    """
     fields = {
         "nom_experience": experiment_name(stage.code, LEDGER_COHORT),
-        "id_serie": run_id(uuid.uuid4().hex, "plan_order"),
+        "id_serie": run_id(token or uuid.uuid4().hex, "plan_order"),
         "est_fait": NOT_DONE,
         "code_sortie": LAUNCHED,
         "est_verifie": NOT_DONE,

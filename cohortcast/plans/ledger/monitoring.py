@@ -60,9 +60,8 @@ def apply_statuses(ledger: DataFrame, statuses: DataFrame, stage: Stage) -> Data
 def _monitor(workspace: Workspace, tables_dir: str, stage: Stage, ledger_csv: str | None) -> DataFrame:
     ledger = open_ledger(workspace, tables_dir, ledger_csv)
     statuses = latest_statuses(read_table(workspace.spark, tables_dir, "run_events"))
-    updated = apply_statuses(ledger.read(), statuses, stage)
-    ledger.save(updated, "monitored")
-    return updated
+    ledger.save(apply_statuses(ledger.read(), statuses, stage), "monitored")
+    return ledger.read()
 
 
 def monitor_ingest_runs(

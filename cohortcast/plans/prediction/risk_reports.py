@@ -9,12 +9,12 @@ from cohortcast.functions.metrics import is_flagged
 from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import latest
 from cohortcast.schemas import MOMENTS, PROBABILITY, PUPIL, SUBJECT_COHORT, SUBJECT_ROW_KEY, TARGET_SCORES
-from cohortcast.sources.tables import read_scores
+from cohortcast.sources.current import read_scores
 
 
-def school_risk_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def school_risk_rollup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The share of pupils whose latest score flags them, by class, by school and for the whole client."""
-    scores = read_scores(spark, tables_dir, TARGET_SCORES)
+    scores = read_scores(spark, tables_dir, work_dir, TARGET_SCORES)
     scores = scores.select(*SUBJECT_ROW_KEY, PROBABILITY, "scored_at", "score_id")
     client = list(SUBJECT_COHORT)
     school = [*client, "organisme", "ecole"]
@@ -37,7 +37,7 @@ def school_risk_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def risk_change_between_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_change_between_moments(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count the pupils who enter, leave or stay on the at-risk list from one moment of the year to the next.
 
     Two moments are compared only if both have scores. A pupil counts once, whatever the school or class.
@@ -54,7 +54,7 @@ def risk_change_between_moments(spark: SparkSession, tables_dir: str) -> DataFra
         for earlier, later in pairwise(MOMENTS)
     )
     counts = (
-        read_scores(spark, tables_dir, TARGET_SCORES)
+        read_scores(spark, tables_dir, work_dir, TARGET_SCORES)
         .withColumn("state", F.when(is_flagged(), "at_risk").otherwise("clear"))
         .groupBy(*client_year, *PUPIL)
         .agg(*named(**states))

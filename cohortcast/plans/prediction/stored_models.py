@@ -1,7 +1,5 @@
 """Using each cohort's current model, which is stored together with its scaler and threshold."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ from cohortcast.schemas import (
     Subject,
 )
 from cohortcast.sources.batches import BatchTable
+from cohortcast.sources.current import read_extracts
 from cohortcast.sources.datasets import PREDICTIONS
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
@@ -54,8 +53,12 @@ def current_models(
 
 
 def _with_workspace_additions(models: DataFrame, workspace: Workspace) -> DataFrame:
-    trained = (models_table(workspace, subject) for subject in SUBJECTS)
-    models = reduce(DataFrame.unionByName, (table.read() for table in trained if table.exists()), models)
+    for subject in SUBJECTS:
+        # A run's models take effect together with its scores, which it writes after them.
+        released = {batch.name for batch in workspace.scores(subject).batches.complete()}
+        trained = models_table(workspace, subject)
+        if batches := [batch for batch in trained.batches.complete() if batch.name in released]:
+            models = models.unionByName(trained.read_batches(batches))
     thresholds = thresholds_table(workspace)
     if not thresholds.exists():
         return models
@@ -90,7 +93,7 @@ def predict_with_stored_models(spark: SparkSession, tables_dir: str, work_dir: s
         unknown = terms.where(f"array_contains({text_array(subject.features)}, feature) IS NOT TRUE")
         workspace.set_aside(f"unknown_terms/{subject.code}", unknown)
 
-        targets = read_table(spark, tables_dir, subject.table).where(IS_TARGET)
+        targets = read_extracts(spark, tables_dir, work_dir, subject).where(IS_TARGET)
         # Copies of a row get the same score, so they are removed after scoring, when the rows are narrow.
         predicted = materialize(predict(targets, own_models, subject).distinct())
         results = predicted.where("model_id IS NOT NULL").select(*PREDICTION_FILE.names)
@@ -106,7 +109,7 @@ def sweep_stored_models(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_4
 ) -> DataFrame:
     """Apply each cohort's model to a target year whose outcome is known, and count its errors at 51 thresholds."""
-    targets = read_table(spark, tables_dir, subject.table).where(f"{IS_TARGET} AND {IS_LABELLED}")
+    targets = read_extracts(spark, tables_dir, work_dir, subject).where(f"{IS_TARGET} AND {IS_LABELLED}")
     scored = score(targets, current_models(spark, tables_dir, work_dir, subject), COHORT, subject.features)
     figures = metrics("score1", "score2", "score_pondere", "mcc")
     sweep = sweep_thresholds(scored, [*COHORT, "model_id"])
@@ -135,7 +138,7 @@ def scaler_apply_and_invert(
         )
         .where("measure_no > 0")
     )
-    targets = read_table(spark, tables_dir, subject.table).where(IS_TARGET).select(*ROW_KEY, *subject.measures)
+    targets = read_extracts(spark, tables_dir, work_dir, subject).where(IS_TARGET).select(*ROW_KEY, *subject.measures)
     values = targets.distinct().select(*ROW_KEY, known_values(subject.measures).alias("values"))
     scaled = lookup(values, scalings, COHORT, "inner").selectExpr(
         *ROW_KEY, "term_no", "feature", "(element_at(values, measure_no) - centre) / spread AS scaled"

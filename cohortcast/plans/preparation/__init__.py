@@ -2,7 +2,11 @@
 
 from cohortcast.plans.preparation.cleaning import remove_repeaters_impute_grade4, remove_repeaters_impute_grade6
 from cohortcast.plans.preparation.exam_marks import merge_exam_results
-from cohortcast.plans.preparation.features import prepare_features_grade4, prepare_features_grade6
+from cohortcast.plans.preparation.features import (
+    prepare_features_grade4,
+    prepare_features_grade6,
+    register_prepared_datasets,
+)
 from cohortcast.plans.preparation.scalers import scaler_fit, scaler_fit_approx, scaler_fit_quartiles_wide
 from cohortcast.plans.preparation.splits import sample_reduced_datasets, split_cohort_datasets
 
@@ -10,6 +14,7 @@ __all__ = [
     "merge_exam_results",
     "prepare_features_grade4",
     "prepare_features_grade6",
+    "register_prepared_datasets",
     "remove_repeaters_impute_grade4",
     "remove_repeaters_impute_grade6",
     "sample_reduced_datasets",

@@ -9,7 +9,7 @@ from cohortcast.functions.names import file_name
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import side_by_side
 from cohortcast.operators.joins import join_on, lookup
-from cohortcast.operators.lineage import materialize
+from cohortcast.operators.lineage import materialize_table
 from cohortcast.plans.ingestion.downloads import read_result_lines, split_result_lines
 from cohortcast.schemas import (
     COHORT,
@@ -24,13 +24,14 @@ from cohortcast.schemas import (
     YEAR_WITHOUT_EXAM,
     Subject,
 )
+from cohortcast.sources.batches import BatchTable
+from cohortcast.sources.current import read_extracts
 from cohortcast.sources.datasets import CLEANED
-from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
-_REPEATS_THIS_YEAR = "ind_doubleur_annee_courante"
+REPEATS_THIS_YEAR = "ind_doubleur_annee_courante"
 _PUPIL_YEAR = ("id_client", *PUPIL, "annee")
-_NEEDS_LABEL = f"{IS_HISTORY} AND annee = '{YEAR_WITHOUT_EXAM}' AND {ORIGINAL_LABEL} IS NULL"
+_NEEDS_LABEL = f"{IS_HISTORY} AND annee = '{YEAR_WITHOUT_EXAM}' AND {LABEL} IS NULL"
 
 
 def remove_repeaters(rows: DataFrame) -> DataFrame:
@@ -38,12 +39,13 @@ def remove_repeaters(rows: DataFrame) -> DataFrame:
 
     Grade-6 extracts flag repeaters. In grade 4 a repeater shows only by having rows in several years of a cohort.
     """
-    if _REPEATS_THIS_YEAR in rows.columns:
-        return rows.where(f"NOT {_REPEATS_THIS_YEAR} <=> 1").distinct()
+    if REPEATS_THIS_YEAR in rows.columns:
+        return rows.where(f"NOT {REPEATS_THIS_YEAR} <=> 1").distinct()
     pupil = [*COHORT, *PUPIL]
-    years = rows.groupBy(*pupil).agg(*named(first_year="min(int(annee))", last_year="max(int(annee))"))
+    year = "try_cast(annee AS int)"
+    years = rows.groupBy(*pupil).agg(*named(first_year=f"min({year})", last_year=f"max({year})"))
     repeaters = years.where("first_year < last_year").drop("last_year")
-    first_time = lookup(rows, repeaters, pupil).where("first_year IS NULL OR int(annee) = first_year")
+    first_time = lookup(rows, repeaters, pupil).where(f"first_year IS NULL OR {year} = first_year")
     return first_time.drop("first_year").distinct()
 
 
@@ -55,23 +57,35 @@ def downloaded_labels(result_lines: DataFrame, subject: Subject) -> DataFrame:
     return decided.groupBy(*_PUPIL_YEAR).agg(*named(prediction="max(double(prediction))"))
 
 
+def imputation_table(workspace: Workspace, subject: Subject) -> BatchTable:
+    """What nested runs predicted for the year without an exam. A batch replaces the cohorts that it holds."""
+    return workspace.table(f"imputation/{subject.code}")
+
+
+def with_observed_labels(rows: DataFrame) -> DataFrame:
+    """Add the label as it was given, and ``imputed``, which is false until ``impute_labels`` fills one."""
+    observed = F.expr(f"nanvl({LABEL}, NULL)")
+    return rows.withColumns({LABEL: observed, ORIGINAL_LABEL: observed, "imputed": F.lit(False)})
+
+
 def impute_labels(rows: DataFrame, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill the missing history labels of the year without an exam with the ``prediction`` for their ``keys``.
 
-    Adds the label as it was given and ``imputed``. Known labels and target rows never change.
+    Known labels and target rows never change.
     """
-    with_original = rows.withColumn(ORIGINAL_LABEL, F.expr(f"nanvl({LABEL}, NULL)"))
-    return (
-        lookup(with_original, predictions.select(*keys, "prediction"), keys)
-        .withColumn("imputed", F.expr(f"{_NEEDS_LABEL} AND prediction IS NOT NULL"))
-        .withColumn(LABEL, F.expr(f"if(imputed, prediction, {ORIGINAL_LABEL})"))
-        .drop("prediction")
-    )
+    fills = f"({_NEEDS_LABEL} AND prediction IS NOT NULL)"
+    filled = {"imputed": F.expr(f"imputed OR {fills}"), LABEL: F.expr(f"if({fills}, prediction, {LABEL})")}
+    return lookup(rows, predictions.select(*keys, "prediction"), keys).withColumns(filled).drop("prediction")
 
 
-def clean_extracts(rows: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The rows without repeaters, their labels imputed from the result of ``downloaded_labels``."""
-    return impute_labels(remove_repeaters(rows), predictions, _PUPIL_YEAR)
+def impute_extracts(
+    rows: DataFrame, workspace: Workspace, subject: Subject, downloaded: DataFrame | None = None
+) -> DataFrame:
+    """Fill labels from the workspace's nested runs, and those still missing from ``downloaded_labels``."""
+    rows = with_observed_labels(rows)
+    if (nested := imputation_table(workspace, subject)).exists():
+        rows = impute_labels(rows, nested.read_current(COHORT), ROW_KEY)
+    return rows if downloaded is None else impute_labels(rows, downloaded, _PUPIL_YEAR)
 
 
 def clients_without_results(cleaned: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -83,7 +97,8 @@ def clients_without_results(cleaned: DataFrame, predictions: DataFrame) -> DataF
 def _clean_and_store(workspace: Workspace, tables_dir: str, subject: Subject, download_dir: str | None) -> DataFrame:
     spark = workspace.spark
     predictions = downloaded_labels(read_result_lines(spark, tables_dir, download_dir), subject)
-    cleaned = materialize(clean_extracts(read_table(spark, tables_dir, subject.table), predictions))
+    first_time = remove_repeaters(read_extracts(spark, tables_dir, workspace.root, subject))
+    cleaned = materialize_table(impute_extracts(first_time, workspace, subject, predictions))
     unserved = clients_without_results(cleaned, predictions)
     side_by_side(
         spark,

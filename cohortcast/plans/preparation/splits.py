@@ -1,6 +1,6 @@
 """Splitting cohorts by school year, so that a model is always judged on a later year than it has seen."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known
@@ -8,10 +8,10 @@ from cohortcast.functions.names import dataset_name
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.joins import lookup
-from cohortcast.operators.lineage import materialize
+from cohortcast.operators.lineage import materialize_table
 from cohortcast.schemas import COHORT, GRADE_4, IS_HISTORY, IS_LABELLED, IS_TARGET, LABEL, ROW_KEY, Subject
+from cohortcast.sources.current import read_extracts
 from cohortcast.sources.datasets import RAW, RAW_SPLITS
-from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
 TRAIN = "train"
@@ -22,23 +22,27 @@ SUBSET_TEST = "subset_test"
 _SAMPLING_GRAIN = 1_000_000
 
 
-def assign_splits(rows: DataFrame, target_year: str | None = None) -> DataFrame:
-    """One row for each row and each ``split_name`` that it belongs to.
+def split_names(target: str = "annee_prediction") -> Column:
+    """The splits that a row belongs to, given its ``annee``, the ``target`` year and the number ``validation_year``.
 
-    ``train`` is a cohort's history and ``test`` its target year, or ``target_year`` if one is given. For choosing
-    settings, the history is split again: ``subset_test`` is the validation year, the latest one with a label,
-    and ``subset_train`` the years before it. Rows after the target year are in no split.
+    ``train`` is a cohort's history and ``test`` its target year. For choosing settings, the history is split again:
+    ``subset_test`` is the validation year and ``subset_train`` the years before it. Later rows are in no split.
     """
-    target = f"'{int(target_year):04d}'" if target_year else "annee_prediction"
-    labelled_history = rows.where(f"annee < {target} AND {IS_LABELLED}")
-    validation_years = labelled_history.groupBy(*COHORT).agg(*named(validation_year="max(int(annee))"))
-    splits = f"""explode(CASE
-        WHEN int(annee) < validation_year THEN array('{TRAIN}', '{SUBSET_TRAIN}')
-        WHEN int(annee) = validation_year THEN array('{TRAIN}', '{SUBSET_TEST}')
-        WHEN annee < {target} THEN array('{TRAIN}')
+    return F.expr(f"""CASE
         WHEN annee = {target} THEN array('{TEST}')
-    END)"""
-    return lookup(rows, validation_years, COHORT).withColumn("split_name", F.expr(splits)).drop("validation_year")
+        WHEN annee > {target} THEN array()
+        WHEN try_cast(annee AS int) < validation_year THEN array('{TRAIN}', '{SUBSET_TRAIN}')
+        WHEN try_cast(annee AS int) = validation_year THEN array('{TRAIN}', '{SUBSET_TEST}')
+        ELSE array('{TRAIN}')
+    END""")
+
+
+def assign_splits(rows: DataFrame) -> DataFrame:
+    """One row for each row and each of its ``split_names``. The validation year is the latest one with a label."""
+    labelled_history = rows.where(f"{IS_HISTORY} AND {IS_LABELLED}")
+    validation_years = labelled_history.groupBy(*COHORT).agg(*named(validation_year="max(try_cast(annee AS int))"))
+    dated = lookup(rows, validation_years, COHORT)
+    return dated.withColumn("split_name", F.explode(split_names())).drop("validation_year")
 
 
 def split_cohort_datasets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -46,7 +50,7 @@ def split_cohort_datasets(spark: SparkSession, tables_dir: str, work_dir: str |
     store = Workspace.open(spark, work_dir).datasets
 
     def split_and_store(subject: Subject) -> DataFrame:
-        splits = assign_splits(materialize(read_table(spark, tables_dir, subject.table).distinct()))
+        splits = assign_splits(materialize_table(read_extracts(spark, tables_dir, work_dir, subject).distinct()))
         store.write(splits, subject, RAW_SPLITS)
         return splits.select(*ROW_KEY, "split_name")
 
@@ -68,7 +72,7 @@ def sample_reduced_datasets(
     """
     is_drawn = F.pmod(F.xxhash64(*ROW_KEY), F.lit(_SAMPLING_GRAIN)) < share * _SAMPLING_GRAIN
     sample = (
-        read_table(spark, tables_dir, subject.table)
+        read_extracts(spark, tables_dir, work_dir, subject)
         .where(F.expr(f"{IS_HISTORY} OR {IS_TARGET}") & is_drawn)
         .distinct()
         .withColumn("split_name", F.expr(f"if({IS_HISTORY}, '{TRAIN}', '{TEST}')"))

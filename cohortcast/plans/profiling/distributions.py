@@ -21,7 +21,8 @@ from cohortcast.schemas import (
     SUBJECT_COHORT,
     Subject,
 )
-from cohortcast.sources.tables import read_all_pupils, read_table
+from cohortcast.sources.current import read_all_pupils
+from cohortcast.sources.tables import read_table
 
 _COHORT_YEAR = (*COHORT, "annee")
 
@@ -113,10 +114,10 @@ def category_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_size.select(*value, "n_rows", *named(row_share="n_rows / n_cohort"), "failure_rate")
 
 
-def failure_rates_and_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failure_rates_and_class_weights(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Failure rates of each cohort's history, validation year and target year, and the weight that balances them."""
     years = (
-        read_all_pupils(spark, tables_dir)
+        read_all_pupils(spark, tables_dir, work_dir)
         .groupBy(*SUBJECT_COHORT, "annee")
         .agg(*class_counts())
         .withColumn("n", F.expr("n_passed + n_failed"))

@@ -7,23 +7,31 @@ from cohortcast.plans.training.cohort_models import (
     tune_failure_weight,
 )
 from cohortcast.plans.training.end_to_end import (
-    impute_2020_by_nested_run,
+    ingest_train_and_predict,
     train_and_predict_grade4,
     train_and_predict_grade6,
 )
-from cohortcast.plans.training.planned_runs import non_regression_retraining, run_plan_to_completion
+from cohortcast.plans.training.nested_runs import impute_2020_by_nested_run, train_with_nested_imputation
+from cohortcast.plans.training.non_regression import non_regression_retraining
+from cohortcast.plans.training.planned_runs import run_plan_to_completion
 from cohortcast.plans.training.pooled_models import fit_pooled_logistic, train_pooled_grade6_model
+from cohortcast.plans.training.reports import train_and_evaluate_cohorts
+from cohortcast.plans.training.trials import trial_run_and_release
 
 __all__ = [
     "cross_validate_cohort_models",
     "fit_cohort_logistic",
     "fit_pooled_logistic",
     "impute_2020_by_nested_run",
+    "ingest_train_and_predict",
     "non_regression_retraining",
     "run_plan_to_completion",
+    "train_and_evaluate_cohorts",
     "train_and_predict_grade4",
     "train_and_predict_grade6",
     "train_pooled_grade6_model",
+    "train_with_nested_imputation",
+    "trial_run_and_release",
     "tune_and_train_cohort_models",
     "tune_failure_weight",
 ]

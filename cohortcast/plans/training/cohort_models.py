@@ -12,32 +12,30 @@ from cohortcast.operators.lineage import materialize
 from cohortcast.operators.logistic import Trial, fit_models
 from cohortcast.operators.scoring import score
 from cohortcast.plans.preparation.splits import SUBSET_TEST, SUBSET_TRAIN, assign_splits
-from cohortcast.plans.training.selection import SETTINGS_TO_TRY, TRIAL, best_trials, validate_trials
+from cohortcast.plans.training.selection import SETTINGS_TO_TRY, TRIAL, best_trials, report_unconverged, validate_trials
 from cohortcast.schemas import COHORT, GRADE_4, IS_HISTORY, IS_LABELLED, LABEL, PROBABILITY, ROW_KEY, Subject
-from cohortcast.sources.tables import read_table
+from cohortcast.sources.current import read_extracts
 from cohortcast.sources.workspace import Workspace
 
 # The multiples of the balancing weight that are tried for failures, in this order.
 RISING_BETAS = tuple(quarter / 4 for quarter in range(1, 13))
 
 
-def labelled_history(spark: SparkSession, tables_dir: str, subject: Subject, *other_columns: str) -> DataFrame:
+def labelled_history(workspace: Workspace, tables_dir: str, subject: Subject, *other_columns: str) -> DataFrame:
     """Row key, features and label of the distinct labelled history rows."""
-    history = read_table(spark, tables_dir, subject.table).where(f"{IS_HISTORY} AND {IS_LABELLED}")
+    extracts = read_extracts(workspace.spark, tables_dir, workspace.root, subject)
+    history = extracts.where(f"{IS_HISTORY} AND {IS_LABELLED}")
     return materialize(history.select(*ROW_KEY, *subject.features, LABEL, *other_columns).distinct())
 
 
 def fit_cohort_logistic(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_4
 ) -> DataFrame:
-    """Fit and store a penalised, class-balanced model for every cohort, and list its coefficients.
-
-    Cohorts whose fit did not converge are also set aside.
-    """
+    """Fit and store a penalised, class-balanced model for every cohort, and list its coefficients."""
     workspace = Workspace.open(spark, work_dir)
-    fitted = fit_models(labelled_history(spark, tables_dir, subject), COHORT, subject.flags, subject.measures)
+    fitted = fit_models(labelled_history(workspace, tables_dir, subject), COHORT, subject.flags, subject.measures)
     models = workspace.table(f"balanced_models/{subject.code}").append(fitted)
-    workspace.set_aside("unconverged_fits", models.where("NOT converged").drop("terms"))
+    report_unconverged(workspace, models, subject)
     coefficients = """inline(array_append(
         transform(terms, t -> struct(t.feature AS term_name, t.weight AS coefficient)),
         struct('intercept' AS term_name, intercept AS coefficient)
@@ -55,9 +53,10 @@ def tune_and_train_cohort_models(
     Under ``tuning/<subject>`` it stores the score of every trial, and the chosen models and their predictions.
     """
     workspace = Workspace.open(spark, work_dir)
-    splits = assign_splits(labelled_history(spark, tables_dir, subject))
+    splits = assign_splits(labelled_history(workspace, tables_dir, subject))
     fit_rows, validation_rows = (splits.where(F.col("split_name") == name) for name in (SUBSET_TRAIN, SUBSET_TEST))
     candidates = materialize(fit_models(fit_rows, COHORT, subject.flags, subject.measures, SETTINGS_TO_TRY))
+    report_unconverged(workspace, candidates, subject)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return workspace.table(f"tuning/{subject.code}/{name}").append(rows)
@@ -95,9 +94,10 @@ def tune_failure_weight(
     under ``failure_weight/<subject>``, and so is the model of the last.
     """
     workspace = Workspace.open(spark, work_dir)
-    rows = labelled_history(spark, tables_dir, subject)
+    rows = labelled_history(workspace, tables_dir, subject)
     trials = [Trial(beta=beta) for beta in RISING_BETAS]
     models = materialize(fit_models(rows, COHORT, subject.flags, subject.measures, trials))
+    report_unconverged(workspace, models, subject)
 
     attempt = [*TRIAL, "n_passed", "n_failed", "beta", "failure_weight"]
     first_success = F.expr("min(if(reached, trial_no, NULL))").over(Window.partitionBy(*COHORT))
@@ -116,7 +116,7 @@ def tune_failure_weight(
 
 
 def cross_validate_cohort_models(
-    spark: SparkSession, tables_dir: str, *, n_folds: int = 5, subject: Subject = GRADE_4
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, n_folds: int = 5, subject: Subject = GRADE_4
 ) -> DataFrame:
     """Estimate each cohort's balanced accuracy by stratified cross-validation on its history.
 
@@ -124,13 +124,15 @@ def cross_validate_cohort_models(
     predicted by a class-balanced model whose scaler and weights come from the other folds alone. Cohorts with
     fewer rows of a label than there are folds are left out.
     """
+    workspace = Workspace.open(spark, work_dir)
     shuffled = [F.xxhash64(*ROW_KEY), *ROW_KEY]
-    dealt = number_rows(labelled_history(spark, tables_dir, subject), [*COHORT, LABEL], shuffled, "place")
+    dealt = number_rows(labelled_history(workspace, tables_dir, subject), [*COHORT, LABEL], shuffled, "place")
     rows = materialize(dealt.withColumn("fold_no", F.expr(f"int((place - 1) % {n_folds}) + 1")).drop("place"))
 
     fold = [*COHORT, "fold_no"]
     fit_rows = rows.withColumn("fold_no", F.expr(f"explode(array_remove(sequence(1, {n_folds}), fold_no))"))
-    models = fit_models(fit_rows, fold, subject.flags, subject.measures).select(*fold, "intercept", "terms")
+    fitted = materialize(fit_models(fit_rows, fold, subject.flags, subject.measures))
+    models = report_unconverged(workspace, fitted, subject).select(*fold, "intercept", "terms")
     cohort = Window.partitionBy(*COHORT)
     return (
         score(rows, models, fold, subject.features)

@@ -1,20 +1,17 @@
 """Training that is driven by the ledger."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import minute_text
-from cohortcast.functions.names import non_regression_name
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
-from cohortcast.operators.grouping import latest
-from cohortcast.operators.joins import join_on, lookup
+from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize_measuring
 from cohortcast.plans.ledger.launching import mark_launched
-from cohortcast.plans.ledger.run_metrics import append_to_metrics_log, read_metrics_log, with_logged_figures
+from cohortcast.plans.ledger.run_metrics import append_to_metrics_log
 from cohortcast.plans.ledger.stages import (
     COMPLETE,
     DONE,
@@ -22,24 +19,22 @@ from cohortcast.plans.ledger.stages import (
     INGESTION,
     TRAINING,
     Stage,
-    current_ledger,
     open_ledger,
     planned_cohorts,
 )
-from cohortcast.plans.prediction.publishing import METHOD
-from cohortcast.plans.training.run import TrainingRun
-from cohortcast.schemas import COHORT, LABEL, LEDGER_COHORT, ROW_KEY, SUBJECT_COHORT, TO_LEDGER_NAMES, Subject
+from cohortcast.plans.preparation.cleaning import impute_extracts
+from cohortcast.plans.training.inputs import current_extracts
+from cohortcast.plans.training.releases import publish
+from cohortcast.plans.training.updates import OFFICIAL, update_cohorts
+from cohortcast.schemas import COHORT, LEDGER_COHORT, TO_LEDGER_NAMES, Subject
+from cohortcast.sources import files
 from cohortcast.sources.datasets import RAW
 from cohortcast.sources.ledger_file import LedgerFile
-from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
 # Does something with the extracts of some cohorts of a subject, and returns a row per cohort.
 CohortWork = Callable[[Subject, DataFrame], DataFrame]
 
-# How far a miss rate may rise, or a correlation fall, before it counts as a regression.
-DEFAULT_TOLERANCE = 0.05
-
 
 def run_plan_to_completion(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, ledger_csv: str | None = None
@@ -59,42 +54,52 @@ def run_plan_to_completion(
 
 def _ingest_pending(workspace: Workspace, tables_dir: str) -> None:
     def ingest(subject: Subject, extracts: DataFrame) -> DataFrame:
-        workspace.datasets.write(extracts, subject, RAW)
+        workspace.datasets.write(extracts.select(*subject.columns), subject, RAW)
         return extracts.groupBy(*COHORT).agg(*named(n_ingested="count(*)"))
 
     plan, n_due = _launch(workspace.ledger, INGESTION, INGESTION.is_pending)
     if n_due:
-        _finish(workspace.ledger, INGESTION, _with_outcomes(plan, tables_dir, ingest), F.expr("n_ingested > 0"))
+        ingested = _with_outcomes(workspace, tables_dir, plan, ingest)
+        _finish(workspace.ledger, INGESTION, ingested, F.expr("n_ingested > 0"))
 
 
 def _train_eligible(workspace: Workspace, tables_dir: str) -> DataFrame:
-    # The ledger changes only when the stage is finished, so a restart finds the same run.
-    run_name = f"plan-{workspace.ledger.snapshots.newest().number}"
-
     def train(subject: Subject, extracts: DataFrame) -> DataFrame:
-        run = TrainingRun(workspace, subject, run_name)
-        return run.publish(run.train(extracts.distinct()))
+        rows = impute_extracts(extracts, workspace, subject)
+        return update_cohorts(workspace, OFFICIAL, subject, rows, publish, keep_repeaters=True).metrics
 
     is_ingested = F.col("in_code_sortie").eqNullSafe(COMPLETE)
     plan, n_due = _launch(workspace.ledger, TRAINING, TRAINING.is_pending & is_ingested)
     if not n_due:
         return plan.withColumn("n_predicted", F.lit(None).cast("bigint"))
-    trained = _with_outcomes(plan, tables_dir, train)
+    trained = _with_outcomes(workspace, tables_dir, plan, train)
     as_logged = named(run_id="tp_id_serie", best_threshold="threshold", message_err="problem", penalty="'l2'")
-    append_to_metrics_log(workspace, trained.where("is_due").select("*", *as_logged))
+    append_to_metrics_log(workspace, trained.where("is_due").select("*", *as_logged), _launch_token(workspace.ledger))
     finished = _finish(workspace.ledger, TRAINING, trained, F.expr("n_predicted > 0"))
     return finished.withColumn("n_predicted", F.expr("if(is_due, n_predicted, NULL)"))
 
 
+def _launch_token(ledger: LedgerFile) -> str:
+    """The ledger changes only when a stage is finished, so a restart launches the same run ids and logs once."""
+    return files.signature(ledger.spark, ledger.snapshots.newest().path)
+
+
 def _launch(ledger: LedgerFile, stage: Stage, is_due: Column) -> tuple[DataFrame, int]:
     """The ledger with the stage launched in the rows that it marks ``is_due``, and the number of those."""
-    launched = mark_launched(ledger.read().withColumn("is_due", is_due), stage, F.col("is_due"))
+    launched = mark_launched(ledger.read().withColumn("is_due", is_due), stage, F.col("is_due"), _launch_token(ledger))
     plan, measured = materialize_measuring(launched, n_due="count_if(is_due)")
     return plan, measured["n_due"]
 
 
-def _with_outcomes(plan: DataFrame, tables_dir: str, work: CohortWork) -> DataFrame:
-    outcomes = _work_on_cohorts(plan.where("is_due"), tables_dir, work)
+def _with_outcomes(workspace: Workspace, tables_dir: str, plan: DataFrame, work: CohortWork) -> DataFrame:
+    """Hand the extracts of the cohorts that are due to ``work``, and add its results to their ledger rows."""
+    cohorts = planned_cohorts(plan.where("is_due"))
+
+    def work_on_subject(subject: Subject) -> DataFrame:
+        extracts = current_extracts(workspace, tables_dir, subject)
+        return work(subject, lookup(extracts, cohorts.where(F.col("sujet") == subject.code), COHORT, "left_semi"))
+
+    outcomes = for_each_subject(workspace.spark, work_on_subject)
     return lookup(plan, outcomes.withColumnsRenamed(TO_LEDGER_NAMES), LEDGER_COHORT)
 
 
@@ -108,58 +113,3 @@ def _finish(ledger: LedgerFile, stage: Stage, plan: DataFrame, succeeded: Column
     )
     ledger.save(finished, f"{stage.code}-finished")
     return finished
-
-
-def _work_on_cohorts(planned: DataFrame, tables_dir: str, work: CohortWork) -> DataFrame:
-    """Hand the extracts of the cohorts in the ledger rows to ``work``, and unite its results under ``sujet``."""
-    cohorts = planned_cohorts(planned)
-
-    def work_on_subject(subject: Subject) -> DataFrame:
-        extracts = read_table(planned.sparkSession, tables_dir, subject.table)
-        return work(subject, lookup(extracts, cohorts.where(F.col("sujet") == subject.code), COHORT, "left_semi"))
-
-    return for_each_subject(planned.sparkSession, work_on_subject)
-
-
-def non_regression_retraining(
-    spark: SparkSession,
-    tables_dir: str,
-    work_dir: str | None = None,
-    *,
-    tolerance: float = DEFAULT_TOLERANCE,
-    environment: str = "dev",
-) -> DataFrame:
-    """Retrain past cohorts with the current code, and compare their validation figures with those logged then.
-
-    There is a row per cohort that has an extract and a completed training, the latest of which is its baseline.
-    The ``verdict`` is 'regressed' if the miss rate rose or the correlation fell by more than ``tolerance``, and
-    otherwise 'held', 'no baseline' or 'not validated'. Nothing is published.
-    """
-    workspace = Workspace.open(spark, work_dir)
-    completed = current_ledger(spark, tables_dir, work_dir).where(TRAINING.is_complete)
-    completed = completed.select(*LEDGER_COHORT, "tp_id_serie", "tp_date_execution", "plan_order")
-    last_runs = latest(completed, LEDGER_COHORT, ["tp_date_execution", "plan_order"])
-    logged = with_logged_figures(last_runs, read_metrics_log(spark, tables_dir, work_dir), "score1", "mcc")
-    baselines = logged.select(*LEDGER_COHORT, "tp_id_serie", "score1", "mcc").toDF(
-        *SUBJECT_COHORT, "baseline_run_id", "logged_score1", "logged_mcc"
-    )
-    # It is the code that is under test, so the steps of an earlier check must never be taken up again.
-    run_name = f"non-regression-{uuid.uuid4().hex}"
-
-    def retrain(subject: Subject, extracts: DataFrame) -> DataFrame:
-        run = TrainingRun(workspace, subject, run_name)
-        rows = extracts.select(*ROW_KEY, *subject.features, LABEL).distinct()
-        return run.log_metrics(run.train(rows)).select(*COHORT, "score1", "mcc", "score1_predict", "mcc_predict")
-
-    verdict = f"""CASE
-        WHEN score1 IS NULL THEN 'not validated'
-        WHEN score1_change IS NULL AND mcc_change IS NULL THEN 'no baseline'
-        WHEN score1_change > {float(tolerance)}D OR mcc_change < -{float(tolerance)}D THEN 'regressed'
-        ELSE 'held'
-    END"""
-    return (
-        join_on(baselines, _work_on_cohorts(completed, tables_dir, retrain), SUBJECT_COHORT)
-        .select("*", *named(score1_change="score1 - logged_score1", mcc_change="mcc - logged_mcc"))
-        .withColumn("verdict", F.expr(verdict))
-        .withColumn("experiment_name", non_regression_name("sujet", METHOD, environment))
-    )

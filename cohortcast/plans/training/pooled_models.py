@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.encoding import encode_attributes, fit_attribute_codes
+from cohortcast.operators.lineage import materialize_table
 from cohortcast.operators.logistic import fit_models
 from cohortcast.operators.scoring import score
 from cohortcast.plans.training.cohort_models import labelled_history
+from cohortcast.plans.training.selection import report_unconverged
 from cohortcast.schemas import GRADE_4, GRADE_6, GRADE_6_ATTRIBUTES, IS_TARGET, PROBABILITY, ROW_KEY
-from cohortcast.sources.tables import read_table
+from cohortcast.sources.current import read_extracts
 from cohortcast.sources.workspace import Workspace
 
 POOL = ("annee_prediction", "moment")
@@ -22,9 +24,11 @@ def predict_pooled(targets: DataFrame, models: DataFrame, inputs: list[str]) ->
 
 def fit_pooled_logistic(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and store one grade-4 model per year and moment over all clients, and score all target pupils."""
-    fitted = fit_models(labelled_history(spark, tables_dir, GRADE_4), POOL, GRADE_4.flags, GRADE_4.measures)
-    models = Workspace.open(spark, work_dir).table(f"pooled/{GRADE_4.code}/models").append(fitted)
-    return predict_pooled(read_table(spark, tables_dir, GRADE_4.table).where(IS_TARGET), models, GRADE_4.features)
+    workspace = Workspace.open(spark, work_dir)
+    fitted = fit_models(labelled_history(workspace, tables_dir, GRADE_4), POOL, GRADE_4.flags, GRADE_4.measures)
+    models = report_unconverged(workspace, workspace.table(f"pooled/{GRADE_4.code}/models").append(fitted), GRADE_4)
+    targets = read_extracts(spark, tables_dir, work_dir, GRADE_4).where(IS_TARGET)
+    return predict_pooled(targets, models, GRADE_4.features)
 
 
 def train_pooled_grade6_model(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -34,12 +38,13 @@ def train_pooled_grade6_model(spark: SparkSession, tables_dir: str, work_dir: st
     """
     workspace = Workspace.open(spark, work_dir)
     attributes = GRADE_6_ATTRIBUTES
-    history = labelled_history(spark, tables_dir, GRADE_6, *(name for name in attributes if name not in ROW_KEY))
+    history = labelled_history(workspace, tables_dir, GRADE_6, *(name for name in attributes if name not in ROW_KEY))
     codes = workspace.table(f"pooled/{GRADE_6.code}/codes").append(fit_attribute_codes(history, POOL, attributes))
 
     to_scale = [*GRADE_6.measures, *(f"{name}_code" for name in attributes)]
-    fitted = fit_models(encode_attributes(history, codes, POOL, attributes), POOL, GRADE_6.flags, to_scale)
-    models = workspace.table(f"pooled/{GRADE_6.code}/models").append(fitted)
+    coded = materialize_table(encode_attributes(history, codes, POOL, attributes, out_of_fold=True))
+    fitted = fit_models(coded, POOL, GRADE_6.flags, to_scale)
+    models = report_unconverged(workspace, workspace.table(f"pooled/{GRADE_6.code}/models").append(fitted), GRADE_6)
 
-    targets = read_table(spark, tables_dir, GRADE_6.table).where(IS_TARGET)
+    targets = read_extracts(spark, tables_dir, work_dir, GRADE_6).where(IS_TARGET)
     return predict_pooled(encode_attributes(targets, codes, POOL, attributes), models, [*GRADE_6.flags, *to_scale])

@@ -1,5 +1,7 @@
 """Choosing each cohort's settings and threshold on a year that its models have not seen."""
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from cohortcast.operators.evaluation import best_step, sweep_thresholds
 from cohortcast.operators.logistic import Trial
 from cohortcast.operators.scoring import score
 from cohortcast.schemas import COHORT, IS_LABELLED, TABLES, Subject
+from cohortcast.sources.workspace import Workspace
 
 # Strongest penalty first: of equally good trials, the earlier and simpler one is kept.
 SETTINGS_TO_TRY = tuple(Trial(c, beta) for c in (0.1, 1.0, 10.0) for beta in (1.0, 1.5))
@@ -35,6 +38,16 @@ def best_trials(validated: DataFrame) -> DataFrame:
     return best_step(validated, COHORT, ["trial_no"])
 
 
+def report_unconverged(workspace: Workspace, models: DataFrame, subject: Subject) -> DataFrame:
+    """Warn of the fits among the stored ``models`` that ran out of steps, and set them aside. Returns the models."""
+    cut_short = models.where("NOT converged")
+    if not cut_short.isEmpty():
+        described = cut_short.drop("terms").select(F.lit(subject.code).alias("sujet"), F.to_json(F.struct("*")))
+        workspace.set_aside("unconverged_fits", described.toDF("sujet", "fit"), subject.code)
+        warnings.warn(f"Some fits did not converge; see {workspace.root}/set_aside/unconverged_fits", stacklevel=2)
+    return models
+
+
 def as_stored_models(models: DataFrame, subject: Subject) -> DataFrame:
     """Cohort models with their ``threshold``, stamped with the time and laid out like the table stored_models."""
     stamped = models.withColumns(

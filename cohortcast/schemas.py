@@ -196,6 +196,9 @@ SUBJECTS = (GRADE_4, GRADE_6)
 # The fields of a prediction result file.
 PREDICTION_FILE = StructType([*_texts(*ROW_KEY), *_decimals("prediction", PROBABILITY)])
 
+# The columns of a stored label dataset.
+LABEL_DATASET = StructType([*_texts(*ROW_KEY, "split_name"), *_decimals(LABEL)])
+
 # The date planned for the prediction of each moment.
 PLANNED_DATES = ("date_prevu_1ere_prediction", "date_prevu_2e_prediction", "date_prevu_3e_prediction")
 
@@ -271,4 +274,12 @@ TABLES = {
             *_times("logged_at"),
         ]
     ),
+    "baseline_metrics": StructType(
+        [
+            *_integers("baseline_id"),
+            *_texts(*SUBJECT_COHORT, "validation_year"),
+            *_decimals("score1", "mcc"),
+            *_times("logged_at"),
+        ]
+    ),
 }

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is spread. Each can be changed with the Spark setting of its name."""
+"""Limits on the size of the pieces of work. Each can be changed with the Spark setting of its name."""
 
 from dataclasses import dataclass
 
@@ -23,4 +23,7 @@ ROWS_PER_TASK = Limit("spark.cohortcast.rowsPerTask", 1_000_000)
 # Rows times columns of the blocks that tasks hand to NumPy. Larger groups are cut into several blocks.
 BLOCK_CELLS = Limit("spark.cohortcast.blockCells", 2**20)
 
+# A fit that has not converged after this many Newton steps is stopped and reported.
+NEWTON_STEPS = Limit("spark.cohortcast.newtonSteps", 50)
+
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -4,7 +4,8 @@ A table is a folder of numbered batches, each written by one Spark job. A batch
 ``_SUCCESS`` marker in it, so readers never see half of a write. Nothing is ever changed or removed.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ class Batch(NamedTuple):
     path: str
 
 
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
 class BatchFolder:
     """The subfolders ``<number>-<name>`` of a folder. One job at a time may add to it."""
 
@@ -84,14 +89,23 @@ class BatchTable:
         """The rows of all batches."""
         return self.read_batches(list(self.batches.complete()))
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the last batch, for a table of which every batch is a whole snapshot."""
-        newest = self.batches.newest()
+    def read_newest(self, name: str | None = None) -> DataFrame:
+        """The rows of the last batch, or the last of that name, for a table whose batches are whole snapshots."""
+        newest = self.batches.newest(name)
         return self.read_batches([newest] if newest else [])
 
+    def read_subfolders(self, values: Iterable[object]) -> DataFrame:
+        """The rows of the last batch that have one of the values in the column that it was divided by."""
+        newest = self.batches.newest()
+        wanted = {f"part={value}" for value in values}.intersection(files.child_names(self.spark, newest.path))
+        if not wanted:
+            return self.read_newest().limit(0)
+        return self.read_batches([newest._replace(path=f"{newest.path}/{name}") for name in sorted(wanted)])
+
     def read_current(self, keys: Sequence[str]) -> DataFrame:
         """For each group, the rows of the last batch that has any: a batch replaces just the groups it holds."""
-        return from_last_batch(self._numbered_rows(list(self.batches.complete())), keys)
+        batches = list(self.batches.complete())
+        return self.read_batches(batches) if len(batches) == 1 else from_last_batch(self._numbered_rows(batches), keys)
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         return self._numbered_rows(batches).drop("_batch_no")

@@ -2,7 +2,8 @@
 
 A dataset lies in ``<subject>/<stage>/<batch>/client=../year=../number=..``, a split in ``split=..`` below that.
 The newest complete batch that has a cohort's folder holds its current dataset. The files keep the cohort's own
-columns, so no code loses a leading zero on its way through a folder name.
+columns, so no code loses a leading zero on its way through a folder name. A dataset that became empty still gets
+its folder, with a single row of nulls that the readers here pass over.
 """
 
 import hashlib
@@ -15,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import cluster
-from cohortcast.schemas import COHORT, PREDICTION_FILE, Cohort, Subject
+from cohortcast.operators.joins import join_on
+from cohortcast.operators.lineage import materialize
+from cohortcast.schemas import COHORT, PREDICTION_FILE, SUBJECTS, Cohort, Subject
 from cohortcast.sources import files
 from cohortcast.sources.batches import BatchFolder, from_last_batch
 from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
@@ -24,11 +27,23 @@ from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
 RAW = "raw"
 CLEANED = "raw_remove_impute"
 RAW_SPLITS = "raw_splits"
+PREPARED = "prepared"
+FAIRNESS = "prepared_fairness"
+LABELS = "label"
 PREDICTIONS = "prediction"
 
+# The split whose prepared dataset has other columns than the rest, and is therefore a stage of its own.
+FAIRNESS_SPLIT = "subset_test_fairness"
+
+_NAME = re.compile(
+    rf"([^_]+)_(.*)_([0-9]{{4}})_([012])_(?:({FAIRNESS_SPLIT}|(?:subset_)?(?:train|test))_)?([a-z_]+)", re.DOTALL
+)
+
 # A client id of this form is its own folder name. Any other is hashed, so that every id has a folder.
 _PLAIN_ID = "[A-Za-z0-9-]{1,64}"
 
+_IS_REAL = "id_client IS NOT NULL"
+
 
 def in_cohort(cohort: Cohort | None) -> Column:
     """Whether a row belongs to the cohort; true of every row if none is given."""
@@ -47,11 +62,19 @@ class DatasetStore:
         self.spark = spark
         self.root = root
 
-    def write(self, rows: DataFrame, subject: Subject, stage: str, address: Sequence[str] = COHORT) -> None:
+    def write(
+        self,
+        rows: DataFrame,
+        subject: Subject,
+        stage: str,
+        address: Sequence[str] = COHORT,
+        replacing: DataFrame | None = None,
+    ) -> None:
         """Store ``rows`` as one dataset per cohort, which all at once take the place of those cohorts' earlier ones.
 
         ``address`` names the columns that hold client, year and moment; unless they are the cohort's own, they
-        are not stored. The rows of ``RAW_SPLITS`` need a ``split_name``, and each split is a dataset.
+        are not stored. The addresses in ``replacing`` are replaced even if they have no rows. If the rows have a
+        ``split_name``, each split is a dataset.
         """
         client, year, moment = address
         folders = {
@@ -59,9 +82,14 @@ class DatasetStore:
             "year": F.col(year),
             "number": F.col(moment),
         }
-        if stage == RAW_SPLITS:
-            folders["split"] = F.col("split_name")
         addressed = rows.withColumns(folders).drop(*(name for name in address if name not in COHORT))
+        if replacing is not None:
+            wanted = replacing.withColumns(folders).select(*folders).distinct()
+            emptied = join_on(wanted, addressed.select(*folders).distinct(), list(folders), "left_anti")
+            addressed = addressed.unionByName(materialize(emptied), allowMissingColumns=True)
+        if "split_name" in rows.columns:
+            folders["split"] = F.coalesce("split_name", F.lit("none"))
+            addressed = addressed.withColumn("split", folders["split"])
         writer = cluster(addressed, list(folders)).write.partitionBy(*folders)
         path = self._batches(subject, stage).next_batch("datasets").path
         if stage == PREDICTIONS:
@@ -71,20 +99,38 @@ class DatasetStore:
 
     def read(self, subject: Subject, stage: str, cohort: Cohort, split: str | None = None) -> DataFrame:
         """One cohort's current dataset, or one split of it. No other dataset is listed or opened."""
-        path = self.locate(subject, stage, cohort) + (f"/split={split}" if split else "")
+        path = self.locate(subject, stage, cohort)
         if stage == PREDICTIONS:
             return read_csv(self.spark, path, PREDICTION_FILE)
-        return self.spark.read.parquet(path, recursiveFileLookup=True)
+        if split and not files.exists(self.spark, f"{path}/split={split}"):
+            return self.read(subject, stage, cohort).limit(0)
+        rows = self.spark.read.parquet(f"{path}/split={split}" if split else path, recursiveFileLookup=True)
+        return rows.where(_IS_REAL)
+
+    def fetch(self, name: str) -> DataFrame:
+        """``read`` by a dataset's name, such as ``ERE4P_048213_2021_0_raw`` or ``ERE4P_048213_2021_0_train_label``."""
+        subjects, parts = {subject.code: subject for subject in SUBJECTS}, _NAME.fullmatch(name)
+        if not parts or parts[1] not in subjects:
+            raise ValueError(f"{name} is not the name of a dataset")
+        code, *cohort, split, stage = parts.groups()
+        if split and stage == RAW:
+            stage = RAW_SPLITS
+        elif split == FAIRNESS_SPLIT and stage == PREPARED:
+            stage = FAIRNESS
+        return self.read(subjects[code], stage, Cohort(*cohort), split)
+
+    def exists(self, subject: Subject, stage: str) -> bool:
+        return self._batches(subject, stage).newest() is not None
 
     def read_all(self, subject: Subject, stage: str, schema: StructType) -> DataFrame:
         """The current Parquet datasets of all cohorts at one stage."""
         paths = [batch.path for batch in self._batches(subject, stage).complete()]
         rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         if len(paths) <= 1:
-            return rows
+            return rows.where(_IS_REAL)
         place = "regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/(client=[^/]+/year=[^/]+/number=[^/]+)/', {})"
         placed = rows.select("*", *named(_batch_no=place.format(1), _address=place.format(2)))
-        return from_last_batch(placed, ["_address"]).drop("_address")
+        return from_last_batch(placed, ["_address"]).drop("_address").where(_IS_REAL)
 
     def locate(self, subject: Subject, stage: str, cohort: Cohort) -> str:
         """The folder of a cohort's current dataset."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.checks import require_complete, require_unique
+from cohortcast.operators.lineage import materialize
 from cohortcast.schemas import LEDGER_COHORT, TABLES
 from cohortcast.sources import files
 from cohortcast.sources.batches import BatchFolder
@@ -38,7 +39,8 @@ class LedgerFile:
         """Make a CSV file that someone edited the newest snapshot, unless it was adopted before as it is now."""
         name = f"edited-{files.signature(self.spark, csv_path)}"
         if not self.exists(name):
-            edited = read_csv(self.spark, csv_path, LEDGER_SCHEMA)
+            # A file whose fields may hold line breaks is read by one task, so that is done only once.
+            edited = materialize(read_csv(self.spark, csv_path, LEDGER_SCHEMA).repartition("plan_order"))
             require_complete(edited.select("plan_order", *LEDGER_COHORT))
             require_unique(edited, ["plan_order"])
             self.save(edited, name)

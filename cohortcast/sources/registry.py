@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators.grouping import number_rows
+from cohortcast.operators.grouping import latest, number_rows
 from cohortcast.operators.joins import join_on, lookup
 from cohortcast.operators.lineage import materialize
 from cohortcast.sources.batches import BatchTable
@@ -23,6 +23,9 @@ class DatasetRegistry:
         self._catalogue = BatchTable(spark, f"{root}/catalogue")
         self._contents = BatchTable(spark, f"{root}/contents")
 
+    def exists(self) -> bool:
+        return self._catalogue.exists()
+
     def register(self, deliveries: DataFrame, contents: DataFrame) -> None:
         """Make a new version of every delivery that the catalogue lacks, in order of ``delivery_id``.
 
@@ -49,16 +52,22 @@ class DatasetRegistry:
         return versions.withColumn("is_latest", F.expr("version_no = last_version")).drop("last_version")
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The rows of one version of a dataset, by default its latest."""
+        """The rows of one version of a dataset. By default it is the newest delivery, whenever that came in."""
         versions = self._catalogue.read().where(F.col("dataset_name") == name)
         if version is not None:
             versions = versions.where(F.col("version_no") == version)
-        entry = versions.orderBy(F.desc("version_no")).first()
+        entry = versions.orderBy(F.desc("delivery_id"), F.desc("version_no")).first()
         if entry is None:
             raise LookupError(f"Dataset {name} has no version {version or 'at all'}")
         rows = self._contents.read_batches([self._contents.batches.newest(entry.stored_in)])
         is_own = (F.col("delivery_id") == entry.delivery_id) & (F.col("file_path") == entry.file_path)
         return rows.where(is_own).drop(*DELIVERY)
 
+    def read_current(self) -> DataFrame:
+        """The rows of the newest delivery of every path, with their ``dataset_name`` and ``version_no``."""
+        versions = self._catalogue.read().select(*DELIVERY, "dataset_name", "version_no")
+        newest = latest(versions, ["file_path"], ["delivery_id"])
+        return lookup(self._contents.read_current(DELIVERY), newest, DELIVERY, "inner")
+
     def _last_versions(self) -> DataFrame:
         return self._catalogue.read().groupBy("dataset_name").agg(F.max("version_no").alias("last_version"))

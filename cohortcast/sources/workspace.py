@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.lineage import shared_folder
+from cohortcast.schemas import Subject
 from cohortcast.sources.batches import BatchTable
 from cohortcast.sources.datasets import DatasetStore
 from cohortcast.sources.ledger_file import LedgerFile
@@ -30,6 +31,15 @@ class Workspace:
     def ledger(self) -> LedgerFile:
         return LedgerFile(self.spark, f"{self.root}/ledger")
 
+    @property
+    def exam_marks(self) -> BatchTable:
+        """Snapshots of the marks that were merged, which replace those of the extracts."""
+        return self.table("exam_marks")
+
+    def scores(self, subject: Subject) -> BatchTable:
+        """The scores that training gave. A batch replaces the score sets that it holds."""
+        return self.table(f"scores/{subject.code}")
+
     def registry(self, name: str) -> DatasetRegistry:
         return DatasetRegistry(self.spark, f"{self.root}/registry/{name}")
 
@@ -39,6 +49,9 @@ class Workspace:
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/{name}")
 
-    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep rows that need a person's attention in the table ``set_aside/<name>``."""
-        return self.table(f"set_aside/{name}").append(rows)
+    def set_aside(self, name: str, rows: DataFrame, batch: str = "rows") -> DataFrame:
+        """Keep rows that need a person's attention in the table ``set_aside/<name>``.
+
+        Steps that run side by side must give their batches different names.
+        """
+        return self.table(f"set_aside/{name}").append(rows, batch)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import seconds_between
 from cohortcast.functions.sql import named
+from cohortcast.operators.lineage import materialize
 from cohortcast.plans.ledger.monitoring import TIME_LIMIT_SECONDS, apply_statuses, is_final, latest_statuses
 from cohortcast.plans.ledger.stages import STAGES, open_ledger
 from cohortcast.sources.batches import MergedTable
 from cohortcast.sources.workspace import Workspace
-from cohortcast.streaming.arrivals import Pace, first_arrivals, follow, read_arrivals
+from cohortcast.streaming.arrivals import BATCH_PREFIX, Pace, first_arrivals, follow, read_arrivals
 
 
 def stream_ledger_status(
@@ -17,25 +18,34 @@ def stream_ledger_status(
 ) -> DataFrame:
     """Save the ledger anew after every batch of status events, for ingestions and trainings alike.
 
-    The stream's state is the latest event of each run. Statuses are always applied to the ledger as it was when
-    the stream first started, so that a later event can also take back an ending. No other job should change the
-    ledger of this workspace meanwhile.
+    The stream's state is the latest event of each run. Statuses are always applied to the newest ledger that the
+    stream did not write itself. So a later event can take back an ending, and what other jobs plan or launch
+    between two batches is kept.
     """
     workspace = Workspace.open(spark, work_dir)
     folder = workspace.subfolder("streams/ledger_status")
     ledger = open_ledger(workspace, tables_dir)
-    initial = folder.table("initial_ledger").append_once("initial", ledger.read)
     statuses = MergedTable(folder.table("statuses"), latest_statuses)
 
+    def save_ledger(name: str) -> None:
+        base = next(each for each in ledger.snapshots.complete() if not each.name.startswith(BATCH_PREFIX))
+        updated = ledger.read(base.name)
+        run_ids = F.array(*(F.when(stage.is_watched, F.col(stage.column("id_serie"))) for stage in STAGES))
+        watched = updated.select(F.explode(F.array_compact(run_ids)).alias("run_id")).distinct()
+        relevant = materialize(statuses.read(only=watched))
+        for stage in STAGES:
+            updated = apply_statuses(updated, relevant, stage)
+        ledger.save(updated, name)
+
     def update_ledger(changed: DataFrame, batch: str) -> None:
         statuses.upsert(batch, lambda: changed)
         if not ledger.exists(batch):
-            updated = initial
-            for stage in STAGES:
-                updated = apply_statuses(updated, statuses.read(), stage)
-            ledger.save(updated, batch)
+            save_ledger(batch)
 
     follow(latest_statuses(read_arrivals(spark, tables_dir, "run_events", pace)), update_ledger, folder, pace)
+    if not ledger.snapshots.newest().name.startswith(BATCH_PREFIX):
+        # No event is new, but the ledger is, and may name runs whose events came before.
+        save_ledger(f"{BATCH_PREFIX}earlier-events")
     return ledger.read()
 
 
