@@ -3,11 +3,12 @@
 import os
 
 from cohortcast.plans import ingestion
+from cohortcast.plans.ingestion.validation import read_validated
 from cohortcast.schemas import GRADE_4, PREDICTION_FILE, Cohort
 from cohortcast.sources.datasets import RAW
 from cohortcast.sources.workspace import Workspace
 from tests.support.compare import rows_of
-from tests.support.tables import csv_line, pupil
+from tests.support.tables import add_file, csv_line, pupil
 
 HEADER = ",".join(GRADE_4.columns)
 
@@ -60,6 +61,35 @@ def test_ingestion_sets_bad_input_aside_and_can_be_run_again(spark, tmp_path, ta
     assert rows_of(registry.read("ERE4P_007_2022_0_raw", 1).select("fiche")) == [("01",)]
 
 
+def test_the_newest_delivery_wins_even_if_it_is_empty_or_came_first(spark, tmp_path, tables, work):
+    workspace, name = Workspace(spark, work), "ERE4P_007_2022_0_raw"
+    deliveries = [(5, [record("01")], [("01",)]), (9, [record("")], []), (3, [record("late")], [])]
+    for delivery_id, records, expected in deliveries:
+        incoming = tmp_path / f"incoming-{delivery_id}"
+        deliver(incoming / f"delivery={delivery_id}/{name}.csv", HEADER, *records)
+        ingestion.ingest_grade4_extracts(spark, tables, work, incoming_dir=str(incoming))
+        for current in (workspace.datasets.fetch(name), workspace.registry(GRADE_4.code).read(name)):
+            assert rows_of(current.select("fiche")) == expected
+    assert workspace.datasets.read_all(GRADE_4, RAW, GRADE_4.schema).isEmpty()
+
+
+def test_validation_parts_the_rows_and_a_rerun_doubles_none(spark, tables, work):
+    exam = {"note_passage_examen_ecriture": 60.0, "resultat_examen": 60.0}
+    faulty = pupil("faulty", "2023", 1.0, nb_retards_3e=-1.0, nb_absences_motivees_3e=-2.0, **exam)
+    add_file(tables, "pupils_g4", [faulty, faulty, pupil("valid", "2022", 0.0, resultat_final_3e_lire=100.0, **exam)])
+    add_file(tables, "pupils_g6", [])
+    for _ in range(2):
+        ingestion.validate_extracts(spark, tables, work)
+
+    valid, faulty = (read_validated(Workspace(spark, work), GRADE_4, outcome) for outcome in ("valid", "faulty"))
+    assert valid.columns == GRADE_4.columns and rows_of(valid.select("fiche")) == [("valid",)]
+    assert rows_of(faulty.selectExpr("inline(faults)")) == [
+        ("after_target", "annee"),
+        ("label_conflict", "ind_echec_ecriture_examen"),
+        ("negative_count", "nb_absences_motivees_3e,nb_retards_3e"),
+    ]
+
+
 def test_results_are_found_at_any_depth_but_only_below_a_run_folder(spark, tmp_path, tables, work):
     downloads, header = tmp_path / "downloads", ",".join(PREDICTION_FILE.names)
     places = {"azureml/a.csv": "1", "x/y/azureml/z/b.csv": "2", "copy/c.csv": "3", "azureml/d.csv.bak": "4"}

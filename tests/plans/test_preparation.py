@@ -1,9 +1,9 @@
 from cohortcast.plans import preparation
 from cohortcast.schemas import GRADE_4, LABEL, ORIGINAL_LABEL, ROW_KEY, Cohort
-from cohortcast.sources.datasets import CLEANED, RAW_SPLITS
+from cohortcast.sources.datasets import CLEANED, LABELS, PREPARED, RAW_SPLITS
 from cohortcast.sources.workspace import Workspace
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import add_file, pupil
+from tests.support.tables import add_file, cohort_rows, pupil
 
 
 def test_each_split_has_its_own_address_and_a_rerun_leaves_other_cohorts(spark, tmp_path, work):
@@ -38,11 +38,32 @@ def test_cleaning_stores_both_labels_and_reports_clients_without_results(spark,
 
 
 def test_features_and_labels_are_stored_apart_with_their_scalers(spark, awkward_tables, work):
-    prepared = preparation.prepare_features_grade4(spark, awkward_tables, work)
-    stored = Workspace(spark, work).subfolder("prepared/ERE4P")
-    assert_same_rows(stored.table("features").read(), prepared.select(*ROW_KEY, "split_name", *GRADE_4.features))
-    assert_same_rows(stored.table("labels").read(), prepared.select(*ROW_KEY, "split_name", LABEL))
-    assert rows_of(stored.table("scalers").read().select("fitted_on").distinct()) == [("subset_train",), ("train",)]
+    prepared, workspace = preparation.prepare_features_grade4(spark, awkward_tables, work), Workspace(spark, work)
+    for stage, columns in [(PREPARED, GRADE_4.features), (LABELS, [LABEL])]:
+        expected = prepared.select(*ROW_KEY, "split_name", *columns)
+        stored = workspace.datasets.read_all(GRADE_4, stage, expected.schema)
+        assert_same_rows(stored.where("split_name != 'subset_test_fairness'"), expected)
+        assert workspace.datasets.read(GRADE_4, stage, Cohort(*prepared.first()[:3])).columns == expected.columns
+    scalers = workspace.table("prepared/ERE4P/scalers").read()
+    assert rows_of(scalers.select("fitted_on").distinct()) == [("subset_train",), ("train",)]
+
+
+def test_prepared_datasets_are_fetched_by_name_and_replaced_by_cohort(spark, tmp_path, work):
+    extracts = {
+        "first": [*cohort_rows("007"), *cohort_rows("other_client"), *cohort_rows("gone")],
+        "second": [*cohort_rows("007", years=("2022",)), *cohort_rows("gone", years=("2023",))],
+    }
+    for name, rows in extracts.items():
+        add_file(tmp_path / name, "pupils_g4", rows)
+        add_file(tmp_path / name, "pupils_g6", [])
+        described = preparation.register_prepared_datasets(spark, str(tmp_path / name), work)
+    assert rows_of(described.select("dataset_name")) == [("ERE4P_007_2022_0_test_prepared",)]
+
+    fetch = Workspace(spark, work).datasets.fetch
+    assert fetch("ERE4P_007_2022_0_train_label").isEmpty() and fetch("ERE4P_gone_2022_0_test_prepared").isEmpty()
+    fairness = fetch("ERE4P_other_client_2022_0_subset_test_fairness_prepared")
+    assert fairness.columns == [*ROW_KEY, "split_name", "ind_francophone", "ind_ehdaa"]
+    assert (fairness.count(), len(fairness.inputFiles())) == (10, 1)
 
 
 def test_exam_marks_are_merged_once_and_strangers_set_aside(spark, tables, work):
@@ -50,9 +71,11 @@ def test_exam_marks_are_merged_once_and_strangers_set_aside(spark, tables, work)
     add_file(tables, "pupils_g6", [])
     marking = {"sujet": "ERE4P", "organisme": "007", "annee": "2022", "note_passage_examen_ecriture": 60.0}
     add_file(tables, "exam_results", [{**marking, "fiche": fiche, "resultat_examen": 50.0} for fiche in "12"])
-    for _ in range(2):
-        preparation.merge_exam_results(spark, tables, work)
-
     workspace = Workspace(spark, work)
+    preparation.prepare_features_grade4(spark, tables, work)
+    for job in (preparation.merge_exam_results, preparation.merge_exam_results, preparation.prepare_features_grade4):
+        job(spark, tables, work)
+        assert rows_of(workspace.datasets.fetch("ERE4P_007_2022_0_test_label").select(LABEL)) == [(1.0,)]
+
     assert rows_of(workspace.table("labels").read_newest().select(LABEL, "merge_action")) == [(1.0, "corrected")]
     assert rows_of(workspace.table("set_aside/results_of_unknown_pupils").read_newest().select("fiche")) == [("2",)]

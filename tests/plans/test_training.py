@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortcast.jobs import JOBS, stated_in_sql
 from cohortcast.operators.encoding import encode_attributes
 from cohortcast.plans import training
 from cohortcast.plans.prediction import predict_with_stored_models
@@ -19,6 +20,7 @@ from cohortcast.schemas import (
     IS_TARGET,
     LABEL,
     ORIGINAL_LABEL,
+    PASS_MARK,
     PROBABILITY,
     PUPIL,
     ROW_KEY,
@@ -26,9 +28,10 @@ from cohortcast.schemas import (
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 from tests.support import by_hand
+from tests.support.compare import run_sql
 from tests.support.session import sample_tables, started_together
 
-BY_COHORT, BY_ROW = list(COHORT), list(ROW_KEY)
+BY_COHORT, BY_SUBJECT_COHORT, BY_ROW = list(COHORT), ["sujet", *COHORT], list(ROW_KEY)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +63,30 @@ def grade_6():
     return by_hand.distinct_pupils(sample_tables("sf0.01"), GRADE_6)
 
 
+@pytest.fixture(scope="module")
+def first_timers(grade_4, grade_6):
+    subjects = {"ERE4P": grade_4, "ERE6P": grade_6}
+    return pd.concat(without_repeaters(rows).assign(sujet=code) for code, rows in subjects.items())
+
+
+def without_repeaters(rows):
+    if "ind_doubleur_annee_courante" in rows:
+        return rows[rows.ind_doubleur_annee_courante != 1]
+    return rows[rows.annee == rows.groupby([*COHORT, *PUPIL]).annee.transform("min")]
+
+
+def validated_and_target_rows(first_timers):
+    """The rows that get a score in cohorts with both labels before their validation year, by kind of score."""
+    scored = []
+    for _, rows in first_timers.groupby(BY_SUBJECT_COHORT):
+        history = by_hand.labelled_history(rows)
+        year = max(set(history.annee) - {"2020"}, default="")
+        if history[history.annee < year][LABEL].nunique() == 2:
+            scored.append(rows[rows.annee == year].assign(type_dataset="Test"))
+            scored.append(rows[rows.annee == rows.annee_prediction].assign(type_dataset="Prediction"))
+    return pd.concat(scored)
+
+
 def with_both_labels(rows, keys):
     return {key: group for key, group in rows.groupby(keys) if group[LABEL].nunique() == 2}
 
@@ -74,7 +101,8 @@ def inputs_of(rows, fit_rows):
 
 def matched(result, expected_rows):
     """The result beside the pupil rows that it must cover exactly."""
-    both = result.merge(expected_rows, on=BY_ROW, suffixes=("", "_given"), validate="one_to_one")
+    keys = [name for name in ("sujet", *ROW_KEY, "type_dataset") if name in result]
+    both = result.merge(expected_rows, on=keys, suffixes=("", "_given"), validate="one_to_one")
     assert len(both) == len(result) == len(expected_rows)
     assert both[PROBABILITY].between(0, 1).all()
     return both
@@ -162,10 +190,7 @@ def test_tuning_keeps_the_best_of_all_settings_and_thresholds(result_of, workspa
 
 @pytest.mark.parametrize("grade", [4, 6])
 def test_training_predicts_the_target_year_well(result_of, grade, grade_4, grade_6):
-    if grade == 4:
-        kept = grade_4[grade_4.annee == grade_4.groupby([*COHORT, *PUPIL]).annee.transform("min")]
-    else:
-        kept = grade_6[grade_6.ind_doubleur_annee_courante != 1]
+    kept = without_repeaters(grade_4 if grade == 4 else grade_6)
     trainable = with_both_labels(by_hand.labelled_history(kept), BY_COHORT)
     targets = in_groups(kept.query("annee == annee_prediction"), BY_COHORT, trainable)
     predicted = matched(result_of(getattr(training, f"train_and_predict_grade{grade}")), targets)
@@ -224,3 +249,88 @@ def test_retraining_flags_the_cohorts_that_fell_behind(result_of, workspaces):
     assert {"regressed", "held"} <= set(checked.verdict)
     assert not checked.duplicated(["sujet", *COHORT]).any()
     assert not workspaces.table("non_regression_retraining/models/ERE4P").exists()
+
+
+def assert_ranks_well(scored):
+    known = scored.dropna(subset=LABEL)
+    assert by_hand.roc_area(known[LABEL], known[PROBABILITY]) >= 0.70
+
+
+def test_training_on_deliveries_counts_their_rows_and_the_exam_marks(result_of, grade_4, grade_6):
+    tables, current = sample_tables("sf0.01"), []
+    for code, rows, job in [("ERE4P", grade_4, "ingest_grade4_extracts"), ("ERE6P", grade_6, "ingest_grade6_extracts")]:
+        delivered = run_sql(tables, stated_in_sql(JOBS[job])).to_pandas().drop_duplicates(BY_ROW, keep="last")
+        kept = rows.drop(in_groups(rows, BY_COHORT, delivered.groupby(BY_COHORT).groups).index)
+        both = pd.concat([kept.assign(delivered=False), delivered.assign(delivered=True)], ignore_index=True)
+        current.append(without_repeaters(both).assign(sujet=code)[["sujet", *ROW_KEY, LABEL, "delivered"]])
+    sitting = ["sujet", *PUPIL, "annee"]
+    marks = pd.read_parquet(f"{tables}/exam_results.parquet").sort_values(["marked_at", "result_id"])
+    marks = marks.drop_duplicates(sitting, keep="last").dropna(subset=[PASS_MARK, "resultat_examen"])
+    rows = pd.concat(current).merge(marks.eval(f"outcome = 1.0 * (resultat_examen < {PASS_MARK})"), "left", sitting)
+    rows[LABEL] = rows.outcome.fillna(rows[LABEL])
+
+    cohorts = with_both_labels(by_hand.labelled_history(rows), BY_SUBJECT_COHORT)
+    targets = in_groups(rows.query("annee == annee_prediction"), BY_SUBJECT_COHORT, cohorts)
+    predicted = matched(result_of(training.ingest_train_and_predict), targets)
+    assert (predicted.delivered == predicted.delivered_given).all() and predicted.delivered.any()
+    for cohort, own in predicted.groupby(BY_SUBJECT_COHORT):
+        assert set(zip(own.n_history, own.n_history_failed)) == {(len(cohorts[cohort]), cohorts[cohort][LABEL].sum())}
+    assert_ranks_well(predicted)
+
+
+def test_the_main_run_learns_from_the_labels_of_its_nested_run(result_of, first_timers):
+    later = first_timers.query("annee_prediction > '2020'")
+    callers = in_groups(later, BY_SUBJECT_COHORT, with_both_labels(later.query("annee < '2020'"), BY_SUBJECT_COHORT))
+    to_score = callers.query("annee == '2020' or annee == annee_prediction")
+    scored = matched(result_of(training.train_with_nested_imputation), to_score)
+    assert ((scored.run_kind == "nested") == (scored.annee == "2020")).all()
+
+    histories = dict(list(by_hand.labelled_history(callers).groupby(BY_SUBJECT_COHORT)))
+    for cohort, own in scored.groupby(BY_SUBJECT_COHORT):
+        nested, main, history = own[own.run_kind == "nested"], own[own.run_kind == "main"], histories[cohort]
+        assert (nested[LABEL] == nested[f"{LABEL}_given"].fillna(nested.prediction)).all()
+        with_filled = [*history[history.annee != "2020"][LABEL], *nested[LABEL]]
+        for run, labels in [(nested, history[history.annee < "2020"][LABEL]), (main, with_filled)]:
+            assert set(zip(run.n_fit, run.n_fit_failed)) <= {(len(labels), sum(labels))}
+    assert_ranks_well(scored[scored.run_kind == "main"])
+
+
+def test_the_report_on_new_models_is_that_of_their_stored_scores(result_of, workspaces, first_timers):
+    report = result_of(training.train_and_evaluate_cohorts)
+    folder, score_set = workspaces.subfolder("train_and_evaluate_cohorts"), [*BY_SUBJECT_COHORT, "type_dataset"]
+    stored = pd.concat(folder.scores(subject).read().toArrow().to_pandas() for subject in (GRADE_4, GRADE_6))
+    scores = matched(stored, validated_and_target_rows(first_timers)).dropna(subset=f"{LABEL}_given")
+    flagged, failed = scores[PROBABILITY] > scores.threshold, scores[f"{LABEL}_given"] == 1
+    scores = scores.assign(n_rows=1, n_failed=failed, tp=flagged & failed, fp=flagged & ~failed)
+
+    counts = ["n_rows", "n_failed", "tp", "fp"]
+    assert set(report.attribute_name) == {"all", "zone", "sexe", "ind_francophone", "ind_ehdaa"}
+    for _, rows in report.groupby("attribute_name"):
+        pd.testing.assert_frame_equal(rows.groupby(score_set)[counts].sum(), scores.groupby(score_set)[counts].sum())
+    recalls = scores[failed].groupby([*score_set, "sexe"]).tp.mean().unstack()
+    girls = report.query("attribute_name == 'sexe' and group_value == 'F'").set_index(score_set)
+    assert girls.recall_gap.dropna().to_dict() == pytest.approx((recalls.F - recalls.M).dropna().to_dict())
+    assert (report.average_precision.isna() == (report.n_failed == 0)).all()
+    is_target = scores.type_dataset == "Prediction"
+    assert flagged[is_target].corr(failed[is_target]) >= 0.15
+
+
+def test_a_trial_replaces_the_scores_of_accepted_cohorts_only(result_of, first_timers):
+    result, key = result_of(training.trial_run_and_release), ["sujet", *ROW_KEY, "type_dataset"]
+    is_staged = result.type_dataset.str.startswith("Staging")
+    promoted = result[is_staged].assign(type_dataset=result.type_dataset.str.removeprefix("Staging"))
+    staged = matched(promoted, validated_and_target_rows(first_timers))
+    assert_ranks_well(staged)
+
+    accepted = set()
+    for cohort, rows in staged.query("type_dataset == 'Test'").dropna(subset=LABEL).groupby(BY_SUBJECT_COHORT):
+        flagged = rows[PROBABILITY] > rows.threshold
+        if flagged.nunique() == rows[LABEL].nunique() == 2 and flagged.corr(rows[LABEL]) >= 0.15 - 1e-12:
+            if (~flagged[rows[LABEL] == 1]).mean() <= (0.40 if cohort[-1] == "0" else 0.35):
+                accepted.add(cohort)
+    assert accepted and result[result.accepted].index.equals(in_groups(result, BY_SUBJECT_COHORT, accepted).index)
+
+    logged = pd.read_parquet(f"{sample_tables('sf0.01')}/risk_scores.parquet").sort_values(["scored_at", "score_id"])
+    candidates = pd.concat([logged.query("type_dataset in ('Test', 'Prediction')"), promoted[promoted.accepted]])
+    expected = candidates.drop_duplicates(key, keep="last").sort_values(key)
+    np.testing.assert_array_equal(result[~is_staged].sort_values(key)[PROBABILITY], expected[PROBABILITY])

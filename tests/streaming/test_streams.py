@@ -2,17 +2,20 @@
 
 import shutil
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from cohortcast import streaming
 from cohortcast.jobs import stated_in_sql
+from cohortcast.plans import ledger
+from cohortcast.schemas import PASS_MARK, PROBABILITY, TABLES
 from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace
 from cohortcast.streaming.deliveries import DeliveryInbox
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.stops import stopped_before
-from tests.support.tables import add_file, read_rows, shuffled_parts
+from tests.support.tables import add_file, logged_score, read_rows, shuffled_parts
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -84,3 +87,40 @@ def test_csv_files_are_taken_in_as_they_land_in_a_folder(spark, tmp_path, tables
     assert take_in() == [("a_raw.csv", 1, 1, 2, 1, 0, 0)]
     land("delivery=2/a_raw.csv", "id\n1\n\n2\n")
     assert take_in() == [("a_raw.csv", 2, 2, 1, 2, 0, 1)]
+
+
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_stream_on_an_empty_folder_gives_no_rows(spark, tables, name):
+    for table in TABLES:
+        Path(tables, f"{table}.parquet").mkdir(parents=True)
+    assert getattr(streaming, name)(spark, tables).isEmpty()
+
+
+def test_the_status_stream_keeps_what_other_jobs_added_to_the_ledger(spark, tables, work):
+    def completed(event_id, run):
+        return {"event_id": event_id, "run_id": run, "run_status": "Completed", "event_at": datetime.now(UTC)}
+
+    cohort = {"sujet": "ERE4P", "no_organisme": "001", "prediction_pour_annee": "2021", "prediction_numero": "0"}
+    add_file(tables, "run_ledger", [{**cohort, "plan_order": 1, "in_nom_experience": "IN", "in_id_serie": "first"}])
+    add_file(tables, "client_config", [{"id_client": "007", "annee": "2022"}])
+    add_file(tables, "run_events", [completed(1, "first")])
+    streaming.stream_ledger_status(spark, tables, work)
+    ledger.extend_ledger_from_config(spark, tables, work)
+    launched = ledger.launch_ingest_runs(spark, tables, work).where("wave_no = 1").first().in_id_serie
+    add_file(tables, "run_events", [completed(2, launched)])
+
+    updated = streaming.stream_ledger_status(spark, tables, work)
+    assert updated.count() == 7
+    assert {row.in_id_serie for row in updated.where("in_code_sortie = 'Complete'").collect()} == {"first", launched}
+
+
+def test_a_second_marking_takes_back_only_what_was_counted(spark, tables, work):
+    def marked(result_id, mark):
+        sitting = {"sujet": "ERE4P", "organisme": "007", "fiche": "01", "annee": "2022", PASS_MARK: 60.0}
+        add_file(tables, "exam_results", [{**sitting, "result_id": result_id, "resultat_examen": mark}])
+        return rows_of(streaming.stream_exam_confusion(spark, tables, work).select("tn", "fp", "fn", "tp"))
+
+    add_file(tables, "risk_scores", [logged_score(1, "01", **{PROBABILITY: 0.9})])
+    assert marked(1, 50.0) == [(0, 0, 0, 1)]
+    add_file(tables, "risk_scores", [logged_score(2, "01", **{PROBABILITY: 0.1})])
+    assert marked(2, 70.0) == [(1, 1, 0, 0)]

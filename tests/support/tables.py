@@ -39,6 +39,16 @@ def pupil(fiche: str, annee: str, label: float | None = None, subject: Subject =
     return {**counts, **cohort, "fiche": fiche, "annee": annee, LABEL: label, **columns}
 
 
+def cohort_rows(client, years=("2018", "2019", "2022"), **exam_of_target_year):
+    """Ten pupils a year, of whom those with a mark below 60 fail."""
+    return [
+        pupil(f"{year}-{mark}", year, float(mark < 60), id_client=client, resultat_final_3e_ecrire=float(mark))
+        | (exam_of_target_year if year == "2022" else {})
+        for year in years
+        for mark in range(45, 95, 5)
+    ]
+
+
 def logged_score(score_id: int, fiche: str, type_dataset: str = "Prediction", **columns) -> dict:
     """A score for the grade-4 target row that ``pupil(fiche, "2022")`` builds."""
     entry = {"score_id": score_id, "sujet": GRADE_4.code, "scored_at": datetime(2022, 9, 1, tzinfo=UTC)}

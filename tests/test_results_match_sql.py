@@ -12,6 +12,9 @@ from cohortcast.jobs import JOBS, stated_in_sql
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.session import sample_tables, started_together
 
+# What the SQL takes for granted.
+OPTIONS = {"predictions_due": {"as_of": "2024-01-15"}}
+
 
 @pytest.fixture(scope="module")
 def cases(spark, strained, awkward_tables):
@@ -21,7 +24,7 @@ def cases(spark, strained, awkward_tables):
 @pytest.fixture(scope="module")
 def results(request, cases):
     def run(name, case):
-        return JOBS[name](*cases[case]).toArrow()
+        return JOBS[name](*cases[case], **OPTIONS.get(name, {})).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with started_together({(each["name"], each["case"]): partial(run, **each) for each in selected}) as running:
