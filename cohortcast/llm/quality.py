@@ -20,6 +20,9 @@ from cohortcast.llm.learning import Adam, minibatches, sample_examples
 from cohortcast.llm.ragged import bounds_of, from_lists, owners, runs, spread, sums, to_lists
 from cohortcast.llm.texts import Texts, add_text_columns
 
+# Metadata that every corpus has. They are measured, because a stored size goes stale when a text is edited.
+SIZES = ("length(coalesce(text, ''))", "octet_length(coalesce(text, ''))")
+
 _WORD_BUCKETS = 2**14
 
 # A statistic is shared between the two nearest of these knots, so that its effect can bend.
@@ -76,8 +79,9 @@ def fit_quality(
     max_examples: int = 10_000,
     max_bytes: int = 48 * 2**20,
 ) -> QualityModel:
-    """Learn ``label`` (1 is good) from the ``text`` and the numeric ``metadata`` columns of labelled documents.
+    """Learn ``label`` (1 is good) from the ``text`` and the ``metadata`` of labelled documents.
 
+    Metadata are numeric columns or SQL expressions, such as sizes or counts of links; their magnitude is used.
     The sample holds at most ``max_examples`` documents and ``max_bytes`` of text; see ``sample_examples`` for nulls
     and repeats. Without any example, the model scores every text 0.5.
     """
@@ -110,7 +114,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", outp
 
 
 def _metadata_values(names: Sequence[str]) -> Column:
-    return F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>")
+    return F.array(*(F.expr(name).cast("double") for name in names)).cast("array<double>")
 
 
 def extract_features(texts: Texts, metadata_values: pa.Array) -> Features:

@@ -11,7 +11,7 @@ from cohortcast.llm.decontamination import find_contamination
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.neighbour_graph import build_graph
 from cohortcast.llm.neighbour_search import search_graph
-from cohortcast.llm.quality import fit_quality, score_quality
+from cohortcast.llm.quality import SIZES, fit_quality, score_quality
 from cohortcast.llm.sharding import assign_shards
 from cohortcast.llm.simhash import near_duplicates
 from cohortcast.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_path
@@ -121,7 +121,7 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str, shingle: int = 4
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn quality from the labels that are not held out, and score every document."""
     docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    model = fit_quality(docs, QUALITY.training(labels), metadata=["n_chars"])
+    model = fit_quality(docs, QUALITY.training(labels), metadata=SIZES)
     return QUALITY.report(score_quality(docs, model, output="score"))
 
 
