@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm import pieces
 from cohortcast.llm.decontamination import remove_contamination
-from cohortcast.llm.quality import fit_quality, score_quality
+from cohortcast.llm.quality import SIZES, fit_quality, score_quality
 from cohortcast.llm.simhash import drop_near_duplicates
 from cohortcast.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_path
 from cohortcast.llm.texts import unused_name
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and keep those that score as good."""
     labels = QUALITY.training(read_corpus_table(spark, sf_dir, "labels"))
-    model, score = fit_quality(docs, labels, metadata=["n_chars"]), unused_name()
+    model, score = fit_quality(docs, labels, metadata=SIZES), unused_name()
     return score_quality(docs, model, output=score).where(QUALITY.says_yes(score)).drop(score)
 
 
