@@ -6,7 +6,6 @@ size; each part takes one pass over the corpus.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -65,28 +64,30 @@ def remove_contamination(
     return docs
 
 
-@dataclass(frozen=True)
 class Windows:
     """The windows of some benchmark items, as stretches of ``words``, which are numbers in ``vocabulary``."""
 
-    vocabulary: Texts
-    words: np.ndarray
-    item_bounds: np.ndarray
-    item_ids: list
-    size: int
-
-    @classmethod
-    def of(cls, items: pa.Table, size: int) -> "Windows":
+    def __init__(self, items: pa.Table, size: int):
         words = Texts.of(items["text"].combine_chunks()).words()
-        numbers, vocabulary = words.lowered.distinct()
-        return cls(vocabulary, numbers, words.bounds, items["item_id"].to_pylist(), size)
-
-    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item, first word and length of every window."""
-        n_words = np.diff(self.item_bounds)
-        lengths = np.minimum(n_words, self.size)
-        counts = np.where(n_words > 0, n_words - lengths + 1, 0)
-        return owners(bounds_of(counts)), spread(self.item_bounds[:-1], counts), np.repeat(lengths, counts)
+        self.words, self.vocabulary = words.lowered.distinct()
+        self.item_ids, self.item_bounds = items["item_id"].to_pylist(), words.bounds
+        n_words = np.diff(words.bounds)
+        self.widths = np.minimum(n_words, size)
+        # An item is cut into seeds of half a window, so that each of its windows holds a whole one.
+        halves = np.maximum((self.widths + 1) // 2, 1)
+        seed_bounds = bounds_of(n_words // halves)
+        self.seed_items = owners(seed_bounds)
+        self.seed_lengths = halves[self.seed_items]
+        places = np.arange(seed_bounds[-1]) - seed_bounds[self.seed_items]
+        self.seed_starts = words.bounds[self.seed_items] + places * self.seed_lengths
+
+    def around(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, first word and length of the windows whose first whole seed is one of these."""
+        items, starts = self.seed_items[seeds], self.seed_starts[seeds]
+        earliest = np.maximum(starts - self.seed_lengths[seeds] + 1, self.item_bounds[items])
+        latest = np.minimum(starts, self.item_bounds[items + 1] - self.widths[items])
+        counts = np.maximum(latest - earliest + 1, 0)
+        return np.repeat(items, counts), spread(earliest, counts), np.repeat(self.widths[items], counts)
 
 
 def _parts(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Windows]:
@@ -97,11 +98,11 @@ def _parts(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Windo
     size = F.octet_length("text") + F.octet_length(F.concat_ws("", "item_id"))
     total = items.agg(F.sum(size)).first()[0] or 0
     if total < part_bytes:
-        yield Windows.of(items.toArrow(), window)
+        yield Windows(items.toArrow(), window)
         return
     filled = materialize_table(running_totals(items, [], ["item_id", "text"], filled=size))
     for number in range(total // part_bytes + 1):
-        yield Windows.of(filled.where(f"filled div {part_bytes} = {number}").toArrow(), window)
+        yield Windows(filled.where(f"filled div {part_bytes} = {number}").toArrow(), window)
 
 
 def _report(windows: Windows, texts: Texts, earlier_spans: pa.Array, earlier_ids: pa.Array) -> tuple:
@@ -151,9 +152,11 @@ def _occurrences(windows: Windows, words: Words) -> tuple[np.ndarray, np.ndarray
     symbols[-1] = _END_OF_SHARD
     index = FMIndex(symbols)
     in_shard = pc.add(pc.index_in(windows.vocabulary.to_arrow(), vocabulary.to_arrow()), _FIRST_WORD)
+    phrases = in_shard.fill_null(-1).to_numpy()[windows.words]
 
-    items, starts, lengths = windows.stretches()
-    found, first_rows, n_rows = index.search(in_shard.fill_null(-1).to_numpy()[windows.words], starts, lengths)
+    # There are far fewer seeds than windows, and in most shards hardly any of them occurs.
+    items, starts, lengths = windows.around(index.search(phrases, windows.seed_starts, windows.seed_lengths)[0])
+    found, first_rows, n_rows = index.search(phrases, starts, lengths)
 
     # Equal windows, of one item or of many, have the same rows and are located once.
     order = np.lexsort([lengths[found], first_rows])
