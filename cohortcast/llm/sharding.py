@@ -19,6 +19,7 @@ from cohortcast.settings import SHUFFLE_PARTITIONS
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 16
 _OVERFULL = 2
+_TASK_BYTES = 256 * 2**20
 
 
 def assign_shards(
@@ -26,9 +27,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0 to ``n_shards - 1``, and ``slot``, which counts a shard's rows from 0 without gaps.
 
-    Rows equal in ``group`` lie side by side in one shard, unless together they weigh more than both the largest row
-    and ``tolerance`` of a shard. Such a group is scattered by ``identity``. A shard's total ``size`` differs from the
-    mean by no more than the heaviest thing that is kept together. The result does not depend on the input's order.
+    Rows equal in ``group`` lie side by side in one shard, unless they outweigh the largest row and also either
+    ``tolerance`` of a shard or the 256 MiB that one task should get. Such a group is scattered by ``identity``. A
+    shard's total ``size`` in bytes differs from the mean by no more than the heaviest thing that is kept together.
+    The result does not depend on the input's order.
 
     A null or negative size counts as 0, and null is a group or identity like any other. Rows equal in both, such as
     repeated rows, share a shard and take slots of their own. All columns are kept but ``shard`` and ``slot``, which
@@ -44,7 +46,7 @@ def assign_shards(
     )
     weights, measured = materialize_pass(records.drop("record"), total="sum(size)", largest="max(size)")
     total = measured["total"] or 1
-    heaviest_whole = max(measured["largest"] or 0, tolerance * total / n_shards)
+    heaviest_whole = max(measured["largest"] or 0, min(tolerance * total / n_shards, _TASK_BYTES))
     group_sizes = weights.groupBy("group").agg(F.sum("size").alias("group_size"))
     heavy = LookupTable(group_sizes.where(F.col("group_size") > heaviest_whole), ["group"])
 
