@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from cohortcast.jobs import JOBS, Job
 from cohortcast.schemas import SUBJECTS, Cohort, Subject
@@ -47,15 +47,15 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
         command.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **form)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     parser = argparse.ArgumentParser(prog="cohortcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
 
-    result = JOBS[name](build_session(f"cohortcast {name}"), **options)
+    result = jobs[name](build_session(f"cohortcast {name}"), **options)
     if output:
         result.write.parquet(output)
     else:

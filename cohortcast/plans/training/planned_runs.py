@@ -10,6 +10,7 @@ from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize_measuring
+from cohortcast.plans.ingestion.extracts import store_undelivered
 from cohortcast.plans.ledger.launching import mark_launched
 from cohortcast.plans.ledger.run_metrics import append_to_metrics_log
 from cohortcast.plans.ledger.stages import (
@@ -28,7 +29,6 @@ from cohortcast.plans.training.releases import publish
 from cohortcast.plans.training.updates import OFFICIAL, update_cohorts
 from cohortcast.schemas import COHORT, LEDGER_COHORT, TO_LEDGER_NAMES, Subject
 from cohortcast.sources import files
-from cohortcast.sources.datasets import RAW
 from cohortcast.sources.ledger_file import LedgerFile
 from cohortcast.sources.workspace import Workspace
 
@@ -54,7 +54,7 @@ def run_plan_to_completion(
 
 def _ingest_pending(workspace: Workspace, tables_dir: str) -> None:
     def ingest(subject: Subject, extracts: DataFrame) -> DataFrame:
-        workspace.datasets.write(extracts.select(*subject.columns), subject, RAW)
+        store_undelivered(workspace, tables_dir, subject, only=extracts.select(*COHORT).distinct())
         return extracts.groupBy(*COHORT).agg(*named(n_ingested="count(*)"))
 
     plan, n_due = _launch(workspace.ledger, INGESTION, INGESTION.is_pending)
