@@ -21,6 +21,19 @@ from cohortcast.llm.verdicts import QUALITY, TOXICITY
 from cohortcast.llm.warc import read_records, write_archives
 from cohortcast.operators.lineage import shared_folder
 
+__all__ = [
+    "archive_round_trip",
+    "contamination_report",
+    "license_report",
+    "near_duplicate_report",
+    "nearest_neighbours",
+    "piece_round_trip",
+    "quality_report",
+    "shard_manifest",
+    "token_budget",
+    "toxicity_report",
+]
+
 # The notices whose places the licence report counts; any others only add their labels.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 

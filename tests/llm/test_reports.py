@@ -56,12 +56,25 @@ def with_texts(result):
     return both
 
 
+def run_sql(job, **tables):
+    with duckdb.connect() as connection:
+        for name, folder in tables.items():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return connection.sql(stated_in_sql(job)).to_arrow_table()
+
+
 @pytest.mark.parametrize("job", WITH_SQL)
 def test_job_returns_what_its_sql_states(result_of, job):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_tables('sf0.01')}/{name}.parquet'")
-        assert_same_rows(result_of(job), connection.sql(stated_in_sql(job)).to_arrow_table())
+    assert_same_rows(result_of(job), run_sql(job, **dict.fromkeys(TABLES, sample_tables("sf0.01"))))
+
+
+def test_a_payload_that_a_third_of_the_pages_share_is_archived_once(strained, tmp_path):
+    pages = sample("pages").to_pandas()
+    pages.loc[pages.page_id % 3 == 0, "html"] = "é" * 500
+    pages.to_parquet(tmp_path / "pages.parquet")
+    result = reports.archive_round_trip(strained, str(tmp_path)).toArrow()
+    assert_same_rows(result, run_sql(reports.archive_round_trip, pages=tmp_path))
+    assert len(result["refers_to"].drop_null()) == (len(pages) - 1) // 3
 
 
 @pytest.mark.parametrize("job", ON_EMPTY_TABLES)
