@@ -25,7 +25,12 @@ def local_session(checkpoint_dir: str) -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tests run many short jobs that write tiny files, for which checksums and deep compilation do not pay.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            " -Djdk.lang.Process.launchMechanism=vfork"
+        ),
     }
     return build_session("cohortcast-tests", settings)
 
