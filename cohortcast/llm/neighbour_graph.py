@@ -2,8 +2,8 @@
 
 Every node starts with random neighbours. In each pass a node's circle is formed from the nodes that it lists and
 some that list it; a join brings their vectors together, and the members are introduced to each other. So every node
-meets its neighbours' neighbours, and keeps the best that it has met. Circles and blocks of nodes have a fixed size,
-which bounds every task, and a pass costs in proportion to the number of nodes.
+meets its neighbours' neighbours, and keeps the best that it has met. Circles and blocks of nodes are limited in size,
+which bounds every task, and in a pass a vector travels at most once for each circle that it sits in.
 """
 
 from dataclasses import dataclass
@@ -70,6 +70,8 @@ def build_graph(
     numbered = number_rows(distinct, [], ["vec_id", *digest], "node").withColumn("node", F.col("node") - 1)
     nodes, measured = materialize_pass(numbered.drop("vec_id"), n_nodes="count(*)", dimension="max(size(vector))")
     n_nodes, dimension = measured["n_nodes"], measured["dimension"] or 1
+    # Blocks are as large as a task can hold, but no core should be left without one.
+    block_nodes = min(block_nodes, n_nodes // vectors.sparkSession.sparkContext.defaultParallelism + 1)
 
     others = f"transform(sequence(1, {degree}), i -> pmod(xxhash64(node, i), {max(n_nodes, 1)}))"
     graph = nodes.selectExpr("node", "vector", f"array_remove(array_distinct({others}), node) AS links").selectExpr(
