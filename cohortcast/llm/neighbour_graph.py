@@ -7,6 +7,7 @@ which bounds every task, and in a pass a vector travels at most once for each ci
 """
 
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def build_graph(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     *,
-    degree: int = 24,
+    degree: int = 32,
     settled: float = 0.2,
     block_nodes: int = BLOCK_NODES,
 ) -> NeighbourGraph:
@@ -80,7 +81,7 @@ def build_graph(
     n_fresh, n_passes = n_nodes * degree, 0
     while n_fresh > settled * n_nodes * degree:
         improved = _descend(graph, n_passes, degree, dimension, block_nodes)
-        graph, measured = materialize_pass(improved, n_fresh="sum(size(array_remove(fresh, false)))")
+        graph, measured = store_pass(improved, n_fresh="sum(size(array_remove(fresh, false)))")
         n_fresh, n_passes = measured["n_fresh"], n_passes + 1
 
     # A search also follows links backwards, and a ring through all nodes leaves none out of its reach.
@@ -172,13 +173,24 @@ def _adopt(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
 
 def _best_offers(to: np.ndarray, about: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
     """The places of each node's ``limit`` best distinct offers, in order. Of repeats, the first scored one counts."""
-    order = np.lexsort([np.isinf(scores), about, to])
-    distinct = order[runs(to[order], about[order])[:-1]]
+    pairs = (to - to.min(initial=np.iinfo(np.int64).max)) * (about.max(initial=0) + 1) + about
+    order = np.argsort(2 * pairs + np.isinf(scores), kind="stable")
+    distinct = order[runs(pairs[order])[:-1]]
     ranked = distinct[np.lexsort([-scores[distinct], to[distinct]])]
     bounds = runs(to[ranked])
     return ranked[spread(bounds[:-1], np.minimum(np.diff(bounds), limit))]
 
 
+def store_pass(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_pass``, after which the pass's shuffle files can go.
+
+    Spark frees them only when it collects its garbage, which left alone may be many passes later.
+    """
+    stored = materialize_pass(rows, **measures)
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 def cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Both sides grouped by the keys. Their columns are named anew, since they may stem from the same table."""
     return left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))

@@ -2,8 +2,12 @@
 
 Each query keeps a beam of the best nodes that it has seen. A step joins the beam's new nodes to their links, sends
 the query to the blocks that hold those nodes, and takes the better ones into the beam. The graph is never broadcast.
+
+How wide a beam must be depends on the vectors and their number. So a few queries are also answered by brute force,
+and if the search misses too many of their true neighbours, all queries go on with a beam twice as wide.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from math import ceil
 
@@ -12,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.neighbour_graph import NeighbourGraph, cogroup, is_usable, to_matrix
-from cohortcast.llm.ragged import from_lists, owners, runs, to_lists
+from cohortcast.llm.neighbour_graph import NeighbourGraph, cogroup, is_usable, store_pass, to_matrix
+from cohortcast.llm.ragged import from_lists, owners, runs, sums, to_lists
 from cohortcast.operators.lineage import materialize_pass
 
 _RANDOM_STARTS = 4
+_PROBES = 200
 _QUERIES_PER_GROUP = 256
 _REQUESTS_PER_GROUP = 2**17
 _PAIRS_PER_STEP = 2**12
@@ -33,13 +38,14 @@ def search_graph(
     query_id: str = "vec_id",
     vector: str = "embedding",
     *,
-    beam: int = 128,
+    beam: int = 192,
+    min_recall: float = 0.93,
 ) -> DataFrame:
     """For each query the ``k`` rows found with the largest inner product: ``query_id, rank, vec_id, score``.
 
     Scores are in double precision, and ties go to the smaller id. The row with the query's own id is left out, and
-    if it is indexed the search starts there. A query ends once a step brings nothing new among its best ``k``; a
-    wider ``beam`` finds more of the true neighbours. With fewer than ``k`` candidates, all are returned.
+    if it is indexed the search starts there. The ``beam`` is widened until the recall of 200 probe queries reaches
+    ``min_recall``. With fewer than ``k`` candidates, all are returned.
 
     Queries with a null id or a vector that the graph would not take are skipped, and repeated ones count once. An
     id that is indexed with several vectors appears with its best. Other columns are ignored, and an empty table on
@@ -58,14 +64,48 @@ def search_graph(
         .selectExpr("monotonically_increasing_id() AS query", "query_id", "vector", f"{unscored}::{_BEAM} AS beam")
     )
 
-    goes_on = f"exists(slice(beam, 1, {k + 1}), entry -> entry.is_new)"
-    state, measured = materialize_pass(first_state.withColumn("goes_on", F.lit(True)), n_going="count(*)")
-    finished = [state.limit(0)]
-    while graph.n_nodes and measured["n_going"]:
-        stepped = _step(graph, state.where("goes_on"), measured["n_going"], width)
-        state, measured = materialize_pass(stepped.withColumn("goes_on", F.expr(goes_on)), n_going="count_if(goes_on)")
-        finished.append(state.where("NOT goes_on"))
-    return _rank(graph, reduce(DataFrame.unionByName, finished), k)
+    state, measured = materialize_pass(first_state, n_queries="count(*)")
+    while graph.n_nodes and measured["n_queries"]:
+        state = _walk(graph, state, measured["n_queries"], width, max(k + 1, width // 3))
+        if width > 3 * graph.n_nodes or _recall(graph, state, k + 1) >= min_recall:
+            break
+        reopened = F.transform("beam", lambda entry: entry.withField("is_new", F.lit(True)))
+        state, width = state.withColumn("beam", reopened), 2 * width
+    return _rank(graph, state, k)
+
+
+def _walk(graph: NeighbourGraph, state: DataFrame, n_going: int, width: int, watched: int) -> DataFrame:
+    """Let each query take steps until one brings nothing new among the first ``watched`` of its beam."""
+    goes_on, finished = F.expr(f"exists(slice(beam, 1, {watched}), entry -> entry.is_new)"), []
+    while n_going:
+        stepped = _step(graph, state, n_going, width).withColumn("goes_on", goes_on)
+        stepped, measured = store_pass(stepped, n_going="count_if(goes_on)")
+        finished.append(stepped.where("NOT goes_on"))
+        state, n_going = stepped.where("goes_on"), measured["n_going"]
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _recall(graph: NeighbourGraph, state: DataFrame, k: int) -> float:
+    """The share of the probes' ``k`` nearest nodes that are in their beams, by one scan of all nodes."""
+    k, dimension = min(k, graph.n_nodes), graph.dimension
+    probes = state.orderBy(F.xxhash64("query_id")).limit(_PROBES).select("vector", "beam.distance").toArrow()
+    asking = to_matrix(probes["vector"], dimension)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(asking), k), np.inf)
+        for batch in batches:
+            distances = -asking @ to_matrix(batch["vector"], dimension).T
+            best = np.partition(np.hstack([best, distances]), k - 1)[:, :k]
+        yield pa.record_batch({"probe": np.repeat(np.arange(len(best)), k), "distance": best.ravel()})
+
+    place = F.row_number().over(Window.partitionBy("probe").orderBy("distance"))
+    candidates = graph.nodes.select("vector").mapInArrow(nearest, "probe bigint, distance double")
+    limits = candidates.withColumn("place", place).where(F.col("place") == k).toArrow().sort_by("probe")
+    limit = limits["distance"].to_numpy()
+    found, bounds = from_lists(probes["distance"])
+    # The two ways add the products up in different orders.
+    is_true = found <= (limit + 1e-12 * np.abs(limit))[owners(bounds)]
+    return np.minimum(sums(is_true, bounds), k).mean() / k
 
 
 def _step(graph: NeighbourGraph, state: DataFrame, n_queries: int, width: int) -> DataFrame:

@@ -14,8 +14,9 @@ def test_most_true_neighbours_are_found_among_unequal_norms_and_many_copies(spar
     vectors = (chance.normal(size=(1800, 24)) * chance.uniform(0.5, 2, (1800, 1))).astype(np.float32)
     vectors[1200:] = vectors[0]
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).coalesce(2)
-    graph = build_graph(rows, degree=12, block_nodes=500)
-    found = search_graph(graph, rows.where("vec_id % 20 = 0"), 10, beam=48).toPandas().sort_values("rank")
+    graph = build_graph(rows, degree=10, block_nodes=500)
+    # A beam this narrow misses too much, so the search has to widen it.
+    found = search_graph(graph, rows.where("vec_id % 20 = 0"), 10, beam=16).toPandas().sort_values("rank")
 
     assert graph.n_nodes == 1200 and graph.members.count() == 1800
     recalls = []
