@@ -80,9 +80,10 @@ def test_a_python_model_gets_its_features_by_name(spark):
     assert sorted(score_with_python_model(rows, ByMark(), ["mark"]).collect()) == [("a", 75, 0.25), ("b", None, None)]
 
 
-def test_only_common_attribute_values_get_a_code(spark):
+def test_every_attribute_value_gets_a_smoothed_code(spark):
     history = [("often fails", 1.0)] * 50 + [(None, 0.0)] * 49 + [("rare", 0.0)]
-    codes = fit_attribute_codes(spark.createDataFrame(history, f"place string, {LABEL} double"), [], ["place"])
+    rows = spark.createDataFrame(history, f"place string, {LABEL} double")
+    codes = fit_attribute_codes(rows.selectExpr("*", "'007' AS organisme", "place AS fiche"), [], ["place"])
     later = spark.createDataFrame(zip(["often fails", None, "rare", "unseen", ""]), "place string")
     coded = dict(encode_attributes(later, codes, [], ["place"]).collect())
-    assert coded == pytest.approx({"often fails": 0.25, None: -0.5 * 49 / 99, "rare": 0, "unseen": 0, "": 0})
+    assert coded == pytest.approx({"often fails": 0.25, None: -0.5 * 49 / 99, "rare": -0.5 / 51, "unseen": 0, "": 0})
