@@ -18,10 +18,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     record joins it if either names the other as concurrent, or if it names a companion that is linked in that way.
     ``original`` is the response that a revisit refers to, or null if the archives lack it.
 
-    A companion linked to several captures goes to the one with the smallest id, and of several requests that with
-    the smallest id is shown. Companions whose response is missing make a capture without one. Records that repeat
-    an id count once, those without an id are captures of their own, and other kinds, such as warcinfo, are left
-    out. Extra columns stay inside the nested records. An empty table stays empty.
+    A companion with several links follows the one to the smallest id, and of several requests that with the smallest
+    id is shown. Companions whose response is missing make a capture without one. Records that repeat an id count
+    once, those without an id are given one, and other kinds, such as warcinfo, are left out. Extra columns stay
+    inside the nested records. An empty table stays empty.
     """
     kind = F.col("record_type")
     identified = records.where(kind.isin(*_CONTENT, *_COMPANIONS)).withColumn(

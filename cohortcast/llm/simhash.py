@@ -46,8 +46,8 @@ def near_duplicates(
     """For each row ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches.
 
     Fingerprints link at ``max_distance`` or fewer differing bits; that of a null or empty text links like any other.
-    Repeated rows each get their row. A null id links too but names no component. Other columns are ignored, and an
-    empty table stays empty.
+    A long text is hashed whole, and repeated rows each get their row. A null id links too but names no component.
+    Other columns are ignored, and an empty table stays empty.
     """
     return _label(docs, shingle, max_distance, text, doc_id).select("doc_id", "fingerprint", "component_id")
 

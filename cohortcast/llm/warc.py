@@ -43,8 +43,8 @@ def write_archives(
     and the others become revisit records that refer to it, with its id as ``original-page-id`` in their metadata.
 
     Null html is an empty payload, a null url is ``about:blank``, and a null ``page_id`` is left out and counts as
-    the smallest. Repeated rows give identical records, which read back as one capture. Other columns are ignored,
-    and an empty table gives a folder without records.
+    the smallest. A long page is one record. Repeated rows give identical records, which read back as one capture.
+    Other columns are ignored, and an empty table gives a folder without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
