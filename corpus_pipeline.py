@@ -1,8 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes what the one before it kept, and its result is stored as Parquet in the shared folder, so that a
-lost executor costs part of one stage at most. Null texts count as empty, other columns pass through, and an empty
-table stays empty. Repeated rows are treated alike until the near-duplicate stage leaves one of them.
+lost executor costs part of one stage at most. Null texts count as empty, long ones are processed whole, and an empty
+table stays empty. Other columns, whatever their names, pass through all stages but the last. Repeated rows are treated
+alike until the near-duplicate stage leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
