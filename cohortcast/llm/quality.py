@@ -35,6 +35,7 @@ _BYTE_CLASSES = [
     for members in (_SYMBOLS, _SENTENCE_MARKS, string.digits, string.ascii_uppercase, "\n")
 ]
 
+_PRIOR_ODDS = 3
 _STEPS, _BATCH, _RATE = 400, 128, 0.05
 _WORD_PENALTY, _STATISTIC_PENALTY, _FACTOR_PENALTY = 2e-3, 1e-4, 2e-3
 
@@ -83,7 +84,7 @@ def fit_quality(
 
     Metadata are numeric columns or SQL expressions, such as sizes or counts of links; their magnitude is used.
     The sample holds at most ``max_examples`` documents and ``max_bytes`` of text; see ``sample_examples`` for nulls
-    and repeats. Without any example, the model scores every text 0.5.
+    and repeats. Without any example, every text gets the benefit of the doubt, a score of 0.75.
     """
     inputs = docs.select("doc_id", "text", _metadata_values(metadata).alias("metadata"))
     examples = sample_examples(inputs, labels, label, max_examples, max_bytes)
@@ -175,7 +176,7 @@ def train(features: Features, labels: np.ndarray, n_features: int, rank: int) ->
     """The bias, weights and factors that minimise the penalised logistic loss."""
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.05 if len(labels) else 0, (rank, n_features))
-    model = QualityModel(np.zeros(1), np.zeros(n_features), factors, ())
+    model = QualityModel(np.log([_PRIOR_ODDS]), np.zeros(n_features), factors, ())
     penalties = np.where(np.arange(n_features) < _WORD_BUCKETS, _WORD_PENALTY, _STATISTIC_PENALTY)
     optimizer = Adam([model.bias, model.weights, model.factors], _RATE, _STEPS)
     for rows in minibatches(len(labels), _BATCH, _STEPS, random):

@@ -11,13 +11,13 @@ from cohortcast.llm.decontamination import find_contamination
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.neighbour_graph import build_graph
 from cohortcast.llm.neighbour_search import search_graph
-from cohortcast.llm.quality import SIZES, fit_quality, score_quality
+from cohortcast.llm.quality import score_quality
 from cohortcast.llm.sharding import assign_shards
 from cohortcast.llm.simhash import near_duplicates
 from cohortcast.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_path
 from cohortcast.llm.token_counts import count_tokens
-from cohortcast.llm.toxicity import fit_toxicity, score_toxicity
-from cohortcast.llm.verdicts import QUALITY, TOXICITY
+from cohortcast.llm.toxicity import score_toxicity
+from cohortcast.llm.verdicts import QUALITY, TOXICITY, learn_quality, learn_toxicity
 from cohortcast.llm.warc import read_records, write_archives
 from cohortcast.operators.lineage import shared_folder
 
@@ -133,15 +133,13 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str, shingle: int = 4
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn quality from the labels that are not held out, and score every document."""
-    docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    model = fit_quality(docs, QUALITY.training(labels), metadata=SIZES)
+    docs, model = read_corpus_table(spark, tables_dir, "documents"), learn_quality(spark, tables_dir)
     return QUALITY.report(score_quality(docs, model, output="score"))
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn toxicity from the labels that are not held out, and score every document."""
-    docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    model = fit_toxicity(docs, TOXICITY.training(labels))
+    docs, model = read_corpus_table(spark, tables_dir, "documents"), learn_toxicity(spark, tables_dir)
     return TOXICITY.report(score_toxicity(docs, model, output="score"))
 
 

@@ -1,13 +1,19 @@
-"""For each classifier, which labels are kept out of training to judge it by, and from which score it says yes."""
+"""The classifiers as the jobs use them: what each learns from, and from which score it says yes."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.llm.quality import SIZES, QualityModel, fit_quality
+from cohortcast.llm.tables import read_corpus_table
+from cohortcast.llm.toxicity import ToxicityModel, fit_toxicity
+
 
 @dataclass(frozen=True)
 class Verdicts:
+    """One fold of the labels is kept out of training, to judge the classifier by."""
+
     n_folds: int
     held_out_fold: int
     threshold: float
@@ -15,8 +21,10 @@ class Verdicts:
     def is_held_out(self) -> Column:
         return F.crc32(F.col("doc_id").cast("string")) % self.n_folds == self.held_out_fold
 
-    def training(self, labels: DataFrame) -> DataFrame:
-        return labels.where(~self.is_held_out())
+    def training_tables(self, spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+        """The documents as they were labelled, and the labels that are not held out."""
+        docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
+        return docs, labels.where(~self.is_held_out())
 
     def says_yes(self, score: str) -> Column:
         return F.col(score) >= self.threshold
@@ -28,3 +36,11 @@ class Verdicts:
 
 QUALITY = Verdicts(n_folds=4, held_out_fold=2, threshold=0.7)
 TOXICITY = Verdicts(n_folds=5, held_out_fold=0, threshold=0.5)
+
+
+def learn_quality(spark: SparkSession, tables_dir: str) -> QualityModel:
+    return fit_quality(*QUALITY.training_tables(spark, tables_dir), metadata=SIZES)
+
+
+def learn_toxicity(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    return fit_toxicity(*TOXICITY.training_tables(spark, tables_dir))

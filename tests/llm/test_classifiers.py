@@ -60,6 +60,13 @@ def test_toxicity_carries_over_to_misspellings_that_it_never_saw(spark):
     assert [int(row.toxicity_score >= 0.5) for row in scored] == [*truth[400:], 1, 1, 1, 0]
 
 
+def test_without_labels_no_text_is_rejected(spark):
+    docs, labels = documents(spark, ["some text"]), labels_of(spark, "label", [])
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, "label"))
+    scored = score_quality(scored, fit_quality(docs, labels, "label"))
+    assert tuple(scored.select("toxicity_score", "quality_score").first()) == pytest.approx((1 / 3, 0.75))
+
+
 def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
     docs = documents(spark, ["x" * 100] * 60)
     rows = [(0, None), (1, 7), (2, 0), (2, 1), (None, 1), (99, 1), (3, 1), *((n, n % 2) for n in range(3, 60))]
