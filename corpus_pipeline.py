@@ -11,25 +11,24 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm import pieces
 from cohortcast.llm.decontamination import remove_contamination
-from cohortcast.llm.quality import SIZES, fit_quality, score_quality
+from cohortcast.llm.quality import score_quality
 from cohortcast.llm.simhash import drop_near_duplicates
 from cohortcast.llm.tables import PIECE_MODEL, read_corpus_table, tokenizer_path
 from cohortcast.llm.texts import unused_name
-from cohortcast.llm.toxicity import fit_toxicity, score_toxicity
-from cohortcast.llm.verdicts import QUALITY, TOXICITY
+from cohortcast.llm.toxicity import score_toxicity
+from cohortcast.llm.verdicts import QUALITY, TOXICITY, learn_quality, learn_toxicity
 from cohortcast.operators.lineage import materialize_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that score as toxic."""
-    model, score = fit_toxicity(docs, TOXICITY.training(read_corpus_table(spark, sf_dir, "labels"))), unused_name()
+    """Learn toxicity from the folder's labelled documents, and drop those of ``docs`` that score as toxic."""
+    model, score = learn_toxicity(spark, sf_dir), unused_name()
     return score_toxicity(docs, model, output=score).where(~TOXICITY.says_yes(score)).drop(score)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and keep those that score as good."""
-    labels = QUALITY.training(read_corpus_table(spark, sf_dir, "labels"))
-    model, score = fit_quality(docs, labels, metadata=SIZES), unused_name()
+    """Learn quality from the folder's labelled documents, and keep those of ``docs`` that score as good."""
+    model, score = learn_quality(spark, sf_dir), unused_name()
     return score_quality(docs, model, output=score).where(QUALITY.says_yes(score)).drop(score)
 
 
