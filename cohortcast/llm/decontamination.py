@@ -5,8 +5,7 @@ windows travel to it, so the corpus is never shuffled. The benchmark is measured
 size; each part takes one pass over the corpus.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from cohortcast.llm.fm_index import FMIndex
 from cohortcast.llm.ragged import bounds_of, owners, runs, spread, sums, to_lists
 from cohortcast.llm.texts import Texts, Words, add_text_columns, unused_name
 from cohortcast.operators.grouping import running_totals
-from cohortcast.operators.lineage import materialize_table
+from cohortcast.operators.lineage import materialize_pass, materialize_table
 
 PART_BYTES = 16 * 2**20
 
@@ -39,13 +38,7 @@ def find_contamination(
     null hits words but is not listed. Every row, repeated or not, comes back with its other columns, except those
     that bear a new column's name. An empty table stays empty, and an empty benchmark hits nothing.
     """
-    id_list = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    schema = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids {id_list}"
-    found = docs.withColumns({"spans": F.lit(None).cast(_SPANS), "item_ids": F.lit(None).cast(id_list)})
-    for number, part in enumerate(_parts(benchmark, window, part_bytes)):
-        earlier = materialize_table(found) if number else found
-        found = add_text_columns(earlier, text, schema, partial(_report, part), F.col("spans"), F.col("item_ids"))
-    return found
+    return _find(docs, _parts(benchmark, part_bytes), window, text)
 
 
 def remove_contamination(
@@ -56,18 +49,50 @@ def remove_contamination(
     A cut brings words together that may form a window themselves, so a text that was cut is searched again. The
     columns stay as they are, and a text without a hit, be it null or empty, is not touched.
     """
-    rest, is_spent = unused_name(), unused_name()
-    for number, part in enumerate(_parts(benchmark, window, part_bytes)):
-        earlier = materialize_table(docs) if number else docs
-        cut = add_text_columns(earlier, text, f"{rest} string, {is_spent} boolean", partial(_cut, part))
-        docs = cut.where(~F.col(is_spent)).withColumn(text, F.coalesce(rest, text)).drop(rest, is_spent)
-    return docs
+    parts = _parts(benchmark, part_bytes)
+    if len(parts) > 1:
+        return _cut_in_passes(docs, parts, window, text)
+    rest, is_spent, windows = unused_name(), unused_name(), Windows(parts[0].toArrow(), window)
+    cut = add_text_columns(docs, text, f"{rest} string, {is_spent} boolean", partial(_cut, windows))
+    return cut.where(~F.col(is_spent)).withColumn(text, F.coalesce(rest, text)).drop(rest, is_spent)
+
+
+def _find(docs: DataFrame, parts: list[DataFrame], window: int, text: str) -> DataFrame:
+    id_list = f"array<{parts[0].schema['item_id'].dataType.simpleString()}>"
+    schema = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids {id_list}"
+    found = docs.withColumns({"spans": F.lit(None).cast(_SPANS), "item_ids": F.lit(None).cast(id_list)})
+    for number, part in enumerate(parts):
+        earlier = materialize_table(found) if number else found
+        search = partial(_report, Windows(part.toArrow(), window))
+        found = add_text_columns(earlier, text, schema, search, F.col("spans"), F.col("item_ids"))
+    return found
+
+
+def _cut_in_passes(docs: DataFrame, parts: list[DataFrame], window: int, text: str) -> DataFrame:
+    """Windows of different parts may overlap, so all parts are searched before anything is cut.
+
+    Only the documents that were cut go on to the next pass.
+    """
+    begin, end = "coalesce(get(spans, gap - 1).end, 0)", "coalesce(get(spans, gap).begin, length(octets))"
+    gap = f"string(substring(octets, int({begin}) + 1, int({end} - {begin})))"
+    rest = F.expr(f"array_join(transform(sequence(0, size(spans)), gap -> {gap}), '')")
+    pending, clean = docs.select(F.struct("*").alias("record")), []
+    while True:
+        found, measured = materialize_pass(_find(pending, parts, window, f"record.{text}"), n_hit="sum(n_hit)")
+        clean.append(found.where("n_hit = 0").select("record.*"))
+        if not measured["n_hit"]:
+            return reduce(DataFrame.union, clean)
+        hit = found.where("n_hit > 0 AND n_hit < n_words")
+        hit = hit.withColumn("octets", F.make_valid_utf8(f"record.{text}").cast("binary"))
+        pending = hit.select(F.col("record").withField(text, rest).alias("record"))
 
 
 class Windows:
     """The windows of some benchmark items, as stretches of ``words``, which are numbers in ``vocabulary``."""
 
     def __init__(self, items: pa.Table, size: int):
+        if size < 1:
+            raise ValueError("A window must hold at least one word")
         words = Texts.of(items["text"].combine_chunks()).words()
         self.words, self.vocabulary = words.lowered.distinct()
         self.item_ids, self.item_bounds = items["item_id"].to_pylist(), words.bounds
@@ -90,19 +115,15 @@ class Windows:
         return np.repeat(items, counts), spread(earliest, counts), np.repeat(self.widths[items], counts)
 
 
-def _parts(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Windows]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """At least one part. None holds more than ``part_bytes`` plus one item."""
-    if window < 1:
-        raise ValueError("A window must hold at least one word")
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
     size = F.octet_length("text") + F.octet_length(F.concat_ws("", "item_id"))
     total = items.agg(F.sum(size)).first()[0] or 0
     if total < part_bytes:
-        yield Windows(items.toArrow(), window)
-        return
+        return [items]
     filled = materialize_table(running_totals(items, [], ["item_id", "text"], filled=size))
-    for number in range(total // part_bytes + 1):
-        yield Windows(filled.where(f"filled div {part_bytes} = {number}").toArrow(), window)
+    return [filled.where(f"filled div {part_bytes} = {number}") for number in range(total // part_bytes + 1)]
 
 
 def _report(windows: Windows, texts: Texts, earlier_spans: pa.Array, earlier_ids: pa.Array) -> tuple:

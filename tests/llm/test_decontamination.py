@@ -59,6 +59,16 @@ def test_passages_are_cut_out_and_clean_texts_left_alone(spark):
     assert [tuple(row) for row in in_order(cleaned)] == [(0, None), (1, "red green"), (2, "É: ! Go."), (4, "so ")]
 
 
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 20])
+def test_what_is_cut_does_not_depend_on_the_parts_of_the_benchmark(spark, part_bytes):
+    benchmark = spark.createDataFrame([(1, "red green blue"), (2, "blue left down")], ITEMS)
+    overlapping, nested = "É red green blue left down!", "so red blue left down green blue."
+    docs = documents(spark, [None, "red green", overlapping, nested, "Red green blue."]).selectExpr("*", "7 AS spans")
+    cleaned = remove_contamination(docs, benchmark, window=3, part_bytes=part_bytes)
+    assert cleaned.columns == docs.columns
+    assert list(map(tuple, in_order(cleaned))) == [(0, None, 7), (1, "red green", 7), (2, "É !", 7), (3, "so .", 7)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["some words"]), spark.createDataFrame([], ITEMS))
     assert tuple(found.select("n_words", "n_hit", "spans", "item_ids").first()) == (2, 0, [], [])
