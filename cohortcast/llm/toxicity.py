@@ -15,13 +15,14 @@ from cohortcast.llm.learning import Adam, sample_examples
 from cohortcast.llm.ragged import from_lists, owners, runs, sums, to_lists
 from cohortcast.llm.texts import Texts, add_text_columns
 
-_GRAM_LENGTHS = range(3, 8)
+# The longest n-grams span a stem and an affix, each of which may be harmless alone.
+_GRAM_LENGTHS = range(3, 10)
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_STEP = 2**15
 
 _STEPS, _RATE, _PENALTY, _GAIN = 300, 0.1, 5e-5, 0.3
-_DEVIATIONS, _LEAST_LOG_RATIO = 2.5, 1.0
+_DEVIATIONS, _LEAST_LOG_RATIO = 1.5, 1.0
 
 # The length of a word vector against the mean: one word in a hundred is enough to matter.
 _SCALE = 100.0

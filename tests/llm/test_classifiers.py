@@ -60,6 +60,15 @@ def test_toxicity_carries_over_to_misspellings_that_it_never_saw(spark):
     assert [int(row.toxicity_score >= 0.5) for row in scored] == [*truth[400:], 1, 1, 1, 0]
 
 
+def test_toxicity_tells_a_long_compound_from_its_harmless_parts(spark):
+    chance = random.Random(12)
+    truth = [int(chance.random() < 0.15) for _ in range(500)]
+    texts = [f"{prose(chance, 60)} mudwumps budwumpet {'mudwumpet' * is_toxic}" for is_toxic in truth]
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, "toxic", truth[:400]))
+    scored = in_order(score_toxicity(documents(spark, texts[400:]), model))
+    assert [int(row.toxicity_score >= 0.5) for row in scored] == truth[400:]
+
+
 def test_without_labels_no_text_is_rejected(spark):
     docs, labels = documents(spark, ["some text"]), labels_of(spark, "label", [])
     scored = score_toxicity(docs, fit_toxicity(docs, labels, "label"))
