@@ -5,6 +5,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortcast.llm.texts import BLOCK_BYTES, add_columns
-from cohortcast.llm.warc_format import format_fields, format_record, parse_fields, parse_records, split_http
+from cohortcast.llm.warc_format import format_fields, format_record, inflate, parse_fields, parse_records, split_http
 from cohortcast.operators.joins import lookup
 from cohortcast.sources.files import change_suffix
 
@@ -25,6 +27,10 @@ RECORD = (
     "payload binary, payload_bytes bigint, payload_sha1 string"
 )
 
+WHOLE_FILE_BYTES = 32 * 2**20
+
+# Where Spark's text reader breaks up a streamed file. Records are told by their lengths, so a payload may hold it too.
+_BREAK = "\nWARC/"
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 
 
@@ -109,32 +115,48 @@ def _as_line(members: bytes) -> bytes:
     return (members if members.endswith(b"\0") else members + _EMPTY_MEMBER)[:-1]
 
 
-def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, *, payloads: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """A row for each record of the ``.warc`` and ``.warc.gz`` files below the path, with the columns of ``RECORD``.
 
     The payload is the block without any HTTP head; its length and SHA-1 are measured, not copied from the header.
     Without ``payloads`` only those two are kept. A block of named fields is returned as ``fields``, and missing
-    headers are null. A task holds one compressed file at a time. A damaged file fails the job with its name.
+    headers are null. A damaged file fails the job with its name.
+
+    A gzipped file of more than ``whole_file_bytes`` is streamed, so it may have any size. A task holds any other whole.
     """
     schema = StructType.fromDDL(RECORD)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                try:
-                    for rows in _record_rows(content.as_py(), payloads):
-                        yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-                except (ValueError, zlib.error) as error:
-                    raise ValueError(f"{name} is damaged: {error}") from error
+        for name, pieces in groupby((row for batch in batches for row in zip(*batch.columns)), itemgetter(0)):
+            try:
+                for rows in _record_rows(_rejoin(piece.as_py() for _, piece in pieces), payloads):
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+            except (ValueError, zlib.error) as error:
+                raise ValueError(f"{name} is damaged: {error}") from error
+
+    is_streamed = F.expr(f"_metadata.file_size > {whole_file_bytes} AND endswith(_metadata.file_name, '.gz')")
+    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    streamed = spark.read.text(path, lineSep=_BREAK, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    return (
+        whole.where(~is_streamed)
+        .select("path", "content")
+        .union(streamed.where(is_streamed).selectExpr("_metadata.file_path", "binary(value)"))
+        .mapInArrow(parse, schema)
+    )
+
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(parse, schema)
+def _rejoin(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The uncompressed content of a file that comes whole, or as the pieces between its breaks."""
+    yield from inflate(next(pieces))
+    yield from (_BREAK.encode() + piece for piece in pieces)
 
 
-def _record_rows(archive: bytes, payloads: bool) -> Iterator[list[tuple]]:
+def _record_rows(chunks: Iterator[bytes], payloads: bool) -> Iterator[list[tuple]]:
     rows, n_bytes = [], 0
-    for fields, block in parse_records(archive):
+    for fields, block in parse_records(chunks):
         header, http_head, named = dict(fields), None, None
         n_bytes += len(block) + 100 * len(fields)
         if header.get("content-type", "").startswith("application/http"):

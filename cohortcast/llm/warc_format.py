@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 _EMPTY_LINE = b"\r\n\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
@@ -35,10 +35,10 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return head, body
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
-    """The fields and the block of each record of a plain or gzipped archive, inflated a little at a time."""
+def parse_records(chunks: Iterable[bytes]) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
+    """The fields and the block of each record of an uncompressed archive that comes a little at a time."""
     pending, fields, length = bytearray(), None, 0
-    for chunk in _inflate(archive):
+    for chunk in chunks:
         pending += chunk
         while True:
             if fields is None:
@@ -59,7 +59,8 @@ def parse_records(archive: bytes) -> Iterator[tuple[list[tuple[str, str]], bytes
         raise ValueError("the last record is cut short")
 
 
-def _inflate(archive: bytes) -> Iterator[bytes]:
+def inflate(archive: bytes) -> Iterator[bytes]:
+    """A plain or gzipped archive as uncompressed chunks."""
     if not archive.startswith(_GZIP_MAGIC):
         yield from (archive[start : start + _OUTPUT_STEP] for start in range(0, len(archive), _OUTPUT_STEP))
         return

@@ -2,12 +2,14 @@
 
 import gzip
 import hashlib
+import random
 
 import pytest
 
 from cohortcast.llm.captures import assemble_captures
 from cohortcast.llm.warc import read_records, write_archives
 from cohortcast.llm.warc_format import format_record
+from tests.llm.support import in_order
 
 PAGES = "page_id bigint, url string, html string"
 LARGE = "<p>é</p>" * 200
@@ -86,3 +88,23 @@ def test_a_file_that_is_cut_short_fails_with_its_name(spark, tmp_path, damage):
     (tmp_path / "cut.warc.gz").write_bytes(damage(record("response", "a", block=b"x" * 100)))
     with pytest.raises(Exception, match="cut.warc.gz is damaged"):
         read_records(spark, str(tmp_path)).collect()
+
+
+def test_a_streamed_file_gives_the_same_records_as_one_read_whole(spark, tmp_path):
+    chance = random.Random(3)
+    parts = [b"\nWARC/", b"\nWAR", b"\r\n", b"\xff\x00", b"\x1f\x8b", TRICKY.encode()]
+    blocks = {f"id-{number}": b"".join(chance.choices(parts, k=chance.randint(0, 300))) for number in range(600)}
+    records = [record("resource", name, block=block) for name, block in blocks.items()]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records[:300]))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(records[300:598]))
+    (tmp_path / "small.warc.gz").write_bytes(records[598])
+    (tmp_path / "plain.warc").write_bytes(gzip.decompress(records[599]))
+    streamed = in_order(read_records(spark, str(tmp_path), whole_file_bytes=2000), "record_id")
+    assert [(row.record_id, row.payload) for row in streamed] == sorted(blocks.items())
+    assert streamed == in_order(read_records(spark, str(tmp_path)), "record_id")
+
+
+def test_a_streamed_file_that_is_cut_short_fails_with_its_name(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes((record("response", "a") + record("response", "b"))[:-30])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_records(spark, str(tmp_path), whole_file_bytes=0).collect()
