@@ -59,7 +59,7 @@ def _memberships(records: DataFrame) -> DataFrame:
     naming = records.where(~is_content).select(
         "record_id", F.lit(1).alias("doubt"), F.coalesce(F.array_min("concurrent_to"), "record_id").alias("partner")
     )
-    links = named_by_content.unionByName(naming).repartition("record_id")
+    links = named_by_content.unionByName(naming)
     partners = links.groupBy("record_id").agg(F.min(F.struct("doubt", "partner"))["partner"].alias("partner"))
     onward = partners.select(F.col("record_id").alias("partner"), F.col("partner").alias("beyond"))
     chains = partners.join(onward, "partner", "left")
