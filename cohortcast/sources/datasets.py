@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import cluster
 from cohortcast.operators.joins import join_on
 from cohortcast.operators.lineage import materialize
 from cohortcast.schemas import COHORT, PREDICTION_FILE, SUBJECTS, Cohort, Subject
 from cohortcast.sources import files
-from cohortcast.sources.batches import BatchFolder, from_last_batch
+from cohortcast.sources.batches import BatchFolder
 from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
 
 # The stages of a cohort's data. Predictions are handed to people and are CSV; the others are Parquet.
@@ -123,14 +122,13 @@ class DatasetStore:
         return self._batches(subject, stage).newest() is not None
 
     def read_all(self, subject: Subject, stage: str, schema: StructType) -> DataFrame:
-        """The current Parquet datasets of all cohorts at one stage."""
-        paths = [batch.path for batch in self._batches(subject, stage).complete()]
-        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        if len(paths) <= 1:
-            return rows.where(_IS_REAL)
-        place = "regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/(client=[^/]+/year=[^/]+/number=[^/]+)/', {})"
-        placed = rows.select("*", *named(_batch_no=place.format(1), _address=place.format(2)))
-        return from_last_batch(placed, ["_address"]).drop("_address").where(_IS_REAL)
+        """The current Parquet datasets of all cohorts at one stage. No file of a replaced one is listed or opened."""
+        batches, paths, newer = list(self._batches(subject, stage).complete()), [], set()
+        for batch in batches:
+            cohorts = set(files.names_at_depth(self.spark, batch.path, len(COHORT)) if len(batches) > 1 else ())
+            paths += [f"{batch.path}/{each}" for each in sorted(cohorts - newer)] if cohorts & newer else [batch.path]
+            newer |= cohorts
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True).where(_IS_REAL)
 
     def locate(self, subject: Subject, stage: str, cohort: Cohort) -> str:
         """The folder of a cohort's current dataset."""

@@ -20,7 +20,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return _last_names(spark, file_system.listStatus(location), 1)
+
+
+def names_at_depth(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The sorted paths, relative to the folder, of what lies exactly ``depth`` levels below it."""
+    file_system, pattern = _locate(spark, folder + "/*" * depth)
+    return _last_names(spark, file_system.globStatus(pattern), depth)
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -49,6 +55,13 @@ def signature(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
+def _last_names(spark: SparkSession, statuses: object, depth: int) -> list[str]:
+    """A listing comes over from the JVM as one text, since a call for each entry is slow in a large folder."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0") if path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

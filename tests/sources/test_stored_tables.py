@@ -69,6 +69,7 @@ def test_datasets_are_replaced_and_fetched_one_by_one(spark, work):
         store.write(failing(extracts(("7", "06"))), GRADE_4, RAW)
     current = store.read_all(GRADE_4, RAW, extracts().schema)
     assert rows_of(current.select("fiche")) == [("01",), ("03",), ("04",), ("05",)]
+    assert len(current.inputFiles()) == 4
     for client, fiche in [("007", "01"), ("7", "05"), ("", "03"), ("../É*", "04")]:
         dataset = store.read(GRADE_4, RAW, Cohort(client, "2022", "0"))
         assert rows_of(dataset) == [(client, "2022", "0", fiche)]
