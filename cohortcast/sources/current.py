@@ -76,10 +76,14 @@ def read_scores(spark: SparkSession, tables_dir: str, work_dir: str | None, *typ
     A score set that training stored in the workspace takes the place of the logged one, so that the scores of two
     models are never judged as one. Only those scores have a ``threshold``.
     """
-    logged = read_table(spark, tables_dir, "risk_scores")
+    return overlay_scores(read_table(spark, tables_dir, "risk_scores"), work_dir, *types)
+
+
+def overlay_scores(logged: DataFrame, work_dir: str | None, *types: str) -> DataFrame:
+    """``read_scores`` for some rows of the log."""
     scores = logged.select(*known_columns(TABLES["risk_scores"]), F.lit(None).cast("double").alias("threshold"))
     for subject in SUBJECTS if work_dir else ():
-        if (stored := Workspace(spark, work_dir).scores(subject)).exists():
+        if (stored := Workspace(logged.sparkSession, work_dir).scores(subject)).exists():
             unreplaced = lookup(scores, stored.read().select(*SCORE_SET).distinct(), SCORE_SET, "left_anti")
             scores = unreplaced.unionByName(stored.read_current(SCORE_SET))
     return scores.where(F.col("type_dataset").isin(*types)) if types else scores

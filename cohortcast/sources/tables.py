@@ -1,8 +1,11 @@
 """The input tables: ``<name>.parquet``, a file or a folder of files, read with its declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.schemas import TABLES
+from cohortcast.sources import files
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -11,3 +14,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def read_table_files(spark: SparkSession, tables_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of only some files of a table, with the columns that the names of its subfolders hold."""
+    folder, reader = table_path(tables_dir, name), spark.read.schema(TABLES[name])
+    return (reader.option("basePath", folder) if files.is_folder(spark, folder) else reader).parquet(*paths)
