@@ -3,11 +3,14 @@
 Copies share a fingerprint, so only distinct fingerprints are indexed. Two within the distance agree in some blocks of
 their bits, so for each choice of blocks they are sorted by those bits and then by Gray rank, and cut into pages of a
 bounded size. A page is one tree of the index. It is searched against itself and, where its first or last bits go on
-in other pages, against those whose root is near enough. No link is missed, however many fingerprints share bits.
+in other pages, against those whose root is near enough.
+
+A large family of near copies crowds one key with many pages, which are not paired. Its fingerprints are indexed again
+under longer keys until none is crowded. So a page has few partners, and no link is missed.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, pairwise, repeat
 
 import numpy as np
@@ -26,6 +29,7 @@ from cohortcast.operators.lineage import materialize_pass, materialize_table
 PAGE_SIZE = 8192
 
 _SEED = 42
+_KEY = ["key_mask", "key"]
 _PAGE = "key_mask bigint, edge_keys array<bigint>, mask bigint, pattern bigint, fingerprints array<bigint>"
 
 
@@ -93,28 +97,67 @@ def _label(docs: DataFrame, shingle: int, max_distance: int, text: str, doc_id:
 
 def link_fingerprints(distinct: DataFrame, n_distinct: int, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Links that connect the same fingerprints as all pairs within the distance do, without listing all pairs."""
+    searches = plan_searches(distinct, n_distinct, max_distance, page_size)
+    return searches.repartition("page", "other_page").mapInArrow(partial(_search, max_distance), LINKS)
+
+
+def plan_searches(distinct: DataFrame, n_distinct: int, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """A row for each page's ``fingerprints`` alone, and one with the ``others`` of each page that it has to meet.
+
+    A key is crowded if it lies in more than ``2**max_distance`` pages. Its fingerprints then vary in more than
+    ``max_distance`` bits, which is enough to make longer keys from.
+    """
     if not 0 <= max_distance < 32:
         raise ValueError("The distance must be from 0 to 31 bits")
     key_masks = F.array(*(F.lit(mask).cast("bigint") for mask in _key_masks(n_distinct, max_distance, page_size)))
-    entries = distinct.withColumn("gray_rank", F.col("fingerprint"))
+    entries, searches = distinct.withColumn("key_mask", F.explode(key_masks)), []
+    while True:
+        pages = _build_pages(entries, page_size)
+        edges = pages.withColumn("key", F.explode(F.array_distinct("edge_keys")))
+        crowded_keys = edges.groupBy(*_KEY).count().where(F.col("count") > 2**max_distance).drop("count")
+        crowded = LookupTable(crowded_keys, _KEY, n_keys="count(*)")
+        searches.append(_pair_pages(pages, crowded.attach(edges, "left_anti"), max_distance))
+        if not crowded.measured["n_keys"]:
+            return reduce(DataFrame.unionByName, searches)
+        entries = _lengthen_keys(crowded.attach(edges, "left_semi"), max_distance)
+
+
+def _build_pages(entries: DataFrame, page_size: int) -> DataFrame:
+    ranked = entries.withColumn("gray_rank", F.col("fingerprint"))
     for shift in (1, 2, 4, 8, 16, 32):
-        entries = entries.withColumn("gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"))
+        ranked = ranked.withColumn("gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"))
     order = ["key_mask", F.expr("fingerprint & key_mask"), F.col("gray_rank") < 0, "gray_rank"]
-    ordered = entries.withColumn("key_mask", F.explode(key_masks)).orderBy(*order).select("key_mask", "fingerprint")
-    pages = ordered.mapInArrow(partial(_paginate, page_size), _PAGE).withColumn("page", F.monotonically_increasing_id())
-    pages = materialize_table(pages)
+    pages = ranked.orderBy(*order).select("key_mask", "fingerprint").mapInArrow(partial(_paginate, page_size), _PAGE)
+    return materialize_table(pages.withColumn("page", F.monotonically_increasing_id()))
 
-    tops = pages.select("page", "key_mask", F.explode(F.array_distinct("edge_keys")).alias("key"), "mask", "pattern")
+
+def _pair_pages(pages: DataFrame, edges: DataFrame, max_distance: int) -> DataFrame:
+    """Every page alone, and the pairs that share a key among ``edges`` and whose roots are near enough."""
+    tops = edges.select("page", *_KEY, "mask", "pattern")
     pairs = (
         tops.alias("a")
-        .join(tops.alias("b"), ["key_mask", "key"])
+        .join(tops.alias("b"), _KEY)
         .where(f"a.page < b.page AND bit_count((a.pattern ^ b.pattern) & a.mask & b.mask) <= {max_distance}")
         .selectExpr("a.page", "b.page AS other_page")
     )
     contents = pages.select("page", "key_mask", "fingerprints")
     others = pages.selectExpr("page AS other_page", "fingerprints AS others")
-    searches = contents.unionByName(pairs.join(contents, "page").join(others, "other_page"), allowMissingColumns=True)
-    return searches.repartition("page", "other_page").mapInArrow(partial(_search, max_distance), LINKS)
+    return contents.unionByName(pairs.join(contents, "page").join(others, "other_page"), allowMissingColumns=True)
+
+
+def _lengthen_keys(crowded_pages: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints that have their page's ``key``, each under ``max_distance + 1`` longer key masks.
+
+    The bits that vary within a key are dealt into that many blocks, so a close pair agrees in one of them.
+    """
+    members = crowded_pages.select(*_KEY, F.explode("fingerprints").alias("fingerprint"))
+    members = members.where("fingerprint & key_mask = key")
+    varying = members.groupBy(*_KEY).agg(F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
+    bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
+    dealt = f"filter({bits}, (bit, place) -> place % {max_distance + 1} = block)"
+    longer = f"aggregate({dealt}, key_mask, (so_far, bit) -> so_far | shiftleft(1L, bit))"
+    masks = varying.selectExpr(*_KEY, f"transform(sequence(0, {max_distance}), block -> {longer}) AS longer")
+    return lookup(members, masks, _KEY).select(F.explode("longer").alias("key_mask"), "fingerprint").distinct()
 
 
 def _key_masks(n_distinct: int, max_distance: int, page_size: int) -> list[int]:

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from cohortcast.llm.components import LINKS, connected_components
+from cohortcast.llm.components import LINKS, connected_components, unite
 from cohortcast.llm.gray_index import close_pairs
-from cohortcast.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
+from cohortcast.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates, plan_searches
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 
 
@@ -56,6 +56,30 @@ def test_no_link_is_lost_when_keys_run_over_many_pages(spark, n_distinct):
     assert [roots.get(value, value) for value in values.tolist()] == expected.tolist()
 
 
+def crowd(n_values, n_varying):
+    """Fingerprints that differ only in their highest bits, the sign among them."""
+    highest = np.array(random.Random(9).sample(range(2**n_varying), n_values), np.uint64)
+    return np.sort((highest << np.uint64(64 - n_varying) | np.uint64(12345)).view(np.int64))
+
+
+def test_no_link_is_lost_in_a_crowd_whose_keys_are_lengthened_twice(spark):
+    values = np.union1d(crowd(700, 24), random_walks(2, 30))
+    distinct = spark.createDataFrame(zip(values.tolist()), "fingerprint bigint").coalesce(2)
+    links = np.array(link_fingerprints(distinct, len(values), 4, page_size=2).collect())
+    expected = smallest_reachable(values.view(np.uint64), 4)
+    assert unite(np.arange(len(values)), *values.searchsorted(links.T)).tolist() == expected.tolist()
+    assert 100 < len(set(expected)) < 700
+
+
+def test_the_pages_of_a_crowded_key_are_not_all_paired(strained):
+    values = crowd(2000, 40)
+    distinct = strained.createDataFrame(zip(values.tolist()), "fingerprint bigint").coalesce(2)
+    searches = plan_searches(distinct, len(values), 4, page_size=8)
+    n_pages, n_pairs = searches.selectExpr("count_if(others IS NULL)", "count(others)").first()
+    # Each of the five key masks takes 250 pages, and two are crowded and get five longer ones.
+    assert n_pairs < n_pages == pytest.approx((5 + 2 * 5) * 250, rel=0.02)
+
+
 def test_a_long_chain_and_a_large_star_each_become_one_component(strained):
     session = strained.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
