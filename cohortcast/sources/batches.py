@@ -4,6 +4,7 @@ A table is a folder of numbered batches, each written by one Spark job. A batch
 ``_SUCCESS`` marker in it, so readers never see half of a write. Nothing is ever changed or removed.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -14,6 +15,13 @@ from pyspark.sql import functions as F
 from cohortcast.operators.joins import lookup
 from cohortcast.sources import files
 
+# What a stream writes is named with this, and then the number of its micro-batch.
+STREAM_PREFIX = "batch-"
+SHELF_SIZE = 1000
+
+_MICRO_BATCH = re.compile(rf"{STREAM_PREFIX}(\d+)")
+_SHELF = "shelf"
+
 
 class Batch(NamedTuple):
     number: int
@@ -26,15 +34,25 @@ def unique_name(prefix: str) -> str:
 
 
 class BatchFolder:
-    """The subfolders ``<number>-<name>`` of a folder. One job at a time may add to it."""
+    """The subfolders ``<number>-<name>`` of a folder. One job at a time may add to it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    From number ``shelf_size`` on, they lie in further subfolders, the shelves, which hold that many each. A shelf is
+    listed only when a search reaches it, so appending does not slow down as a stream goes on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shelf_size: int = SHELF_SIZE):
         self.spark = spark
         self.path = path
+        self.shelf_size = shelf_size
 
     def complete(self, name: str | None = None) -> Iterator[Batch]:
-        """The batches that were written to the end, or those of one name, newest first."""
-        for batch in reversed(self._started()):
+        """The batches that were written to the end, or those of one name, newest first.
+
+        Micro-batches are written in order, so the search for one ends at an earlier one.
+        """
+        for batch in self._started(self.path):
+            if name and _is_earlier_micro_batch(batch.name, name):
+                return
             if name in (None, batch.name) and files.exists(self.spark, f"{batch.path}/_SUCCESS"):
                 yield batch
 
@@ -43,12 +61,23 @@ class BatchFolder:
 
     def next_batch(self, name: str) -> Batch:
         """Where to write next. What a stopped write left behind keeps its number and is passed over."""
-        number = max((batch.number for batch in self._started()), default=0) + 1
-        return Batch(number, name, f"{self.path}/{number:08d}-{name}")
-
-    def _started(self) -> list[Batch]:
-        parts = ((child, *child.partition("-")) for child in files.child_names(self.spark, self.path))
-        return [Batch(int(no), name, f"{self.path}/{child}") for child, no, _, name in parts if no.isdigit()]
+        number = next((batch.number for batch in self._started(self.path)), 0) + 1
+        shelf = number // self.shelf_size
+        folder = f"{self.path}/{_SHELF}-{shelf:08d}" if shelf else self.path
+        return Batch(number, name, f"{folder}/{number:08d}-{name}")
+
+    def _started(self, folder: str) -> Iterator[Batch]:
+        for child in reversed(files.child_names(self.spark, folder)):
+            head, _, name = child.partition("-")
+            if head == _SHELF:
+                yield from self._started(f"{folder}/{child}")
+            elif head.isdigit():
+                yield Batch(int(head), name, f"{folder}/{child}")
+
+
+def _is_earlier_micro_batch(name: str, than: str) -> bool:
+    ours, theirs = _MICRO_BATCH.fullmatch(name), _MICRO_BATCH.fullmatch(than)
+    return bool(ours and theirs) and int(ours[1]) < int(theirs[1])
 
 
 def from_last_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from cohortcast.operators.checks import require_complete, require_unique
 from cohortcast.operators.lineage import materialize
 from cohortcast.schemas import LEDGER_COHORT, TABLES
 from cohortcast.sources import files
-from cohortcast.sources.batches import BatchFolder
+from cohortcast.sources.batches import Batch, BatchFolder
 from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
 
 LEDGER_SCHEMA = TABLES["run_ledger"]
@@ -28,6 +28,9 @@ class LedgerFile:
         snapshot = self.snapshots.newest(name)
         if snapshot is None:
             raise FileNotFoundError(f"There is no ledger in {self.snapshots.path}")
+        return self.read_snapshot(snapshot)
+
+    def read_snapshot(self, snapshot: Batch) -> DataFrame:
         return read_csv(self.spark, snapshot.path, LEDGER_SCHEMA)
 
     def save(self, ledger: DataFrame, name: str) -> None:

@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortcast.schemas import GRADE_4, Cohort
-from cohortcast.sources.batches import BatchTable, MergedTable
+from cohortcast.sources import files
+from cohortcast.sources.batches import BatchFolder, BatchTable, MergedTable
 from cohortcast.sources.datasets import RAW, DatasetStore
 from cohortcast.sources.ledger_file import LEDGER_SCHEMA, LedgerFile
 from cohortcast.sources.registry import DatasetRegistry
@@ -40,6 +41,29 @@ def test_partitioned_batches_are_read_together(spark, work):
     assert rows_of(table.read_current(["key"])) == [("a", 3), ("b", 2)]
 
 
+def test_batches_are_read_across_shelves(spark, work):
+    table = BatchTable(spark, work)
+    table.batches = BatchFolder(spark, work, shelf_size=2)
+    for n, key in enumerate("abab"):
+        table.append(counts(spark, (key, n)).coalesce(1))
+    assert [batch.number for batch in table.batches.complete()] == [4, 3, 2, 1]
+    assert rows_of(BatchTable(spark, work).read_current(["key"])) == [("a", 2), ("b", 3)]
+
+
+def test_a_new_micro_batch_lists_only_the_last_shelf(spark, work, monkeypatch):
+    folder = BatchFolder(spark, work, shelf_size=10)
+    for name in ["planned", *(f"batch-{n}" for n in range(33)), "launched"]:
+        path = Path(folder.next_batch(name).path)
+        path.mkdir(parents=True)
+        (path / "_SUCCESS").touch()
+    assert [folder.newest(name).number for name in ("planned", "batch-9", "batch-32", None)] == [1, 11, 34, 35]
+
+    listed, child_names = set(), files.child_names
+    monkeypatch.setattr(files, "child_names", lambda session, path: listed.add(path) or child_names(session, path))
+    assert folder.newest("batch-33") is None and folder.next_batch("batch-33").number == 36
+    assert listed == {work, f"{work}/shelf-00000003"}
+
+
 def test_a_stopped_write_is_not_seen_and_a_finished_one_not_repeated(spark, work):
     table = BatchTable(spark, work)
     with pytest.raises(PySparkException):
