@@ -61,7 +61,9 @@ class BatchFolder:
 
     def next_batch(self, name: str) -> Batch:
         """Where to write next. What a stopped write left behind keeps its number and is passed over."""
-        number = next((batch.number for batch in self._started(self.path)), 0) + 1
+        return self.locate(next((batch.number for batch in self._started(self.path)), 0) + 1, name)
+
+    def locate(self, number: int, name: str) -> Batch:
         shelf = number // self.shelf_size
         folder = f"{self.path}/{_SHELF}-{shelf:08d}" if shelf else self.path
         return Batch(number, name, f"{folder}/{number:08d}-{name}")
@@ -184,3 +186,31 @@ class MergedTable:
             if batch.name == self._MERGED:
                 break
         return live
+
+
+class IndexedTable:
+    """A log with an ``index`` of the groups in each batch, so that reading a few groups opens only their batches."""
+
+    def __init__(self, log: BatchTable, index: BatchTable, keys: Sequence[str]):
+        self._log = log
+        self._index = MergedTable(index, DataFrame.distinct)
+        self._keys = keys
+
+    def append_once(self, name: str, build: Callable[[], DataFrame]) -> None:
+        """As in ``BatchTable``. The batch counts for ``read_groups`` once it is in the index too."""
+        groups = self._log.append_once(name, build).select(*self._keys)
+        place = {"number": F.lit(self._log.batches.newest(name).number), "name": F.lit(name)}
+        self._index.upsert(name, lambda: groups.withColumns(place))
+
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+    def read_groups(self, groups: DataFrame) -> DataFrame | None:
+        """The rows of the distinct ``groups``, or None if there are none."""
+        if not self._index.exists():
+            return None
+        places = self._index.read(only=groups).select("number", "name").distinct().collect()
+        if not places:
+            return None
+        rows = self._log.read_batches([self._log.batches.locate(*place) for place in places])
+        return lookup(rows, groups, self._keys, "left_semi")

@@ -7,11 +7,11 @@ from cohortcast.functions.metrics import prediction
 from cohortcast.functions.missing import known
 from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import latest
-from cohortcast.operators.joins import join_on, lookup
+from cohortcast.operators.joins import join_on
 from cohortcast.operators.lineage import materialize
 from cohortcast.plans.prediction.stored_models import current_models, predict
 from cohortcast.schemas import COHORT, GRADE_4, IS_TARGET, PROBABILITY, ROW_KEY, SUBJECT_ROW_KEY, Subject
-from cohortcast.sources.batches import MergedTable
+from cohortcast.sources.batches import IndexedTable, MergedTable
 from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace, follow, read_arrivals
 
@@ -29,18 +29,16 @@ def stream_score_arriving_pupils(
     """Score each target row once, when it first arrives, with the model that its cohort had when the job started.
 
     A pupil whose cohort has no model is recorded without a score. The stream keeps no state: the row keys in
-    the results tell who has been scored, and only those of a batch's own cohorts are compared.
+    the results tell who has been scored, and only the files that hold the arriving cohorts are read.
     """
     folder = Workspace.open(spark, work_dir).subfolder(f"streams/arriving_pupils/{subject.code}")
-    results = folder.table("results")
+    results = IndexedTable(folder.table("results"), folder.table("cohort_index"), COHORT)
     models = materialize(current_models(spark, tables_dir, work_dir, subject))
 
     def first_scores(pupils: DataFrame) -> DataFrame:
         scored = latest(predict(pupils, models, subject), ROW_KEY, [PROBABILITY])
-        if not results.exists():
-            return scored
-        earlier = lookup(results.read().select(*ROW_KEY), pupils.select(*COHORT).distinct(), COHORT, "left_semi")
-        return join_on(scored, earlier, ROW_KEY, "left_anti")
+        earlier = results.read_groups(pupils.select(*COHORT).distinct())
+        return scored if earlier is None else join_on(scored, earlier.select(*ROW_KEY), ROW_KEY, "left_anti")
 
     def add_results(pupils: DataFrame, batch: str) -> None:
         results.append_once(batch, lambda: first_scores(pupils))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.schemas import GRADE_4, Cohort
 from cohortcast.sources import files
-from cohortcast.sources.batches import BatchFolder, BatchTable, MergedTable
+from cohortcast.sources.batches import BatchFolder, BatchTable, IndexedTable, MergedTable
 from cohortcast.sources.datasets import RAW, DatasetStore
 from cohortcast.sources.ledger_file import LEDGER_SCHEMA, LedgerFile
 from cohortcast.sources.registry import DatasetRegistry
@@ -64,6 +64,18 @@ def test_a_new_micro_batch_lists_only_the_last_shelf(spark, work, monkeypatch):
     assert listed == {work, f"{work}/shelf-00000003"}
 
 
+def test_reading_groups_opens_only_the_batches_that_hold_them(spark, work):
+    table = IndexedTable(BatchTable(spark, f"{work}/log"), BatchTable(spark, f"{work}/index"), ["key"])
+    wanted = counts(spark, ("a", 0), (None, 0)).select("key")
+    assert table.read_groups(wanted) is None
+    table.append_once("first", lambda: counts(spark, ("b", 1)))
+    assert table.read_groups(wanted) is None
+    table.append_once("second", lambda: counts(spark, ("a", 2), ("b", 3), (None, 4)))
+    found = table.read_groups(wanted)
+    assert rows_of(found.select("n")) == [(2,), (4,)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"00000002-second"}
+
+
 def test_a_stopped_write_is_not_seen_and_a_finished_one_not_repeated(spark, work):
     table = BatchTable(spark, work)
     with pytest.raises(PySparkException):
