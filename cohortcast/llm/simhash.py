@@ -6,7 +6,7 @@ bounded size. A page is one tree of the index. It is searched against itself and
 in other pages, against those whose root is near enough.
 
 A large family of near copies crowds one key with many pages, which are not paired. Its fingerprints are indexed again
-under longer keys until none is crowded. So a page has few partners, and no link is missed.
+under longer keys until none is crowded. So a page's partners are bounded, and no link is missed.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,9 @@ from cohortcast.operators.lineage import materialize_pass, materialize_table
 
 PAGE_SIZE = 8192
 
+# Up to this many pages of one key, pairing them costs less than indexing them again.
+KEY_PAGES = 64
+
 _SEED = 42
 _KEY = ["key_mask", "key"]
 _PAGE = "key_mask bigint, edge_keys array<bigint>, mask bigint, pattern bigint, fingerprints array<bigint>"
@@ -95,17 +98,21 @@ def _label(docs: DataFrame, shingle: int, max_distance: int, text: str, doc_id:
     )
 
 
-def link_fingerprints(distinct: DataFrame, n_distinct: int, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, n_distinct: int, max_distance: int, page_size: int = PAGE_SIZE, key_pages: int = KEY_PAGES
+) -> DataFrame:
     """Links that connect the same fingerprints as all pairs within the distance do, without listing all pairs."""
-    searches = plan_searches(distinct, n_distinct, max_distance, page_size)
+    searches = plan_searches(distinct, n_distinct, max_distance, page_size, key_pages)
     return searches.repartition("page", "other_page").mapInArrow(partial(_search, max_distance), LINKS)
 
 
-def plan_searches(distinct: DataFrame, n_distinct: int, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def plan_searches(
+    distinct: DataFrame, n_distinct: int, max_distance: int, page_size: int = PAGE_SIZE, key_pages: int = KEY_PAGES
+) -> DataFrame:
     """A row for each page's ``fingerprints`` alone, and one with the ``others`` of each page that it has to meet.
 
-    A key is crowded if it lies in more than ``2**max_distance`` pages. Its fingerprints then vary in more than
-    ``max_distance`` bits, which is enough to make longer keys from.
+    A key is crowded if it lies in more pages than both ``key_pages`` and ``2**max_distance``. Its fingerprints then
+    vary in more than ``max_distance`` bits, which is enough to make longer keys from.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("The distance must be from 0 to 31 bits")
@@ -114,8 +121,8 @@ def plan_searches(distinct: DataFrame, n_distinct: int, max_distance: int, page_
     while True:
         pages = _build_pages(entries, page_size)
         edges = pages.withColumn("key", F.explode(F.array_distinct("edge_keys")))
-        crowded_keys = edges.groupBy(*_KEY).count().where(F.col("count") > 2**max_distance).drop("count")
-        crowded = LookupTable(crowded_keys, _KEY, n_keys="count(*)")
+        crowded_keys = edges.groupBy(*_KEY).count().where(F.col("count") > max(key_pages, 2**max_distance))
+        crowded = LookupTable(crowded_keys.drop("count"), _KEY, n_keys="count(*)")
         searches.append(_pair_pages(pages, crowded.attach(edges, "left_anti"), max_distance))
         if not crowded.measured["n_keys"]:
             return reduce(DataFrame.unionByName, searches)

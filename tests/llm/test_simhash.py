@@ -65,7 +65,7 @@ def crowd(n_values, n_varying):
 def test_no_link_is_lost_in_a_crowd_whose_keys_are_lengthened_twice(spark):
     values = np.union1d(crowd(700, 24), random_walks(2, 30))
     distinct = spark.createDataFrame(zip(values.tolist()), "fingerprint bigint").coalesce(2)
-    links = np.array(link_fingerprints(distinct, len(values), 4, page_size=2).collect())
+    links = np.array(link_fingerprints(distinct, len(values), 4, page_size=2, key_pages=16).collect())
     expected = smallest_reachable(values.view(np.uint64), 4)
     assert unite(np.arange(len(values)), *values.searchsorted(links.T)).tolist() == expected.tolist()
     assert 100 < len(set(expected)) < 700
