@@ -44,6 +44,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, with the scheme and host that Spark takes it to have."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def signature(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when the size, the number of files or the time of one of the paths does."""
     facts = []
