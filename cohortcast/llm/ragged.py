@@ -1,5 +1,7 @@
 """Many lists in one flat array: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,3 +50,12 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         column = column.combine_chunks()
     lengths = column.value_lengths().fill_null(0).to_numpy()
     return column.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths)
+
+
+def parts_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to at most ``limit``, or that hold a single larger element."""
+    filled, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        end = max(start + 1, int(filled.searchsorted(filled[start] + limit, "right")) - 1)
+        yield slice(start, end)
+        start = end

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortcast.llm.ragged import bounds_of, spread
+from cohortcast.llm.ragged import bounds_of, parts_within, spread
 
 # A task's working memory is a fixed multiple of this, or of the longest text if that is longer.
 BLOCK_BYTES = 2 * 2**20
@@ -142,6 +142,18 @@ def add_columns(
     return rows.withColumn(holder, function(packed)).withColumns(added).drop(holder)
 
 
+def valid_text(name: str) -> Column:
+    """The column as text, in which null is empty and broken UTF-8 is U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in blocks of about ``BLOCK_BYTES`` of their column ``text``, which must have no nulls."""
+    for batch in batches:
+        for part in parts_within(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+            yield batch[part]
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().int}"
