@@ -1,9 +1,10 @@
 """Shards of equal bytes by sampled splitters, in DataFrame functions only.
 
-Records are ordered by a hashed key. A sample in which each record counts by its size gives quantile boundaries, and
-these cut the keys into ranges small enough for one task. The ranges are measured, and overfull ones are sampled and
-cut again. A record's exact byte offset is then its range's start plus a running sum within the range, so a shard
-ends where it is full and not where the sample guessed.
+Records are ordered by a key: the hash of their group, then that of their identity. A sample in which each record
+counts by its size gives quantile boundaries, and these cut the keys into ranges small enough for one task, so a large
+group spans several. The ranges are measured, and overfull ones are sampled and cut again. A record's exact byte offset
+is then its range's start plus a running sum within the range, so a shard ends where it is full and not where the
+sample guessed.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import LookupTable
+from cohortcast.functions.sql import named
 from cohortcast.operators.lineage import materialize_pass
 from cohortcast.settings import SHUFFLE_PARTITIONS
 
+Key = tuple[int, int]
+
+_KEY = ("group", "identity")
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 16
 _OVERFULL = 2
-_TASK_BYTES = 256 * 2**20
 
 
 def assign_shards(
@@ -27,14 +30,14 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0 to ``n_shards - 1``, and ``slot``, which counts a shard's rows from 0 without gaps.
 
-    Rows equal in ``group`` lie side by side in one shard, unless they outweigh the largest row and also either
-    ``tolerance`` of a shard or the 256 MiB that one task should get. Such a group is scattered by ``identity``. A
-    shard's total ``size`` in bytes differs from the mean by no more than the heaviest thing that is kept together.
-    The result does not depend on the input's order.
+    Rows equal in ``group`` always follow each other, and a shard ends at the border between groups that is nearest
+    to where it is full. That end may be off by the largest row's ``size`` or by ``tolerance`` of a shard, whichever
+    is more. Only where no border is that near does a group go on in the next shard; its rows are marked
+    ``is_parted``. The result does not depend on the input's order.
 
-    A null or negative size counts as 0, and null is a group or identity like any other. Rows equal in both, such as
-    repeated rows, share a shard and take slots of their own. All columns are kept but ``shard`` and ``slot``, which
-    are replaced. An empty table stays empty, and with fewer rows than shards some shards have none.
+    A null or negative size counts as 0, and null is a group or identity like any other. Repeated rows take slots of
+    their own. All columns are kept but the three new ones, which are replaced. An empty table stays empty, and with
+    fewer rows than shards some shards have none.
     """
     if n_shards < 1 or tolerance <= 0:
         raise ValueError("There must be at least one shard, and a tolerance above 0")
@@ -46,22 +49,19 @@ def assign_shards(
     )
     weights, measured = materialize_pass(records.drop("record"), total="sum(size)", largest="max(size)")
     total = measured["total"] or 1
-    heaviest_whole = max(measured["largest"] or 0, min(tolerance * total / n_shards, _TASK_BYTES))
-    group_sizes = weights.groupBy("group").agg(F.sum("size").alias("group_size"))
-    heavy = LookupTable(group_sizes.where(F.col("group_size") > heaviest_whole), ["group"])
-
-    def keyed(side: DataFrame) -> DataFrame:
-        key = F.when(F.col("group_size").isNull(), F.col("group")).otherwise(F.xxhash64("group", "identity"))
-        return heavy.attach(side).withColumn("key", key).drop("group", "group_size")
-
-    range_bytes = total / (_RANGES_PER_TASK * SHUFFLE_PARTITIONS.of(rows.sparkSession))
-    splitters, ranges = choose_splitters(keyed(weights), range_bytes)
-
-    firsts = _place(keyed(weights), splitters, ranges, n_shards).groupBy("shard").agg(F.min("position"))
-    first_position = dict(firsts.collect())
-    slot = F.col("position") - _numbers([first_position.get(shard, 0) for shard in range(n_shards)])[F.col("shard")]
-    record = F.col("record").withField("shard", F.col("shard")).withField("slot", slot)
-    return _place(keyed(records), splitters, ranges, n_shards).select(record.alias("record")).select("record.*")
+    splitters, ranges = choose_splitters(weights, total / (_RANGES_PER_TASK * SHUFFLE_PARTITIONS.of(rows.sparkSession)))
+
+    full_at = [total * shard // n_shards for shard in range(1, n_shards)]
+    slack = max(measured["largest"] or 0, tolerance * total / n_shards)
+    firsts, parted = _shard_starts(_place(weights, splitters, ranges), full_at, slack)
+    record = (
+        F.col("record")
+        .withField("shard", F.col("shard"))
+        .withField("slot", F.col("position") - _numbers([0, *firsts])[F.col("shard")])
+        .withField("is_parted", F.array_contains(_numbers(parted), F.col("group")))
+    )
+    placed = _place(records, splitters, ranges).withColumn("shard", _n_at_most([firsts], [F.col("position")]))
+    return placed.select(record.alias("record")).select("record.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -70,60 +70,43 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def choose_splitters(weights: DataFrame, range_bytes: float) -> tuple[list[int], list[Row]]:
-    """Keys that cut the ``key``s into ranges of about ``range_bytes`` of ``size``, and the ranges' measurements.
+def choose_splitters(weights: DataFrame, range_bytes: float) -> tuple[list[Key], list[Row]]:
+    """Keys that cut the rows into ranges of about ``range_bytes`` of ``size``, and the ranges' measurements.
 
     A splitter is the first key of its range. No range holds over twice its share, unless it is a single key.
     """
     splitters, overfull, stride = [], [0], range_bytes / _SAMPLES_PER_RANGE
+    of_weighty_keys = f"(struct({', '.join(_KEY)})) FILTER (WHERE size > 0)"
+    measures = named(n_bytes="sum(size)", n_rows="count(*)", divisible=f"min{of_weighty_keys} < max{of_weighty_keys}")
     while overfull:
         # A record is drawn with the chance size / stride, so the sample does not grow with the data.
-        luck = F.pmod(F.xxhash64("key", "identity", F.lit(len(splitters))), F.lit(2**32)) / 2**32
+        luck = F.pmod(F.xxhash64(*_KEY, F.lit(len(splitters))), F.lit(2**32)) / 2**32
         drawn = weights.where(luck * stride < F.col("size")).withColumn("range", _range_of(splitters))
-        sample = drawn.where(F.array_contains(_numbers(overfull), F.col("range"))).groupBy("range", "key")
+        sample = drawn.where(F.array_contains(_numbers(overfull), F.col("range"))).groupBy("range", *_KEY)
         weighted = sample.agg(F.sum(F.greatest("size", F.lit(stride)))).collect()
         splitters = sorted({*splitters, *_quantiles(sorted(weighted), range_bytes)})
 
-        ranges = (
-            weights.groupBy(_range_of(splitters).alias("range"))
-            .agg(
-                F.sum("size").alias("n_bytes"),
-                F.count("*").alias("n_rows"),
-                F.expr("min(key) FILTER (WHERE size > 0) < max(key) FILTER (WHERE size > 0) AS divisible"),
-            )
-            .collect()
-        )
+        ranges = weights.groupBy(_range_of(splitters).alias("range")).agg(*measures).collect()
         overfull = [each.range for each in ranges if each.divisible and each.n_bytes > _OVERFULL * range_bytes]
         stride /= 4
     return splitters, ranges
 
 
-def _quantiles(sample: Sequence[tuple[int, int, float]], range_bytes: float) -> list[int]:
+def _quantiles(sample: Sequence[tuple[int, int, int, float]], range_bytes: float) -> list[Key]:
     """Within each range, the sampled keys that would take the weight since the last splitter over the share."""
     splitters, current, filled = [], None, 0.0
-    for number, key, weight in sample:
+    for number, group, identity, weight in sample:
         if number != current:
             current, filled = number, 0.0
         if filled + weight > range_bytes:
-            splitters.append(key)
+            splitters.append((group, identity))
             filled = 0.0
         filled += weight
     return splitters
 
 
-def _range_of(splitters: Sequence[int]) -> Column:
-    """How many splitters are at most ``key``, by binary search."""
-    table = _numbers(splitters)
-    steps = _numbers([2**power for power in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= F.col("key"), passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def _place(rows: DataFrame, splitters: Sequence[int], ranges: Sequence[Row], n_shards: int) -> DataFrame:
-    """Add each row's ``position`` among all rows, and the ``shard`` in which the middle of its key's bytes lies."""
+def _place(rows: DataFrame, splitters: Sequence[Key], ranges: Sequence[Row]) -> DataFrame:
+    """Add each row's ``position`` among all rows, and the ``offset`` of its first byte among all bytes."""
     n_bytes, n_rows = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
     for each in ranges:
         n_bytes[each.range], n_rows[each.range] = each.n_bytes, each.n_rows
@@ -131,12 +114,57 @@ def _place(rows: DataFrame, splitters: Sequence[int], ranges: Sequence[Row], n_s
     def before_range(amounts: list[int]) -> Column:
         return _numbers(list(accumulate(amounts, initial=0)))[F.col("range")]
 
-    by_key = Window.partitionBy("range").orderBy("key")
-    end = before_range(n_bytes) + F.sum("size").over(by_key)
-    middle = end - F.sum("size").over(by_key.rangeBetween(Window.currentRow, Window.currentRow)) / 2
-    shard = F.least(F.floor(middle * n_shards / max(sum(n_bytes), 1)), F.lit(n_shards - 1)).cast("int")
-    position = before_range(n_rows) + F.row_number().over(by_key.orderBy("key", "identity")) - 1
-    return rows.withColumn("range", _range_of(splitters)).withColumns({"shard": shard, "position": position})
+    so_far = Window.partitionBy("range").orderBy(*_KEY, "size").rowsBetween(Window.unboundedPreceding, 0)
+    offset = before_range(n_bytes) + F.sum("size").over(so_far) - F.col("size")
+    position = before_range(n_rows) + F.row_number().over(so_far) - 1
+    return rows.withColumn("range", _range_of(splitters)).withColumns({"offset": offset, "position": position})
+
+
+def _shard_starts(placed: DataFrame, full_at: Sequence[int], slack: float) -> tuple[list[int], list[int]]:
+    """The first position of each shard but the first, and the groups that are parted.
+
+    Only the rows in which a shard becomes full are fetched, each with the two borders of its group.
+    """
+    start, end = F.col("offset"), F.col("offset") + F.col("size")
+    fills_a_shard = _n_at_most([full_at], [start - 1]) < _n_at_most([full_at], [end - 1])
+    borders = named(before="array(offset, position)", after="array(offset + size, position + 1)")
+    filling = (
+        placed.select("group", *borders, fills_a_shard.alias("fills_a_shard"))
+        .groupBy("group")
+        .agg(
+            *named(
+                of_group="array(min(before), max(after))",
+                of_rows="collect_list(array(before, after)) FILTER (WHERE fills_a_shard)",
+            )
+        )
+        .select("group", "of_group", F.explode("of_rows").alias("of_row"))
+    )
+    remaining, firsts, parted = list(reversed(full_at)), [], set()
+    for row in sorted(filling.collect(), key=lambda each: each.of_row):
+        while remaining and remaining[-1] < row.of_row[1][0]:
+            wanted = remaining.pop()
+            distance, first = min((abs(offset - wanted), position) for offset, position in row.of_group)
+            if distance > slack:
+                _, first = min((abs(offset - wanted), position) for offset, position in row.of_row)
+                parted.add(row.group)
+            firsts.append(first)
+    return firsts, sorted(parted)
+
+
+def _range_of(splitters: Sequence[Key]) -> Column:
+    return _n_at_most([[key[at] for key in splitters] for at in range(len(_KEY))], list(map(F.col, _KEY)))
+
+
+def _n_at_most(fields: Sequence[Sequence[int]], value: Sequence[Column]) -> Column:
+    """How many entries of a sorted table are at most the value, by binary search. Both are given field by field."""
+    tables, n_entries = list(map(_numbers, fields)), len(fields[0])
+    steps = _numbers([2**power for power in reversed(range(n_entries.bit_length()))]).cast("array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        entry = F.array(*(F.get(table, passed + step - 1) for table in tables))
+        return F.when((passed + step <= n_entries) & (entry <= F.array(*value)), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _numbers(values: Sequence[int]) -> Column:
