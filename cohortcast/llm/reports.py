@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm import pieces
 from cohortcast.llm.captures import assemble_captures
+from cohortcast.llm.collocations import find_collocations, strongest
 from cohortcast.llm.decontamination import find_contamination
+from cohortcast.llm.lexical_search import search_documents
 from cohortcast.llm.licenses import scan_licenses
 from cohortcast.llm.neighbour_graph import build_graph
 from cohortcast.llm.neighbour_search import search_graph
@@ -16,13 +18,17 @@ from cohortcast.llm.sharding import assign_shards
 from cohortcast.llm.simhash import near_duplicates
 from cohortcast.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_path
 from cohortcast.llm.token_counts import count_tokens
+from cohortcast.llm.token_records import read_token_records, write_token_records
 from cohortcast.llm.toxicity import score_toxicity
 from cohortcast.llm.verdicts import QUALITY, TOXICITY, learn_quality, learn_toxicity
 from cohortcast.llm.warc import read_records, write_archives
-from cohortcast.operators.lineage import shared_folder
+from cohortcast.operators.grouping import running_totals
+from cohortcast.operators.lineage import materialize_table, shared_folder
 
 __all__ = [
     "archive_round_trip",
+    "benchmark_matches",
+    "collocation_report",
     "contamination_report",
     "license_report",
     "near_duplicate_report",
@@ -31,6 +37,7 @@ __all__ = [
     "quality_report",
     "shard_manifest",
     "token_budget",
+    "token_record_round_trip",
     "toxicity_report",
 ]
 
@@ -65,13 +72,16 @@ def token_budget(
 
 
 def shard_manifest(spark: SparkSession, tables_dir: str, n_shards: int = 16) -> DataFrame:
-    """Give every document a shard and a slot, so that the shards have nearly equal bytes and copies lie together."""
+    """Give every document a shard and a slot, so that the shards have nearly equal bytes and copies lie together.
+
+    Copies that are too many to end a shard at either side of them go on in the next shard, and are ``is_parted``.
+    """
     text = F.coalesce("text", F.lit(""))
     entries = read_corpus_table(spark, tables_dir, "documents").select(
         "doc_id", (_n_bytes() + 1).alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("copy")
     )
     return assign_shards(entries, n_shards, F.col("size"), F.col("copy"), F.col("doc_id")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "is_parted"
     )
 
 
@@ -143,6 +153,32 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TOXICITY.report(score_toxicity(docs, model, output="score"))
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents for every benchmark item by their common terms, and report the ``k`` best."""
+    docs, benchmark = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, benchmark, k)
+
+
+def token_record_round_trip(
+    spark: SparkSession, tables_dir: str, records_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids as binary records, read them back, and report where each starts."""
+    records_dir = records_dir or f"{shared_folder(spark)}/token-records-{uuid.uuid4().hex}"
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    write_token_records(docs, records_dir, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
+    digests = read_token_records(spark, records_dir, packed=True).selectExpr(
+        "doc_id", "file", "offset", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+    placed = running_totals(materialize_table(digests), [], ["file", "offset"], n_so_far=F.col("n_tokens"))
+    return placed.selectExpr("doc_id", "n_so_far - n_tokens AS start", "n_tokens", "ids_crc32")
+
+
+def collocation_report(spark: SparkSession, tables_dir: str, limit: int = 2000, min_count: int = 10) -> DataFrame:
+    """Report each language's strongest collocations of two or three words."""
+    found = find_collocations(read_corpus_table(spark, tables_dir, "documents"), max_words=3, min_count=min_count)
+    return strongest(found, limit).selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
 

@@ -5,6 +5,7 @@ import zlib
 from functools import partial
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,12 @@ from tests.support.compare import assert_same_rows
 from tests.support.session import sample_tables, started_together
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
-WITH_SQL = [reports.archive_round_trip, reports.contamination_report]
+WITH_SQL = [
+    reports.archive_round_trip,
+    reports.contamination_report,
+    reports.benchmark_matches,
+    reports.collocation_report,
+]
 ON_SAMPLES = [
     *WITH_SQL,
     reports.piece_round_trip,
@@ -27,8 +33,16 @@ ON_SAMPLES = [
     reports.license_report,
     reports.quality_report,
     reports.toxicity_report,
+    reports.token_record_round_trip,
+]
+ON_EMPTY_TABLES = [
+    reports.nearest_neighbours,
+    reports.near_duplicate_report,
+    reports.archive_round_trip,
+    reports.benchmark_matches,
+    reports.token_record_round_trip,
+    reports.collocation_report,
 ]
-ON_EMPTY_TABLES = [reports.nearest_neighbours, reports.near_duplicate_report, reports.archive_round_trip]
 
 
 def sample(name):
@@ -100,6 +114,14 @@ def test_token_counts_are_those_of_the_library(result_of):
     assert (rows.over_limit == (rows.chars_within_budget < rows.text.str.len())).all()
 
 
+def test_the_records_hold_the_ids_of_the_library_in_order(result_of):
+    rows = with_texts(result_of(reports.token_record_round_trip)).sort_values("doc_id")
+    library = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+    ids = [np.array([*each.ids, 0], "<u4") for each in library.encode_batch(list(rows.text), add_special_tokens=False)]
+    assert list(zip(rows.n_tokens, rows.ids_crc32)) == [(len(own), zlib.crc32(own)) for own in ids]
+    assert list(rows.start) == list(rows.n_tokens.cumsum() - rows.n_tokens)
+
+
 def test_the_manifest_has_shards_of_nearly_equal_bytes(result_of):
     rows = with_texts(result_of(reports.shard_manifest))
     assert list(zip(rows["size"], rows.text_crc32)) == [(len(b) + 1, zlib.crc32(b)) for b in map(str.encode, rows.text)]
