@@ -38,11 +38,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop the documents that held nothing else."""
+    """Cut benchmark passages out of the texts, and drop the documents that held nothing else.
+
+    If the table has ``n_chars``, that follows the shortened text.
+    """
     benchmark, length = read_corpus_table(spark, sf_dir, "benchmark"), unused_name()
     cleaned = remove_contamination(docs.withColumn(length, F.octet_length("text")), benchmark, window=10)
-    n_chars = F.when(F.octet_length("text") < F.col(length), F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).drop(length)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.octet_length("text") < F.col(length), F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars)
+    return cleaned.drop(length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
