@@ -11,6 +11,7 @@ from cohortcast.operators.lineage import materialize
 from cohortcast.plans.ledger.stages import DONE, INGESTION, LAUNCHED, NOT_DONE, TRAINING, Stage, open_ledger
 from cohortcast.schemas import LEDGER_COHORT
 from cohortcast.sources.datasets import RAW
+from cohortcast.sources.ledger_file import LedgerFile
 from cohortcast.sources.workspace import Workspace
 
 DEFAULT_CAP = 10
@@ -51,6 +52,11 @@ def launch(
     return mark_launched(waves, stage, F.expr("wave_no IS NOT NULL"))
 
 
+def _save_launches(ledger: LedgerFile, stage: Stage, eligible: Column, cap: int, first_wave_only: bool) -> DataFrame:
+    name = "ingestions-launched" if stage is INGESTION else "trainings-launched"
+    return ledger.update(name, lambda plan: materialize(launch(plan, stage, eligible, cap, first_wave_only)))
+
+
 def launch_ingest_runs(
     spark: SparkSession,
     tables_dir: str,
@@ -62,9 +68,7 @@ def launch_ingest_runs(
 ) -> DataFrame:
     """Launch every ingestion that is not done, and save the ledger."""
     ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir, ledger_csv)
-    launched = materialize(launch(ledger.read(), INGESTION, INGESTION.is_pending, cap, first_wave_only))
-    ledger.save(launched, "ingestions-launched")
-    return launched
+    return _save_launches(ledger, INGESTION, INGESTION.is_pending, cap, first_wave_only)
 
 
 def launch_training_runs(
@@ -78,6 +82,5 @@ def launch_training_runs(
 ) -> DataFrame:
     """Launch every pending training whose ingestion allows it, name its input dataset, and save the ledger."""
     ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir, ledger_csv)
-    launched = materialize(launch(ledger.read(), TRAINING, may_train(), cap, first_wave_only))
-    ledger.save(launched, "trainings-launched")
+    launched = _save_launches(ledger, TRAINING, may_train(), cap, first_wave_only)
     return launched.withColumn("dataset_name", F.when(F.expr("wave_no IS NOT NULL"), dataset_name(LEDGER_COHORT, RAW)))

@@ -60,7 +60,7 @@ def apply_statuses(ledger: DataFrame, statuses: DataFrame, stage: Stage) -> Data
 def _monitor(workspace: Workspace, tables_dir: str, stage: Stage, ledger_csv: str | None) -> DataFrame:
     ledger = open_ledger(workspace, tables_dir, ledger_csv)
     statuses = latest_statuses(read_table(workspace.spark, tables_dir, "run_events"))
-    ledger.save(apply_statuses(ledger.read(), statuses, stage), "monitored")
+    ledger.update("monitored", lambda plan: apply_statuses(plan, statuses, stage))
     return ledger.read()
 
 

@@ -44,9 +44,7 @@ def extend_ledger_from_config(spark: SparkSession, tables_dir: str, work_dir: st
     """Plan a run for every configured client, year, subject and moment that the ledger lacks, and save it."""
     ledger = open_ledger(Workspace.open(spark, work_dir), tables_dir)
     wanted = configured_cohorts(read_table(spark, tables_dir, "client_config"))
-    extended = materialize(extend_ledger(ledger.read(), wanted))
-    ledger.save(extended, "extended")
-    return extended
+    return ledger.update("extended", lambda plan: materialize(extend_ledger(plan, wanted)))
 
 
 def plan_imputation_runs(

@@ -39,6 +39,11 @@ class Stage:
     def is_pending(self) -> Column:
         return F.expr(f"NOT {self.column('est_fait')} <=> '{DONE}'")
 
+    @property
+    def is_new(self) -> Column:
+        """Not done, and never launched."""
+        return self.is_pending & F.expr(f"coalesce({self.column('id_serie')}, '') = ''")
+
     @property
     def is_complete(self) -> Column:
         return F.expr(f"{self.column('est_fait')} <=> '{DONE}' AND {self.column('code_sortie')} <=> '{COMPLETE}'")
@@ -65,7 +70,7 @@ def open_ledger(workspace: Workspace, tables_dir: str, ledger_csv: str | None =
     if ledger_csv:
         ledger.adopt(ledger_csv)
     elif not ledger.exists():
-        ledger.save(read_table(workspace.spark, tables_dir, "run_ledger"), "imported")
+        ledger.start(read_table(workspace.spark, tables_dir, "run_ledger"))
     return ledger
 
 

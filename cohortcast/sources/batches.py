@@ -6,13 +6,14 @@ A table is a folder of numbered batches, each written by one Spark job. A batch
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import lookup
+from cohortcast.operators.grouping import latest
+from cohortcast.operators.joins import LookupTable, lookup
 from cohortcast.sources import files
 
 # What a stream writes is named with this, and then the number of its micro-batch.
@@ -53,9 +54,12 @@ class BatchFolder:
         for batch in self._started(self.path):
             if name and _is_earlier_micro_batch(batch.name, name):
                 return
-            if name in (None, batch.name) and files.exists(self.spark, f"{batch.path}/_SUCCESS"):
+            if name in (None, batch.name) and self.is_complete(batch):
                 yield batch
 
+    def is_complete(self, batch: Batch) -> bool:
+        return files.exists(self.spark, f"{batch.path}/_SUCCESS")
+
     def newest(self, name: str | None = None) -> Batch | None:
         return next(self.complete(name), None)
 
@@ -127,21 +131,26 @@ class BatchTable:
 
     def read_subfolders(self, values: Iterable[object]) -> DataFrame:
         """The rows of the last batch that have one of the values in the column that it was divided by."""
-        newest = self.batches.newest()
-        wanted = {f"part={value}" for value in values}.intersection(files.child_names(self.spark, newest.path))
-        if not wanted:
-            return self.read_newest().limit(0)
-        return self.read_batches([newest._replace(path=f"{newest.path}/{name}") for name in sorted(wanted)])
+        return self.read_subfolders_of({self.batches.newest(): values})
+
+    def read_subfolders_of(self, values: Mapping[Batch, Iterable[object]]) -> DataFrame:
+        """``read_subfolders`` for any batches, each with its own values."""
+        parts = []
+        for batch, own in values.items():
+            wanted = {f"part={value}" for value in own}.intersection(files.child_names(self.spark, batch.path))
+            parts += [batch._replace(path=f"{batch.path}/{name}") for name in sorted(wanted)]
+        return self.read_batches(parts) if parts else self.read_newest().limit(0)
 
     def read_current(self, keys: Sequence[str]) -> DataFrame:
         """For each group, the rows of the last batch that has any: a batch replaces just the groups it holds."""
         batches = list(self.batches.complete())
-        return self.read_batches(batches) if len(batches) == 1 else from_last_batch(self._numbered_rows(batches), keys)
+        return self.read_batches(batches) if len(batches) == 1 else from_last_batch(self.read_numbered(batches), keys)
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
-        return self._numbered_rows(batches).drop("_batch_no")
+        return self.read_numbered(batches).drop("_batch_no")
 
-    def _numbered_rows(self, batches: Sequence[Batch]) -> DataFrame:
+    def read_numbered(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of the batches, each with its ``_batch_no``."""
         if not batches:
             raise FileNotFoundError(f"Nothing has been stored in {self.batches.path}")
         return self.spark.read.parquet(*(batch.path for batch in batches), recursiveFileLookup=True)
@@ -214,3 +223,42 @@ class IndexedTable:
             return None
         rows = self._log.read_batches([self._log.batches.locate(*place) for place in places])
         return lookup(rows, groups, self._keys, "left_semi")
+
+
+class GroupedTable:
+    """A table whose groups are replaced whole, also by nothing. Only batches that hold a current group are opened.
+
+    Its index tells in which batch each group lies, and whatever else was noted about the group. It is written last,
+    so the groups of a replacement all change at one moment.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self._rows = BatchTable(spark, f"{path}/rows")
+        self._index = MergedTable(BatchTable(spark, f"{path}/groups"), lambda rows: latest(rows, keys, ["stored_in"]))
+        self._keys = keys
+
+    def exists(self) -> bool:
+        return self._index.exists()
+
+    def replace(
+        self, rows: DataFrame, groups_of: Callable[[DataFrame], DataFrame], subfolder_by: str | None = None
+    ) -> DataFrame:
+        """Store and return the rows. Given them, ``groups_of`` lists the groups that they replace, with any notes."""
+        stored = self._rows.append(rows, subfolder_by=subfolder_by)
+        number = self._rows.batches.newest().number
+        # Named like a micro-batch, an upsert is not searched for among all the earlier ones.
+        self._index.upsert(f"{STREAM_PREFIX}{number}", lambda: groups_of(stored).withColumn("stored_in", F.lit(number)))
+        return stored
+
+    def groups(self, only: DataFrame | None = None) -> DataFrame:
+        """The groups with their notes, or those that ``only`` lists by some or all of the keys."""
+        return self._index.read(only).drop("stored_in")
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows of those groups."""
+        places = self._index.read(only).select(*self._keys, F.col("stored_in").alias("_batch_no"))
+        current = LookupTable(places, places.columns, numbers="array_join(collect_set(string(_batch_no)), ' ')")
+        batches = [self._rows.batches.locate(int(number), "rows") for number in current.measured["numbers"].split()]
+        if not batches:
+            return self._rows.read_newest().limit(0)
+        return current.attach(self._rows.read_numbered(batches), "left_semi").drop("_batch_no")

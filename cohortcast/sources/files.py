@@ -15,6 +15,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def claim(spark: SparkSession, folder: str, token: str) -> bool:
+    """Make the folder, with an empty file named ``token`` in it. Of all who try this, exactly one succeeds.
+
+    The folder is prepared under another name and renamed. A latecomer's ends up inside the winner's, where it does
+    no harm. This needs a file system that renames folders atomically, as HDFS and POSIX ones do.
+    """
+    file_system, draft = _locate(spark, f"{folder}-{token}")
+    file_system.create(_locate(spark, f"{folder}-{token}/{token}")[1]).close()
+    if not file_system.rename(draft, _locate(spark, folder)[1]) and not exists(spark, folder):
+        raise OSError(f"Could not make {folder}")
+    return exists(spark, f"{folder}/{token}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in the folder; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

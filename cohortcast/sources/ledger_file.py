@@ -1,12 +1,15 @@
 """The ledger of runs on disk: CSV, because people edit it by hand, and a new snapshot after every change."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.checks import require_complete, require_unique
 from cohortcast.operators.lineage import materialize
 from cohortcast.schemas import LEDGER_COHORT, TABLES
 from cohortcast.sources import files
-from cohortcast.sources.batches import Batch, BatchFolder
+from cohortcast.sources.batches import Batch
+from cohortcast.sources.commits import SharedFolder
 from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
 
 LEDGER_SCHEMA = TABLES["run_ledger"]
@@ -14,11 +17,11 @@ LEDGER_COLUMNS = tuple(LEDGER_SCHEMA.fieldNames())
 
 
 class LedgerFile:
-    """A folder of snapshots. One that a stop left half written is passed over, and the one before it holds."""
+    """A folder of snapshots that several jobs may change at once. One that a stop left half written is passed over."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.snapshots = BatchFolder(spark, path)
+        self.snapshots = SharedFolder(spark, path)
 
     def exists(self, name: str | None = None) -> bool:
         return self.snapshots.newest(name) is not None
@@ -33,10 +36,28 @@ class LedgerFile:
     def read_snapshot(self, snapshot: Batch) -> DataFrame:
         return read_csv(self.spark, snapshot.path, LEDGER_SCHEMA)
 
+    def start(self, ledger: DataFrame) -> None:
+        """Make this the first snapshot, unless there is one."""
+        if not self.exists():
+            self.snapshots.attempt(None, "imported", lambda _, snapshot: _write(ledger, snapshot))
+
+    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Save, and return, what ``change`` makes of the newest snapshot. ``name`` tells what changed.
+
+        If another job saves first, ``change`` is applied again to that job's snapshot, so both changes hold.
+        """
+        attempts = []
+
+        def write(base: Batch, snapshot: Batch) -> None:
+            attempts.append(change(self.read_snapshot(base)))
+            _write(attempts[-1], snapshot)
+
+        self.snapshots.commit(name, write)
+        return attempts[-1]
+
     def save(self, ledger: DataFrame, name: str) -> None:
-        """Write the ledger's own columns as a new snapshot. ``name`` tells what changed."""
-        in_order = ledger.select(*LEDGER_COLUMNS).sortWithinPartitions("plan_order")
-        in_order.write.options(**CSV_OPTIONS).csv(self.snapshots.next_batch(name).path)
+        """Put a whole ledger in the place of whatever is there."""
+        self.snapshots.commit(name, lambda _, snapshot: _write(ledger, snapshot))
 
     def adopt(self, csv_path: str) -> None:
         """Make a CSV file that someone edited the newest snapshot, unless it was adopted before as it is now."""
@@ -47,3 +68,7 @@ class LedgerFile:
             require_complete(edited.select("plan_order", *LEDGER_COHORT))
             require_unique(edited, ["plan_order"])
             self.save(edited, name)
+
+
+def _write(ledger: DataFrame, snapshot: Batch) -> None:
+    ledger.select(*LEDGER_COLUMNS).sortWithinPartitions("plan_order").write.options(**CSV_OPTIONS).csv(snapshot.path)

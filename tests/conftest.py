@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortcast.schemas import TABLES
 from tests.support.awkward import write_awkward_tables
 from tests.support.session import local_session, sample_tables, with_tiny_limits
+from tests.support.tables import add_file
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,14 @@ def tables(tmp_path) -> str:
     return str(tmp_path / "tables")
 
 
+@pytest.fixture
+def empty_tables(tables: str) -> str:
+    """That folder with every input table, all without rows."""
+    for name in TABLES:
+        add_file(tables, name, [])
+    return tables
+
+
 @pytest.fixture
 def work(tmp_path) -> str:
     return str(tmp_path / "work")

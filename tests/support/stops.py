@@ -2,22 +2,30 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from unittest.mock import patch
 
 import pytest
 
-from cohortcast.sources.batches import Batch, BatchFolder
+from cohortcast.sources.batches import BatchFolder
+from cohortcast.sources.commits import SharedFolder
 
 
 @contextmanager
-def stopped_before(table: str, batch_name: str | None = None) -> Iterator[None]:
-    """Expect the job inside to fail when it is about to write to the table whose path ends in ``table``."""
-    next_batch = BatchFolder.next_batch
+def stopped_before(table: str, batch_name: str = "*") -> Iterator[None]:
+    """Expect the job inside to fail when it is about to write to the table whose path ends in ``table``.
 
-    def stop_or_go_on(folder: BatchFolder, name: str) -> Batch:
-        if folder.path.endswith(table) and batch_name in (None, name):
+    In a folder with several writers it fails later, when the batch is written but not yet claimed.
+    """
+    next_batch, claim = BatchFolder.next_batch, SharedFolder.claim
+
+    def stop_at(folder: BatchFolder, name: str) -> None:
+        if folder.path.endswith(table) and fnmatchcase(name, batch_name):
             raise InterruptedError("stopped by the test")
-        return next_batch(folder, name)
 
-    with patch.object(BatchFolder, "next_batch", stop_or_go_on), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(BatchFolder, "next_batch", lambda folder, name: stop_at(folder, name) or next_batch(folder, name)),
+        patch.object(SharedFolder, "claim", lambda folder, batch: stop_at(folder, batch.name) or claim(folder, batch)),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield

@@ -61,3 +61,10 @@ def csv_line(row: dict, columns: Iterable[str]) -> str:
         return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
 
     return ",".join(field(row.get(column)) for column in columns)
+
+
+def delivered_lines(delivery_id: int, rows: list[dict], client: str = "007", header: str | None = None) -> list[dict]:
+    """The rows of the table incoming_lines for one delivery of a client's grade-4 extract."""
+    texts = [header or ",".join(GRADE_4.columns), *(csv_line(row, GRADE_4.columns) for row in rows)]
+    delivery = {"delivery_id": delivery_id, "file_path": f"incoming/ERE4P_{client}_2022_0_raw.csv"}
+    return [{**delivery, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
