@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.functions.sql import named
+from cohortcast.operators.checks import DataError
+from cohortcast.operators.grouping import number_rows
 from cohortcast.operators.joins import lookup
-from cohortcast.operators.lineage import materialize
+from cohortcast.operators.lineage import materialize, materialize_measuring
 from cohortcast.sources import files
 
 # RFC 4180 with a header and nothing trimmed. Null is an empty field and empty text is a pair of quotes.
@@ -20,6 +22,9 @@ CSV_OPTIONS = {
 # The reader tells empty text from null only if it is told that null is spelled in some other way.
 _UNUSED_NULL_SPELLING = "\uffff"
 
+# A record of more lines than this is taken for a quote that was not closed, which would swallow the records after it.
+MAX_RECORD_LINES = 10_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with declared types. A header or a record that does not fit the schema fails the job."""
@@ -27,17 +32,48 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
 
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*", ending: str | None = None) -> DataFrame:
     """The lines of the files at any depth below ``folder`` whose names match; none if there is no such folder.
 
-    Returns ``file_path`` relative to the folder, ``modified_at``, ``line_no`` from 1 and ``line_text``.
+    Returns ``file_path`` relative to the folder, ``modified_at``, ``line_no`` from 1 and ``line_text``. A line has
+    any of the usual endings, or only the given one.
     """
     if not files.exists(spark, folder):
         return spark.createDataFrame([], "file_path string, modified_at timestamp, line_no bigint, line_text string")
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    text = spark.read.text(folder, lineSep=ending, recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return number_lines(with_file_origin(text, folder))
 
 
+def read_records(
+    spark: SparkSession, folder: str, name_pattern: str = "*", max_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
+    """``read_lines`` for CSV whose quoted fields hold line breaks: a row per record, numbered by its first line.
+
+    Spark's own reader gives such a file to a single task. Here it is read in splits like any text. A line ends inside
+    a field if the file has an odd number of quotes up to there, so the lines with an odd number of their own open and
+    close records in turn. Only they are numbered, and only the lines from one to the next are brought together.
+    A quote that stays open to the end of its file, or for over ``max_lines``, fails the job with its place.
+    """
+    lines = read_lines(spark, folder, name_pattern, ending="\n")
+    odd = lines.where("""(octet_length(line_text) - octet_length(replace(line_text, '"', ''))) % 2 = 1""")
+    turns = number_rows(odd.select("file_path", "line_no"), ["file_path"], ["line_no"], "turn")
+    spans, measured = materialize_measuring(
+        turns.groupBy("file_path", F.expr("(turn - 1) DIV 2")).agg(*named(first="min(line_no)", last="max(line_no)")),
+        unclosed=f"min(if(last - first BETWEEN 1 AND {max_lines - 1}, NULL, 'line ' || first || ' of ' || file_path))",
+    )
+    if measured["unclosed"]:
+        raise DataError(f"The quote in {measured['unclosed']} is not closed")
+    members = spans.selectExpr("file_path", "first", "explode(sequence(first, last)) AS line_no")
+    placed = lookup(lines, members, ["file_path", "line_no"])
+    rejoined = (
+        placed.where("first IS NOT NULL")
+        .groupBy("file_path", "modified_at", "first")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n"))
+    )
+    records = placed.where("first IS NULL").select(*lines.columns).union(rejoined)
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
 def with_file_origin(text: DataFrame, folder: str) -> DataFrame:
     """The lines of a text source over ``folder``, each with its file and the split of that file that it is in."""
     relative_from = len(files.absolute_path(text.sparkSession, folder).rstrip("/")) + 2
