@@ -16,7 +16,7 @@ from cohortcast.schemas import SUBJECTS, Subject
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of the actions, run in the caller's job group. If one fails, the others still finish."""
     shared_folder(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -52,6 +52,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return LookupTable(table, keys).attach(rows, how)
 
 
+def restrict(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of the distinct ``groups``, whose keys are never null. A scan can skip by their range."""
+    keys = groups.columns
+    ends = {f"{end}_{key}": f"{end}({quoted(key)})" for key in keys for end in ("min", "max")}
+    wanted = LookupTable(groups, keys, **ends)
+    for key in keys:
+        rows = rows.where(F.col(key).between(wanted.measured[f"min_{key}"], wanted.measured[f"max_{key}"]))
+    return wanted.attach(rows, "left_semi")
+
+
 def _total_bytes(table: DataFrame) -> str:
     parts = [f"{16 * len(table.columns)}L"]
     for field in table.schema:

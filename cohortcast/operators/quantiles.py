@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known_values
 from cohortcast.functions.sql import named, quoted, text_array
-from cohortcast.operators.grouping import cluster
+from cohortcast.operators.grouping import cluster, running_totals
 from cohortcast.operators.joins import LookupTable, join_on, lookup
 from cohortcast.operators.lineage import materialize_pass
 from cohortcast.settings import BLOCK_CELLS, SHUFFLE_PARTITIONS
@@ -36,9 +36,7 @@ def exact_quantiles(
     The quantile q of n sorted values interpolates linearly at position q * (n - 1). Missing values are left
     out; a feature that has no others gets ``n_values`` 0 and null quantiles.
     """
-    if not all(0 <= q <= 1 for q in quantiles.values()):
-        raise ValueError(f"Quantiles must lie within 0 and 1, not {dict(quantiles)}")
-    positions = {name: f"({float(q)}D * greatest(n_values - 1, 0))" for name, q in quantiles.items()}
+    positions = _positions(quantiles)
     vectors = rows.select(*keys, known_values(features).alias("values"))
     rows_per_block = BLOCK_CELLS.of(rows.sparkSession) // len(features)
     large = LookupTable(rows.groupBy(*keys).count().where(f"count > {rows_per_block}"), keys, n="count(*)")
@@ -52,6 +50,25 @@ def exact_quantiles(
     return found.withColumn("feature", F.expr(f"{text_array(features)}[feature_no]"))
 
 
+def count_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """A summary from which quantiles can be taken later: how often (``n``) each ``feature`` has each ``value``.
+
+    It loses nothing, and two summaries are merged by putting their rows together. Marks and counts have few
+    different values, so it is small. Missing values are listed as null with ``n`` 0.
+    """
+    values = rows.select(*keys, F.posexplode(known_values(features)).alias("feature_no", "value"))
+    counts = values.groupBy(*keys, "feature_no", "value").agg(*named(n="count(value)"))
+    return counts.select(*keys, *named(feature=f"{text_array(features)}[feature_no]"), "value", "n")
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """``n_values`` and the exact quantiles of each group's rows of ``count_values``, in which a value may recur."""
+    ranked = running_totals(counts.select(*keys, "value", "n"), keys, ["value"], n_so_far=F.col("n"))
+    sized = lookup(ranked, counts.groupBy(*keys).agg(*named(n_values="sum(n)")), keys)
+    value_at = "max(value) FILTER (WHERE {} BETWEEN n_so_far - n AND n_so_far - 1)"
+    return sized.groupBy(*keys, "n_values").agg(*_interpolated(_positions(quantiles), value_at))
+
+
 def compare_with_limits(
     rows: DataFrame, limits: DataFrame, keys: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
@@ -83,6 +100,12 @@ def compare_with_limits(
     )
 
 
+def _positions(quantiles: Mapping[str, float]) -> dict[str, str]:
+    if not all(0 <= q <= 1 for q in quantiles.values()):
+        raise ValueError(f"Quantiles must lie within 0 and 1, not {dict(quantiles)}")
+    return {name: f"({float(q)}D * greatest(n_values - 1, 0))" for name, q in quantiles.items()}
+
+
 def _interpolated(positions: Mapping[str, str], value_at: str) -> list[Column]:
     """A column per quantile, given the SQL for the value at rank ``{}``."""
     quantiles = {}

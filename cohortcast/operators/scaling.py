@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named, quoted, text_array
 from cohortcast.operators.joins import lookup
-from cohortcast.operators.quantiles import exact_quantiles
+from cohortcast.operators.quantiles import exact_quantiles, quantiles_of_counts
 
 # Quantile ranges, in percent.
 FULL_RANGE = (0, 100)
@@ -26,6 +26,13 @@ def fit_scaler(
     return _with_spread(exact_quantiles(rows, keys, features, _quantiles(quantile_range)), keys)
 
 
+def fit_scaler_from_counts(
+    counts: DataFrame, keys: Sequence[str], quantile_range: Sequence[float] = FULL_RANGE
+) -> DataFrame:
+    """``fit_scaler`` from any number of the summaries that ``count_values`` makes, without the rows."""
+    return _with_spread(quantiles_of_counts(counts, [*keys, "feature"], _quantiles(quantile_range)), keys)
+
+
 def fit_scaler_approx(
     rows: DataFrame,
     keys: Sequence[str],
