@@ -25,6 +25,7 @@ _OPTION_FORMS = {
     "quantile_range": {"nargs": 2, "type": float, "metavar": ("LOW", "HIGH")},
     "edges": {"nargs": "+", "type": float},
     "names": {"nargs": "+"},
+    "up_to": {"type": int},
     "pace": {"type": Pace, "metavar": "INTERVAL", "help": 'keep running, for example "1 minute"'},
 }
 

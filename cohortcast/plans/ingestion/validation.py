@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.sql import named
-from cohortcast.operators.concurrency import for_each_subject, side_by_side
-from cohortcast.operators.joins import lookup
-from cohortcast.operators.lineage import materialize_table
+from cohortcast.operators.concurrency import for_each_subject
+from cohortcast.operators.joins import join_on
 from cohortcast.schemas import COHORT, LABEL, PASS_MARK, Cohort, Subject
-from cohortcast.sources.batches import unique_name
-from cohortcast.sources.current import read_extracts
+from cohortcast.sources.current import read_versioned_extracts
 from cohortcast.sources.datasets import in_cohort
 from cohortcast.sources.workspace import Workspace
 
@@ -24,38 +22,43 @@ def validate_extracts(
 ) -> DataFrame:
     """Count the distinct rows of every cohort, or of one, that break each rule, and part the valid from the faulty.
 
-    The raw datasets stay as they are. ``read_validated`` gives each cohort's latest valid or faulty rows.
+    Later jobs in the workspace leave the faulty rows out. The raw datasets stay as they are.
     """
-    workspace, check = Workspace.open(spark, work_dir), unique_name("check")
+    workspace = Workspace.open(spark, work_dir)
 
     def validate(subject: Subject) -> DataFrame:
-        folder, rules = _folder(workspace, subject), _rules(subject)
-        rows = read_extracts(spark, tables_dir, work_dir, subject).where(in_cohort(cohort)).distinct()
-        judged = materialize_table(rows.withColumns({"faults": F.expr(_faults(rules)), "check": F.lit(check)}))
-        side_by_side(
-            spark,
-            lambda: folder.table("valid").append(judged.where("size(faults) = 0").drop("faults"), check),
-            lambda: folder.table("faulty").append(judged.where("size(faults) > 0"), check),
-        )
-        broken = {f"n_{rule}": f"count_if(array_contains(faults.rule, '{rule}'))" for rule in rules}
-        counts = named(n_rows="count(*)", **broken, n_invalid="count_if(size(faults) > 0)")
-        return folder.table("report").append(judged.groupBy(*COHORT, "check").agg(*counts), check).drop("check")
+        rows = read_versioned_extracts(spark, tables_dir, work_dir, subject, quarantined_too=True)
+        judged = validate_rows(workspace, subject, rows.where(in_cohort(cohort)).distinct())
+        return workspace.validated(subject).groups(only=judged.select(*COHORT).distinct())
 
     return for_each_subject(spark, validate)
 
 
-def read_validated(workspace: Workspace, subject: Subject, outcome: str) -> DataFrame:
-    """The 'valid' or the 'faulty' rows of each cohort's latest check. Faulty ones list the rules and columns.
+def validate_rows(
+    workspace: Workspace, subject: Subject, rows: DataFrame, cohorts: DataFrame | None = None
+) -> DataFrame:
+    """Store and return distinct, versioned rows with their ``faults`` and ``is_valid``, and note each cohort's counts.
 
-    The report is written last and tells which check that is, so a stopped one is never seen.
+    This replaces the earlier check of the rows' cohorts or, if they are listed, of all ``cohorts``.
     """
-    folder = _folder(workspace, subject)
-    checks = folder.table("report").read_current(COHORT).select(*COHORT, "check")
-    return lookup(folder.table(outcome).read(), checks, checks.columns, "left_semi").drop("check")
+    rules = _rules(subject)
+    broken = {f"n_{rule}": f"count_if(array_contains(faults.rule, '{rule}'))" for rule in rules}
+
+    def count(judged: DataFrame) -> DataFrame:
+        counts = judged.groupBy(*COHORT).agg(*named(n_rows="count(*)", **broken, n_invalid="count_if(NOT is_valid)"))
+        return counts if cohorts is None else join_on(cohorts.select(*COHORT), counts, COHORT, "left").fillna(0)
 
+    with_faults = rows.select(*subject.columns, "dataset_version", *named(faults=_faults(rules)))
+    verdicts = with_faults.withColumn("is_valid", F.size("faults") == 0)
+    return workspace.validated(subject).replace(verdicts, count, subfolder_by="is_valid")
 
-def _folder(workspace: Workspace, subject: Subject) -> Workspace:
-    return workspace.subfolder(f"validation/{subject.code}")
+
+def read_validated(workspace: Workspace, subject: Subject, outcome: str) -> DataFrame:
+    """The 'valid' or the 'faulty' rows of each cohort's latest check. Faulty ones list the rules and columns."""
+    rows = workspace.validated(subject).read()
+    if outcome == "valid":
+        return rows.where("is_valid").select(*subject.columns)
+    return rows.where("NOT is_valid").select(*subject.columns, "faults")
 
 
 def _rules(subject: Subject) -> dict[str, dict[str, str]]:

@@ -1,5 +1,7 @@
 """Scoring pupils with stored models, publishing the scores, and reports on models and scores."""
 
+from cohortcast.plans.prediction.calibration import calibrate_risk_scores
+from cohortcast.plans.prediction.change_feed import net_result_changes, official_results_change_feed
 from cohortcast.plans.prediction.model_reports import feature_importance, model_sanity_checks
 from cohortcast.plans.prediction.publishing import (
     apply_client_cutoff,
@@ -16,8 +18,11 @@ from cohortcast.plans.prediction.stored_models import (
 
 __all__ = [
     "apply_client_cutoff",
+    "calibrate_risk_scores",
     "feature_importance",
     "model_sanity_checks",
+    "net_result_changes",
+    "official_results_change_feed",
     "predict_with_stored_models",
     "promote_staging_scores",
     "publish_predictions_grade4_old_names",

@@ -22,25 +22,18 @@ from cohortcast.schemas import (
     PROBABILITY,
     ROW_KEY,
     SUBJECT_COHORT,
-    SUBJECTS,
     Subject,
 )
-from cohortcast.sources.batches import BatchTable
 from cohortcast.sources.current import read_extracts
 from cohortcast.sources.datasets import PREDICTIONS
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
 
-def models_table(workspace: Workspace, subject: Subject) -> BatchTable:
-    """The table to which training adds its models, in the layout of the input table ``stored_models``."""
-    return workspace.table(f"models/{subject.code}")
-
-
 def current_models(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, subject: Subject | None = None
 ) -> DataFrame:
-    """The latest model of each cohort, among the input table and the models trained in the workspace.
+    """The model of each cohort: the workspace's official one, or else the latest in the input table.
 
     A model that came without a threshold takes the one that ``best_threshold`` stored in the workspace.
     """
@@ -53,12 +46,7 @@ def current_models(
 
 
 def _with_workspace_additions(models: DataFrame, workspace: Workspace) -> DataFrame:
-    for subject in SUBJECTS:
-        # A run's models take effect together with its scores, which it writes after them.
-        released = {batch.name for batch in workspace.scores(subject).batches.complete()}
-        trained = models_table(workspace, subject)
-        if batches := [batch for batch in trained.batches.complete() if batch.name in released]:
-            models = models.unionByName(trained.read_batches(batches))
+    models = workspace.official.over_stored_models(models)
     thresholds = thresholds_table(workspace)
     if not thresholds.exists():
         return models

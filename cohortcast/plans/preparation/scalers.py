@@ -1,4 +1,4 @@
-"""Scalers fitted on the history as it was delivered, repeated rows included."""
+"""Scalers fitted on the history of the current extracts, repeated rows included."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.scaling import FULL_RANGE, QUARTILE_RANGE, fit_scaler, fit_scaler_approx
 from cohortcast.schemas import COHORT, GRADE_4, GRADE_6, IS_HISTORY, Subject
-from cohortcast.sources.tables import read_table
+from cohortcast.sources.current import read_extracts
 from cohortcast.sources.workspace import Workspace
 
 _AS_QUARTILES = {"low": "q25", "high": "q75"}
@@ -15,7 +15,7 @@ _AS_QUARTILES = {"low": "q25", "high": "q75"}
 def _fit_and_store(
     workspace: Workspace, tables_dir: str, subject: Subject, quantile_range: Sequence[float]
 ) -> DataFrame:
-    history = read_table(workspace.spark, tables_dir, subject.table).where(IS_HISTORY)
+    history = read_extracts(workspace.spark, tables_dir, workspace.root, subject).where(IS_HISTORY)
     scalers = fit_scaler(history, COHORT, subject.measures, quantile_range)
     return workspace.table(f"scalers/{subject.code}").append(scalers)
 
@@ -40,8 +40,8 @@ def scaler_fit_quartiles_wide(
     return scalers.withColumnsRenamed(_AS_QUARTILES)
 
 
-def scaler_fit_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scaler_fit_approx(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit grade-6 quartile scalers over all clients together, in one scan, trading exactness for speed."""
-    history = read_table(spark, tables_dir, GRADE_6.table).where(IS_HISTORY)
+    history = read_extracts(spark, tables_dir, work_dir, GRADE_6).where(IS_HISTORY)
     scalers = fit_scaler_approx(history, ["annee_prediction", "moment"], GRADE_6.measures)
     return scalers.withColumnsRenamed(_AS_QUARTILES)

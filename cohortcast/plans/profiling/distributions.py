@@ -21,16 +21,18 @@ from cohortcast.schemas import (
     SUBJECT_COHORT,
     Subject,
 )
-from cohortcast.sources.current import read_all_pupils
-from cohortcast.sources.tables import read_table
+from cohortcast.sources.current import read_all_pupils, read_extracts
 
 _COHORT_YEAR = (*COHORT, "annee")
 
-# The fences of a box plot lie this many quartile ranges beyond the quartiles.
-_FENCE_DISTANCE = 1.5
+# The box of a box plot, and its fences one and a half quartile ranges beyond it.
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+FENCES = {"low": "q25 - 1.5D * (q75 - q25)", "high": "q75 + 1.5D * (q75 - q25)"}
 
 
-def feature_means_by_year(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_6) -> DataFrame:
+def feature_means_by_year(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_6
+) -> DataFrame:
     """The number of values and the mean of every feature, by cohort and school year."""
     values = (f"nanvl(double({feature}), NULL)" for feature in subject.features)
     totals = ", ".join(f"struct(count({value}) AS n, sum({value}) AS total)" for value in values)
@@ -41,7 +43,7 @@ def feature_means_by_year(spark: SparkSession, tables_dir: str, *, subject: Subj
         mean_value="try_divide(own.total, own.n)",
     )
     return (
-        read_table(spark, tables_dir, subject.table)
+        read_extracts(spark, tables_dir, work_dir, subject)
         .groupBy(*_COHORT_YEAR)
         .agg(*named(n_rows="count(*)", totals=f"array({totals})"))
         .select(*_COHORT_YEAR, "n_rows", F.posexplode("totals").alias("feature_no", "own"))
@@ -49,24 +51,26 @@ def feature_means_by_year(spark: SparkSession, tables_dir: str, *, subject: Subj
     )
 
 
-def feature_boxplots(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_4) -> DataFrame:
+def feature_boxplots(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_4
+) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of every measure, by cohort and school year."""
-    pupils = read_table(spark, tables_dir, subject.table)
-    quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    reach = f"{_FENCE_DISTANCE}D * (q75 - q25)"
-    boxes = exact_quantiles(pupils, _COHORT_YEAR, subject.measures, quartiles)
-    fenced = boxes.select("*", *named(low=f"q25 - {reach}", high=f"q75 + {reach}"))
+    pupils = read_extracts(spark, tables_dir, work_dir, subject)
+    boxes = exact_quantiles(pupils, _COHORT_YEAR, subject.measures, QUARTILES)
+    fenced = boxes.select("*", *named(**FENCES))
     whiskers = named(whisker_low="least_inside", whisker_high="greatest_inside", n_outliers="n_below + n_above")
     compared = compare_with_limits(pupils, fenced, _COHORT_YEAR, subject.measures).where("n_values > 0")
-    return compared.select(*_COHORT_YEAR, "feature", "n_values", *quartiles, *whiskers)
+    return compared.select(*_COHORT_YEAR, "feature", "n_values", *QUARTILES, *whiskers)
 
 
-def target_year_drift(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_4) -> DataFrame:
+def target_year_drift(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_4
+) -> DataFrame:
     """How far each measure of the target year has moved from the history that the cohort's scaler is fitted on.
 
     ``median_shift`` is in units of the history's range; ``n_below`` and ``n_above`` count values outside it.
     """
-    pupils = read_table(spark, tables_dir, subject.table)
+    pupils = read_extracts(spark, tables_dir, work_dir, subject)
     periods = pupils.where(f"{IS_HISTORY} OR {IS_TARGET}").withColumn("is_target", F.expr(IS_TARGET))
     quantiles = {"low": 0, "median": 0.5, "high": 1}
     of_period = "max(struct(n_values, low, median, high)) FILTER (WHERE {})"
@@ -88,22 +92,26 @@ def target_year_drift(spark: SparkSession, tables_dir: str, *, subject: Subject
     )
 
 
-def feature_correlation_matrix(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_4) -> DataFrame:
+def feature_correlation_matrix(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_4
+) -> DataFrame:
     """The correlations among all features and the label in each cohort's history."""
     columns = [*subject.features, LABEL]
-    history = read_table(spark, tables_dir, subject.table).where(IS_HISTORY).select(*COHORT, *columns)
+    history = read_extracts(spark, tables_dir, work_dir, subject).where(IS_HISTORY).select(*COHORT, *columns)
     return correlations(cluster(history, COHORT), COHORT, columns)
 
 
-def feature_correlation_wide(spark: SparkSession, tables_dir: str, *, subject: Subject = GRADE_6) -> DataFrame:
+def feature_correlation_wide(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, subject: Subject = GRADE_6
+) -> DataFrame:
     """The correlations among all features and the label over all clients' history, to find redundant columns."""
-    history = read_table(spark, tables_dir, subject.table).where(IS_HISTORY)
+    history = read_extracts(spark, tables_dir, work_dir, subject).where(IS_HISTORY)
     return correlations(history, ["moment"], [*subject.features, LABEL])
 
 
-def category_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_value_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """How often each value of the grade-6 text attributes occurs in a cohort, and how often its pupils fail."""
-    pupils = read_table(spark, tables_dir, GRADE_6.table).select(*COHORT, known(LABEL), *GRADE_6_ATTRIBUTES)
+    pupils = read_extracts(spark, tables_dir, work_dir, GRADE_6).select(*COHORT, known(LABEL), *GRADE_6_ATTRIBUTES)
     value = [*COHORT, "attribute_name", "attribute_value"]
     counts = (
         pupils.unpivot([*COHORT, LABEL], GRADE_6_ATTRIBUTES, "attribute_name", "attribute_value")

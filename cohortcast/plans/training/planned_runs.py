@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.dates import minute_text
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
-from cohortcast.operators.joins import lookup
+from cohortcast.operators.joins import join_on, lookup
 from cohortcast.operators.lineage import materialize_measuring
 from cohortcast.plans.ingestion.extracts import store_undelivered
 from cohortcast.plans.ledger.launching import mark_launched
@@ -26,10 +26,11 @@ from cohortcast.plans.ledger.stages import (
 from cohortcast.plans.preparation.cleaning import impute_extracts
 from cohortcast.plans.training.inputs import current_extracts
 from cohortcast.plans.training.releases import publish
-from cohortcast.plans.training.updates import OFFICIAL, update_cohorts
+from cohortcast.plans.training.updates import PLANNED, update_cohorts
 from cohortcast.schemas import COHORT, LEDGER_COHORT, TO_LEDGER_NAMES, Subject
 from cohortcast.sources import files
-from cohortcast.sources.ledger_file import LedgerFile
+from cohortcast.sources.batches import STREAM_PREFIX
+from cohortcast.sources.ledger_file import LEDGER_COLUMNS, LedgerFile
 from cohortcast.sources.workspace import Workspace
 
 # Does something with the extracts of some cohorts of a subject, and returns a row per cohort.
@@ -44,6 +45,9 @@ def run_plan_to_completion(
     Each stage does all its cohorts at once and then saves the ledger. A cohort without an extract, or without
     what training needs, ends in error and holds up no other. After a stop, the job resumes from the saved
     ledger and from the steps that its training had finished; on a finished ledger it runs nothing.
+
+    These runs keep repeaters, unlike the other training jobs. Each kind retrains a cohort only if its data changed
+    since that kind's last run, and whichever released a cohort last has its official model.
     """
     workspace = Workspace.open(spark, work_dir)
     open_ledger(workspace, tables_dir, ledger_csv)
@@ -66,7 +70,7 @@ def _ingest_pending(workspace: Workspace, tables_dir: str) -> None:
 def _train_eligible(workspace: Workspace, tables_dir: str) -> DataFrame:
     def train(subject: Subject, extracts: DataFrame) -> DataFrame:
         rows = impute_extracts(extracts, workspace, subject)
-        return update_cohorts(workspace, OFFICIAL, subject, rows, publish, keep_repeaters=True).metrics
+        return update_cohorts(workspace, PLANNED, subject, rows, publish, keep_repeaters=True).metrics
 
     is_ingested = F.col("in_code_sortie").eqNullSafe(COMPLETE)
     plan, n_due = _launch(workspace.ledger, TRAINING, TRAINING.is_pending & is_ingested)
@@ -80,8 +84,9 @@ def _train_eligible(workspace: Workspace, tables_dir: str) -> DataFrame:
 
 
 def _launch_token(ledger: LedgerFile) -> str:
-    """The ledger changes only when a stage is finished, so a restart launches the same run ids and logs once."""
-    return files.signature(ledger.spark, ledger.snapshots.newest().path)
+    """A stage is saved only when it is finished, so a restart launches the same run ids and logs once."""
+    planned = next(each for each in ledger.snapshots.complete() if not each.name.startswith(STREAM_PREFIX))
+    return files.signature(ledger.spark, planned.path)
 
 
 def _launch(ledger: LedgerFile, stage: Stage, is_due: Column) -> tuple[DataFrame, int]:
@@ -111,5 +116,13 @@ def _finish(ledger: LedgerFile, stage: Stage, plan: DataFrame, succeeded: Column
         code_sortie=F.when(succeeded, COMPLETE).otherwise(FAILED),
         date_execution=minute_text(F.current_timestamp()),
     )
-    ledger.save(finished, f"{stage.code}-finished")
+    own = [name for name in LEDGER_COLUMNS if name.startswith(stage.column(""))]
+    outcomes = finished.where("is_due").select("plan_order", F.struct(*own).alias("outcome"))
+
+    def record(newest: DataFrame) -> DataFrame:
+        """Other jobs may have saved the ledger while the stage ran, so only its own fields are set."""
+        fields = {name: F.expr(f"if(outcome IS NULL, {name}, outcome.{name})") for name in own}
+        return join_on(newest, outcomes, ["plan_order"], "left").withColumns(fields)
+
+    ledger.update(f"{stage.code}-finished", record)
     return finished

@@ -25,6 +25,7 @@ SCORE_SET = (*SUBJECT_COHORT, "type_dataset")
 PUPIL = ("organisme", "fiche")
 ROW_KEY = (*COHORT, *PUPIL, "ecole", "groupe_repere", "annee", "sexe")
 SUBJECT_ROW_KEY = ("sujet", *ROW_KEY)
+SCORE_KEY = (*SUBJECT_ROW_KEY, "type_dataset")
 MOMENTS = ("0", "1", "2")
 
 LABEL = "ind_echec_ecriture_examen"
@@ -41,6 +42,8 @@ VALIDATION_SCORES = "Test"
 TARGET_SCORES = "Prediction"
 STAGED_VALIDATION_SCORES = "StagingTest"
 STAGED_TARGET_SCORES = "StagingPrediction"
+OFFICIAL_SCORES = (VALIDATION_SCORES, TARGET_SCORES)
+PROMOTIONS = {STAGED_VALIDATION_SCORES: VALIDATION_SCORES, STAGED_TARGET_SCORES: TARGET_SCORES}
 
 # The school year in which no exam was held, so that its labels have to be predicted.
 YEAR_WITHOUT_EXAM = "2020"

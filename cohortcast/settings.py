@@ -23,7 +23,7 @@ ROWS_PER_TASK = Limit("spark.cohortcast.rowsPerTask", 1_000_000)
 # Rows times columns of the blocks that tasks hand to NumPy. Larger groups are cut into several blocks.
 BLOCK_CELLS = Limit("spark.cohortcast.blockCells", 2**20)
 
-# A fit that has not converged after this many Newton steps is stopped and reported.
+# A fit that has not converged after this many Newton steps is stopped and reported, and nothing of it is released.
 NEWTON_STEPS = Limit("spark.cohortcast.newtonSteps", 50)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

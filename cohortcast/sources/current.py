@@ -4,41 +4,87 @@ This is how one stage's output becomes the next one's input. Without a ``work_di
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known_columns
+from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import latest
-from cohortcast.operators.joins import lookup
-from cohortcast.schemas import COHORT, LABEL, PASS_MARK, PUPIL, ROW_KEY, SCORE_SET, SUBJECTS, TABLES, Subject
-from cohortcast.sources.tables import read_table
+from cohortcast.operators.joins import LookupTable, join_on, lookup
+from cohortcast.schemas import COHORT, LABEL, PASS_MARK, PUPIL, ROW_KEY, SUBJECTS, TABLES, Subject
+from cohortcast.sources import files
+from cohortcast.sources.tables import read_table, table_path
 from cohortcast.sources.workspace import Workspace
 
+DATASET_VERSION = "dataset_name || ':' || version_no"
+
+
+class Delivered(NamedTuple):
+    """The cohorts that the current deliveries hold, and their rows with ``dataset_version`` and ``delivery_id``."""
+
+    cohorts: LookupTable
+    rows: DataFrame
+
+
+def read_delivered(workspace: Workspace, subject: Subject, cohorts: DataFrame | None = None) -> Delivered:
+    """The records of the newest registered deliveries, for all cohorts or some. No other version is opened.
+
+    Where records repeat a row key, the last line of the newest delivery counts. Ingestion has marked the repeats
+    within a delivery, so only a cohort that is spread over several paths has to be shuffled here.
+    """
+    registry = workspace.registry(subject.code)
+    holdings = registry.current_versions().select("*", F.inline("cohorts"))
+    if cohorts is not None:
+        holdings = join_on(holdings, cohorts.select(*COHORT), COHORT, "left_semi")
+    held = LookupTable(holdings.groupBy(*COHORT).agg(*named(n_paths="count(*)")), COHORT, n="count_if(n_paths > 1)")
+
+    def records(versions: DataFrame, condition: str) -> DataFrame:
+        return held.attach(registry.read_versions(versions).where("NOT is_repeat"), "inner").where(condition)
+
+    rows = records(holdings, "n_paths = 1")
+    if held.measured["n"]:
+        spread = records(held.attach(holdings).where("n_paths > 1"), "n_paths > 1")
+        rows = rows.unionByName(latest(spread, ROW_KEY, ["delivery_id", "line_no"]))
+    return Delivered(held, rows.select(*subject.columns, *named(dataset_version=DATASET_VERSION), "delivery_id"))
+
 
 def read_versioned_extracts(
-    spark: SparkSession, tables_dir: str, work_dir: str | None, subject: Subject, *, exam_marks: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None,
+    subject: Subject,
+    *,
+    exam_marks: bool = True,
+    quarantined_too: bool = False,
 ) -> DataFrame:
     """The subject's pupil rows, each with the ``dataset_version`` that it was delivered in, if any.
 
-    The records of the newest registered deliveries replace all input rows of their cohorts. Where they repeat a row
-    key, the last line of the newest delivery counts. With ``exam_marks``, merged marks replace those of the rows.
+    Delivered records replace all input rows of their cohorts. The rows that a validation of that same version found
+    faulty are left out, unless ``quarantined_too``. With ``exam_marks``, merged marks replace those of the rows.
     """
     rows = read_table(spark, tables_dir, subject.table).withColumn("dataset_version", F.lit(None).cast("string"))
     if not work_dir:
         return rows
     workspace = Workspace(spark, work_dir)
-    if (registry := workspace.registry(subject.code)).exists():
-        records = registry.read_current().withColumn("dataset_version", F.expr("dataset_name || ':' || version_no"))
-        delivered = latest(records, ROW_KEY, ["delivery_id", "line_no"]).select(*rows.columns)
-        rows = lookup(rows, records.select(*COHORT).distinct(), COHORT, "left_anti").unionByName(delivered)
-    if exam_marks and workspace.exam_marks.exists():
-        marks = workspace.exam_marks.read_newest().where(F.col("sujet") == subject.code)
-        marked = lookup(rows, marks.drop("sujet"), [*PUPIL, "annee"])
-        replacements = {LABEL: "outcome", subject.exam_mark: "new_exam_mark", PASS_MARK: "new_pass_mark"}
-        merged = marked.withColumns({old: F.coalesce(new, old) for old, new in replacements.items()})
-        rows = merged.select(*rows.columns)
-    return rows
+    if workspace.registry(subject.code).exists():
+        delivered = read_delivered(workspace, subject)
+        rows = delivered.cohorts.attach(rows, "left_anti").unionByName(delivered.rows.drop("delivery_id"))
+    if not quarantined_too and (validated := workspace.validated(subject)).exists():
+        faulty = validated.read().where("NOT is_valid").select(*ROW_KEY, "dataset_version")
+        rows = lookup(rows, faulty, faulty.columns, "left_anti")
+    return with_exam_marks(workspace, subject, rows) if exam_marks else rows
+
+
+def with_exam_marks(workspace: Workspace, subject: Subject, rows: DataFrame) -> DataFrame:
+    """The rows with the marks that were merged in the workspace, and the labels that follow from them."""
+    if not workspace.exam_marks.exists():
+        return rows
+    marks = workspace.exam_marks.read_newest().where(F.col("sujet") == subject.code)
+    marked = lookup(rows, marks.drop("sujet"), [*PUPIL, "annee"])
+    replacements = {LABEL: "outcome", subject.exam_mark: "new_exam_mark", PASS_MARK: "new_pass_mark"}
+    return marked.withColumns({old: F.coalesce(new, old) for old, new in replacements.items()}).select(*rows.columns)
 
 
 def read_extracts(spark: SparkSession, tables_dir: str, work_dir: str | None, subject: Subject) -> DataFrame:
@@ -70,20 +116,30 @@ def read_all_pupils(
     return reduce(DataFrame.unionByName, extracts)
 
 
+def extracts_signature(workspace: Workspace, tables_dir: str) -> str:
+    """A short text that changes whenever the extracts may have."""
+    stored = (f"{workspace.root}/{name}" for name in ("registry", "validation", "exam_marks"))
+    paths = [*(table_path(tables_dir, subject.table) for subject in SUBJECTS), *stored]
+    return files.signature(workspace.spark, *(path for path in paths if files.exists(workspace.spark, path)))
+
+
 def read_scores(spark: SparkSession, tables_dir: str, work_dir: str | None, *types: str) -> DataFrame:
     """The log of scores, or only its rows of the given ``type_dataset``, with null in place of NaN.
 
-    A score set that training stored in the workspace takes the place of the logged one, so that the scores of two
-    models are never judged as one. Only those scores have a ``threshold``.
+    The workspace's official results take the place of every logged score set that they have dealt with, so that the
+    scores of two models are never judged as one. Only scores from training have a ``threshold``.
     """
-    return overlay_scores(read_table(spark, tables_dir, "risk_scores"), work_dir, *types)
+    scores = as_logged_scores(read_table(spark, tables_dir, "risk_scores"))
+    if work_dir:
+        scores = Workspace(spark, work_dir).official.over_logged_scores(scores)
+    return scores.where(F.col("type_dataset").isin(*types)) if types else scores
 
 
-def overlay_scores(logged: DataFrame, work_dir: str | None, *types: str) -> DataFrame:
-    """``read_scores`` for some rows of the log."""
-    scores = logged.select(*known_columns(TABLES["risk_scores"]), F.lit(None).cast("double").alias("threshold"))
-    for subject in SUBJECTS if work_dir else ():
-        if (stored := Workspace(logged.sparkSession, work_dir).scores(subject)).exists():
-            unreplaced = lookup(scores, stored.read().select(*SCORE_SET).distinct(), SCORE_SET, "left_anti")
-            scores = unreplaced.unionByName(stored.read_current(SCORE_SET))
-    return scores.where(F.col("type_dataset").isin(*types)) if types else scores
+def as_logged_scores(log: DataFrame) -> DataFrame:
+    """Rows of the table risk_scores in the layout of ``read_scores``."""
+    return log.select(*known_columns(TABLES["risk_scores"]), F.lit(None).cast("double").alias("threshold"))
+
+
+def scores_signature(workspace: Workspace, tables_dir: str) -> str:
+    """A short text that changes whenever the scores may have."""
+    return f"{files.signature(workspace.spark, table_path(tables_dir, 'risk_scores'))}-{workspace.official.release_no}"

@@ -1,20 +1,24 @@
 """Named datasets with numbered versions that never change once they are registered."""
 
-import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators.grouping import latest, number_rows
+from cohortcast.functions.sql import named
+from cohortcast.operators.grouping import cluster, latest, number_rows
 from cohortcast.operators.joins import join_on, lookup
-from cohortcast.operators.lineage import materialize
+from cohortcast.operators.lineage import materialize, materialize_measuring
 from cohortcast.sources.batches import BatchTable
 
 DELIVERY = ("file_path", "delivery_id")
+VERSION = ("dataset_name", "version_no")
+
+_FOLDER = "md5(dataset_name) || '-' || version_no"
 
 
 class DatasetRegistry:
-    """A catalogue of versions, each made by one delivery, and the rows of those versions.
+    """A catalogue of versions, each made by one delivery, and the rows of each version in a folder of its own.
 
     The rows are written first and the catalogue last, so a version is either whole or unknown.
     """
@@ -26,48 +30,60 @@ class DatasetRegistry:
     def exists(self) -> bool:
         return self._catalogue.exists()
 
-    def register(self, deliveries: DataFrame, contents: DataFrame) -> None:
+    def register(self, deliveries: DataFrame, contents: DataFrame, extent: str = "0") -> None:
         """Make a new version of every delivery that the catalogue lacks, in order of ``delivery_id``.
 
         ``deliveries`` has a row per ``file_path`` and ``delivery_id``, with its ``dataset_name`` and whatever
-        else the catalogue should tell about it. ``contents`` has the rows of those deliveries.
+        else the catalogue should tell about it. ``contents`` has the rows of those deliveries. A delivery that
+        comes in parts makes a further version whenever its column ``extent`` has grown.
         """
         new = deliveries.withColumn("last_version", F.lit(0))
-        if self._catalogue.exists():
-            unknown = join_on(deliveries, self._catalogue.read().select(*DELIVERY), DELIVERY, "left_anti")
-            new = lookup(unknown, self._last_versions(), ["dataset_name"]).fillna({"last_version": 0})
-        stored_in = uuid.uuid4().hex
-        versions = (
-            number_rows(materialize(new), ["dataset_name"], ["delivery_id", "file_path"], "version_no")
-            .withColumns({"version_no": F.expr("int(last_version + version_no)"), "stored_in": F.lit(stored_in)})
-            .drop("last_version")
-        )
-        rows = lookup(contents, versions.select(*DELIVERY), DELIVERY, "left_semi")
-        self._contents.append(rows.sortWithinPartitions("delivery_id"), stored_in)
-        self._catalogue.append(versions)
+        if self.exists():
+            known = self._catalogue.read().groupBy(*DELIVERY).agg(*named(known=f"max({extent})"))
+            unknown = join_on(deliveries, known, DELIVERY, "left").where(f"known IS NULL OR {extent} > known")
+            new = lookup(unknown.drop("known"), self._last_versions(), ["dataset_name"]).fillna({"last_version": 0})
+        new, measured = materialize_measuring(new, n_new="count(*)")
+        if self.exists() and not measured["n_new"]:
+            return
+        numbered = number_rows(new, ["dataset_name"], ["delivery_id", "file_path"], "version_no")
+        versions = materialize(numbered.withColumn("version_no", F.expr("int(last_version + version_no)")))
+        rows = lookup(contents, versions.select(*DELIVERY, *VERSION, *named(folder=_FOLDER)), DELIVERY, "inner")
+        self._contents.append(cluster(rows, ["folder"]), subfolder_by="folder")
+        stored_in = F.lit(self._contents.batches.newest().number)
+        self._catalogue.append(versions.drop("last_version").withColumn("stored_in", stored_in))
+
+    def versions(self) -> DataFrame:
+        return self._catalogue.read()
+
+    def current_versions(self) -> DataFrame:
+        """The version that the newest delivery of each path made."""
+        return latest(self.versions(), ["file_path"], ["delivery_id", "version_no"])
 
     def catalogue(self) -> DataFrame:
-        """One row per version, ``is_latest`` marking the highest of each name."""
-        versions = lookup(self._catalogue.read(), self._last_versions(), ["dataset_name"])
-        return versions.withColumn("is_latest", F.expr("version_no = last_version")).drop("last_version")
+        """One row per version, ``is_latest`` marking that of each name's newest delivery."""
+        newest = latest(self.versions(), ["dataset_name"], ["delivery_id", "version_no"])
+        marked = lookup(self.versions(), newest.select(*VERSION, *named(is_latest="true")), VERSION)
+        return marked.fillna({"is_latest": False})
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of one version of a dataset. By default it is the newest delivery, whenever that came in."""
-        versions = self._catalogue.read().where(F.col("dataset_name") == name)
+        versions = self.versions().where(F.col("dataset_name") == name)
         if version is not None:
             versions = versions.where(F.col("version_no") == version)
-        entry = versions.orderBy(F.desc("delivery_id"), F.desc("version_no")).first()
-        if entry is None:
+        if versions.isEmpty():
             raise LookupError(f"Dataset {name} has no version {version or 'at all'}")
-        rows = self._contents.read_batches([self._contents.batches.newest(entry.stored_in)])
-        is_own = (F.col("delivery_id") == entry.delivery_id) & (F.col("file_path") == entry.file_path)
-        return rows.where(is_own).drop(*DELIVERY)
+        newest = latest(versions, ["dataset_name"], ["delivery_id", "version_no"])
+        return self.read_versions(newest).drop(*DELIVERY, *VERSION)
 
-    def read_current(self) -> DataFrame:
-        """The rows of the newest delivery of every path, with their ``dataset_name`` and ``version_no``."""
-        versions = self._catalogue.read().select(*DELIVERY, "dataset_name", "version_no")
-        newest = latest(versions, ["file_path"], ["delivery_id"])
-        return lookup(self._contents.read_current(DELIVERY), newest, DELIVERY, "inner")
+    def read_versions(self, versions: DataFrame) -> DataFrame:
+        """The rows of some of the catalogue's versions, each with its delivery and version. No other file is opened.
+
+        Only the names of their folders are fetched, of which Spark holds as many to plan the scan.
+        """
+        folders = defaultdict(list)
+        for number, folder in versions.selectExpr("stored_in", _FOLDER).collect():
+            folders[self._contents.batches.locate(number, "rows")].append(folder)
+        return self._contents.read_subfolders_of(folders).drop("folder")
 
     def _last_versions(self) -> DataFrame:
-        return self._catalogue.read().groupBy("dataset_name").agg(F.max("version_no").alias("last_version"))
+        return self.versions().groupBy("dataset_name").agg(F.max("version_no").alias("last_version"))

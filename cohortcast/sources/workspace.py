@@ -1,15 +1,17 @@
 """The folder in which jobs keep what they make, and from which later jobs take it up."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.lineage import shared_folder
-from cohortcast.schemas import Subject
-from cohortcast.sources.batches import BatchTable
+from cohortcast.schemas import COHORT, Subject
+from cohortcast.sources.batches import BatchTable, GroupedTable
 from cohortcast.sources.datasets import DatasetStore
 from cohortcast.sources.ledger_file import LedgerFile
+from cohortcast.sources.official import OfficialResults
 from cohortcast.sources.registry import DatasetRegistry
 
 
@@ -36,9 +38,13 @@ class Workspace:
         """Snapshots of the marks that were merged, which replace those of the extracts."""
         return self.table("exam_marks")
 
-    def scores(self, subject: Subject) -> BatchTable:
-        """The scores that training gave. A batch replaces the score sets that it holds."""
-        return self.table(f"scores/{subject.code}")
+    @property
+    def official(self) -> OfficialResults:
+        return OfficialResults(self.spark, f"{self.root}/official")
+
+    def validated(self, subject: Subject) -> GroupedTable:
+        """Each cohort's rows as they were last checked, with ``is_valid`` and their ``faults``, and its counts."""
+        return self.grouped_table(f"validation/{subject.code}", COHORT)
 
     def registry(self, name: str) -> DatasetRegistry:
         return DatasetRegistry(self.spark, f"{self.root}/registry/{name}")
@@ -49,6 +55,9 @@ class Workspace:
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/{name}")
 
+    def grouped_table(self, name: str, keys: Sequence[str]) -> GroupedTable:
+        return GroupedTable(self.spark, f"{self.root}/{name}", keys)
+
     def set_aside(self, name: str, rows: DataFrame, batch: str = "rows") -> DataFrame:
         """Keep rows that need a person's attention in the table ``set_aside/<name>``.
 

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.metrics import prediction
-from cohortcast.functions.missing import known
+from cohortcast.functions.metrics import own_threshold, prediction
 from cohortcast.functions.sql import named
 from cohortcast.operators.grouping import latest
 from cohortcast.operators.joins import join_on
 from cohortcast.operators.lineage import materialize
 from cohortcast.plans.prediction.stored_models import current_models, predict
-from cohortcast.schemas import COHORT, GRADE_4, IS_TARGET, PROBABILITY, ROW_KEY, SUBJECT_ROW_KEY, Subject
+from cohortcast.schemas import COHORT, GRADE_4, IS_TARGET, PROBABILITY, ROW_KEY, SCORE_KEY, Subject
 from cohortcast.sources.batches import IndexedTable, MergedTable
+from cohortcast.sources.current import as_logged_scores
 from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace, follow, read_arrivals
 
-_RESULT = (*SUBJECT_ROW_KEY, "type_dataset")
-
 
 def stream_score_arriving_pupils(
     spark: SparkSession,
@@ -51,25 +49,22 @@ def stream_score_arriving_pupils(
 def stream_publish_scores(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Upsert arriving scores into a table of each pupil's current risk. An older score is counted but replaces none.
+    """Publish arriving scores in the official results, and return each pupil's current risk.
 
-    The table is all the state there is, so the stream itself keeps none.
+    An older score is counted but replaces none. The tables are all the state there is, so the stream keeps none.
     """
-    folder = Workspace.open(spark, work_dir).subfolder("streams/published_scores")
-    results = MergedTable(folder.table("results"), _merge_scores)
+    workspace = Workspace.open(spark, work_dir)
+    folder = workspace.subfolder("streams/published_scores")
+    counts = MergedTable(folder.table("counts"), _add_counts)
 
-    def upsert(scores: DataFrame, batch: str) -> None:
-        results.upsert(batch, lambda: scores.withColumn("n_scores", F.lit(1)))
+    def publish(scores: DataFrame, batch: str) -> None:
+        workspace.official.publish(batch, scores)
+        counts.upsert(batch, lambda: scores.withColumn("n_scores", F.lit(1)))
 
-    arrivals = read_arrivals(spark, tables_dir, "risk_scores", pace)
-    follow(arrivals.select(*_RESULT, "score_id", "scored_at", known(PROBABILITY)), upsert, folder, pace)
-    return results.read()
+    follow(as_logged_scores(read_arrivals(spark, tables_dir, "risk_scores", pace)), publish, folder, pace)
+    current = join_on(workspace.official.scores(), counts.read(), SCORE_KEY)
+    return current.select(*SCORE_KEY, "score_id", "scored_at", PROBABILITY, prediction(own_threshold()), "n_scores")
 
 
-def _merge_scores(scores: DataFrame) -> DataFrame:
-    merged = named(
-        newest=f"max_by(struct(score_id, scored_at, {PROBABILITY}), struct(scored_at, score_id))",
-        n_scores="sum(n_scores)",
-    )
-    current = scores.groupBy(*_RESULT).agg(*merged).select(*_RESULT, "newest.*", "n_scores")
-    return current.select(*_RESULT, "score_id", "scored_at", PROBABILITY, prediction(), "n_scores")
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*SCORE_KEY).agg(*named(n_scores="sum(n_scores)"))

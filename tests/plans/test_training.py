@@ -48,7 +48,8 @@ def result_of(spark, workspaces):
         work_dir = [workspaces.subfolder(job.__name__).root] if stores else []
         return job(spark, sample_tables("sf0.01"), *work_dir).toArrow().to_pandas()
 
-    jobs = [getattr(training, name) for name in training.__all__ if name != "run_plan_to_completion"]
+    tested_elsewhere = ("run_plan_to_completion", "compare_model_methods", "predict_with_chosen_method")
+    jobs = [getattr(training, name) for name in training.__all__ if name not in tested_elsewhere]
     with started_together({job: partial(run, job) for job in jobs}) as running:
         yield lambda job: running[job].result()
 
@@ -248,7 +249,7 @@ def test_retraining_flags_the_cohorts_that_fell_behind(result_of, workspaces):
     assert ((checked.verdict == "not validated") == checked.score1.isna()).all()
     assert {"regressed", "held"} <= set(checked.verdict)
     assert not checked.duplicated(["sujet", *COHORT]).any()
-    assert not workspaces.table("non_regression_retraining/models/ERE4P").exists()
+    assert workspaces.subfolder("non_regression_retraining").official.release_no == 0
 
 
 def assert_ranks_well(scored):
@@ -298,7 +299,7 @@ def test_the_main_run_learns_from_the_labels_of_its_nested_run(result_of, first_
 def test_the_report_on_new_models_is_that_of_their_stored_scores(result_of, workspaces, first_timers):
     report = result_of(training.train_and_evaluate_cohorts)
     folder, score_set = workspaces.subfolder("train_and_evaluate_cohorts"), [*BY_SUBJECT_COHORT, "type_dataset"]
-    stored = pd.concat(folder.scores(subject).read().toArrow().to_pandas() for subject in (GRADE_4, GRADE_6))
+    stored = folder.official.scores().toArrow().to_pandas()
     scores = matched(stored, validated_and_target_rows(first_timers)).dropna(subset=f"{LABEL}_given")
     flagged, failed = scores[PROBABILITY] > scores.threshold, scores[f"{LABEL}_given"] == 1
     scores = scores.assign(n_rows=1, n_failed=failed, tp=flagged & failed, fp=flagged & ~failed)
