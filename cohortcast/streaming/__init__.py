@@ -1,20 +1,28 @@
 """Jobs that follow an input table as new files land in its folder.
 
 By default a job takes in what has arrived and returns; with a ``Pace`` that has an interval it keeps running.
-Started again with the same ``work_dir`` it goes on where it stopped. No row is ever too late to count, so there
-are no watermarks. Every write is named after its micro-batch, so a batch that Spark replays changes nothing.
+Started again with the same ``work_dir`` it goes on where it stopped. Only the alerts for silent runs have a
+watermark; to the other jobs no row is ever too late. A batch that Spark replays changes nothing.
 """
 
 from cohortcast.streaming.deliveries import stream_ingest_deliveries
 from cohortcast.streaming.exam_marks import stream_exam_confusion
-from cohortcast.streaming.run_status import stream_ledger_status, stream_run_timeouts
+from cohortcast.streaming.live_ledger import launch_beside_status_stream, stream_ledger_status
+from cohortcast.streaming.retraining import stream_deliveries_to_predictions
+from cohortcast.streaming.run_status import stream_run_timeouts
 from cohortcast.streaming.scores import stream_publish_scores, stream_score_arriving_pupils
+from cohortcast.streaming.silent_runs import stream_silent_run_alerts
+from cohortcast.streaming.year_end import train_and_judge_by_exam_marks
 
 __all__ = [
+    "launch_beside_status_stream",
+    "stream_deliveries_to_predictions",
     "stream_exam_confusion",
     "stream_ingest_deliveries",
     "stream_ledger_status",
     "stream_publish_scores",
     "stream_run_timeouts",
     "stream_score_arriving_pupils",
+    "stream_silent_run_alerts",
+    "train_and_judge_by_exam_marks",
 ]

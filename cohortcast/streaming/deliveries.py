@@ -1,5 +1,7 @@
 """Taking in extracts as they land, when the lines of a delivery may come in any order and in several batches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,15 +92,23 @@ def stream_ingest_deliveries(
     It watches ``incoming_dir`` for new CSV files, or else the table ``incoming_lines`` for new lines. A stream does
     not see a file change, so a redelivery needs its own folder ``delivery=<id>``. An older delivery that arrives
     late never replaces a newer one. ``DeliveryInbox`` gives the current records and the rejected lines.
+    This job only counts fields; ``stream_deliveries_to_predictions`` types the records and trains on them.
     """
     inbox = DeliveryInbox(Workspace.open(spark, work_dir))
+    follow_deliveries(inbox.folder, tables_dir, incoming_dir, inbox.take_in, pace)
+    return inbox.paths()
+
+
+def follow_deliveries(
+    folder: Workspace, tables_dir: str, incoming_dir: str | None, handle: Callable[[DataFrame, str], None], pace: Pace
+) -> None:
+    """``follow`` for the lines of the extracts that land in ``incoming_dir``, or else in the table incoming_lines."""
     if incoming_dir:
-        arrivals = read_arriving_text(spark, incoming_dir, f"*{EXTRACT_SUFFIX}", pace)
+        arrivals = read_arriving_text(folder.spark, incoming_dir, f"*{EXTRACT_SUFFIX}", pace)
     else:
-        arrivals = read_arrivals(spark, tables_dir, "incoming_lines", pace)
+        arrivals = read_arrivals(folder.spark, tables_dir, "incoming_lines", pace)
 
     def take_in(arrived: DataFrame, batch: str) -> None:
-        inbox.take_in(as_deliveries(number_lines(arrived)) if incoming_dir else arrived, batch)
+        handle(as_deliveries(number_lines(arrived)) if incoming_dir else arrived, batch)
 
-    follow(arrivals.where(F.col("file_path").endswith(EXTRACT_SUFFIX)), take_in, inbox.folder, pace)
-    return inbox.paths()
+    follow(arrivals.where(F.col("file_path").endswith(EXTRACT_SUFFIX)), take_in, folder, pace)

@@ -1,68 +1,16 @@
-"""Following the status feed of the runs."""
-
-from collections.abc import Iterator
-from itertools import takewhile
+"""Following the status feed for runs that go on past the time limit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.dates import seconds_between
 from cohortcast.functions.sql import named
-from cohortcast.operators.lineage import materialize
-from cohortcast.plans.ledger.monitoring import TIME_LIMIT_SECONDS, apply_statuses, is_final, latest_statuses
-from cohortcast.plans.ledger.stages import STAGES, open_ledger
-from cohortcast.sources.batches import STREAM_PREFIX, Batch, BatchFolder, MergedTable
+from cohortcast.plans.ledger.monitoring import TIME_LIMIT_SECONDS, is_final
+from cohortcast.sources.batches import MergedTable
 from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace, first_arrivals, follow, read_arrivals
 
 
-def stream_ledger_status(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, pace: Pace = Pace()
-) -> DataFrame:
-    """Save the ledger anew after every batch of status events, for ingestions and trainings alike.
-
-    The stream's state is the latest event of each run. Statuses are always applied to the newest ledger that the
-    stream did not write itself. So a later event can take back an ending, and what other jobs plan or launch
-    between two batches is kept.
-    """
-    workspace = Workspace.open(spark, work_dir)
-    folder = workspace.subfolder("streams/ledger_status")
-    ledger = open_ledger(workspace, tables_dir)
-    statuses = MergedTable(folder.table("statuses"), latest_statuses)
-    bases = _bases(ledger.snapshots)
-
-    def save_ledger(name: str) -> None:
-        updated = ledger.read_snapshot(next(bases))
-        run_ids = F.array(*(F.when(stage.is_watched, F.col(stage.column("id_serie"))) for stage in STAGES))
-        watched = updated.select(F.explode(F.array_compact(run_ids)).alias("run_id")).distinct()
-        relevant = materialize(statuses.read(only=watched))
-        for stage in STAGES:
-            updated = apply_statuses(updated, relevant, stage)
-        ledger.save(updated, name)
-
-    def update_ledger(changed: DataFrame, batch: str) -> None:
-        statuses.upsert(batch, lambda: changed)
-        if not ledger.exists(batch):
-            save_ledger(batch)
-
-    follow(latest_statuses(read_arrivals(spark, tables_dir, "run_events", pace)), update_ledger, folder, pace)
-    if not ledger.snapshots.newest().name.startswith(STREAM_PREFIX):
-        # No event is new, but the ledger is, and may name runs whose events came before.
-        save_ledger(f"{STREAM_PREFIX}earlier-events")
-    return ledger.read()
-
-
-def _bases(snapshots: BatchFolder) -> Iterator[Batch]:
-    """Each time, the newest snapshot that no stream wrote. Only those saved since the last time are looked at."""
-    base, n_seen = None, 0
-    while True:
-        n_saved = snapshots.newest().number
-        unseen = takewhile(lambda each: each.number > n_seen, snapshots.complete())
-        base = next((each for each in unseen if not each.name.startswith(STREAM_PREFIX)), base)
-        n_seen = n_saved
-        yield base
-
-
 def stream_run_timeouts(
     spark: SparkSession,
     tables_dir: str,
