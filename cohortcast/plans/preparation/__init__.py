@@ -9,6 +9,7 @@ from cohortcast.plans.preparation.features import (
 )
 from cohortcast.plans.preparation.scalers import scaler_fit, scaler_fit_approx, scaler_fit_quartiles_wide
 from cohortcast.plans.preparation.splits import sample_reduced_datasets, split_cohort_datasets
+from cohortcast.plans.preparation.yearly_scalers import update_scalers_by_year
 
 __all__ = [
     "merge_exam_results",
@@ -22,4 +23,5 @@ __all__ = [
     "scaler_fit_approx",
     "scaler_fit_quartiles_wide",
     "split_cohort_datasets",
+    "update_scalers_by_year",
 ]

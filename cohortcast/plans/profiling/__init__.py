@@ -14,6 +14,7 @@ from cohortcast.plans.profiling.distributions import (
     feature_means_by_year,
     target_year_drift,
 )
+from cohortcast.plans.profiling.ingestion_run import ingest_validate_and_report
 
 __all__ = [
     "category_value_counts",
@@ -23,6 +24,7 @@ __all__ = [
     "feature_correlation_matrix",
     "feature_correlation_wide",
     "feature_means_by_year",
+    "ingest_validate_and_report",
     "missing_value_profile",
     "repeated_key_report",
     "target_year_drift",
