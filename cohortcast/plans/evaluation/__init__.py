@@ -3,7 +3,9 @@
 Unless a job says otherwise every labelled score counts, so a pupil who was scored twice counts twice.
 """
 
+from cohortcast.plans.evaluation.certainty import verdict_confidence_intervals
 from cohortcast.plans.evaluation.fairness import fairness_by_group, fairness_with_missing_groups
+from cohortcast.plans.evaluation.pairing import pair_scores_with_pupils
 from cohortcast.plans.evaluation.quality import (
     acceptance_gate,
     align_pupils_and_scores,
@@ -31,6 +33,7 @@ __all__ = [
     "fairness_by_group",
     "fairness_with_missing_groups",
     "flag_rate_cutoffs_approx",
+    "pair_scores_with_pupils",
     "pooled_threshold_sweep",
     "precision_recall_summary",
     "risk_category_distribution",
@@ -40,5 +43,6 @@ __all__ = [
     "threshold_sweep",
     "two_class_check",
     "validation_vs_target_year",
+    "verdict_confidence_intervals",
     "zone_recall",
 ]

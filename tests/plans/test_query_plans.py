@@ -7,10 +7,14 @@ import pytest
 
 from cohortcast.operators import quantiles
 from cohortcast.operators.logistic import fit_models
+from cohortcast.operators.matching import with_pupil_rows
 from cohortcast.plans import evaluation
-from cohortcast.schemas import COHORT, GRADE_4
+from cohortcast.schemas import COHORT, GRADE_4, PROBABILITY, SCORE_KEY
 from cohortcast.settings import BLOCK_CELLS
+from cohortcast.sources.current import read_all_pupils, read_scores
 from cohortcast.sources.tables import read_table
+from cohortcast.sources.workspace import Workspace
+from tests.support.compare import assert_same_rows
 from tests.support.session import sample_tables
 
 
@@ -62,3 +66,21 @@ def test_refining_a_quantile_neither_moves_the_rows_nor_explodes_them(spark, pla
     first, refining = (plan_of(call.args[0]) for call in passes.call_args_list)
     assert "rangepartitioning" not in first + refining
     assert "Generate" in operators(first) and "Generate" not in operators(refining)
+
+
+def test_bucketed_scores_and_pupils_join_without_an_exchange(spark, awkward_tables, work, plan_of):
+    def pair():
+        paired = evaluation.pair_scores_with_pupils(spark, awkward_tables, work)
+        plan = plan_of(paired)
+        assert "Exchange" not in plan and plan.count("Bucketed: true") == 2
+        return paired
+
+    pair()
+    # A new application starts with an empty catalogue.
+    for table in spark.catalog.listTables(pattern="cohortcast_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    workspace, logged = Workspace(spark, work), read_scores(spark, awkward_tables, None)
+    workspace.official.publish("logged", logged)
+    scores = workspace.official.scores().select(*SCORE_KEY, "score_id", PROBABILITY)
+    assert_same_rows(pair(), with_pupil_rows(scores, read_all_pupils(spark, awkward_tables), "left"))
+    assert [workspace.table(f"bucketed/{side}").batches.newest().number for side in ("pupils", "scores")] == [1, 2]
