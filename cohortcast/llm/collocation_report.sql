@@ -28,7 +28,8 @@ WITH pieces AS (
 ), held AS (
     SELECT lang, unnest([first_part, rest]) AS phrase, a AS longer FROM cuts
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
 WHERE NOT EXISTS (FROM held WHERE held.lang = weakest.lang AND held.phrase = weakest.phrase AND 100 * longer >= 50 * a)
 QUALIFY rank <= 2000
