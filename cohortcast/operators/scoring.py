@@ -5,9 +5,9 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known_values
@@ -50,7 +50,8 @@ def score(
 
 def score_with_spark_model(rows: DataFrame, model: Transformer, probability: str = "probability") -> DataFrame:
     """Give each row the probability of class 1 from a fitted Spark ML classifier, so that it can be evaluated."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col(probability))[1].alias(PROBABILITY))
+    scored = _without_summaries(model.copy(), rows.sparkSession).transform(rows)
+    return scored.select(*rows.columns, vector_to_array(F.col(probability))[1].alias(PROBABILITY))
 
 
 def score_with_python_model(rows: DataFrame, model: Classifier, features: Sequence[str]) -> DataFrame:
@@ -61,3 +62,12 @@ def score_with_python_model(rows: DataFrame, model: Classifier, features: Sequen
         return pd.Series(model.predict_proba(batch)[:, 1])
 
     return rows.withColumn(PROBABILITY, probability(F.struct(*features)))
+
+
+def _without_summaries(model: Transformer, spark: SparkSession) -> Transformer:
+    """A fresh model's training summary holds its session, which Spark cannot send to tasks once it has observations."""
+    if isinstance(model, PipelineModel):
+        return PipelineModel([_without_summaries(stage, spark) for stage in model.stages])
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(getattr(spark._jvm, "scala.Option").empty())
+    return model
