@@ -6,8 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.functions.sql import quoted
+from cohortcast.operators.lineage import shared_folder
+from cohortcast.settings import SHUFFLE_PARTITIONS
 from cohortcast.sources import files
-from cohortcast.sources.batches import Batch, BatchFolder
+from cohortcast.sources.batches import Batch, BatchFolder, unique_name
 
 
 class BucketedTable:
@@ -44,5 +46,12 @@ class BucketedTable:
         )
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize_table`` for a table that a loop joins or groups by ``key`` in every pass."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/{unique_name('buckets')}"
+    return BucketedTable(spark, path, key, SHUFFLE_PARTITIONS.of(spark)).version("rows", lambda: rows)
+
+
 def _table_name(batch: Batch) -> str:
     return f"cohortcast_{hashlib.sha256(batch.path.encode()).hexdigest()[:24]}"
