@@ -1,34 +1,37 @@
-"""Token ids from the tokenizers library, which is asked about each different word of a task only once.
+"""Token ids from the tokenizers library, which is asked about each common word of a task only once.
 
 Under the usual byte-level pattern no token reaches from a visible character into the white space after it. Texts are
 cut at such places, and the ids of the stretches are put together again. Any other tokenizer gets the texts whole.
 """
 
 import json
-from array import array
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from cohortcast.llm.ragged import bounds_of
 from cohortcast.llm.texts import Texts
 
-# A task forgets what it has encoded once that takes about this much memory.
-_MEMORY_BYTES = 64 * 2**20
-_ENTRY_BYTES = 150
+# A task remembers the ids of the first different stretches that it meets, up to this much of their text.
+_REMEMBERED_BYTES = 4 * 2**20
+
+_STRETCHES_PER_CALL = 256
 
 
 class IdEncoder:
     def __init__(self, tokenizer_path: str):
         """Read a ``tokenizer.json``. Ids take two bytes each if all of them fit, and otherwise four."""
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._may_cut = _ends_tokens_before_spaces(json.loads(self._definition))
         self.n_ids = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        described = json.loads(self._definition)
+        self._token_bytes = _token_bytes(described, self.n_ids) if _is_plain_byte_level(described) else None
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -39,31 +42,53 @@ class IdEncoder:
 
     def encode(self, texts: Texts) -> pa.Array:
         """For each text, the bytes of its ids as ``id_type``. No special tokens are added."""
-        edges = np.sort(np.concatenate([texts.bounds, _cuts(texts.octets)])) if self._may_cut else texts.bounds
-        which, distinct = Texts(texts.data, edges).distinct()
-        stretches = distinct.to_arrow().cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = Texts.of(pa.array(self._ids_of(stretches), pa.large_binary()).take(which))
+        if self._token_bytes is None:
+            return self._packed(*self._ask_library(texts))
+        edges, n_known = np.sort(np.concatenate([texts.bounds, _cuts(texts.octets)])), len(self._known)
+        stretches = pa.concat_arrays([self._known, Texts(texts.data, edges).to_arrow()]).dictionary_encode()
+        of_distinct = pa.concat_arrays([self._known_ids, self._encode_new(Texts.of(stretches.dictionary[n_known:]))])
+        n_kept = Texts.of(stretches.dictionary).bounds.searchsorted(_REMEMBERED_BYTES, "right") - 1
+        self._known, self._known_ids = stretches.dictionary[:n_kept], of_distinct[:n_kept]
+        ids = Texts.of(of_distinct.take(stretches.indices[n_known:]))
         return Texts(ids.data, ids.bounds[edges.searchsorted(texts.bounds)]).to_arrow()
 
-    def _ids_of(self, stretches: list[str]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known, encode, code = self._known, self._tokenizer.encode, self.id_type.char
-        for stretch in [each for each in stretches if each not in known]:
-            known[stretch] = array(code, encode(stretch, add_special_tokens=False).ids).tobytes()
-            self._known_bytes += _ENTRY_BYTES + 4 * len(stretch)
-        return list(map(known.__getitem__, stretches))
+    def _encode_new(self, stretches: Texts) -> pa.Array:
+        """A call costs more than a word does, so stretches are joined wherever they could be cut apart again."""
+        is_edge = ~np.isin(stretches.bounds, _cuts(stretches.octets), kind="table")
+        is_edge[::_STRETCHES_PER_CALL] = True
+        ids, _ = self._ask_library(Texts(stretches.data, stretches.bounds[is_edge]))
+        return self._packed(ids, bounds_of(self._token_bytes[ids]).searchsorted(stretches.bounds))
+
+    def _ask_library(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        lists = [encode([texts[number].decode()], add_special_tokens=False)[0].ids for number in range(len(texts))]
+        return np.fromiter(chain.from_iterable(lists), self.id_type), bounds_of(list(map(len, lists)))
+
+    def _packed(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return Texts(ids.tobytes(), bounds * self.id_type.itemsize).to_arrow()
 
 
-def _ends_tokens_before_spaces(tokenizer: dict) -> bool:
-    splitting, added = tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]
+def _is_plain_byte_level(tokenizer: dict) -> bool:
+    """Whether its tokens spell out every byte of a text, and end at all the places that ``_cuts`` finds."""
+    model, splitting = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    if (model.get("type"), splitting.get("type")) != ("BPE", "ByteLevel"):
+        return False
     exceptions = [
         tokenizer["normalizer"],
-        tokenizer["model"].get("dropout"),
         splitting.get("add_prefix_space") or not splitting.get("use_regex", True),
-        *(token["rstrip"] or len(f"<{token['content']}>".split()) > 1 for token in added),
+        set(ByteLevel.alphabet()) - model["vocab"].keys(),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[option] for token in tokenizer["added_tokens"] for option in ("lstrip", "rstrip")),
+        *(space in token["content"] for token in tokenizer["added_tokens"] for space in " \n"),
     ]
-    return splitting.get("type") == "ByteLevel" and not any(exceptions)
+    return not any(exceptions)
+
+
+def _token_bytes(tokenizer: dict, n_ids: int) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary spells a byte as one character."""
+    lengths = {number: len(token) for token, number in tokenizer["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in tokenizer["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(n_ids)], np.int32)
 
 
 def _cuts(octets: np.ndarray) -> np.ndarray:
