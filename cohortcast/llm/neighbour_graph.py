@@ -3,9 +3,13 @@
 Every node starts with random neighbours. In each pass a node's circle is formed from the nodes that it lists and
 some that list it; a join brings their vectors together, and the members are introduced to each other. So every node
 meets its neighbours' neighbours, and keeps the best that it has met. Circles and blocks of nodes are limited in size,
-which bounds every task, and in a pass a vector travels at most once for each circle that it sits in.
+which bounds every task.
+
+The vectors are stored once, in buckets, and a pass rewrites only the links. What travels to the circles is a sketch of
+a vector with one byte per component, which is enough to choose neighbours. Searches score the vectors themselves.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,23 +22,27 @@ from cohortcast.llm.ragged import from_lists, owners, runs, spread, to_lists
 from cohortcast.operators.grouping import number_rows
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize_pass, materialize_table
+from cohortcast.settings import SHUFFLE_PARTITIONS
+from cohortcast.sources.buckets import materialize_bucketed
 
 BLOCK_NODES = 8192
 
 # To each member, a circle proposes only its few best others. The rest get their chance in other circles.
 _PROPOSALS = 4
 _CIRCLES_PER_STEP = 256
-_OFFERS = "node bigint, links array<bigint>, scores array<double>"
+_OFFERS = "node bigint, links array<bigint>, scores array<float>"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has ``node``, ``vector`` and ``links``; ``members`` has the ``node`` of each ``vec_id``.
+    """Each ``node`` has its ``block`` and ``vector`` in ``vectors``, and its ``links`` in ``links``.
 
-    Equal vectors are one node. Nodes are numbered from 0 in the order of their smallest ids.
+    The first is bucketed by block and the second by node. ``members`` has the node of each ``vec_id``: equal vectors
+    are one node, and nodes are numbered from 0 in the order of their smallest ids.
     """
 
-    nodes: DataFrame
+    vectors: DataFrame
+    links: DataFrame
     members: DataFrame
     n_nodes: int
     dimension: int
@@ -69,64 +77,104 @@ def build_graph(
     rows = materialize_table(rows.withColumns(digest))
     distinct = rows.groupBy(*digest).agg(F.min("vec_id").alias("vec_id"), F.first("vector").alias("vector"))
     numbered = number_rows(distinct, [], ["vec_id", *digest], "node").withColumn("node", F.col("node") - 1)
-    nodes, measured = materialize_pass(numbered.drop("vec_id"), n_nodes="count(*)", dimension="max(size(vector))")
+    peaked = numbered.drop("vec_id").withColumn("peak", F.expr("double(array_max(transform(vector, x -> abs(x))))"))
+    nodes, measured = materialize_pass(peaked, n_nodes="count(*)", dimension="max(size(vector))", peak="max(peak)")
     n_nodes, dimension = measured["n_nodes"], measured["dimension"] or 1
     # Blocks are as large as a task can hold, but no core should be left without one.
     block_nodes = min(block_nodes, n_nodes // vectors.sparkSession.sparkContext.defaultParallelism + 1)
 
+    sketch = F.expr("transform(vector, x -> tinyint(round(x / peak * 127))) AS sketch")
+    scale = (F.col("peak") / (measured["peak"] or 1)).cast("float").alias("scale")
+    sketches = materialize_bucketed(nodes.select("node", sketch, scale), "node")
+
     others = f"transform(sequence(1, {degree}), i -> pmod(xxhash64(node, i), {max(n_nodes, 1)}))"
-    graph = nodes.selectExpr("node", "vector", f"array_remove(array_distinct({others}), node) AS links").selectExpr(
-        "*", "array_repeat(double('-inf'), size(links)) AS scores", "array_repeat(true, size(links)) AS fresh"
+    graph = nodes.selectExpr("node", f"array_remove(array_distinct({others}), node) AS links").selectExpr(
+        "*", "array_repeat(float('-inf'), size(links)) AS scores", "array_repeat(true, size(links)) AS fresh"
     )
     n_fresh, n_passes = n_nodes * degree, 0
     while n_fresh > settled * n_nodes * degree:
-        improved = _descend(graph, n_passes, degree, dimension, block_nodes)
+        improved = _descend(graph, sketches, n_passes, degree, dimension, block_nodes)
         graph, measured = store_pass(improved, n_fresh="sum(size(array_remove(fresh, false)))")
         n_fresh, n_passes = measured["n_fresh"], n_passes + 1
 
     # A search also follows links backwards, and a ring through all nodes leaves none out of its reach.
-    backward = _listed_by(graph, "scores", F.desc("scores"), degree)
-    backward = backward.groupBy(F.col("links").alias("node")).agg(F.collect_list("node").alias("backward"))
+    backward = _best_backward_links(graph, degree)
     links = f"array_distinct(concat(links, coalesce(backward, array()), array((node + 1) % {max(n_nodes, 1)})))"
-    linked = graph.join(backward, "node", "left").selectExpr("node", "vector", f"{links} AS links")
-    members = lookup(rows.drop("vector"), nodes.drop("vector"), list(digest)).select("vec_id", "node")
-    return NeighbourGraph(materialize_table(linked), members, n_nodes, dimension, degree, block_nodes)
+    return NeighbourGraph(
+        materialize_bucketed(nodes.selectExpr(f"node div {block_nodes} AS block", "node", "vector"), "block"),
+        materialize_bucketed(graph.join(backward, "node", "left").selectExpr("node", f"{links} AS links"), "node"),
+        lookup(rows.drop("vector"), nodes.select("node", *digest), list(digest)).select("vec_id", "node"),
+        n_nodes,
+        dimension,
+        degree,
+        block_nodes,
+    )
 
 
-def _listed_by(graph: DataFrame, detail: str, order: Column, limit: int) -> DataFrame:
-    """Rows of ``node``, one of its ``links`` and that link's ``detail``: the first ``limit`` that lead to each node.
+def _best_backward_links(graph: DataFrame, limit: int) -> DataFrame:
+    """For each node, up to ``limit`` of those that list it, the nearest in direction first.
 
     Each task keeps only its own first ones before the shuffle, so a node that everyone lists is no hot key.
     """
-    edges = graph.select("node", F.inline(F.arrays_zip("links", detail)))
-    place = F.row_number().over(Window.partitionBy("links").orderBy(order, "node"))
-    return edges.withColumn("place", place).where(F.col("place") <= limit).drop("place")
-
-
-def _descend(graph: DataFrame, seed: int, degree: int, dimension: int, block_nodes: int) -> DataFrame:
-    # A seat is the number of a circle, doubled, plus 1 if the member is new there.
-    forward = graph.selectExpr("node AS circle", "inline(arrays_zip(links, fresh)) AS (member, fresh)")
-    backward = _listed_by(graph, "fresh", F.xxhash64("node", "links", F.lit(seed)), degree)
-    seats = (
-        forward.union(backward.select("links", "node", "fresh"))
-        .union(graph.selectExpr("node", "node", "false"))
-        .groupBy(F.expr(f"circle div {block_nodes} AS block"), F.col("member").alias("node"))
-        .agg(F.expr("collect_list(2 * circle + int(fresh)) AS seats"))
+    edges = graph.select("node", F.inline(F.arrays_zip("links", "scores")))
+    place = F.row_number().over(Window.partitionBy("links").orderBy(F.desc("scores"), "node"))
+    kept = edges.withColumn("place", place).where(F.col("place") <= limit)
+    return kept.groupBy(F.col("links").alias("node")).agg(F.collect_list("node").alias("backward"))
+
+
+def _descend(
+    graph: DataFrame, sketches: DataFrame, seed: int, degree: int, dimension: int, block_nodes: int
+) -> DataFrame:
+    def drawn_from(seats: str) -> str:
+        shuffled = f"sort_array(transform({seats}, seat -> struct(xxhash64(node, seat, {seed}), seat)))"
+        return f"if(size({seats}) > {degree}, slice({shuffled}, 1, {degree}).seat, {seats})"
+
+    n_tasks, block = SHUFFLE_PARTITIONS.of(graph.sparkSession), F.expr(f"node div {block_nodes}")
+    listed = "zip_with(links, fresh, (link, is_new) -> 2 * link + int(is_new))"
+    forward = _seats(graph.selectExpr("node", f"array_append({listed}, 2 * node) AS members"), block_nodes)
+    # The circles that a node sits in are those of the nodes that list it, some of which join its own circle.
+    listing = (
+        forward.withColumns({"block": block, "seats": F.expr(drawn_from("array_remove(seats, 2 * node)"))})
+        .repartition(n_tasks, "block")
+        .groupBy("block", "node")
+        .agg(F.flatten(F.collect_list("seats")).alias("seats"))
     )
-    worst = f"coalesce(get(scores, {degree - 1}), double('-inf')) AS worst"
-    seated = seats.join(graph.selectExpr("node", "vector", worst), "node")
+    backward = _seats(listing.selectExpr("node", f"{drawn_from('seats')} AS members"), block_nodes)
+    by_node = forward.union(backward).repartition(n_tasks, "node")
+    seats = by_node.groupBy("node", "block").agg(F.flatten(F.collect_list("seats")).alias("seats"))
+    worst = graph.selectExpr("node", f"coalesce(get(scores, {degree - 1}), float('-inf')) AS worst")
+    seated = seats.join(sketches.hint("merge"), "node").join(worst.hint("merge"), "node")
     offers = seated.groupBy("block").applyInArrow(lambda members: _introduce(members, degree, dimension), _OFFERS)
 
-    block = F.expr(f"node div {block_nodes}")
     both = cogroup(graph.withColumn("block", block), offers.withColumn("block", block), "block")
     return both.applyInArrow(lambda nodes, offered: _adopt(nodes, offered, degree), graph.schema.toNullable())
 
 
+def _seats(circles: DataFrame, block_nodes: int) -> DataFrame:
+    """Turn the ``members`` of each node's circle into each member's ``seats`` in a ``block`` of circles.
+
+    Both list node numbers, doubled, plus 1 if the member is new in that circle.
+    """
+
+    def turn_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, bounds = from_lists(batch["members"])
+            circle = batch["node"].to_numpy()[owners(bounds)]
+            order = np.lexsort([members >> 1, circle // block_nodes])
+            members, circle = members[order], circle[order]
+            blocks, nodes = circle // block_nodes, members >> 1
+            bounds = runs(blocks, nodes)
+            seats = to_lists(2 * circle + (members & 1), bounds)
+            yield pa.record_batch({"block": blocks[bounds[:-1]], "node": nodes[bounds[:-1]], "seats": seats})
+
+    return circles.mapInArrow(turn_over, "block bigint, node bigint, seats array<bigint>")
+
+
 def _introduce(members: pa.Table, degree: int, dimension: int) -> pa.Table:
     """Compare the members of each circle of a block, unless both were there before, and offer each its best."""
     members = members.sort_by("node")
     nodes, worst = members["node"].to_numpy(), members["worst"].to_numpy()
-    vectors = to_matrix(members["vector"], dimension)
+    sketches, scales = to_matrix(members["sketch"], dimension), members["scale"].to_numpy()
     seats, bounds = from_lists(members["seats"])
     order = np.argsort(seats >> 1, kind="stable")
     seats, seated = seats[order], owners(bounds)[order]
@@ -142,8 +190,9 @@ def _introduce(members: pa.Table, degree: int, dimension: int) -> pa.Table:
     offers = []
     for start in range(0, len(circles), _CIRCLES_PER_STEP):
         rows, taken, new = (each[start : start + _CIRCLES_PER_STEP] for each in (circles, is_taken, is_new))
-        stacked = vectors[rows].astype(np.float64)
-        scores = stacked @ stacked.transpose(0, 2, 1)
+        stacked = sketches[rows].astype(np.float32)
+        # A member's own scale is left out, since it does not change the order of its neighbours.
+        scores = stacked @ stacked.transpose(0, 2, 1) * scales[rows][:, None, :]
         useful = (scores >= np.where(taken, worst[rows], np.inf)[:, :, None]) & (new[:, :, None] | new[:, None, :])
         useful &= taken[:, None, :] & ~np.eye(rows.shape[1], dtype=bool)
         useful &= scores >= np.sort(np.where(useful, scores, -np.inf))[:, :, cut, None]
@@ -168,7 +217,7 @@ def _adopt(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     bounds = np.append(to[best].searchsorted(nodes["node"].to_numpy()), len(best))
     lists = {"links": about[best], "scores": scores[best], "fresh": best >= len(sides[0][0])}
     columns = {name: to_lists(values, bounds) for name, values in lists.items()}
-    return pa.table({"node": nodes["node"], "vector": nodes["vector"], **columns})
+    return pa.table({"node": nodes["node"], **columns})
 
 
 def _best_offers(to: np.ndarray, about: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:

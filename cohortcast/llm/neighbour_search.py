@@ -1,7 +1,8 @@
 """Greedy search of a neighbour graph, for all queries side by side.
 
 Each query keeps a beam of the best nodes that it has seen. A step joins the beam's new nodes to their links, sends
-the query to the blocks that hold those nodes, and takes the better ones into the beam. The graph is never broadcast.
+the query to the blocks that hold those nodes, and takes the better ones into the beam. The graph lies in buckets,
+so it is neither broadcast nor shuffled, and a group of queries fetches a node's links once however many ask for them.
 
 How wide a beam must be depends on the vectors and their number. So a few queries are also answered by brute force,
 and if the search misses too many of their true neighbours, all queries go on with a beam twice as wide.
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.neighbour_graph import NeighbourGraph, cogroup, is_usable, store_pass, to_matrix
-from cohortcast.llm.ragged import from_lists, owners, runs, sums, to_lists
+from cohortcast.llm.ragged import from_lists, owners, runs, spread, sums, to_lists
+from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize_pass
 
 _RANDOM_STARTS = 4
@@ -78,7 +80,7 @@ def _walk(graph: NeighbourGraph, state: DataFrame, n_going: int, width: int, wat
     """Let each query take steps until one brings nothing new among the first ``watched`` of its beam."""
     goes_on, finished = F.expr(f"exists(slice(beam, 1, {watched}), entry -> entry.is_new)"), []
     while n_going:
-        stepped = _step(graph, state, n_going, width).withColumn("goes_on", goes_on)
+        stepped = take_step(graph, state, n_going, width).withColumn("goes_on", goes_on)
         stepped, measured = store_pass(stepped, n_going="count_if(goes_on)")
         finished.append(stepped.where("NOT goes_on"))
         state, n_going = stepped.where("goes_on"), measured["n_going"]
@@ -99,7 +101,7 @@ def _recall(graph: NeighbourGraph, state: DataFrame, k: int) -> float:
         yield pa.record_batch({"probe": np.repeat(np.arange(len(best)), k), "distance": best.ravel()})
 
     place = F.row_number().over(Window.partitionBy("probe").orderBy("distance"))
-    candidates = graph.nodes.select("vector").mapInArrow(nearest, "probe bigint, distance double")
+    candidates = graph.vectors.select("vector").mapInArrow(nearest, "probe bigint, distance double")
     limits = candidates.withColumn("place", place).where(F.col("place") == k).toArrow().sort_by("probe")
     limit = limits["distance"].to_numpy()
     found, bounds = from_lists(probes["distance"])
@@ -108,28 +110,33 @@ def _recall(graph: NeighbourGraph, state: DataFrame, k: int) -> float:
     return np.minimum(sums(is_true, bounds), k).mean() / k
 
 
-def _step(graph: NeighbourGraph, state: DataFrame, n_queries: int, width: int) -> DataFrame:
+def take_step(graph: NeighbourGraph, state: DataFrame, n_queries: int, width: int) -> DataFrame:
+    """Expand the new nodes of every beam. The number of queries decides only how the work is laid out."""
     block_nodes, dimension = graph.block_nodes, graph.dimension
+    group = F.pmod(F.xxhash64("query"), F.lit(ceil(n_queries / _QUERIES_PER_GROUP)))
     opened = state.selectExpr("query", "explode(filter(beam, entry -> entry.is_new).node) AS node")
-    reached = opened.join(graph.nodes.select("node", "links"), "node")
+    wanted = opened.groupBy(group.alias("group"), "node").agg(F.collect_list("query").alias("queries"))
+    reached = wanted.join(graph.links.hint("merge"), "node")
     known = state.selectExpr(
         "query",
         "vector",
         f"coalesce(get(beam, {width - 1}).distance, double('inf')) AS worst",
         "filter(beam, entry -> entry.distance < double('inf')).node AS scored",
     )
-    group = F.pmod(F.xxhash64("query"), F.lit(ceil(n_queries / _QUERIES_PER_GROUP)))
-    by_query = cogroup(known.withColumn("group", group), reached.withColumn("group", group), "group")
+    by_query = cogroup(known.withColumn("group", group), reached, "group")
     requests = by_query.applyInArrow(lambda a, b: _request(a, b, block_nodes), _REQUESTS)
 
-    # A block that gets more requests than one task should hold is copied into several lanes.
-    share_asked = min(1, 2 * graph.degree * width * block_nodes / graph.n_nodes)
-    n_lanes = ceil(n_queries * share_asked / _REQUESTS_PER_GROUP)
-    blocks = graph.nodes.selectExpr(
-        "node", "vector", f"node div {block_nodes} AS block", f"explode(sequence(0L, {n_lanes - 1})) AS lane"
-    )
-    requests = requests.withColumn("lane", F.pmod(F.xxhash64("query", "block"), F.lit(n_lanes)))
-    by_block = cogroup(requests, blocks, "block", "lane")
+    n_requests_per_block = n_queries * min(1, 2 * graph.degree * width * block_nodes / graph.n_nodes)
+    blocks, place = graph.vectors, ["block"]
+    if n_requests_per_block < 1:
+        # So few queries still move that most blocks are not asked, and need not be handed to Python.
+        asked = reached.selectExpr(f"explode(transform(array_append(links, node), n -> n div {block_nodes})) AS block")
+        blocks = blocks.join(asked.distinct(), "block", "left_semi")
+    elif (n_lanes := ceil(n_requests_per_block / _REQUESTS_PER_GROUP)) > 1:
+        # A block that gets more requests than one task should hold is copied into several lanes.
+        blocks, place = blocks.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane"), ["block", "lane"]
+        requests = requests.withColumn("lane", F.pmod(F.xxhash64("query", "block"), F.lit(n_lanes)))
+    by_block = cogroup(requests, blocks, *place)
     found = by_block.applyInArrow(lambda a, b: _score(a, b, dimension, width), f"query bigint, beam {_BEAM}")
 
     expanded = "transform(filter(beam, e -> e.distance < double('inf')), e -> struct(e.distance, e.node, false))"
@@ -147,12 +154,12 @@ def _step(graph: NeighbourGraph, state: DataFrame, n_queries: int, width: int) -
 
 def _request(queries: pa.Table, reached: pa.Table, block_nodes: int) -> pa.Table:
     """A row for each query and block: the nodes there that it has reached and does not have in its beam."""
-    queries, reached = queries.sort_by("query"), reached.sort_by("query")
-    links, link_bounds = from_lists(reached["links"])
-    opened, bounds = reached["node"].to_numpy(), runs(reached["query"].to_numpy())
+    queries, (asking, asked_bounds) = queries.sort_by("query"), from_lists(reached["queries"])
+    (links, link_bounds), opened = from_lists(reached["links"]), reached["node"].to_numpy()
+    order, n_links = np.argsort(asking), np.diff(link_bounds)
     wanted = [
-        np.setdiff1d(np.append(links[link_bounds[first] : link_bounds[end]], opened[first:end]), scored.values)
-        for first, end, scored in zip(bounds, bounds[1:], queries["scored"])
+        np.setdiff1d(np.append(links[spread(link_bounds[own], n_links[own])], opened[own]), scored.values)
+        for own, scored in zip(np.split(owners(asked_bounds)[order], runs(asking[order])[1:-1]), queries["scored"])
     ]
     nodes, row = np.concatenate(wanted), np.repeat(np.arange(len(wanted)), list(map(len, wanted)))
     bounds = runs(row, nodes // block_nodes)
@@ -185,7 +192,7 @@ def _rank(graph: NeighbourGraph, state: DataFrame, k: int) -> DataFrame:
     """Turn the best nodes into rows. Only the ``k + 1`` smallest ids of a node can be among anyone's first ``k``."""
     by_id = Window.partitionBy("node").orderBy("vec_id")
     members = graph.members.distinct().withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
-    nearest = state.select("query_id", F.inline(F.slice("beam", 1, k + 1))).join(members, "node")
+    nearest = lookup(state.select("query_id", F.inline(F.slice("beam", 1, k + 1))), members, ["node"], "inner")
     scored = nearest.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.expr("-min(distance) AS score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

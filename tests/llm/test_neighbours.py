@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cohortcast.llm import neighbour_search
 from cohortcast.llm.neighbour_graph import build_graph
 from cohortcast.llm.neighbour_search import search_graph
 
@@ -30,6 +32,21 @@ def test_most_true_neighbours_are_found_among_unequal_norms_and_many_copies(spar
     assert len(recalls) == 90 and np.mean(recalls) >= 0.9
 
 
+def test_a_step_shuffles_no_vector_and_finds_the_same_for_few_and_many_queries(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(300, 8)).astype(np.float32)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).coalesce(1)
+    graph = build_graph(rows, degree=3, settled=0.9, block_nodes=5)
+    beam = "array(struct(double('inf') AS distance, vec_id AS node, true AS is_new)) AS beam"
+    state = rows.where("vec_id < 3").selectExpr("vec_id AS query", "vec_id AS query_id", "embedding", beam)
+    state = state.withColumn("vector", F.col("embedding").cast("array<double>"))
+
+    sparse, plain = (neighbour_search.take_step(graph, state, n_queries, 4) for n_queries in (1, 100))
+    monkeypatch.setattr(neighbour_search, "_REQUESTS_PER_GROUP", 16)
+    in_lanes = neighbour_search.take_step(graph, state, 100, 4)
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Bucketed: true") == 2
+    assert sorted(sparse.collect()) == sorted(plain.collect()) == sorted(in_lanes.collect())
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
