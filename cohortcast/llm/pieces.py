@@ -27,6 +27,8 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", *, decoded: boo
     No begin or end ids are added. Where one source character gives several pieces, the last has its span and the
     others an empty one. With ``decoded``, the column of that name holds what the ids decode to.
 
+    A task needs about 25 times the size of its longest text.
+
     A null or empty text has no pieces, and a long one is encoded whole. Every row, repeated or not, comes back
     with its other columns, except those that bear a new column's name; an empty table stays empty.
     """

@@ -22,7 +22,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text"
 
     A special string inside a text is one token, and none are added. A null or empty text gives an empty list, and a
     long one is counted whole. Every row, repeated or not, comes back with its other columns, except one that bears
-    the new column's name; an empty table stays empty.
+    the new column's name; an empty table stays empty. A task needs about 30 times the size of its longest text.
     """
     counter = PrefixCounter(tokenizer_path)
     return add_text_columns(docs, text, "prefix_tokens array<int>", lambda texts: [to_lists(*counter.count(texts))])

@@ -1,16 +1,22 @@
-"""The classifiers, by held-out accuracy. The junk and the insults are made up for the tests."""
+"""The classifiers, against plain versions and by held-out accuracy. Junk and insults are made up for the tests."""
 
+import math
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
+from cohortcast.llm import toxicity
 from cohortcast.llm.learning import sample_examples
-from cohortcast.llm.quality import Features, QualityModel, fit_quality, score_quality, train
-from cohortcast.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import documents, in_order, prose
+from cohortcast.llm.quality import Features, QualityModel, extract_features, fit_quality, score_quality, train
+from cohortcast.llm.texts import Texts
+from cohortcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tests.llm.support import ODD_TEXTS, documents, in_order, plain_words, prose
 
 INSULTS = ["blockhead", "nincompoop", "dunderwit"]
 
@@ -88,3 +94,50 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
     assert sampled(1000, 10**6) == list(range(3, 60))
     few, fewer = sampled(20, 10**6), sampled(20, 550)
     assert (len(few), len(fewer)) == (20, 5) and set(fewer) < set(few)
+
+
+def test_the_features_are_those_of_counting_text_by_text():
+    def plain_features(text, size):
+        words, data = plain_words(text), (text or "").encode()
+        n_words, dense = max(len(words), 1), np.zeros(2**14)
+        for bucket, count in Counter(xxh32_intdigest(word) % 2**14 for word in words).items():
+            dense[bucket] = math.sqrt(count / n_words)
+        classes = [b"#$%&*+/<=>@[\\]^_`{|}~", b".,;:!?", b"0123456789", bytes(range(65, 91)), b"\n"]
+        statistics = [
+            *(math.sqrt(sum(byte in members for byte in data) / n_words) for members in classes),
+            math.log10(1 + len(words)) / 6,
+            sum(map(len, words)) / n_words / 16,
+            sum(len(word) <= 3 for word in words) / n_words,
+            math.sqrt(sum(a == b for a, b in pairwise(words)) / n_words),
+            (len(words) - len(set(words))) / n_words,
+            math.log10(1 + size) / 6,
+        ]
+        return [*dense, *(max(0, 1 - abs(8 * min(value, 1) - knot)) for value in statistics for knot in range(9))]
+
+    texts = [*ODD_TEXTS, "Buy NOW!! 50% off | buy buy\n$9", prose(random.Random(3), 300)]
+    columns, values, bounds = extract_features(Texts.of(texts), pa.array([[37.0 * n] for n in range(len(texts))]))
+    for number, (start, end) in enumerate(pairwise(bounds)):
+        expected = plain_features(texts[number], 37 * number)
+        assert np.allclose(np.bincount(columns[start:end], values[start:end], len(expected)), expected)
+
+
+def test_the_toxicity_score_is_a_softmax_of_the_mean_word_vector():
+    def buckets_of(word):
+        framed = f"<{word.decode()}>"
+        for length in toxicity._GRAM_LENGTHS:
+            for start in range(len(framed) - length + 1):
+                value = 0
+                for character in framed[start : start + length]:
+                    value = (value + ord(character)) * int(toxicity._MULTIPLIER) % 2**64
+                yield value >> (64 - toxicity._BUCKET_BITS)
+
+    chance, texts = np.random.default_rng(7), [*ODD_TEXTS[:8], "You BLOCKHEAD, you", prose(random.Random(3), 100)]
+    known = sorted({bucket for text in texts for word in plain_words(text) for bucket in buckets_of(word)})[::2]
+    embeddings, output, bias = chance.normal(0, 0.002, (len(known), 5)), chance.normal(size=(5, 2)), np.array([1, -1])
+    vector_of, expected = dict(zip(known, embeddings)), []
+    for words in map(plain_words, texts):
+        total = sum((vector_of.get(bucket, 0) for word in words for bucket in buckets_of(word)), np.zeros(5))
+        odds = np.exp(toxicity._SCALE * total / max(len(words), 1) @ output + bias)
+        expected.append(odds[1] / odds.sum())
+    model = ToxicityModel(np.array(known), embeddings, output, bias)
+    assert list(model.probabilities(Texts.of(texts))) == pytest.approx(expected, rel=1e-4)

@@ -53,3 +53,15 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus, name, stage):
         assert result.dtypes == docs.dtypes
         assert (kept.n_chars == kept.text.str.len())[kept.n_chars.notna()].all()
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_a_text_of_megabytes_and_needs_no_other_column(spark, corpus, name, stage):
+    folder, _ = corpus
+    text = f"{prose(random.Random(1), 450_000)} {PASSAGE}"
+    kept = stage(spark, documents(spark, [text, text]), folder).collect()
+    if name == "sentencepiece":
+        assert [row.ids for row in kept] == [SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).encode(text)] * 2
+    else:
+        expected = {"near_dedup": [text], "decontamination": [text.removesuffix(PASSAGE)] * 2}.get(name, [text] * 2)
+        assert [hash(row.text) for row in kept] == list(map(hash, expected))

@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from cohortcast.jobs import stated_in_sql
 from cohortcast.llm import reports
 from cohortcast.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
+from tests.llm.support import plain_words
+from tests.llm.test_simhash import fingerprint, smallest_reachable
 from tests.support.compare import assert_same_rows
 from tests.support.session import sample_tables, started_together
 
@@ -34,6 +36,8 @@ ON_SAMPLES = [
     reports.quality_report,
     reports.toxicity_report,
     reports.token_record_round_trip,
+    reports.nearest_neighbours,
+    reports.near_duplicate_report,
 ]
 ON_EMPTY_TABLES = [
     reports.nearest_neighbours,
@@ -127,6 +131,37 @@ def test_the_manifest_has_shards_of_nearly_equal_bytes(result_of):
     assert list(zip(rows["size"], rows.text_crc32)) == [(len(b) + 1, zlib.crc32(b)) for b in map(str.encode, rows.text)]
     sizes = rows.groupby("shard")["size"].sum()
     assert len(sizes) == 16 and (sizes - sizes.mean()).abs().max() <= rows["size"].max()
+    in_order = rows.sort_values(["shard", "slot"]).text
+    assert (in_order != in_order.shift()).sum() == in_order.nunique() < len(rows)
+
+
+def test_the_neighbours_are_those_of_brute_force(result_of):
+    embeddings = sample("embeddings").to_pandas().sort_values("vec_id")
+    ids, vectors = embeddings.vec_id.to_numpy(), np.stack(embeddings.embedding).astype(float)
+    found = result_of(reports.nearest_neighbours).to_pandas().sort_values("rank")
+    recalls = []
+    for query in np.flatnonzero(ids % 20 == 0):
+        own, scores = found[found.query_id == ids[query]], vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert list(own["rank"]) == list(range(1, 21))
+        assert list(own.score) == pytest.approx(scores[ids.searchsorted(own.vec_id)], rel=1e-12)
+        recalls.append(np.isin(own.vec_id, ids[np.argsort(-scores, kind="stable")[:20]]).mean())
+    assert len(found) == 20 * len(recalls) and np.mean(recalls) >= 0.9
+
+
+def test_fingerprints_and_components_are_those_of_brute_force(result_of):
+    rows = with_texts(result_of(reports.near_duplicate_report)).sort_values("doc_id")
+    fingerprints = list(map(fingerprint, rows.text))
+    assert list(rows.fingerprint) == [f"{value:016x}" for value in fingerprints]
+    assert list(rows.component_id) == list(rows.doc_id.to_numpy()[smallest_reachable(fingerprints, 4)])
+
+
+def test_the_licence_report_tells_where_the_notices_stand(result_of):
+    notices = list(map(plain_words, reports.BASE_NOTICES))
+    for row in with_texts(result_of(reports.license_report)).query("n_base > 0").itertuples():
+        words = plain_words(row.text)
+        starts = [at for at in range(len(words)) for notice in notices if words[at : at + len(notice)] == notice]
+        assert (row.n_words, row.first_word, row.last_word) == (len(words), starts[0], starts[-1])
 
 
 def test_the_licence_report_counts_the_base_notices(result_of):

@@ -108,3 +108,12 @@ def test_a_streamed_file_that_is_cut_short_fails_with_its_name(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes((record("response", "a") + record("response", "b"))[:-30])
     with pytest.raises(Exception, match="cut.warc.gz"):
         read_records(spark, str(tmp_path), whole_file_bytes=0).collect()
+
+
+def test_extra_columns_with_clashing_names_are_ignored(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, LARGE), (2, None, LARGE)], PAGES)
+    clashing = (f"'mine' AS {name}" for name in ("payload", "digest", "capture", "original", "n_copies", "line"))
+    write_archives(pages.selectExpr("*", *clashing), str(tmp_path / "warc"))
+    captures = assemble_captures(read_records(spark, str(tmp_path / "warc"))).collect()
+    assert sorted(capture.response.record_type for capture in captures) == ["response", "revisit"]
+    assert all((capture.original or capture.response).payload == LARGE.encode() for capture in captures)
