@@ -28,6 +28,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
         (streaming.stream_ingest_deliveries, "incoming_lines", "/deliveries"),
         (streaming.stream_score_arriving_pupils, "pupils_g4", "/results"),
         (streaming.stream_score_arriving_pupils, "pupils_g4", "/cohort_index"),
+        (streaming.stream_publish_scores, "risk_scores", "/official"),
         (streaming.stream_publish_scores, "risk_scores", "/counts"),
         (streaming.stream_exam_confusion, "exam_results", "/markings"),
     ],
