@@ -48,12 +48,12 @@ def stream_deliveries_to_predictions(
     folder = workspace.subfolder("streams/retraining")
     inbox = IndexedTable(folder.table("lines"), folder.table("delivery_index"), DELIVERY)
 
-    def retrain(subject: Subject, arrived: DataFrame, batch: str) -> None:
+    def retrain(subject: Subject, arrived: DataFrame) -> None:
         # A delivery may come in several batches, so it is ingested again with all the lines that it has by now.
         lines = inbox.read_groups(arrived.where(is_extract_of(subject)).select(*DELIVERY).distinct())
         if lines is None:
             return
-        ingest_extracts(lines, subject, workspace, rejection_empties=True, batch=batch)
+        ingest_extracts(lines, subject, workspace, rejection_empties=True)
         touched = cohorts_ever_delivered(workspace, subject, arrived.select("file_path").distinct())
         cohorts, measured = materialize_measuring(touched, n_cohorts="count(*)")
         if measured["n_cohorts"]:
@@ -64,7 +64,7 @@ def stream_deliveries_to_predictions(
 
     def take_in(arrived: DataFrame, batch: str) -> None:
         inbox.append_once(batch, lambda: arrived)
-        side_by_side(spark, *(partial(retrain, subject, arrived, batch) for subject in SUBJECTS))
+        side_by_side(spark, *(partial(retrain, subject, arrived) for subject in SUBJECTS))
 
     follow_deliveries(folder, tables_dir, incoming_dir, take_in, pace)
     return for_each_subject(spark, partial(_current_predictions, workspace))

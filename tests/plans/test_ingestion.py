@@ -33,7 +33,8 @@ def test_ingestion_sets_bad_input_aside_and_can_be_run_again(spark, tmp_path, ta
     deliver(incoming / "ERE4P_007_2022_0_raw.csv", HEADER, record("01"), "", HEADER, *broken)
     deliver(incoming / "ERE4P_008_2022_0_raw.csv", HEADER, record("08", id_client="008"))
     deliver(incoming / "ERE4P_009_2022_0_raw.csv", HEADER.upper(), record("09", id_client="009"))
-    accepted = ingestion.ingest_grade4_extracts(spark, tables, work, incoming_dir=str(incoming))
+    for _ in range(2):
+        accepted = ingestion.ingest_grade4_extracts(spark, tables, work, incoming_dir=str(incoming))
 
     assert rows_of(accepted.select("fiche")) == [("01",), ("08",)]
     assert rows_of(workspace.table("set_aside/rejected_deliveries").read().select("file_path")) == [
