@@ -130,6 +130,11 @@ class DatasetStore:
             newer |= cohorts
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True).where(_IS_REAL)
 
+    def read_last_written(self, subject: Subject, stage: str, schema: StructType) -> DataFrame:
+        """The Parquet datasets that the latest write at one stage stored, without listing any other."""
+        path = self._batches(subject, stage).newest().path
+        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True).where(_IS_REAL)
+
     def locate(self, subject: Subject, stage: str, cohort: Cohort) -> str:
         """The folder of a cohort's current dataset."""
         client, year, moment = cohort
