@@ -1,7 +1,11 @@
 """Scoring pupils with stored models, publishing the scores, and reports on models and scores."""
 
 from cohortcast.plans.prediction.calibration import calibrate_risk_scores
-from cohortcast.plans.prediction.change_feed import net_result_changes, official_results_change_feed
+from cohortcast.plans.prediction.change_feed import (
+    net_result_changes,
+    official_results_change_feed,
+    refresh_school_risk_counts,
+)
 from cohortcast.plans.prediction.model_reports import feature_importance, model_sanity_checks
 from cohortcast.plans.prediction.publishing import (
     apply_client_cutoff,
@@ -9,6 +13,7 @@ from cohortcast.plans.prediction.publishing import (
     publish_predictions_grade6,
 )
 from cohortcast.plans.prediction.risk_reports import risk_change_between_moments, school_risk_rollup
+from cohortcast.plans.prediction.rollback import roll_back_release
 from cohortcast.plans.prediction.staging import promote_staging_scores, staging_regression_check
 from cohortcast.plans.prediction.stored_models import (
     predict_with_stored_models,
@@ -27,7 +32,9 @@ __all__ = [
     "promote_staging_scores",
     "publish_predictions_grade4_old_names",
     "publish_predictions_grade6",
+    "refresh_school_risk_counts",
     "risk_change_between_moments",
+    "roll_back_release",
     "scaler_apply_and_invert",
     "school_risk_rollup",
     "staging_regression_check",

@@ -2,16 +2,30 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.functions.metrics import DEFAULT_THRESHOLD, is_flagged
 from cohortcast.functions.sql import named
 from cohortcast.operators.joins import join_on
 from cohortcast.plans.preparation.cleaning import REPEATS_THIS_YEAR, remove_repeaters
-from cohortcast.schemas import OFFICIAL_SCORES, PROBABILITY, PROMOTIONS, ROW_KEY, SCORE_KEY, SUBJECT_ROW_KEY, SUBJECTS
+from cohortcast.schemas import (
+    OFFICIAL_SCORES,
+    PROBABILITY,
+    PROMOTIONS,
+    ROW_KEY,
+    SCORE_KEY,
+    SUBJECT_COHORT,
+    SUBJECT_ROW_KEY,
+    SUBJECTS,
+    TARGET_SCORES,
+)
 from cohortcast.sources.current import read_extracts, read_scores
 from cohortcast.sources.workspace import Workspace
 
+_SCHOOL = (*SUBJECT_COHORT, "ecole")
+_AS_OF = "as-of-release-"
+
 
 def official_results_change_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the official results up to date, and list what every release so far inserted, updated and deleted.
@@ -44,6 +58,36 @@ def net_result_changes(
     return _as_feed(official.changes(after, up_to, net=True))
 
 
+def refresh_school_risk_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring each school's numbers of predicted pupils and of pupils at risk up to the newest release.
+
+    Only the stored counts and the changes since are read: a change takes its old score out of the counts and puts its
+    new one in. A school without predictions has no row. Each state of the table ``school_risk_counts`` is named after
+    its release, so a stop or a second run counts no change twice.
+    """
+    workspace = Workspace.open(spark, work_dir)
+    official, stored = workspace.official, workspace.table("school_risk_counts")
+    previous, newest = stored.batches.newest(), official.release_no
+
+    def advanced() -> DataFrame:
+        changes = official.changes(int(previous.name.removeprefix(_AS_OF)) if previous else 0, newest)
+        steps = changes.where(F.col("type_dataset") == TARGET_SCORES).select(
+            *_SCHOOL,
+            *named(n_predicted="bigint(new IS NOT NULL) - bigint(old IS NOT NULL)"),
+            (_n_at_risk("new") - _n_at_risk("old")).alias("n_at_risk"),
+        )
+        parts = steps.unionByName(stored.read_batches([previous])) if previous else steps
+        totals = named(n_predicted="sum(n_predicted)", n_at_risk="sum(n_at_risk)")
+        return parts.groupBy(*_SCHOOL).agg(*totals).where("n_predicted > 0")
+
+    return stored.append_once(f"{_AS_OF}{newest}", advanced)
+
+
+def _n_at_risk(score: str) -> Column:
+    threshold = F.coalesce(f"{score}.threshold", F.lit(DEFAULT_THRESHOLD))
+    return is_flagged(f"{score}.{PROBABILITY}", threshold).cast("bigint")
+
+
 def _first_time_pupils(workspace: Workspace, tables_dir: str) -> DataFrame:
     keys = []
     for subject in SUBJECTS:

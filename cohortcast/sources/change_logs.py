@@ -69,6 +69,13 @@ class ChangeLog:
         both = self._read(paths).groupBy(*self._keys).agg(*ends).select(*self._keys, "old", "last.*")
         return both.where("NOT old <=> new")
 
+    def reversal(self, number: int, as_of: int) -> DataFrame:
+        """The entries that hold what release ``number`` gave them, as changes back to what they held before it."""
+        made = self.changes(number - 1, number).where("NOT old <=> new")
+        ends = made.select(*self._keys, *named(_before="old", _after="new"))
+        standing = lookup(self.entries(as_of), ends, self._keys, "inner").where("new <=> _after")
+        return standing.drop("old", "new").withColumnsRenamed({"_after": "old", "_before": "new"})
+
     def _up_to(self, number: int | None) -> Iterator[Batch]:
         return (release for release in self._releases.complete() if number is None or release.number <= number)
 

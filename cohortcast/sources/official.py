@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -33,7 +33,7 @@ from cohortcast.sources.change_logs import ChangeLog
 from cohortcast.sources.commits import SharedFolder
 
 # How a change came about.
-PUBLISHED, PROMOTED, TRAINED, WITHDRAWN = "published", "promoted", "trained", "withdrawn"
+PUBLISHED, PROMOTED, TRAINED, WITHDRAWN, RESTORED = "published", "promoted", "trained", "withdrawn", "restored"
 
 _LOG = StructType([*TABLES["risk_scores"], StructField("threshold", DoubleType())])
 _STAMP = StructType([_LOG["scored_at"], _LOG["score_id"]])
@@ -168,6 +168,26 @@ class OfficialResults:
 
         return self._release(name, revise, self._remodelling(cohorts, models))
 
+    def roll_back(self, name: str, number: int, only: Column) -> int:
+        """Undo what release ``number`` did to the scores and models of the cohorts for which ``only`` holds.
+
+        A score that has changed since stays as it is, and so does all of a cohort that has another model by now,
+        unless those later releases were rolled back first. The keys still remember the scores that are taken back.
+        """
+
+        def undone(log: ChangeLog, as_of: int) -> DataFrame:
+            remodelled = self._models.net_changes(number, as_of).select(*SUBJECT_COHORT)
+            return lookup(log.reversal(number, as_of).where(only), remodelled, SUBJECT_COHORT, "left_anti")
+
+        def scores(as_of: int) -> DataFrame:
+            own = undone(self._scores, as_of).where(f"release_no = {number} OR origin = '{RESTORED}'")
+            return own.withColumn("origin", F.lit(RESTORED))
+
+        def models(as_of: int) -> DataFrame:
+            return undone(self._models, as_of).withColumn("released_at", F.now())
+
+        return self._release(name, scores, models if self._models.exists(number) else None)
+
     def _replacing(self, cohorts: DataFrame, scores: DataFrame, kinds: Collection[str]) -> Revision:
         def revise(as_of: int) -> DataFrame:
             met = self._meet(scores, as_of, cohorts).where(F.col("type_dataset").isin(*kinds))
