@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast.functions.sql import named
+from cohortcast.functions.csv_text import csv_fields, field_count
+from cohortcast.functions.sql import named, text_array
 from cohortcast.operators.checks import DataError
 from cohortcast.operators.grouping import number_rows
 from cohortcast.operators.joins import lookup
@@ -74,6 +75,26 @@ def read_records(
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
+def read_csv_in_splits(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_csv`` for files that are too large for one task each. Empty lines are passed over.
+
+    A header with other names than the schema's, or a record with another number of fields, is reported with its place.
+    """
+    is_header = F.col("line_no") == 1
+    has_names = csv_fields("line_text") == F.expr(text_array(schema.names))
+    fits = F.when(is_header, has_names).otherwise(field_count("line_text") == len(schema))
+    records, measured = materialize_measuring(
+        read_records(spark, path).where(is_header | (F.col("line_text") != "")).withColumn("fits", fits),
+        n_misfits="count_if(NOT fits)",
+    )
+    if measured["n_misfits"]:
+        first = records.where("NOT fits").select("file_path", "line_no").orderBy("file_path", "line_no").first()
+        raise DataError(f"Line {first.line_no} of {first.file_path or path} does not have the columns {schema.names}")
+    options = {**CSV_OPTIONS, "mode": "FAILFAST", "nullValue": _UNUSED_NULL_SPELLING}
+    typed = F.from_csv("line_text", schema.toDDL(), options).alias("record")
+    return records.where(~is_header).select(typed).select("record.*")
+
+
 def with_file_origin(text: DataFrame, folder: str) -> DataFrame:
     """The lines of a text source over ``folder``, each with its file and the split of that file that it is in."""
     relative_from = len(files.absolute_path(text.sparkSession, folder).rstrip("/")) + 2

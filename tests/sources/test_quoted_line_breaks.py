@@ -4,12 +4,13 @@ import csv
 import random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from cohortcast.functions.csv_text import csv_fields
 from cohortcast.operators.checks import DataError
 from cohortcast.plans import ingestion
 from cohortcast.schemas import GRADE_4
-from cohortcast.sources.csv_files import read_records
+from cohortcast.sources.csv_files import read_csv, read_csv_in_splits, read_records
 from tests.support.compare import rows_of
 from tests.support.tables import pupil
 
@@ -48,3 +49,22 @@ def test_an_extract_may_have_line_breaks_in_its_fields(spark, tmp_path, tables):
     write_csv(tmp_path / "ERE4P_007_2022_0_raw.csv", [GRADE_4.columns, *records])
     accepted = ingestion.ingest_grade4_extracts(spark, tables, incoming_dir=str(tmp_path), quoted_line_breaks=True)
     assert rows_of(accepted.select("fiche", "groupe_repere")) == list(zip("012", groups))
+
+
+def test_a_typed_file_is_the_same_in_splits_as_in_one_task(spark, tmp_path):
+    notes = ["", '""', " padded ", '"two\nlines"', '"a ""quote"", a comma"', '"\n"']
+    path, schema = tmp_path / "typed.csv", StructType.fromDDL("id bigint, note string, mark double")
+    lines = (f"{number},{notes[number % 6]},{number / 4 if number % 5 else ''}\n" for number in range(900))
+    path.write_text('id,"note",mark\n\n' + "".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    rows = rows_of(read_csv_in_splits(session, str(path), schema))
+    assert rows[:4] == [(0, None, None), (1, "", 0.25), (2, " padded ", 0.5), (3, "two\nlines", 0.75)]
+    assert rows == rows_of(read_csv(spark, str(path), schema))
+
+
+@pytest.mark.parametrize(("text", "line_no"), [("b,a\n1,2\n", 1), ('a,b\n"1\n",2\n3\n', 4)])
+def test_a_line_that_does_not_fit_the_schema_is_reported_with_its_place(spark, tmp_path, text, line_no):
+    (tmp_path / "odd.csv").write_text(text)
+    with pytest.raises(DataError, match=f"Line {line_no} of odd.csv"):
+        read_csv_in_splits(spark, str(tmp_path), StructType.fromDDL("a string, b string"))
