@@ -10,7 +10,7 @@ from cohortcast.schemas import LEDGER_COHORT, TABLES
 from cohortcast.sources import files
 from cohortcast.sources.batches import Batch
 from cohortcast.sources.commits import SharedFolder
-from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv
+from cohortcast.sources.csv_files import CSV_OPTIONS, read_csv, read_csv_in_splits
 
 LEDGER_SCHEMA = TABLES["run_ledger"]
 LEDGER_COLUMNS = tuple(LEDGER_SCHEMA.fieldNames())
@@ -33,6 +33,13 @@ class LedgerFile:
             raise FileNotFoundError(f"There is no ledger in {self.snapshots.path}")
         return self.read_snapshot(snapshot)
 
+    def read_number(self, number: int) -> DataFrame:
+        """The snapshot whose folder's name begins with that number."""
+        snapshot = next((each for each in self.snapshots.complete() if each.number == number), None)
+        if snapshot is None:
+            raise FileNotFoundError(f"There is no snapshot {number} in {self.snapshots.path}")
+        return self.read_snapshot(snapshot)
+
     def read_snapshot(self, snapshot: Batch) -> DataFrame:
         return read_csv(self.spark, snapshot.path, LEDGER_SCHEMA)
 
@@ -63,11 +70,15 @@ class LedgerFile:
         """Make a CSV file that someone edited the newest snapshot, unless it was adopted before as it is now."""
         name = f"edited-{files.signature(self.spark, csv_path)}"
         if not self.exists(name):
-            # A file whose fields may hold line breaks is read by one task, so that is done only once.
-            edited = materialize(read_csv(self.spark, csv_path, LEDGER_SCHEMA).repartition("plan_order"))
-            require_complete(edited.select("plan_order", *LEDGER_COHORT))
-            require_unique(edited, ["plan_order"])
-            self.save(edited, name)
+            self.save(read_edited_ledger(self.spark, csv_path), name)
+
+
+def read_edited_ledger(spark: SparkSession, csv_path: str) -> DataFrame:
+    """A ledger from a CSV file of any size. Every row must have its cohort, and a ``plan_order`` of its own."""
+    edited = materialize(read_csv_in_splits(spark, csv_path, LEDGER_SCHEMA))
+    require_complete(edited.select("plan_order", *LEDGER_COHORT))
+    require_unique(edited, ["plan_order"])
+    return edited
 
 
 def _write(ledger: DataFrame, snapshot: Batch) -> None:
