@@ -3,7 +3,7 @@
 Unless a job says otherwise every labelled score counts, so a pupil who was scored twice counts twice.
 """
 
-from cohortcast.plans.evaluation.certainty import verdict_confidence_intervals
+from cohortcast.plans.evaluation.certainty import verdict_confidence_intervals, verdict_intervals_by_class
 from cohortcast.plans.evaluation.fairness import fairness_by_group, fairness_with_missing_groups
 from cohortcast.plans.evaluation.pairing import pair_scores_with_pupils
 from cohortcast.plans.evaluation.quality import (
@@ -44,5 +44,6 @@ __all__ = [
     "two_class_check",
     "validation_vs_target_year",
     "verdict_confidence_intervals",
+    "verdict_intervals_by_class",
     "zone_recall",
 ]

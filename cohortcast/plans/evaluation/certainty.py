@@ -1,11 +1,16 @@
 """How sure a verdict is. A small cohort can pass or miss a limit by the luck of a few pupils."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.functions.metrics import MIN_MCC, own_threshold, score1_limit
+from cohortcast.functions.metrics import CONFUSION, MIN_MCC, metrics, own_threshold, score1_limit
 from cohortcast.functions.sql import named
 from cohortcast.operators.bootstrap import bootstrap_intervals
+from cohortcast.operators.cluster_bootstrap import percentile_intervals, resampled_sums
 from cohortcast.operators.evaluation import confusion_counts, confusion_sums
+from cohortcast.operators.joins import join_on
+from cohortcast.operators.lineage import materialize
 from cohortcast.operators.matching import with_pupil_rows
 from cohortcast.plans.evaluation.fairness import BASELINES
 from cohortcast.schemas import IS_LABELLED, SUBJECT_COHORT, SUBJECT_ROW_KEY, VALIDATION_SCORES
@@ -16,6 +21,12 @@ from cohortcast.sources.workspace import Workspace
 # For each attribute, the group whose miss rate is held against that of the baseline group.
 COMPARED_GROUPS = {"sexe": "F", "ind_francophone": "0", "ind_ehdaa": "0"}
 
+# Draws from fewer classes than this vary too little to tell how other classes would differ.
+MIN_CLASSES = 5
+
+_CLASS = ("annee", "organisme", "ecole", "groupe_repere")
+_GAPS = {f"gap_{attribute}": attribute for attribute in BASELINES}
+
 
 def verdict_confidence_intervals(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, n_draws: int = 1000, seed: int = 0
@@ -25,17 +36,11 @@ def verdict_confidence_intervals(
     ``is_clear`` tells whether the acceptance limit, or 0 for a gap, lies outside the interval, so that other pupils
     like these would hardly have changed the verdict. The intervals are stored in the table ``verdict_intervals``.
     """
-    scores = read_scores(spark, tables_dir, work_dir, VALIDATION_SCORES).where(IS_LABELLED)
-    scored = scores.groupBy(*SUBJECT_ROW_KEY).agg(*confusion_counts(own_threshold()))
-    attributes = read_all_pupils(spark, tables_dir, work_dir).select(*dict.fromkeys([*SUBJECT_ROW_KEY, *BASELINES]))
-    gaps = {f"gap_{attribute}": _failures_of_both_groups(attribute) for attribute in BASELINES}
-    matched = with_pupil_rows(scored, attributes, "left")
-    cohorts = matched.groupBy(*SUBJECT_COHORT).agg(*confusion_sums(), *named(**gaps))
-
+    cohorts = _validation_counts(spark, tables_dir, work_dir, SUBJECT_COHORT)
     wanted = [
         ("score1", "miss_rate", "array(fn, tp)", "score1_limit"),
         ("mcc", "correlation", "array(tn, fp, fn, tp)", f"{MIN_MCC}D"),
-        *((name, "miss_rate_gap", name, "0D") for name in gaps),
+        *((name, "miss_rate_gap", name, "0D") for name in _GAPS),
     ]
     listed = ", ".join(f"'{name}', '{figure}', {counts}, {limit}" for name, figure, counts, limit in wanted)
     figures = (
@@ -51,6 +56,44 @@ def verdict_confidence_intervals(
     return Workspace.open(spark, work_dir).table("verdict_intervals").append(intervals)
 
 
+def verdict_intervals_by_class(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, n_draws: int = 1000, seed: int = 0
+) -> DataFrame:
+    """Give 95% intervals for each cohort's miss rate, correlation and fairness gaps by drawing whole classes.
+
+    Classmates share a teacher, so a model that is wrong about one is often wrong about the others. The intervals of
+    ``verdict_confidence_intervals``, which draws single pupils, are then too narrow. The columns are the same, with
+    ``n_classes``; a verdict on fewer than five classes is never clear. Pupils of a school whose class is unknown count
+    as one class. The intervals are stored in the table ``verdict_intervals_by_class``.
+    """
+    counted = _validation_counts(spark, tables_dir, work_dir, [*SUBJECT_COHORT, *_CLASS])
+    cells = named(**{f"{gap}_{at}": f"{gap}[{at}]" for gap in _GAPS for at in range(4)})
+    classes = materialize(counted.select(*SUBJECT_COHORT, *_CLASS, *CONFUSION, *cells))
+
+    difference = "try_divide({0}_0, {0}_0 + {0}_1) - try_divide({0}_2, {0}_2 + {0}_3)"
+    figures = [*metrics("score1", "mcc"), *named(**{gap: difference.format(gap) for gap in _GAPS})]
+    drawn = resampled_sums(classes, SUBJECT_COHORT, _CLASS, n_draws, seed).select(*SUBJECT_COHORT, "draw", *figures)
+    sizes = classes.groupBy(*SUBJECT_COHORT).agg(*named(n_classes="count(*)"))
+    limit = f"CASE metric_name WHEN 'score1' THEN score1_limit WHEN 'mcc' THEN {MIN_MCC}D ELSE 0D END"
+    is_clear = f"nvl2(low, n_classes >= {MIN_CLASSES} AND limit_value NOT BETWEEN low AND high, NULL)"
+    intervals = (
+        join_on(percentile_intervals(drawn, SUBJECT_COHORT), sizes, SUBJECT_COHORT)
+        .withColumn("score1_limit", score1_limit("moment"))
+        .select(*SUBJECT_COHORT, "metric_name", "n_classes", "estimate", *named(limit_value=limit), "low", "high")
+        .select("*", *named(is_clear=is_clear))
+    )
+    return Workspace.open(spark, work_dir).table("verdict_intervals_by_class").append(intervals)
+
+
+def _validation_counts(spark: SparkSession, tables_dir: str, work_dir: str | None, keys: Sequence[str]) -> DataFrame:
+    """Each group's confusion counts in the validation year, and for each gap the four counts that it rests on."""
+    scores = read_scores(spark, tables_dir, work_dir, VALIDATION_SCORES).where(IS_LABELLED)
+    scored = scores.groupBy(*SUBJECT_ROW_KEY).agg(*confusion_counts(own_threshold()))
+    attributes = read_all_pupils(spark, tables_dir, work_dir).select(*dict.fromkeys([*SUBJECT_ROW_KEY, *BASELINES]))
+    gaps = {gap: _failures_of_both_groups(attribute) for gap, attribute in _GAPS.items()}
+    return with_pupil_rows(scored, attributes, "left").groupBy(*keys).agg(*confusion_sums(), *named(**gaps))
+
+
 def _failures_of_both_groups(attribute: str) -> str:
     """The missed and the caught failures of the compared group, then those of the baseline."""
     sums = (
