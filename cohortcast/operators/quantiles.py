@@ -61,6 +61,26 @@ def count_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
     return counts.select(*keys, *named(feature=f"{text_array(features)}[feature_no]"), "value", "n")
 
 
+def thin_counts(counts: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
+    """Shrink each group's rows of ``count_values`` to at most ``1 / rank_error + 3``, however many values it has.
+
+    The ranks are cut into equal stretches, and the values that begin in one stretch all count as its greatest. That
+    moves a value up by at most ``rank_error`` of the group's values. The errors of summaries add up as their sizes do,
+    so any number of them merge within the same bound. The least and the greatest value stay exact, and a group of
+    fewer than ``1 / rank_error`` values loses nothing.
+    """
+    if not 0 < rank_error < 1:
+        raise ValueError(f"The rank error must lie between 0 and 1, not {rank_error}")
+    ranked = running_totals(counts.select(*keys, "value", "n"), keys, ["value"], n_so_far=F.col("n"))
+    sized = lookup(ranked, ranked.groupBy(*keys).agg(*named(n_values="sum(n)")), keys)
+    stretch = f"""CASE
+        WHEN n = 0 THEN -2
+        WHEN n_so_far = n THEN -1
+        ELSE (n_so_far - n) DIV (floor({float(rank_error)}D * n_values) + 1)
+    END"""
+    return sized.groupBy(*keys, *named(stretch=stretch)).agg(*named(value="max(value)", n="sum(n)")).drop("stretch")
+
+
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """``n_values`` and the exact quantiles of each group's rows of ``count_values``, in which a value may recur."""
     ranked = running_totals(counts.select(*keys, "value", "n"), keys, ["value"], n_so_far=F.col("n"))

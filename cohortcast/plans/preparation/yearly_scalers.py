@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.sql import named
 from cohortcast.operators.joins import join_on, lookup
 from cohortcast.operators.lineage import materialize
-from cohortcast.operators.quantiles import count_values
+from cohortcast.operators.quantiles import count_values, thin_counts
 from cohortcast.operators.scaling import fit_scaler_from_counts
 from cohortcast.schemas import COHORT, GRADE_4, Subject
 from cohortcast.sources.current import read_extracts
@@ -16,12 +16,16 @@ COHORT_YEAR = (*COHORT, "annee")
 
 
 class YearlyScalers:
-    """``counts`` has the values of each cohort and year. ``scalers`` has, for each, the scaler up to that year."""
+    """``counts`` has the values of each cohort and year. ``scalers`` has, for each, the scaler up to that year.
 
-    def __init__(self, workspace: Workspace, subject: Subject):
+    With a ``rank_error``, the counts that are added are thinned to a bounded size first.
+    """
+
+    def __init__(self, workspace: Workspace, subject: Subject, rank_error: float | None = None):
         self.counts = workspace.grouped_table(f"yearly_scalers/{subject.code}/counts", COHORT_YEAR)
         self.scalers = workspace.grouped_table(f"yearly_scalers/{subject.code}/scalers", COHORT)
         self._measures = subject.measures
+        self._rank_error = rank_error
 
     def update(self, rows: DataFrame, years: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Add or replace the distinct cohort ``years``, which hold the rows, and return their cohorts' new scalers.
@@ -33,7 +37,10 @@ class YearlyScalers:
             gone = join_on(self.counts.groups(only=replacing), years.select(*COHORT_YEAR), COHORT_YEAR, "left_anti")
             listed = listed.unionByName(gone.withColumn("is_present", F.lit(False)))
         listed = materialize(listed)
-        self.counts.replace(count_values(rows, COHORT_YEAR, self._measures), lambda _: listed)
+        added = count_values(rows, COHORT_YEAR, self._measures)
+        if self._rank_error is not None:
+            added = thin_counts(added, [*COHORT_YEAR, "feature"], self._rank_error)
+        self.counts.replace(added, lambda _: listed)
 
         cohorts = listed.select(*COHORT).distinct()
         ends = self.counts.groups(only=cohorts).where("is_present").select(*COHORT_YEAR)
@@ -50,13 +57,16 @@ def update_scalers_by_year(
     *,
     subject: Subject = GRADE_4,
     year: str | None = None,
+    rank_error: float | None = None,
 ) -> DataFrame:
     """Add one school year, or all, to each cohort's stored scalers, and return the scaler up to every year.
 
-    Only that year's rows are read, yet the median and the range are exactly those of a fit on all rows.
+    Only that year's rows are read, yet the median and the range are exactly those of a fit on all rows. Measures
+    with very many different values make the stored counts large. A ``rank_error`` such as 0.01 bounds them: the range
+    stays exact, and the median's rank may be too high by that share of the values.
     """
     workspace = Workspace.open(spark, work_dir)
-    rows, stored = read_extracts(spark, tables_dir, work_dir, subject), YearlyScalers(workspace, subject)
+    rows, stored = read_extracts(spark, tables_dir, work_dir, subject), YearlyScalers(workspace, subject, rank_error)
     if year is not None:
         rows = rows.where(F.col("annee") == year)
     stored.update(rows, rows.select(*COHORT_YEAR).distinct())
