@@ -1,21 +1,27 @@
 """Taking in extracts as they land, when the lines of a delivery may come in any order and in several batches."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.csv_text import field_count
 from cohortcast.functions.sql import named
+from cohortcast.operators.concurrency import side_by_side
 from cohortcast.operators.joins import lookup
 from cohortcast.plans.ingestion.deliveries import EXTRACT_SUFFIX, IS_RECORD, as_deliveries, delivery_headers
-from cohortcast.sources.batches import MergedTable
+from cohortcast.plans.ingestion.extracts import ingest_extracts, is_extract_of
+from cohortcast.schemas import SUBJECTS, Subject
+from cohortcast.sources.batches import IndexedTable, MergedTable
 from cohortcast.sources.csv_files import number_lines
 from cohortcast.sources.registry import DELIVERY
 from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace, follow, read_arrivals, read_arriving_text
 
 _VERDICTS = ("accepted", "rejected", "skipped")
+_UP_TO = "up-to-"
 
 
 class DeliveryInbox:
@@ -27,17 +33,41 @@ class DeliveryInbox:
 
     def __init__(self, workspace: Workspace):
         self.folder = workspace.subfolder("streams/deliveries")
+        self._workspace = workspace
         self._lines = self.folder.table("lines")
+        self._by_delivery = IndexedTable(self._lines, self.folder.table("line_index"), DELIVERY)
+        self._passed_on = self.folder.table("passed_on")
         self._rejected = self.folder.table("rejected_lines")
         self._deliveries = MergedTable(self.folder.table("deliveries"), _merge_deliveries)
 
     def take_in(self, lines: DataFrame, batch: str) -> None:
-        judged = self._lines.append_once(batch, lambda: self._judge(lines))
+        self._by_delivery.append_once(batch, lambda: self._judge(lines))
+        judged = self._lines.read_newest(batch)
         self._rejected.append_once(batch, lambda: judged.where("verdict = 'rejected'"))
         counts = named(**{f"n_{verdict}": f"bigint(verdict = '{verdict}')" for verdict in _VERDICTS})
         header = named(header="if(line_no = 1, line_text, NULL)")
         self._deliveries.upsert(batch, lambda: judged.select(*DELIVERY, *header, *counts))
 
+    def pass_on(self) -> None:
+        """Ingest the deliveries that got lines since the last time, so that they become the workspace's extracts.
+
+        A delivery may come in several batches, so it is ingested with all the lines that it has by now. Only the
+        batches that hold those are opened. The position is saved last, and ingesting twice doubles nothing.
+        """
+        previous = self._passed_on.batches.newest()
+        position = int(previous.name.removeprefix(_UP_TO)) if previous else 0
+        batches = list(takewhile(lambda batch: batch.number > position, self._lines.batches.complete()))
+        if not batches:
+            return
+        grown = self._lines.read_batches(batches).select(*DELIVERY).distinct()
+
+        def ingest(subject: Subject) -> None:
+            if (lines := self._by_delivery.read_groups(grown.where(is_extract_of(subject)))) is not None:
+                ingest_extracts(lines.where("verdict != 'waiting'").drop("verdict"), subject, self._workspace)
+
+        side_by_side(self.folder.spark, *(partial(ingest, subject) for subject in SUBJECTS))
+        self._passed_on.append(grown, f"{_UP_TO}{batches[0].number}")
+
     def paths(self) -> DataFrame:
         """Per path: its number of deliveries, and the counts of the newest one."""
         described = ", ".join(["delivery_id", "n_columns", *(f"n_{verdict}" for verdict in _VERDICTS)])
@@ -92,10 +122,20 @@ def stream_ingest_deliveries(
     It watches ``incoming_dir`` for new CSV files, or else the table ``incoming_lines`` for new lines. A stream does
     not see a file change, so a redelivery needs its own folder ``delivery=<id>``. An older delivery that arrives
     late never replaces a newer one. ``DeliveryInbox`` gives the current records and the rejected lines.
-    This job only counts fields; ``stream_deliveries_to_predictions`` types the records and trains on them.
+
+    The counts go by the number of fields alone. The deliveries are also checked, typed and registered as by
+    ``ingest_grade4_extracts``, so reports and training in the same workspace read them. A job that keeps running does
+    that after every batch, and one that works off a backlog does it once at the end.
     """
     inbox = DeliveryInbox(Workspace.open(spark, work_dir))
-    follow_deliveries(inbox.folder, tables_dir, incoming_dir, inbox.take_in, pace)
+
+    def take_in(lines: DataFrame, batch: str) -> None:
+        inbox.take_in(lines, batch)
+        if pace.interval:
+            inbox.pass_on()
+
+    follow_deliveries(inbox.folder, tables_dir, incoming_dir, take_in, pace)
+    inbox.pass_on()
     return inbox.paths()
 
 
