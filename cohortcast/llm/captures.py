@@ -60,7 +60,10 @@ def _memberships(records: DataFrame) -> DataFrame:
         "record_id", F.lit(1).alias("doubt"), F.coalesce(F.array_min("concurrent_to"), "record_id").alias("partner")
     )
     links = named_by_content.unionByName(naming)
-    partners = links.groupBy("record_id").agg(F.min(F.struct("doubt", "partner"))["partner"].alias("partner"))
+    surest = F.min(F.struct("doubt", "partner"))["partner"].alias("partner")
+    partners = materialize_table(links.groupBy("record_id").agg(surest))
+
+    # Any number of companions may name one partner, but few partners are companions themselves.
     onward = partners.select(F.col("record_id").alias("partner"), F.col("partner").alias("beyond"))
-    chains = partners.join(onward, "partner", "left")
+    chains = lookup(partners, onward.join(partners.select("partner").distinct(), "partner", "left_semi"), ["partner"])
     return chains.select("record_id", F.coalesce("beyond", "partner").alias("capture_id"))
