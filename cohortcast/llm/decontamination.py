@@ -1,8 +1,9 @@
 """Finding and removing benchmark passages, with an FM-index over the words of each shard of training text.
 
 A shard is the block of documents that a task holds at a time. It is indexed where it lies, and the benchmark's
-windows travel to it, so the corpus is never shuffled. The benchmark is measured and cut into parts of a bounded
-size; each part takes one pass over the corpus.
+windows travel to it. The benchmark is measured and cut into parts of a bounded size; each part takes one pass over the
+corpus, which stores only the hits. The last pass joins those to their texts, and only if they are too many to be
+broadcast is the corpus shuffled, once.
 """
 
 from functools import partial, reduce
@@ -17,6 +18,7 @@ from cohortcast.llm.fm_index import FMIndex
 from cohortcast.llm.ragged import bounds_of, owners, runs, spread, sums, to_lists
 from cohortcast.llm.texts import Texts, Words, add_text_columns, unused_name
 from cohortcast.operators.grouping import running_totals
+from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize_pass, materialize_table
 
 PART_BYTES = 16 * 2**20
@@ -60,12 +62,23 @@ def remove_contamination(
 def _find(docs: DataFrame, parts: list[DataFrame], window: int, text: str) -> DataFrame:
     id_list = f"array<{parts[0].schema['item_id'].dataType.simpleString()}>"
     schema = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids {id_list}"
-    found = docs.withColumns({"spans": F.lit(None).cast(_SPANS), "item_ids": F.lit(None).cast(id_list)})
-    for number, part in enumerate(parts):
-        earlier = materialize_table(found) if number else found
-        search = partial(_report, Windows(part.toArrow(), window))
-        found = add_text_columns(earlier, text, schema, search, F.col("spans"), F.col("item_ids"))
-    return found
+    findings = {"spans": _SPANS, "item_ids": id_list}
+    unsearched = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in findings.items()})
+
+    def search(rows: DataFrame, part: DataFrame) -> DataFrame:
+        report = partial(_report, Windows(part.toArrow(), window))
+        return add_text_columns(rows, text, schema, report, *map(F.col, findings))
+
+    *earlier, last = parts
+    if not earlier:
+        return search(unsearched, last)
+
+    # Hits depend on the text alone. Kept under its digest, they need no id, and copies of a text share them.
+    key, digest = unused_name(), F.unhex(F.sha2(F.col(text).cast("string"), 256))
+    hits = (search(unsearched, part).where("n_hit > 0").select(digest.alias(key), *findings) for part in earlier)
+    stored = reduce(DataFrame.union, (materialize_table(each.dropDuplicates([key])) for each in hits))
+    gathered = stored.groupBy(key).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in findings))
+    return search(lookup(docs.withColumn(key, digest).drop(*findings), gathered, [key]).drop(key), last)
 
 
 def _cut_in_passes(docs: DataFrame, parts: list[DataFrame], window: int, text: str) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortcast.llm import decontamination
 from cohortcast.llm.decontamination import PART_BYTES, find_contamination, remove_contamination
 from cohortcast.llm.fm_index import FMIndex
+from cohortcast.operators.lineage import materialize_table
 from tests.llm.support import ODD_TEXTS, documents, in_order, plain_words
 
 ITEMS = "item_id bigint, text string"
@@ -72,3 +74,20 @@ def test_what_is_cut_does_not_depend_on_the_parts_of_the_benchmark(spark, part_b
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["some words"]), spark.createDataFrame([], ITEMS))
     assert tuple(found.select("n_words", "n_hit", "spans", "item_ids").first()) == (2, 0, [], [])
+
+
+def test_no_text_is_stored_between_the_parts_of_a_benchmark(strained, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize_table(rows))
+        return stored[-1]
+
+    items = [(1, "red green blue"), (2, "blue left down"), (3, "one two three")]
+    texts = [None, "", "telltale", "one two three, telltale", *["telltale: red green blue left down"] * 300]
+    docs, benchmark = documents(strained, texts).selectExpr("*", "7 AS spans"), strained.createDataFrame(items, ITEMS)
+    at_once = in_order(find_contamination(docs, benchmark, 3))
+    monkeypatch.setattr(decontamination, "materialize_table", store)
+    in_parts = in_order(find_contamination(docs, benchmark, 3, part_bytes=20))
+    assert [row.asDict() for row in in_parts] == [row.asDict() for row in at_once]
+    assert stored and not any("telltale" in str(rows.collect()) or rows.count() > 3 for rows in stored)
