@@ -26,6 +26,8 @@ _OPTION_FORMS = {
     "edges": {"nargs": "+", "type": float},
     "names": {"nargs": "+"},
     "up_to": {"type": int},
+    "release_no": {"type": int},
+    "rank_error": {"type": float},
     "pace": {"type": Pace, "metavar": "INTERVAL", "help": 'keep running, for example "1 minute"'},
 }
 

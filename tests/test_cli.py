@@ -23,3 +23,10 @@ def test_an_unknown_subject_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["feature_boxplots", "tables", "--subject", "ERE5P"])
     assert "ERE4P, ERE6P" in capsys.readouterr().err
+
+
+def test_numbers_without_a_default_are_read_as_numbers(spark, empty_tables):
+    with pytest.raises(ValueError, match="There is no release 3"):
+        main(["roll_back_release", empty_tables, "--release-no", "3"])
+    with pytest.raises(ValueError, match="between 0 and 1, not 1.5"):
+        main(["update_scalers_by_year", empty_tables, "--rank-error", "1.5"])
