@@ -43,8 +43,8 @@ def write_token_records(
 
     A file is closed soon after it reaches ``file_bytes``. A null or empty text gives a record of just the end id. A
     long text is one record, and its task needs about twenty times its size. Rows with the same integer ``doc_id``
-    each get a record, in the order of their texts, and those without one come first. Other columns are ignored, and
-    an empty table gives an empty index.
+    each get a record, in the order of their texts' hashes, and those without one come first. Where they are many,
+    several tasks share them. Other columns are ignored, and an empty table gives an empty index.
     """
     if files.exists(docs.sparkSession, path):
         raise FileExistsError(f"{path} exists already")
@@ -60,8 +60,10 @@ def write_token_records(
             yield from _write_file(folder, name, map(itemgetter(1), blocks))
 
     rows = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{path}/index")
+    # A range can end within an id: between different texts, and between copies from different input partitions.
+    keyed = rows.withColumns({"digest": F.xxhash64("text"), "read_in": F.spark_partition_id()})
+    ordered = keyed.repartitionByRange("doc_id", "digest", "read_in").sortWithinPartitions("doc_id", "digest")
+    ordered.select(*rows.columns).mapInArrow(write, INDEX).write.parquet(f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -74,9 +76,10 @@ def read_token_records(
 ) -> DataFrame:
     """``doc_id``, ``ids``, ``file`` and ``offset`` of the records whose index rows meet the condition.
 
-    They come in the order of the files or, with a ``seed``, in a random order that only the seed decides. Just the
-    index is shuffled for that, and tasks then fetch the frames by their offsets. With ``packed``, the ids are the
-    bytes of little-endian unsigned 32-bit integers. A wrong length or checksum fails the job with file and offset.
+    They come in the order of the files or, with a ``seed``, in a random order drawn from their ids, or from their
+    places if they have none. Just the index is shuffled for that, and tasks then fetch the frames by their offsets.
+    With ``packed``, the ids are the bytes of little-endian unsigned 32-bit integers. A wrong length or checksum fails
+    the job with file and offset.
     """
     folder = _records_folder(spark, path)
 
@@ -91,7 +94,8 @@ def read_token_records(
                 doc_ids, ids = _parse_sequences(payloads, packed)
                 yield pa.record_batch({"doc_id": doc_ids, "ids": ids, **{name: places[name] for name in _PLACE}})
 
-    order = _PLACE if seed is None else (F.xxhash64(F.lit(seed), "doc_id"), *_PLACE)
+    place_if_nameless = F.when(F.isnull("doc_id"), F.struct(*_PLACE))
+    order = _PLACE if seed is None else (F.xxhash64(F.lit(seed), "doc_id", place_if_nameless), *_PLACE)
     wanted = read_index(spark, path).where(where)
     # The index is tiny beside the records, so its partitions must not be merged by their size.
     ordered = wanted.repartitionByRange(SHUFFLE_PARTITIONS.of(spark), *order).sortWithinPartitions(*order)

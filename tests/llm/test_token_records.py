@@ -2,6 +2,7 @@
 
 import random
 import struct
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -110,6 +111,28 @@ def test_odd_rows_get_a_record_each_and_files_are_closed_when_full(spark, tmp_pa
     assert len({row.file for row in read}) == 3
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "1000"])
+def test_the_rows_of_a_hot_id_are_written_by_several_tasks(spark, tmp_path, hot_id):
+    session, folder = spark.newSession(), f"{tmp_path}/hot"
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(0, 2400, numPartitions=8).selectExpr(
+        f"if(id % 3 = 0, id, {hot_id}) AS doc_id", "if(id % 3 = 1, 'a copy', 'text ' || id) AS text"
+    )
+    write_token_records(rows, folder, tokenizer_path(BYTE_TOKENIZER), end_id=None)
+    records, given = list(walk(folder)), rows.orderBy("doc_id").collect()
+    assert max(Counter(record[0] for record in records).values()) < len(given) / 4
+    assert [record[3] for record in records] == [row.doc_id for row in given]
+    expected = zip((row.doc_id for row in given), map(tuple, library_ids(row.text for row in given)))
+    assert Counter((doc_id, tuple(ids)) for *_, doc_id, ids in records) == Counter(expected)
+
+
+def test_records_without_an_id_are_shuffled_too(spark, tmp_path):
+    rows = spark.range(200).selectExpr("bigint(NULL) AS doc_id", "'text ' || id AS text")
+    write_token_records(rows, f"{tmp_path}/ids", tokenizer_path(BYTE_TOKENIZER))
+    plain, first, second = (read_token_records(spark, f"{tmp_path}/ids", seed=seed).collect() for seed in (None, 1, 2))
+    assert plain != first != second and sorted(plain) == sorted(first) == sorted(second)
+
+
 def test_ids_beyond_two_bytes_take_four(spark, tmp_path):
     wide = Tokenizer(models.WordLevel({f"w{n}": n for n in range(70_000)}, unk_token="w0"))
     wide.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
