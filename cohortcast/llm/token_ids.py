@@ -1,7 +1,8 @@
-"""Token ids from the tokenizers library, which is asked about each common word of a task only once.
+"""Token ids from the tokenizers library, which a worker asks about each common word only once.
 
-Under the usual byte-level pattern no token reaches from a visible character into the white space after it. Texts are
-cut at such places, and the ids of the stretches are put together again. Any other tokenizer gets the texts whole.
+Under the usual byte-level pattern no token reaches from a visible character into the white space after it, or from a
+letter into a punctuation mark. Texts are cut at such places, and the ids of the stretches are put together again. Any
+other tokenizer gets the texts whole.
 """
 
 import json
@@ -11,17 +12,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortcast.llm.ragged import bounds_of
 from cohortcast.llm.texts import Texts
 
-# A task remembers the ids of the first different stretches that it meets, up to this much of their text.
-_REMEMBERED_BYTES = 4 * 2**20
+# An encoder remembers the ids of about this many stretches, of at most this length each.
+_MAX_REMEMBERED = 2**19
+_MAX_REMEMBERED_BYTES = 48
 
 _STRETCHES_PER_CALL = 256
 
+# A stretch may begin at a space or a line feed, and at one of these punctuation marks.
+_BEGINNINGS = " \n.,;:!?"
+_MAY_BEGIN = bytes(chr(byte) in _BEGINNINGS for byte in range(256))
+
 
 class IdEncoder:
     def __init__(self, tokenizer_path: str):
@@ -31,7 +38,7 @@ class IdEncoder:
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
         described = json.loads(self._definition)
         self._token_bytes = _token_bytes(described, self.n_ids) if _is_plain_byte_level(described) else None
-        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -44,17 +51,26 @@ class IdEncoder:
         """For each text, the bytes of its ids as ``id_type``. No special tokens are added."""
         if self._token_bytes is None:
             return self._packed(*self._ask_library(texts))
-        edges, n_known = np.sort(np.concatenate([texts.bounds, _cuts(texts.octets)])), len(self._known)
-        stretches = pa.concat_arrays([self._known, Texts(texts.data, edges).to_arrow()]).dictionary_encode()
-        of_distinct = pa.concat_arrays([self._known_ids, self._encode_new(Texts.of(stretches.dictionary[n_known:]))])
-        n_kept = Texts.of(stretches.dictionary).bounds.searchsorted(_REMEMBERED_BYTES, "right") - 1
-        self._known, self._known_ids = stretches.dictionary[:n_kept], of_distinct[:n_kept]
-        ids = Texts.of(of_distinct.take(stretches.indices[n_known:]))
+        edges = np.sort(np.concatenate([texts.bounds, _cuts(texts)]), kind="stable")
+        stretches = Texts(texts.data, edges).to_arrow().dictionary_encode()
+        ids = Texts.of(self._encode_distinct(stretches.dictionary).take(stretches.indices))
         return Texts(ids.data, ids.bounds[edges.searchsorted(texts.bounds)]).to_arrow()
 
+    def _encode_distinct(self, stretches: pa.Array) -> pa.Array:
+        """A full memory is kept while it knows half of a block's stretches, and is otherwise begun anew."""
+        ids = pa.array(list(map(self._known.get, stretches.to_numpy(zero_copy_only=False))), pa.large_binary())
+        new = stretches.filter(ids.is_null())
+        new_ids = self._encode_new(Texts.of(new))
+        if len(self._known) >= _MAX_REMEMBERED and 2 * len(new) > len(stretches):
+            self._known.clear()
+        if len(self._known) < _MAX_REMEMBERED:
+            is_short = pc.less_equal(pc.binary_length(new), _MAX_REMEMBERED_BYTES)
+            self._known.update(zip(*(side.filter(is_short).to_numpy(zero_copy_only=False) for side in (new, new_ids))))
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
     def _encode_new(self, stretches: Texts) -> pa.Array:
         """A call costs more than a word does, so stretches are joined wherever they could be cut apart again."""
-        is_edge = ~np.isin(stretches.bounds, _cuts(stretches.octets), kind="table")
+        is_edge = ~np.isin(stretches.bounds, _cuts(stretches), kind="table")
         is_edge[::_STRETCHES_PER_CALL] = True
         ids, _ = self._ask_library(Texts(stretches.data, stretches.bounds[is_edge]))
         return self._packed(ids, bounds_of(self._token_bytes[ids]).searchsorted(stretches.bounds))
@@ -79,7 +95,7 @@ def _is_plain_byte_level(tokenizer: dict) -> bool:
         set(ByteLevel.alphabet()) - model["vocab"].keys(),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[option] for token in tokenizer["added_tokens"] for option in ("lstrip", "rstrip")),
-        *(space in token["content"] for token in tokenizer["added_tokens"] for space in " \n"),
+        *(sign in token["content"] for token in tokenizer["added_tokens"] for sign in _BEGINNINGS),
     ]
     return not any(exceptions)
 
@@ -91,8 +107,12 @@ def _token_bytes(tokenizer: dict, n_ids: int) -> np.ndarray:
     return np.array([lengths.get(number, 0) for number in range(n_ids)], np.int32)
 
 
-def _cuts(octets: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds after visible ASCII, or after a character from U+00C0 to U+07FF: none is a space."""
-    spaces = np.flatnonzero((octets[2:] == ord(" ")) | (octets[2:] == ord("\n"))) + 2
-    last, lead = octets[spaces - 1], octets[spaces - 2]
-    return spaces[((last > ord(" ")) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+def _cuts(texts: Texts) -> np.ndarray:
+    """The punctuation marks after a to z, and the spaces and line feeds after a character that is surely no space.
+
+    That holds for visible ASCII and from U+00C0 to U+07FF.
+    """
+    places = np.flatnonzero(texts.marked(_MAY_BEGIN)[2:]) + 2
+    own, last, lead = (texts.octets[places - back] for back in range(3))
+    after_visible = ((last > ord(" ")) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    return places[np.where(own <= ord(" "), after_visible, (last >= ord("a")) & (last <= ord("z")))]

@@ -52,9 +52,11 @@ def write_token_records(
     if end_id is not None and not 0 <= end_id < encoder.n_ids:
         raise ValueError(f"The tokenizer has no id {end_id}")
     ending = np.array([] if end_id is None else [end_id], encoder.id_type).tobytes()
+    # A worker keeps a broadcast from one task to the next, and with it the words that its encoder has learned.
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        framed = (_frame_sequences(block, encoder, ending) for block in text_blocks(batches))
+        framed = (_frame_sequences(block, shared.value, ending) for block in text_blocks(batches))
         for number, blocks in groupby(_with_file_numbers(framed, file_bytes), itemgetter(0)):
             name = f"part-{TaskContext.get().partitionId():08d}-{number:06d}.tfrecord"
             yield from _write_file(folder, name, map(itemgetter(1), blocks))

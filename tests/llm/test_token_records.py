@@ -78,6 +78,23 @@ def test_cutting_texts_into_stretches_changes_no_id(name):
     assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == library_ids(texts, name)
 
 
+def test_a_memory_that_fills_up_and_is_begun_anew_changes_no_id(monkeypatch):
+    monkeypatch.setattr("cohortcast.llm.token_ids._MAX_REMEMBERED", 100)
+    parts = [" ", "\n", "'s", "'", "ab", "Z", "é", "1", "x" * 60, "<|endoftext|>", *".,;:!?"]
+    punctuated, encoder = jumble(parts, 3000), IdEncoder(tokenizer_path(BYTE_TOKENIZER))
+    for texts in (punctuated, punctuated, [""], [prose(random.Random(1), 500)], punctuated[::-1]):
+        encoded = encoder.encode(Texts.of(texts)).to_pylist()
+        assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == library_ids(texts)
+
+
+def test_an_added_token_with_a_punctuation_mark_stays_whole(tmp_path):
+    library = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+    library.add_tokens(["e.g."])
+    library.save(f"{tmp_path}/added.json")
+    (ids,) = IdEncoder(f"{tmp_path}/added.json").encode(Texts.of(["fruit, e.g. plums"])).to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == library.encode("fruit, e.g. plums").ids
+
+
 def test_the_files_hold_the_documents_in_order_and_the_index_tells_where(spark, written):
     folder, expected = written
     records = list(walk(folder))
