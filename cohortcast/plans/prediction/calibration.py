@@ -15,6 +15,7 @@ from cohortcast.operators.lineage import materialize_table
 from cohortcast.schemas import (
     IS_LABELLED,
     LABEL,
+    OFFICIAL_SCORES,
     PROBABILITY,
     SUBJECT_COHORT,
     SUBJECT_ROW_KEY,
@@ -23,10 +24,13 @@ from cohortcast.schemas import (
 )
 from cohortcast.sources.batches import BatchTable
 from cohortcast.sources.current import read_scores
+from cohortcast.sources.official import PUBLISHED, WITHDRAWN
 from cohortcast.sources.workspace import Workspace
 
 CALIBRATED = "calibrated_probability"
 
+_AS_OF = "as-of-release-"
+
 _PROBLEM = """CASE
     WHEN n_fit IS NULL THEN 'no validation score has a label'
     WHEN n_fit_failed = 0 THEN 'nobody failed in the validation year'
@@ -45,7 +49,8 @@ def calibrate_risk_scores(spark: SparkSession, tables_dir: str, work_dir: str |
     def latest_of(kind: str) -> DataFrame:
         return latest(read_scores(spark, tables_dir, work_dir, kind), SUBJECT_ROW_KEY, ["scored_at", "score_id"])
 
-    curves = _curves_table(workspace).append(fit_isotonic(latest_of(VALIDATION_SCORES), SUBJECT_COHORT))
+    as_of = f"{_AS_OF}{workspace.official.release_no}"
+    curves = _curves_table(workspace).append(fit_isotonic(latest_of(VALIDATION_SCORES), SUBJECT_COHORT), as_of)
     calibrated = materialize_table(calibrate(latest_of(TARGET_SCORES), workspace))
     errors = named(
         n_scores="count(*)",
@@ -63,12 +68,24 @@ def calibrate_risk_scores(spark: SparkSession, tables_dir: str, work_dir: str |
 def calibrate(scores: DataFrame, workspace: Workspace) -> DataFrame:
     """Add to any scores the value of their cohort's stored calibration, and the ``n_fit`` rows that it rests on.
 
-    The value is null if the probability is missing, or if those rows did not hold both labels.
+    The value is null if the probability is missing, or if those rows did not hold both labels. A calibration fits
+    only the model that it was learned from, so trial scores have none. Nor has a cohort whose scores were replaced
+    by training, promotion or a rollback, until it is calibrated again or those changes are undone.
     """
-    applied = apply_isotonic(scores, _curves_table(workspace).read_newest(), SUBJECT_COHORT, CALIBRATED)
-    usable = applied.withColumn(CALIBRATED, F.when(F.expr(_PROBLEM).isNull(), F.col(CALIBRATED)))
+    applied = apply_isotonic(scores, _standing_curves(workspace), SUBJECT_COHORT, CALIBRATED)
+    is_usable = F.expr(_PROBLEM).isNull() & F.col("type_dataset").isin(*OFFICIAL_SCORES)
+    usable = applied.withColumn(CALIBRATED, F.when(is_usable, F.col(CALIBRATED)))
     return usable.drop("n_fit_failed").fillna({"n_fit": 0})
 
 
+def _standing_curves(workspace: Workspace) -> DataFrame:
+    """The newest calibrations, without those of the cohorts that have got another model's scores since."""
+    table = _curves_table(workspace)
+    curves, name = table.read_newest(), table.batches.newest().name
+    changes = workspace.official.changes(int(name.removeprefix(_AS_OF)) if name.startswith(_AS_OF) else 0, net=True)
+    replaced = changes.where(F.col("type_dataset").isin(*OFFICIAL_SCORES) & ~F.col("origin").isin(PUBLISHED, WITHDRAWN))
+    return join_on(curves, replaced.select(*SUBJECT_COHORT).distinct(), SUBJECT_COHORT, "left_anti")
+
+
 def _curves_table(workspace: Workspace) -> BatchTable:
     return workspace.table("calibration/curves")
