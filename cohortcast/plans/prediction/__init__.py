@@ -6,6 +6,7 @@ from cohortcast.plans.prediction.change_feed import (
     official_results_change_feed,
     refresh_school_risk_counts,
 )
+from cohortcast.plans.prediction.client_results import refresh_client_results
 from cohortcast.plans.prediction.model_reports import feature_importance, model_sanity_checks
 from cohortcast.plans.prediction.publishing import (
     apply_client_cutoff,
@@ -32,6 +33,7 @@ __all__ = [
     "promote_staging_scores",
     "publish_predictions_grade4_old_names",
     "publish_predictions_grade6",
+    "refresh_client_results",
     "refresh_school_risk_counts",
     "risk_change_between_moments",
     "roll_back_release",
