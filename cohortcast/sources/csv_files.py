@@ -1,5 +1,7 @@
 """CSV and text files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +10,7 @@ from cohortcast.functions.csv_text import csv_fields, field_count
 from cohortcast.functions.sql import named, text_array
 from cohortcast.operators.checks import DataError
 from cohortcast.operators.grouping import number_rows
-from cohortcast.operators.joins import lookup
+from cohortcast.operators.joins import LookupTable, lookup
 from cohortcast.operators.lineage import materialize, materialize_measuring
 from cohortcast.sources import files
 
@@ -27,7 +29,7 @@ _UNUSED_NULL_SPELLING = "\uffff"
 MAX_RECORD_LINES = 10_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read CSV files with declared types. A header or a record that does not fit the schema fails the job."""
     reader = spark.read.schema(schema).options(**CSV_OPTIONS)
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
@@ -50,20 +52,35 @@ def read_records(
 ) -> DataFrame:
     """``read_lines`` for CSV whose quoted fields hold line breaks: a row per record, numbered by its first line.
 
-    Spark's own reader gives such a file to a single task. Here it is read in splits like any text. A line ends inside
-    a field if the file has an odd number of quotes up to there, so the lines with an odd number of their own open and
-    close records in turn. Only they are numbered, and only the lines from one to the next are brought together.
-    A quote that stays open to the end of its file, or for over ``max_lines``, fails the job with its place.
+    Spark's own reader gives such a file to a single task. Here it is read in splits like any text.
+    """
+    return join_quoted_lines(read_lines(spark, folder, name_pattern, ending="\n"), max_lines)
+
+
+def join_quoted_lines(
+    lines: DataFrame, max_lines: int = MAX_RECORD_LINES, refuse: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Make records of numbered lines that were cut at line feeds only.
+
+    A line ends inside a field if the file has an odd number of quotes up to there, so the lines with an odd number of
+    their own open and close records in turn. Only they are numbered, and only the lines from one to the next are
+    brought together. A quote that stays open to the end of its file, or for over ``max_lines``, fails the job with its
+    place. With ``refuse``, such files are left out instead, and it gets their ``file_path`` and that ``line_no``.
     """
-    lines = read_lines(spark, folder, name_pattern, ending="\n")
     odd = lines.where("""(octet_length(line_text) - octet_length(replace(line_text, '"', ''))) % 2 = 1""")
     turns = number_rows(odd.select("file_path", "line_no"), ["file_path"], ["line_no"], "turn")
+    is_closed = f"last - first BETWEEN 1 AND {max_lines - 1}"
     spans, measured = materialize_measuring(
         turns.groupBy("file_path", F.expr("(turn - 1) DIV 2")).agg(*named(first="min(line_no)", last="max(line_no)")),
-        unclosed=f"min(if(last - first BETWEEN 1 AND {max_lines - 1}, NULL, 'line ' || first || ' of ' || file_path))",
+        unclosed=f"min(if({is_closed}, NULL, 'line ' || first || ' of ' || file_path))",
     )
     if measured["unclosed"]:
-        raise DataError(f"The quote in {measured['unclosed']} is not closed")
+        if refuse is None:
+            raise DataError(f"The quote in {measured['unclosed']} is not closed")
+        broken = spans.where(f"NOT {is_closed}").groupBy("file_path").agg(*named(line_no="min(first)"))
+        refuse(broken)
+        refused = LookupTable(broken.select("file_path"), ["file_path"])
+        lines, spans = refused.attach(lines, "left_anti"), refused.attach(spans, "left_anti")
     members = spans.selectExpr("file_path", "first", "explode(sequence(first, last)) AS line_no")
     placed = lookup(lines, members, ["file_path", "line_no"])
     rejoined = (

@@ -15,7 +15,7 @@ from cohortcast.plans.ingestion.deliveries import EXTRACT_SUFFIX, IS_RECORD, as_
 from cohortcast.plans.ingestion.extracts import ingest_extracts, is_extract_of
 from cohortcast.schemas import SUBJECTS, Subject
 from cohortcast.sources.batches import IndexedTable, MergedTable
-from cohortcast.sources.csv_files import number_lines
+from cohortcast.sources.csv_files import join_quoted_lines, number_lines
 from cohortcast.sources.registry import DELIVERY
 from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace, follow, read_arrivals, read_arriving_text
@@ -115,6 +115,7 @@ def stream_ingest_deliveries(
     work_dir: str | None = None,
     *,
     incoming_dir: str | None = None,
+    quoted_line_breaks: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Take in the extracts of both subjects as they land, and describe the newest delivery of each path.
@@ -123,32 +124,51 @@ def stream_ingest_deliveries(
     not see a file change, so a redelivery needs its own folder ``delivery=<id>``. An older delivery that arrives
     late never replaces a newer one. ``DeliveryInbox`` gives the current records and the rejected lines.
 
+    With ``quoted_line_breaks``, a field of a file may run over several lines. A file with a quote that is not closed
+    goes to ``set_aside/unclosed_files`` whole, so that it does not hold up the deliveries behind it.
+
     The counts go by the number of fields alone. The deliveries are also checked, typed and registered as by
     ``ingest_grade4_extracts``, so reports and training in the same workspace read them. A job that keeps running does
     that after every batch, and one that works off a backlog does it once at the end.
     """
-    inbox = DeliveryInbox(Workspace.open(spark, work_dir))
+    workspace = Workspace.open(spark, work_dir)
+    inbox = DeliveryInbox(workspace)
 
     def take_in(lines: DataFrame, batch: str) -> None:
         inbox.take_in(lines, batch)
         if pace.interval:
             inbox.pass_on()
 
-    follow_deliveries(inbox.folder, tables_dir, incoming_dir, take_in, pace)
+    follow_deliveries(workspace, inbox.folder, tables_dir, incoming_dir, take_in, pace, quoted_line_breaks)
     inbox.pass_on()
     return inbox.paths()
 
 
 def follow_deliveries(
-    folder: Workspace, tables_dir: str, incoming_dir: str | None, handle: Callable[[DataFrame, str], None], pace: Pace
+    workspace: Workspace,
+    folder: Workspace,
+    tables_dir: str,
+    incoming_dir: str | None,
+    handle: Callable[[DataFrame, str], None],
+    pace: Pace,
+    quoted_line_breaks: bool,
 ) -> None:
     """``follow`` for the lines of the extracts that land in ``incoming_dir``, or else in the table incoming_lines."""
     if incoming_dir:
-        arrivals = read_arriving_text(folder.spark, incoming_dir, f"*{EXTRACT_SUFFIX}", pace)
+        ending = "\n" if quoted_line_breaks else None
+        arrivals = read_arriving_text(folder.spark, incoming_dir, f"*{EXTRACT_SUFFIX}", pace, ending)
     else:
         arrivals = read_arrivals(folder.spark, tables_dir, "incoming_lines", pace)
 
+    def records_of(arrived: DataFrame, batch: str) -> DataFrame:
+        def refuse(broken: DataFrame) -> None:
+            stream = folder.root.rpartition("/")[2]
+            workspace.table("set_aside/unclosed_files").append_once(f"{stream}-{batch}", lambda: broken)
+
+        lines = number_lines(arrived)
+        return join_quoted_lines(lines, refuse=refuse) if quoted_line_breaks else lines
+
     def take_in(arrived: DataFrame, batch: str) -> None:
-        handle(as_deliveries(number_lines(arrived)) if incoming_dir else arrived, batch)
+        handle(as_deliveries(records_of(arrived, batch)) if incoming_dir else arrived, batch)
 
     follow(arrivals.where(F.col("file_path").endswith(EXTRACT_SUFFIX)), take_in, folder, pace)

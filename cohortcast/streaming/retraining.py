@@ -34,6 +34,7 @@ def stream_deliveries_to_predictions(
     *,
     incoming_dir: str | None = None,
     download_dir: str | None = None,
+    quoted_line_breaks: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Ingest and validate extracts as they land, retrain their cohorts, and return the current predictions.
@@ -66,7 +67,7 @@ def stream_deliveries_to_predictions(
         inbox.append_once(batch, lambda: arrived)
         side_by_side(spark, *(partial(retrain, subject, arrived) for subject in SUBJECTS))
 
-    follow_deliveries(folder, tables_dir, incoming_dir, take_in, pace)
+    follow_deliveries(workspace, folder, tables_dir, incoming_dir, take_in, pace, quoted_line_breaks)
     return for_each_subject(spark, partial(_current_predictions, workspace))
 
 

@@ -1,12 +1,15 @@
 """What the stream of deliveries takes in is what the later jobs read."""
 
+import csv
+
 from cohortcast import streaming
 from cohortcast.schemas import GRADE_4
 from cohortcast.sources.current import read_extracts
+from cohortcast.sources.workspace import Workspace
 from cohortcast.streaming.arrivals import Pace
 from tests.support.compare import rows_of
 from tests.support.stops import stopped_before
-from tests.support.tables import add_file, cohort_rows, delivered_lines
+from tests.support.tables import add_file, cohort_rows, delivered_lines, pupil
 
 
 def test_streamed_deliveries_become_the_extracts_of_the_workspace(spark, empty_tables, work):
@@ -23,3 +26,29 @@ def test_streamed_deliveries_become_the_extracts_of_the_workspace(spark, empty_t
         extracts_after(lines[11:])
     assert extracts_after(delivered_lines(1, rows[:1])) == fiches
     assert extracts_after(delivered_lines(3, rows[:2])) == fiches[:2]
+
+
+def test_fields_may_hold_line_breaks_and_an_open_quote_holds_nothing_up(spark, empty_tables, work, tmp_path):
+    def deliver(number, groups, ending=""):
+        path = tmp_path / f"incoming/delivery={number}/ERE4P_007_2022_0_raw.csv"
+        path.parent.mkdir(parents=True)
+        rows = [pupil(str(at), "2022", groupe_repere=group) for at, group in enumerate(groups)]
+        with path.open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([GRADE_4.columns, *(map(row.get, GRADE_4.columns) for row in rows)])
+            file.write(ending)
+
+    def stream():
+        options = {"incoming_dir": f"{tmp_path}/incoming", "quoted_line_breaks": True}
+        streaming.stream_ingest_deliveries(spark, empty_tables, work, **options)
+
+    # Made up for the test: odd names of classes, and a later upload that was cut off inside a field.
+    groups = ['room "4"\nupstairs', "a,\r\nb", "plain"]
+    deliver(1, groups)
+    deliver(2, ["whole"], ending='007,"cut\noff')
+    with stopped_before("/rejected_lines"):
+        stream()
+    stream()
+    extracts = read_extracts(spark, empty_tables, work, GRADE_4)
+    assert rows_of(extracts.select("fiche", "groupe_repere")) == list(zip("012", groups))
+    refused = Workspace(spark, work).table("set_aside/unclosed_files").read()
+    assert rows_of(refused) == [("delivery=2/ERE4P_007_2022_0_raw.csv", 3)]
