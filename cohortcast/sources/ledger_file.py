@@ -1,8 +1,9 @@
 """The ledger of runs on disk: CSV, because people edit it by hand, and a new snapshot after every change."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.operators.checks import require_complete, require_unique
 from cohortcast.operators.lineage import materialize
@@ -43,6 +44,12 @@ class LedgerFile:
     def read_snapshot(self, snapshot: Batch) -> DataFrame:
         return read_csv(self.spark, snapshot.path, LEDGER_SCHEMA)
 
+    def read_snapshots(self, snapshots: Sequence[Batch]) -> DataFrame:
+        """The rows of several snapshots from one scan, each with its ``snapshot_no``."""
+        rows = read_csv(self.spark, [snapshot.path for snapshot in snapshots], LEDGER_SCHEMA)
+        number = F.regexp_extract("_metadata.file_path", "/([0-9]+)-[^/]*/[^/]*$", 1)
+        return rows.withColumn("snapshot_no", number.cast("int"))
+
     def start(self, ledger: DataFrame) -> None:
         """Make this the first snapshot, unless there is one."""
         if not self.exists():
