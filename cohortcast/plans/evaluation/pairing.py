@@ -4,10 +4,11 @@ Extracts change seldom and scores often. Each copy is made again only when its o
 release just the scores are shuffled, and any number of analyses between two releases shuffle neither.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators.grouping import latest
+from cohortcast.operators.matching import BUCKET_KEY, bucket_key
 from cohortcast.schemas import PROBABILITY, SCORE_KEY, SUBJECT_ROW_KEY
 from cohortcast.settings import SHUFFLE_PARTITIONS
 from cohortcast.sources.buckets import BucketedTable
@@ -20,24 +21,28 @@ def pair_scores_with_pupils(spark: SparkSession, tables_dir: str, work_dir: str
 
     ``has_pupil`` is false for a score that matches no pupil row. There are as many buckets as shuffle partitions.
     """
-    workspace, n_buckets = Workspace.open(spark, work_dir), SHUFFLE_PARTITIONS.of(spark)
-
-    def copy_of(side: str) -> BucketedTable:
-        return BucketedTable(spark, f"{workspace.root}/bucketed/{side}", "row_key", n_buckets)
-
-    def distinct_pupils() -> DataFrame:
-        rows = read_all_pupils(spark, tables_dir, workspace.root).withColumn("row_key", _row_key_text())
-        return rows.drop(*SUBJECT_ROW_KEY).dropDuplicates(["row_key"]).withColumn("has_pupil", F.lit(True))
+    workspace = Workspace.open(spark, work_dir)
 
     def latest_scores() -> DataFrame:
         newest = latest(read_scores(spark, tables_dir, workspace.root), SCORE_KEY, ["scored_at", "score_id"])
-        return newest.select(_row_key_text().alias("row_key"), *SCORE_KEY, "score_id", PROBABILITY)
+        return newest.select(bucket_key(), *SCORE_KEY, "score_id", PROBABILITY)
+
+    pupils = read_bucketed_pupils(spark, tables_dir, workspace.root).drop(*SUBJECT_ROW_KEY)
+    scores = _copy_of(workspace, "scores").version(scores_signature(workspace, tables_dir), latest_scores)
+    paired = scores.join(pupils.withColumn("has_pupil", F.lit(True)).hint("merge"), BUCKET_KEY, "left")
+    return paired.drop(BUCKET_KEY).fillna({"has_pupil": False})
+
+
+def read_bucketed_pupils(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``read_all_pupils`` without copies, from the workspace's buckets, where ``with_pupil_rows`` leaves them."""
+    workspace = Workspace.open(spark, work_dir)
+
+    def distinct_pupils() -> DataFrame:
+        return read_all_pupils(spark, tables_dir, workspace.root).select("*", bucket_key()).dropDuplicates([BUCKET_KEY])
 
-    pupils = copy_of("pupils").version(extracts_signature(workspace, tables_dir), distinct_pupils)
-    scores = copy_of("scores").version(scores_signature(workspace, tables_dir), latest_scores)
-    return scores.join(pupils.hint("merge"), "row_key", "left").drop("row_key").fillna({"has_pupil": False})
+    return _copy_of(workspace, "pupils").version(extracts_signature(workspace, tables_dir), distinct_pupils)
 
 
-def _row_key_text() -> Column:
-    """Subject and row key as one text, in which nulls match each other and no two keys look alike."""
-    return F.to_json(F.array(*SUBJECT_ROW_KEY))
+def _copy_of(workspace: Workspace, side: str) -> BucketedTable:
+    spark = workspace.spark
+    return BucketedTable(spark, f"{workspace.root}/bucketed/{side}", BUCKET_KEY, SHUFFLE_PARTITIONS.of(spark))

@@ -9,6 +9,8 @@ from cohortcast.operators import quantiles
 from cohortcast.operators.logistic import fit_models
 from cohortcast.operators.matching import with_pupil_rows
 from cohortcast.plans import evaluation
+from cohortcast.plans.evaluation.pairing import read_bucketed_pupils
+from cohortcast.plans.evaluation.zones import with_writing_mark
 from cohortcast.schemas import COHORT, GRADE_4, PROBABILITY, SCORE_KEY
 from cohortcast.settings import BLOCK_CELLS
 from cohortcast.sources.current import read_all_pupils, read_scores
@@ -84,3 +86,14 @@ def test_bucketed_scores_and_pupils_join_without_an_exchange(spark, awkward_tabl
     scores = workspace.official.scores().select(*SCORE_KEY, "score_id", PROBABILITY)
     assert_same_rows(pair(), with_pupil_rows(scores, read_all_pupils(spark, awkward_tables), "left"))
     assert [workspace.table(f"bucketed/{side}").batches.newest().number for side in ("pupils", "scores")] == [1, 2]
+
+
+def test_reports_on_bucketed_pupils_are_the_same_and_shuffle_only_the_scores(spark, awkward_tables, work, plan_of):
+    for job in (evaluation.zone_recall, evaluation.fairness_by_group):
+        assert_same_rows(job(spark, awkward_tables, work, bucketed=True), job(spark, awkward_tables))
+    assert Workspace(spark, work).table("bucketed/pupils").batches.newest().number == 1
+
+    scores = read_scores(spark, awkward_tables, None).select(*SCORE_KEY)
+    pupils = with_writing_mark(read_bucketed_pupils(spark, awkward_tables, work))
+    plan = plan_of(with_pupil_rows(scores, pupils, "left", ["writing_mark"]))
+    assert plan.count("hashpartitioning") == plan.count("Bucketed: true") == 1
