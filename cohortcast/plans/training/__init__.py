@@ -11,7 +11,7 @@ from cohortcast.plans.training.end_to_end import (
     train_and_predict_grade4,
     train_and_predict_grade6,
 )
-from cohortcast.plans.training.methods import compare_model_methods, predict_with_chosen_method
+from cohortcast.plans.training.methods import compare_model_methods, predict_with_chosen_method, stage_chosen_method
 from cohortcast.plans.training.nested_runs import impute_2020_by_nested_run, train_with_nested_imputation
 from cohortcast.plans.training.non_regression import non_regression_retraining
 from cohortcast.plans.training.planned_runs import run_plan_to_completion
@@ -29,6 +29,7 @@ __all__ = [
     "non_regression_retraining",
     "predict_with_chosen_method",
     "run_plan_to_completion",
+    "stage_chosen_method",
     "train_and_evaluate_cohorts",
     "train_and_predict_grade4",
     "train_and_predict_grade6",

@@ -3,19 +3,21 @@
 Each model is a Spark ML pipeline that holds its own feature preparation, so a stored one scores raw extracts.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.metrics import metrics, prediction
+from cohortcast.functions.missing import known
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject, side_by_side
 from cohortcast.operators.evaluation import best_step, sweep_thresholds
-from cohortcast.operators.joins import join_on, lookup
+from cohortcast.operators.joins import join_on, lookup, restrict
 from cohortcast.operators.lineage import materialize, materialize_table
 from cohortcast.operators.scoring import score_with_spark_model
 from cohortcast.schemas import (
@@ -24,7 +26,13 @@ from cohortcast.schemas import (
     IS_TARGET,
     LABEL,
     PROBABILITY,
+    PROMOTIONS,
     ROW_KEY,
+    SCORE_KEY,
+    STAGED_TARGET_SCORES,
+    STAGED_VALIDATION_SCORES,
+    SUBJECT_COHORT,
+    SUBJECT_ROW_KEY,
     YEAR_WITHOUT_EXAM,
     Subject,
 )
@@ -57,24 +65,59 @@ def predict_with_chosen_method(
 
     Nothing is trained, unless the workspace has no comparison of the subject yet.
     """
+    scored = _score_with_choices(Workspace.open(spark, work_dir), tables_dir, method, lambda _: F.expr(IS_TARGET))
+    return scored.drop(LABEL).distinct().select("*", prediction(F.col("threshold")))
+
+
+def stage_chosen_method(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, *, method: str | None = None
+) -> DataFrame:
+    """Put the scores of the chosen stored models, or of one ``method``, beside the official ones as a trial.
+
+    Only cohorts that predict a year after their model's validation year take part, since the model was fitted or
+    chosen on the target pupils of the others. Their earlier trial scores are replaced by those of the validation and
+    target years, which are returned. ``staging_regression_check`` then shows what would change, and
+    ``promote_staging_scores`` makes them official. Staging the same scores again changes nothing.
+    """
+
+    def is_unseen(validation_year: str) -> Column:
+        is_validation = (F.col("annee") == validation_year) & F.expr(IS_LABELLED)
+        return (F.col("annee_prediction") > validation_year) & (F.expr(IS_TARGET) | is_validation)
+
+    workspace = Workspace.open(spark, work_dir)
+    stamps = named(
+        type_dataset=f"if({IS_TARGET}, '{STAGED_TARGET_SCORES}', '{STAGED_VALIDATION_SCORES}')",
+        scored_at="now()",
+        score_id=f"shiftrightunsigned(xxhash64({', '.join(SUBJECT_ROW_KEY)}, now()), 1)",
+    )
+    scores = materialize_table(_score_with_choices(workspace, tables_dir, method, is_unseen).select("*", *stamps))
+    official, cohorts = workspace.official, materialize(scores.select(*SUBJECT_COHORT).distinct())
+    stored = official.scores(official.stage("chosen-method-staged", cohorts, scores))
+    staged = restrict(stored.where(F.col("type_dataset").isin(*PROMOTIONS)), cohorts)
+    return staged.select(*SCORE_KEY, LABEL, PROBABILITY, "threshold", prediction(F.col("threshold")))
+
+
+def _score_with_choices(
+    workspace: Workspace, tables_dir: str, method: str | None, is_wanted: Callable[[str], Column]
+) -> DataFrame:
+    """Score the rows, copies too, that meet the condition which ``is_wanted`` makes of a model's validation year."""
     if method not in (None, *METHODS):
         raise ValueError(f"The method must be one of {METHODS}, not {method}")
-    workspace = Workspace.open(spark, work_dir)
 
     def predict(subject: Subject) -> DataFrame:
         if not choices_table(workspace, subject).exists():
             _compare(workspace, tables_dir, subject)
         choices = choices_table(workspace, subject).read_newest()
-        targets = read_extracts(spark, tables_dir, workspace.root, subject).where(IS_TARGET)
-        scored = [targets.limit(0).select(*ROW_KEY, *named(method="''", **{PROBABILITY: "0D"}, threshold="0D"))]
+        extracts = read_extracts(workspace.spark, tables_dir, workspace.root, subject).withColumn(LABEL, known(LABEL))
+        scored = [extracts.limit(0).select(*ROW_KEY, LABEL, *named(method="''", **{PROBABILITY: "0D"}, threshold="0D"))]
         for choice in choices.where(F.col("method") == method if method else "is_chosen").collect():
-            model = load_model(workspace, choice.stored_at)
-            rows = score_with_spark_model(targets.where(F.col("moment") == choice.moment), model)
+            wanted = extracts.where((F.col("moment") == choice.moment) & is_wanted(choice.validation_year))
+            rows = score_with_spark_model(wanted, load_model(workspace, choice.stored_at))
             own = rows.withColumns({"method": F.lit(choice.method), "threshold": F.lit(choice.threshold)})
             scored.append(own.select(*scored[0].columns))
-        return reduce(DataFrame.union, scored).distinct().select("*", prediction(F.col("threshold")))
+        return reduce(DataFrame.union, scored)
 
-    return for_each_subject(spark, predict)
+    return for_each_subject(workspace.spark, predict)
 
 
 def choices_table(workspace: Workspace, subject: Subject) -> BatchTable:
@@ -89,11 +132,11 @@ def load_model(workspace: Workspace, stored_at: str) -> PipelineModel:
 def fit_method(rows: DataFrame, features: list[str], method: str) -> PipelineModel:
     """A model of labelled rows that fills missing features with their mean. Those without any value are left out."""
     counts = named(**{name: f"count(nanvl(double({name}), NULL))" for name in features})
-    known = rows.agg(F.avg(LABEL).alias("failure_rate"), *counts).first()
-    usable = [name for name in features if known[name]]
+    seen = rows.agg(F.avg(LABEL).alias("failure_rate"), *counts).first()
+    usable = [name for name in features if seen[name]]
     filled = [f"{name}_filled" for name in usable]
     stages = [Imputer(inputCols=usable, outputCols=filled), VectorAssembler(inputCols=filled, outputCol="features")]
-    weight = F.when(F.col(LABEL) == 1, 0.5 / known.failure_rate).otherwise(0.5 / (1 - known.failure_rate))
+    weight = F.when(F.col(LABEL) == 1, 0.5 / seen.failure_rate).otherwise(0.5 / (1 - seen.failure_rate))
     return Pipeline(stages=[*stages, _classifier(method)]).fit(rows.withColumn("weight", weight))
 
 

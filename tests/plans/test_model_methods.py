@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from cohortcast.operators.scoring import score_with_spark_model
-from cohortcast.plans import training
+from cohortcast.plans import prediction, training
 from cohortcast.plans.training.methods import METHODS, fit_method, load_model
 from cohortcast.schemas import GRADE_4, IS_LABELLED, LABEL, PROBABILITY, ROW_KEY, SUBJECTS
 from cohortcast.sources.tables import read_table
@@ -57,6 +57,24 @@ def test_stored_models_score_new_pupils_without_training(spark, compared, method
         assert len(own) == len(targets) and by_hand.roc_area(known[LABEL], known[PROBABILITY]) >= 0.70
 
 
+def test_the_chosen_models_scores_become_official_only_for_years_that_they_have_not_seen(spark, compared):
+    (work, sweep), tables = compared, sample_tables("sf0.01")
+    official, columns = Workspace(spark, work).official, ["sujet", *ROW_KEY, PROBABILITY, "threshold"]
+    (year,) = set(sweep.validation_year)
+    predicted = training.predict_with_chosen_method(spark, tables, work).where(f"annee_prediction > '{year}'")
+    expected = rows_of(predicted.select(columns))
+    staged = training.stage_chosen_method(spark, tables, work)
+    assert expected and rows_of(staged.where("type_dataset = 'StagingPrediction'").select(columns)) == expected
+    validation = staged.where("type_dataset = 'StagingTest'").select("annee", LABEL).distinct()
+    assert rows_of(validation) == [(year, 0), (year, 1)]
+
+    training.stage_chosen_method(spark, tables, work)
+    assert official.changes(after=1).isEmpty()
+    prediction.promote_staging_scores(spark, tables, work)
+    promoted = official.scores().where("type_dataset = 'Prediction' AND threshold IS NOT NULL")
+    assert rows_of(promoted.select(columns)) == expected
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_a_reloaded_model_gives_the_same_probabilities(spark, work, method):
     rows = read_table(spark, sample_tables("sf0.001"), GRADE_4.table)
@@ -73,3 +91,4 @@ def test_a_group_without_an_earlier_year_gets_no_model(spark, empty_tables, work
     add_file(empty_tables, "pupils_g4", cohort_rows("007", years=("2019", "2020", "2022")))
     assert training.compare_model_methods(spark, empty_tables, work).isEmpty()
     assert training.predict_with_chosen_method(spark, empty_tables, work).isEmpty()
+    assert training.stage_chosen_method(spark, empty_tables, work).isEmpty()
