@@ -97,3 +97,17 @@ def test_reports_on_bucketed_pupils_are_the_same_and_shuffle_only_the_scores(spa
     pupils = with_writing_mark(read_bucketed_pupils(spark, awkward_tables, work))
     plan = plan_of(with_pupil_rows(scores, pupils, "left", ["writing_mark"]))
     assert plan.count("hashpartitioning") == plan.count("Bucketed: true") == 1
+
+
+def test_quantiles_make_no_row_per_value_and_leave_groups_that_lie_together(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(BLOCK_CELLS.key, 100)
+    rows = session.range(0, 20_002, 1, 2).selectExpr("id DIV 10001 AS group", "id % 10001 DIV 100 AS mark")
+    with (
+        patch.object(quantiles, "_HISTOGRAMS_PER_TASK", 1),
+        patch.object(quantiles, "materialize_pass", wraps=quantiles.materialize_pass) as passes,
+    ):
+        found = quantiles.exact_quantiles(rows, ["group"], ["mark"], {"median": 0.5})
+    first = plan_of(passes.call_args_list[0].args[0])
+    assert "posexplode" not in first and "rangepartitioning" not in first
+    assert [(row.n_values, row.median) for row in found.collect()] == [(10_001, 50.0)] * 2
