@@ -35,7 +35,7 @@ def find_collocations(
     held = candidates.where("n_words > 2").select("lang", *named(phrase=inner), "a")
     longer = held.groupBy(*_PHRASE).agg(F.max("a").alias("longer"))
     standing = candidates.join(longer, _PHRASE, "left").where(f"(100 * longer >= {absorbed_percent} * a) IS NOT TRUE")
-    cuts = materialize_table(standing.drop("longer")).withColumn("k", F.expr("explode(sequence(1, n_words - 1))"))
+    cuts = standing.withColumn("k", F.expr("explode(sequence(1, n_words - 1))"))
 
     # A common word is a part of very many phrases, so this join must withstand hot keys.
     shorter = counts.where(F.col("n_words").between(1, max_words - 1))
@@ -44,8 +44,10 @@ def find_collocations(
         struct(true AS is_left, substring_index(phrase, ' ', k) AS part),
         struct(false AS is_left, substring_index(phrase, ' ', k - n_words) AS part)
     ))"""
+    # A large lookup reads its rows twice, first to find the hot keys. Stored, the phrases are cut only once.
+    halves = materialize_table(cuts.selectExpr(*_PHRASE, "a", "k", sides))
     weakest = (
-        parts.attach(cuts.selectExpr(*_PHRASE, "a", "k", sides), "inner")
+        parts.attach(halves, "inner")
         .repartition(*_PHRASE)
         .groupBy(*_PHRASE, "a", "k")
         .agg(*named(l="max(count) FILTER (WHERE is_left)", r="max(count) FILTER (WHERE NOT is_left)"))

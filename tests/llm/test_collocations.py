@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from cohortcast.llm.collocations import cohesion, find_collocations, strongest
 from cohortcast.llm.phrase_counts import count_phrases
 from cohortcast.llm.suffix_sort import END, frequent_prefixes
 from cohortcast.llm.texts import BLOCK_BYTES
+from cohortcast.operators.joins import LookupTable
 from tests.llm.support import ODD_TEXTS, jumble, prose
 from tests.support.compare import rows_of
 
@@ -112,3 +114,13 @@ def test_scores_are_exact_where_products_pass_64_bits(spark):
     counts = [(many, many, many), (many, many, many + 1), (many, 1000 * many - 1, 1000 * many + 1), (10, many, 11)]
     scores = spark.createDataFrame(counts, "a bigint, l bigint, r bigint").select(cohesion())
     assert [row[0] for row in scores.collect()] == [10**6 * a * a // (left * right) for a, left, right in counts]
+
+
+def test_phrases_are_not_cut_again_to_find_the_common_parts(strained, capsys):
+    docs = strained.createDataFrame([("en", "new york city")] * 10, SCHEMA)
+    with patch.object(LookupTable, "attach", autospec=True, side_effect=LookupTable.attach) as lookups:
+        found = find_collocations(docs)
+    (halves,) = (call.args[1] for call in lookups.call_args_list if "part" in call.args[0].keys)
+    halves.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert rows_of(found.select("phrase", "a", "l", "r", "score")) == [("new york city", 10, 10, 10, 10**6)]
