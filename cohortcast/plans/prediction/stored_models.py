@@ -8,8 +8,8 @@ from cohortcast.functions.missing import known_values
 from cohortcast.functions.sql import named, text_array
 from cohortcast.operators.concurrency import for_each_subject
 from cohortcast.operators.evaluation import sweep_thresholds
-from cohortcast.operators.grouping import latest
-from cohortcast.operators.joins import lookup
+from cohortcast.operators.grouping import latest, without_copies
+from cohortcast.operators.joins import LookupTable, lookup
 from cohortcast.operators.lineage import materialize
 from cohortcast.operators.scoring import score
 from cohortcast.plans.evaluation.thresholds import thresholds_table
@@ -111,27 +111,24 @@ def scaler_apply_and_invert(
 
     There is a row per pupil row and term, since a model may list a measure twice with different scalings.
     """
-    scalings = materialize(
-        current_models(spark, tables_dir, work_dir, subject)
-        .select(*COHORT, F.posexplode("terms").alias("place", "term"))
-        .select(
-            *COHORT,
-            *named(
-                term_no="place + 1",
-                feature="term.feature",
-                measure_no=f"int(array_position({text_array(subject.measures)}, term.feature))",
-                centre="nanvl(term.centre, NULL)",
-                spread="if(term.spread = 0, 1D, nanvl(term.spread, NULL))",
-            ),
-        )
-        .where("measure_no > 0")
-    )
     targets = read_extracts(spark, tables_dir, work_dir, subject).where(IS_TARGET).select(*ROW_KEY, *subject.measures)
-    values = targets.distinct().select(*ROW_KEY, known_values(subject.measures).alias("values"))
-    scaled = lookup(values, scalings, COHORT, "inner").selectExpr(
-        *ROW_KEY, "term_no", "feature", "(element_at(values, measure_no) - centre) / spread AS scaled"
+    cohorts, measures = targets.select(*COHORT).distinct(), text_array(subject.measures)
+    models = lookup(current_models(spark, tables_dir, work_dir, subject), cohorts, COHORT, "left_semi")
+    # One short row for each cohort with pupils can be broadcast, so that the rows per term need no shuffle.
+    by_term = named(
+        measure_nos=f"transform(terms, term -> int(array_position({measures}, term.feature)))",
+        centres="transform(terms, term -> nanvl(term.centre, NULL))",
+        spreads="transform(terms, term -> if(term.spread = 0, 1D, nanvl(term.spread, NULL)))",
+    )
+    scalings = LookupTable(models.select(*COHORT, *by_term), COHORT)
+    values = without_copies(targets, ROW_KEY).select(*ROW_KEY, known_values(subject.measures).alias("values"))
+    terms = scalings.attach(values, "inner").select("*", F.posexplode("measure_nos").alias("place", "measure_no"))
+    scaled = named(
+        term_no="place + 1",
+        feature=f"element_at({measures}, measure_no)",
+        scaled="(element_at(values, measure_no) - centres[place]) / spreads[place]",
     )
-    stored = Workspace.open(spark, work_dir).table(f"scaled_targets/{subject.code}").append(scaled)
-    term = [*COHORT, "term_no"]
-    with_scaling = lookup(stored, scalings.select(*term, "centre", "spread"), term)
-    return with_scaling.selectExpr(*stored.columns, "scaled * spread + centre AS restored")
+    table = Workspace.open(spark, work_dir).table(f"scaled_targets/{subject.code}")
+    stored = table.append(terms.where("measure_no > 0").select(*ROW_KEY, *scaled))
+    with_scaling = scalings.attach(stored, columns=["centres", "spreads"])
+    return with_scaling.selectExpr(*stored.columns, "scaled * spreads[term_no - 1] + centres[term_no - 1] AS restored")
