@@ -100,11 +100,32 @@ def thin_counts(counts: DataFrame, keys: Sequence[str], rank_error: float) -> Da
 
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """``n_values`` and the exact quantiles of each group's rows of ``count_values``, in which a value may recur."""
-    ranked = running_totals(counts.select(*keys, "value", "n"), keys, ["value"], n_so_far=F.col("n"))
-    sized = lookup(ranked, counts.groupBy(*keys).agg(*named(n_values="sum(n)")), keys)
+    """``n_values`` and the exact quantiles of each group's rows of ``count_values``, in which a value may recur.
+
+    A group whose counts fit in a block is ranked by one task, after a single shuffle. A larger one is cut into slices.
+    """
+    spark, counts = counts.sparkSession, counts.select(*keys, "value", "n")
     value_at = "max(value) FILTER (WHERE {} BETWEEN n_so_far - n AND n_so_far - 1)"
-    return sized.groupBy(*keys, "n_values").agg(*_interpolated(_positions(quantiles), value_at))
+    figures, is_large = _interpolated(_positions(quantiles), value_at), f"n_rows > {BLOCK_CELLS.of(spark)}"
+    sizes, measured = materialize_pass(
+        counts.groupBy(*keys).agg(*named(n_rows="count(*)", n_values="sum(n)")),
+        n_rows="coalesce(sum(n_rows), 0)",
+        n_large=f"count_if({is_large})",
+    )
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("value")
+        ends = {"n_so_far": Window.currentRow, "n_values": Window.unboundedFollowing}
+        frames = {name: in_order.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
+        moved = rows.repartition(tasks_for(spark, measured["n_rows"] * len(counts.columns)), *keys)
+        ranked = moved.withColumns({name: F.sum("n").over(frame) for name, frame in frames.items()})
+        return ranked.groupBy(*keys, "n_values").agg(*figures)
+
+    if not measured["n_large"]:
+        return of_small(counts)
+    large = LookupTable(sizes.where(is_large).drop("n_rows"), keys)
+    sliced = running_totals(large.attach(counts, "inner"), keys, ["value"], n_so_far=F.col("n"))
+    return of_small(large.attach(counts, "left_anti")).unionByName(sliced.groupBy(*keys, "n_values").agg(*figures))
 
 
 def compare_with_limits(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.sql import named
 from cohortcast.operators.joins import join_on, lookup
 from cohortcast.operators.lineage import materialize
 from cohortcast.operators.quantiles import count_values, thin_counts
@@ -46,8 +45,7 @@ class YearlyScalers:
         ends = self.counts.groups(only=cohorts).where("is_present").select(*COHORT_YEAR)
         counts = self.counts.read(only=cohorts).withColumnRenamed("annee", "counted_in")
         up_to_each = lookup(counts, ends, COHORT, "inner").where("counted_in <= annee")
-        merged = materialize(up_to_each.groupBy(*COHORT_YEAR, "feature", "value").agg(*named(n="sum(n)")))
-        return self.scalers.replace(fit_scaler_from_counts(merged, COHORT_YEAR), lambda _: cohorts)
+        return self.scalers.replace(fit_scaler_from_counts(up_to_each, COHORT_YEAR), lambda _: cohorts)
 
 
 def update_scalers_by_year(
