@@ -63,3 +63,16 @@ def test_a_run_that_never_reports_again_raises_its_alert_and_is_forgotten(spark,
     assert after(event(1, "quiet", "Running", 0), event(2, "ended", "Failed", 105)) == ([quiet], [], ["ended", "quiet"])
     both = [late, quiet]
     assert after(event(3, "ended", "Running", 20), event(4, "next", "Queued", 500)) == (both, both, ["next"])
+
+
+def test_many_runs_share_few_states_and_are_each_judged_alone(spark, tables, work):
+    rows = [
+        event(3 * run + step, str(run), status, run + step * (7199 + run % 4))
+        for run in range(4000)
+        for step, status in enumerate(["Queued", "Running", "Completed" if run % 3 else "Running"])
+    ]
+    add_file(tables, "run_events", rows)
+    alerts = stream_silent_run_alerts(spark, tables, work)
+    assert_same_rows(alerts, run_sql(tables, stated_in_sql(stream_silent_run_alerts)))
+    states = spark.read.format("statestore").option("batchId", 0).load(f"{work}/streams/silent_runs/progress")
+    assert states.count() <= 1024
