@@ -7,6 +7,7 @@ from cohortcast.functions.missing import known
 from cohortcast.functions.names import dataset_name
 from cohortcast.functions.sql import named
 from cohortcast.operators.concurrency import for_each_subject
+from cohortcast.operators.grouping import gather, without_copies
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.lineage import materialize_table
 from cohortcast.schemas import COHORT, GRADE_4, IS_HISTORY, IS_LABELLED, IS_TARGET, LABEL, ROW_KEY, Subject
@@ -50,9 +51,9 @@ def split_cohort_datasets(spark: SparkSession, tables_dir: str, work_dir: str |
     store = Workspace.open(spark, work_dir).datasets
 
     def split_and_store(subject: Subject) -> DataFrame:
-        splits = assign_splits(materialize_table(read_extracts(spark, tables_dir, work_dir, subject).distinct()))
-        store.write(splits, subject, RAW_SPLITS)
-        return splits.select(*ROW_KEY, "split_name")
+        rows = materialize_table(without_copies(read_extracts(spark, tables_dir, work_dir, subject), ROW_KEY))
+        store.write(assign_splits(gather(rows, COHORT, ROW_KEY)), subject, RAW_SPLITS, is_gathered=True)
+        return assign_splits(rows).select(*ROW_KEY, "split_name")
 
     listing = for_each_subject(spark, split_and_store)
     return listing.withColumn("dataset_name", dataset_name(["sujet", *COHORT, "split_name"], RAW))
