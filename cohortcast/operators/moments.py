@@ -9,18 +9,31 @@ import pyarrow.compute as pc
 # When less than this share of a sum of squares is left after centring it, too few of its digits are right.
 _CANCELLATION = 1e-4
 
+# Products are summed over this many rows at a time, so that their working copies are small beside a chunk.
+_SLICE_ROWS = 2048
+
 
 def partial_moments(batches: Iterator[pa.RecordBatch], max_rows: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Summarise a partition of key columns and ``values``, about ``max_rows`` at a time, by group and pair."""
     for chunk in _chunks(batches, max_rows):
-        values = pc.list_flatten(chunk["values"]).to_numpy().reshape(len(chunk), -1)
         keys = chunk.drop_columns("values")
         for rows in _rows_by_group(keys):
-            pairs = _pair_moments(values[rows])
+            pairs = _pair_moments(_matrix(chunk["values"], rows))
             group = {key: pa.repeat(keys[key][rows[0]], len(pairs["n"])) for key in keys.column_names}
             yield pa.RecordBatch.from_pydict(group | pairs, schema)
 
 
+def _matrix(values: pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:
+    """The rows with these rising numbers, copied out of one batch at a time."""
+    matrix, start = np.empty((len(rows), len(values[0]))), 0
+    for batch in values.chunks:
+        first, end = rows.searchsorted([start, start + len(batch)])
+        cells = pc.list_flatten(batch.take(rows[first:end] - start)).to_numpy(zero_copy_only=False)
+        matrix[first:end] = cells.reshape(-1, matrix.shape[1])
+        start += len(batch)
+    return matrix
+
+
 def _rows_by_group(keys: pa.Table) -> list[np.ndarray]:
     every_row = np.arange(len(keys))
     if not keys.column_names:
@@ -64,17 +77,20 @@ def _moment_matrices(values: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndar
     """
     present = ~np.isnan(values)
     origin = np.nan_to_num(values[present.argmax(axis=0), np.arange(values.shape[1])])
-    shifted = np.where(present, values - origin, 0.0)
-    mask = present.astype(float)
-    n = mask.T @ mask
-    sums = shifted.T @ mask
+    n, sums, raw_squares, raw_products = np.zeros((4, len(origin), len(origin)))
+    for start in range(0, len(values), _SLICE_ROWS):
+        rows = slice(start, start + _SLICE_ROWS)
+        shifted, mask = np.where(present[rows], values[rows] - origin, 0.0), present[rows].astype(float)
+        n += mask.T @ mask
+        sums += shifted.T @ mask
+        raw_squares += (shifted**2).T @ mask
+        raw_products += shifted.T @ shifted
     offset = sums / np.maximum(n, 1.0)
-    raw_squares = (shifted**2).T @ mask
     matrices = {
         "n": n,
         "origin": np.tile(origin[:, None], len(origin)),
         "offset": offset,
         "squares": raw_squares - sums * offset,
-        "products": shifted.T @ shifted - sums * offset.T,
+        "products": raw_products - sums * offset.T,
     }
     return matrices, matrices["squares"] < _CANCELLATION * raw_squares
