@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.missing import known_values
-from cohortcast.functions.sql import text_array
-from cohortcast.operators.joins import lookup
+from cohortcast.functions.sql import named, text_array
+from cohortcast.operators.joins import LookupTable
 from cohortcast.schemas import PROBABILITY
 
+# Spark compiles a sum that is written out, but interprets a loop. Up to this many terms of a model are written out.
+_MAX_WRITTEN_TERMS = 200
+
 
 class Classifier(Protocol):
     def predict_proba(self, features: pd.DataFrame) -> np.ndarray: ...
@@ -39,13 +42,23 @@ def score(
         )),
         t -> t.at >= 0
     )"""
-    log_odds = """aggregate(
-        terms, intercept, (z, t) -> z + coalesce(t.weight * (_values[t.at] - t.centre) / t.spread, 0D)
+    n_written = min(len(features), _MAX_WRITTEN_TERMS)
+    parts = {f"_{part}": f"slice(terms.{part}, 1, {n_written})" for part in ("at", "centre", "spread", "weight")}
+    parts["_other_terms"] = f"filter(terms, (t, place) -> place >= {n_written})"
+    table = LookupTable(models.withColumn("terms", F.expr(resolved)).select("*", *named(**parts)).drop("terms"), keys)
+
+    written = (
+        f"coalesce(get(_weight, {n}) * (get(_values, get(_at, {n})) - get(_centre, {n})) / get(_spread, {n}), 0D)"
+        for n in range(n_written)
+    )
+    # The loop also keeps Spark from fusing the whole sum into one method, which would be too long for the JVM.
+    others = """aggregate(
+        _other_terms, 0D, (z, t) -> z + coalesce(t.weight * (_values[t.at] - t.centre) / t.spread, 0D)
     )"""
-    with_values = rows.withColumn("_values", known_values(features))
-    paired = lookup(with_values, models.withColumn("terms", F.expr(resolved)), keys, how)
-    scored = paired.withColumn(PROBABILITY, F.expr(f"1 / (1 + exp(-{log_odds}))"))
-    return scored.drop("_values", "intercept", "terms")
+    log_odds = " + ".join(["intercept", *written, others])
+    paired = table.attach(rows.withColumn("_values", known_values(features)), how)
+    scored = paired.withColumn(PROBABILITY, F.expr(f"1 / (1 + exp(-({log_odds})))"))
+    return scored.drop("_values", "intercept", *parts)
 
 
 def score_with_spark_model(rows: DataFrame, model: Transformer, probability: str = "probability") -> DataFrame:
