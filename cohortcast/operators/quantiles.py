@@ -36,6 +36,9 @@ _HISTOGRAMS_PER_TASK = 8192
 # That is not needed if the partitions that hold rows of a large group have, on average, this many of them already.
 _ROWS_TOGETHER = 2048
 
+# Groups of counts are sized in this many lots first. If no lot is large, no group is.
+_SIZED_LOTS = 2**14
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], quantiles: Mapping[str, float]
@@ -107,22 +110,23 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mappi
     spark, counts = counts.sparkSession, counts.select(*keys, "value", "n")
     value_at = "max(value) FILTER (WHERE {} BETWEEN n_so_far - n AND n_so_far - 1)"
     figures, is_large = _interpolated(_positions(quantiles), value_at), f"n_rows > {BLOCK_CELLS.of(spark)}"
-    sizes, measured = materialize_pass(
-        counts.groupBy(*keys).agg(*named(n_rows="count(*)", n_values="sum(n)")),
-        n_rows="coalesce(sum(n_rows), 0)",
-        n_large=f"count_if({is_large})",
-    )
+    group_hash = F.xxhash64(F.lit(0), *keys)
+    lots = counts.groupBy(F.pmod(group_hash, F.lit(_SIZED_LOTS))).agg(*named(n_rows="count(*)"))
+    (measured,) = lots.agg(*named(n_all="coalesce(sum(n_rows), 0)", n_large=f"count_if({is_large})")).collect()
 
     def of_small(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy("value")
+        # With the hash first, the sort tells groups apart without comparing their keys.
+        in_order = Window.partitionBy("_group_hash", *keys).orderBy("value")
         ends = {"n_so_far": Window.currentRow, "n_values": Window.unboundedFollowing}
         frames = {name: in_order.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
-        moved = rows.repartition(tasks_for(spark, measured["n_rows"] * len(counts.columns)), *keys)
-        ranked = moved.withColumns({name: F.sum("n").over(frame) for name, frame in frames.items()})
+        moved = rows.repartition(tasks_for(spark, measured["n_all"] * len(counts.columns)), *keys)
+        hashed = moved.withColumn("_group_hash", group_hash)
+        ranked = hashed.withColumns({name: F.sum("n").over(frame) for name, frame in frames.items()})
         return ranked.groupBy(*keys, "n_values").agg(*figures)
 
     if not measured["n_large"]:
         return of_small(counts)
+    sizes = counts.groupBy(*keys).agg(*named(n_rows="count(*)", n_values="sum(n)"))
     large = LookupTable(sizes.where(is_large).drop("n_rows"), keys)
     sliced = running_totals(large.attach(counts, "inner"), keys, ["value"], n_so_far=F.col("n"))
     return of_small(large.attach(counts, "left_anti")).unionByName(sliced.groupBy(*keys, "n_values").agg(*figures))
