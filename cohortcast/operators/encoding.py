@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.sql import named
+from cohortcast.functions.sql import named, quoted
 from cohortcast.operators.joins import lookup
 from cohortcast.schemas import LABEL, PUPIL
 
@@ -45,8 +45,13 @@ def encode_attributes(
     The rows that the codes were fitted on must be encoded ``out_of_fold``.
     """
     stored, chosen = ("fold_codes", f"_code[{_FOLD}]") if out_of_fold else ("code", "_code")
+    # Every join copies its rows column by column, so the columns that none of them reads travel as one.
+    needed = {*keys, *attributes, *PUPIL, *(f"{name}_code" for name in attributes)}
+    carried = [name for name in rows.columns if name not in needed]
+    columns = dict.fromkeys([*rows.columns, *(f"{name}_code" for name in attributes)])
+    rows = rows.withColumn("_carried", F.expr(f"struct({', '.join(map(quoted, carried))})")).drop(*carried)
     for name in attributes:
         own = codes.where(F.col("attribute") == name).select(*keys, *named(**{name: "value"}, _code=stored))
         coded = lookup(rows, own, [*keys, name])
         rows = coded.withColumn(f"{name}_code", F.expr(f"coalesce({chosen}, 0D)")).drop("_code")
-    return rows
+    return rows.selectExpr(*(f"_carried.{quoted(name)}" if name in carried else quoted(name) for name in columns))

@@ -38,7 +38,8 @@ def train_pooled_grade6_model(spark: SparkSession, tables_dir: str, work_dir: st
     """
     workspace = Workspace.open(spark, work_dir)
     attributes = GRADE_6_ATTRIBUTES
-    history = labelled_history(workspace, tables_dir, GRADE_6, *(name for name in attributes if name not in ROW_KEY))
+    beside_key = [name for name in attributes if name not in ROW_KEY]
+    history = labelled_history(workspace, tables_dir, GRADE_6, *beside_key)
     codes = workspace.table(f"pooled/{GRADE_6.code}/codes").append(fit_attribute_codes(history, POOL, attributes))
 
     to_scale = [*GRADE_6.measures, *(f"{name}_code" for name in attributes)]
@@ -46,5 +47,6 @@ def train_pooled_grade6_model(spark: SparkSession, tables_dir: str, work_dir: st
     fitted = fit_models(coded, POOL, GRADE_6.flags, to_scale)
     models = report_unconverged(workspace, workspace.table(f"pooled/{GRADE_6.code}/models").append(fitted), GRADE_6)
 
-    targets = read_extracts(spark, tables_dir, work_dir, GRADE_6).where(IS_TARGET)
+    extracts = read_extracts(spark, tables_dir, work_dir, GRADE_6)
+    targets = extracts.where(IS_TARGET).select(*ROW_KEY, *GRADE_6.features, *beside_key)
     return predict_pooled(encode_attributes(targets, codes, POOL, attributes), models, [*GRADE_6.flags, *to_scale])
